@@ -26,15 +26,14 @@ def priced_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def priced_totals(sales: DataFrame, products: DataFrame, *by: str, **derived: str) -> DataFrame:
-    """``line_count``, ``units`` and revenue per product row, discount, and the given columns of the sales.
+def priced_totals(sales: DataFrame, products: DataFrame, **by: str) -> DataFrame:
+    """``line_count``, ``units`` and revenue per product row, discount, and the expressions in ``by``.
 
     For reports with few groups this is the cheap way: the sales are reduced with integer sums, and only
-    the totals are joined and multiplied in decimals.
+    the totals are joined and multiplied in decimals. The lines of one total all have a revenue, or none has.
     """
-    totals = sales.groupBy("product_id", "discount", *by, *named(**derived)).agg(
-        *named(line_count="count(*)", units="sum(quantity)")
-    )
+    alike = sales.groupBy("product_id", "discount", *named(lacks_quantity="quantity IS NULL", **by))
+    totals = alike.agg(*named(line_count="count(*)", units="sum(quantity)"))
     return lookup(totals, products, "product_id", keys_like=sales).selectExpr(
         "*", f"{gross_total()} AS gross_revenue", f"{net_total()} AS net_revenue"
     )
