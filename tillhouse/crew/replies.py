@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import quoted
+from tillhouse.functions.columns import nested_literal, present
 
 # List elements are read as variants, so that one odd element doesn't void the whole list.
-REPLY_SCHEMA = "STRUCT<number: BIGINT, people: ARRAY<VARIANT>>"
+REPLY_SCHEMA = "struct<number: bigint, people: array<variant>>"
+PEOPLE_SCHEMA = "array<struct<name: string, craft: string>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 DEFAULT_GREETING = "Hello! :)"
@@ -24,50 +25,53 @@ def parse_replies(documents: DataFrame, stand_ins: Sequence[tuple[str, str]] = S
     array "people".
     """
     # from_json ignores whatever follows the first value. Inside a list, trailing text is an error.
-    enclosed = F.from_json(F.expr("'[' || payload || ', null]'"), f"ARRAY<{REPLY_SCHEMA}>", STRICT_JSON)
-    replies = documents.withColumn("enclosed", enclosed).selectExpr(
-        "document_id", "fetched_at", "IF(http_status < 400 AND size(enclosed) = 2, enclosed[0], NULL) AS reply"
+    enclosed = F.from_json(F.concat(F.lit("["), "payload", F.lit(", null]")), f"array<{REPLY_SCHEMA}>", STRICT_JSON)
+    replies = documents.withColumn("enclosed", enclosed).withColumn(
+        "reply", F.when((F.col("http_status") < 400) & (F.size("enclosed") == 2), F.get("enclosed", 0))
     )
-    unusable = "reply.number IS NULL OR reply.people IS NULL"
-    person = f"struct({_text_field('person', 'name')} AS name, {_text_field('person', 'craft')} AS craft)"
-    fallback = ", ".join(f"struct({quoted(name)} AS name, {quoted(craft)} AS craft)" for name, craft in stand_ins)
-    return replies.selectExpr(
+    usable = present("reply.number", "reply.people")
+    listed = F.transform("reply.people", lambda person: F.struct(_text(person, "name"), _text(person, "craft")))
+    fallback = nested_literal([{"name": name, "craft": craft} for name, craft in stand_ins], PEOPLE_SCHEMA)
+    return replies.select(
         "document_id",
         "fetched_at",
-        f"{unusable} AS is_fallback",
-        f"IF({unusable}, {len(stand_ins)}, reply.number) AS reported_number",
-        f"IF({unusable}, array({fallback}), transform(reply.people, person -> {person})) AS people",
+        (~usable).alias("is_fallback"),
+        F.when(usable, F.col("reply.number")).otherwise(len(stand_ins)).alias("reported_number"),
+        F.when(usable, listed).otherwise(fallback).alias("people"),
     )
 
 
-def _text_field(element: str, name: str) -> str:
-    value = f"try_variant_get({element}, '$.{name}')"
-    return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
+def _text(element: Column, field: str) -> Column:
+    value = F.try_variant_get(element, f"$.{field}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")).alias(field)
 
 
 def messages(replies: DataFrame, greeting: str = DEFAULT_GREETING) -> DataFrame:
     """A message for every person of every parsed reply; null if the name or the craft is missing."""
-    people = replies.selectExpr("*", "posexplode_outer(people) AS (position, person)")
-    return people.where("position IS NOT NULL").selectExpr(
+    # With a plain explode, Spark would parse each reply again just to filter out the empty lists.
+    people = replies.select("*", F.posexplode_outer("people").alias("position", "person")).where(present("position"))
+    message = F.concat(
+        "person.name", F.lit(" is currently in space flying on the "), "person.craft", F.lit(f"! {greeting}")
+    )
+    return people.select(
         "document_id",
-        "position + 1 AS list_position",
+        (F.col("position") + 1).alias("list_position"),
         "reported_number",
-        "person.name AS person_name",
+        F.col("person.name").alias("person_name"),
         "person.craft",
-        f"person.name || ' is currently in space flying on the ' || person.craft || '! ' || {quoted(greeting)}"
-        " AS message",
+        message.alias("message"),
         "is_fallback",
     )
 
 
 def headcounts(replies: DataFrame) -> DataFrame:
     """Each parsed reply's own head count beside the length of its list."""
-    return replies.selectExpr(
+    return replies.select(
         "document_id",
         "fetched_at",
         "is_fallback",
         "reported_number",
-        "size(people) AS listed_people",
-        "size(array_compact(array_distinct(people.craft))) AS crafts",
-        "reported_number = size(people) AS counts_agree",
+        F.size("people").alias("listed_people"),
+        F.size(F.array_compact(F.array_distinct("people.craft"))).alias("crafts"),
+        (F.col("reported_number") == F.size("people")).alias("counts_agree"),
     )

@@ -2,108 +2,97 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import or_zero, present, summed
 from tillhouse.functions.money import ratio
-from tillhouse.functions.times import day_literal, day_of, month_of, months_apart, time_literal
+from tillhouse.functions.times import moment, month_of, months_apart
 from tillhouse.operators.ranking import running_totals
 from tillhouse.reports.lines import priced_lines
-from tillhouse.storage.scratch import checkpoint
+from tillhouse.storage.scratch import materialize
 
 SCORES = 5
 
-# What each score rewards: the higher the expression, the better the customer.
-MERITS = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
+
+def registered_accounts(customers: DataFrame) -> DataFrame:
+    """Each non-null ``customer_id`` once, marked as ``registered``."""
+    return customers.where(present("customer_id")).select("customer_id", F.lit(True).alias("registered")).distinct()
 
 
 def profiles(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per customer who is registered or has bought. The favourite is the product on most lines."""
-    identified = sales.where("customer_id IS NOT NULL")
+    identified = sales.where(present("customer_id"))
+    most_lines_first = F.struct(F.isnull("product_id"), -F.col("line_count"), "product_id")
     purchases = (
         priced_lines(identified, products)
         .groupBy("customer_id", "product_id")
-        .agg(*named(lines="count(*)", net="sum(net_revenue)"))
+        .agg(F.count("*").alias("line_count"), *summed("net_revenue"))
         .groupBy("customer_id")
         .agg(
-            *named(
-                lines="sum(lines)",
-                products="count(product_id)",
-                net="sum(net)",
-                favourite="min(struct(-lines, product_id)) FILTER (WHERE product_id IS NOT NULL)",
-            )
+            *summed("line_count", "net_revenue"),
+            F.count("product_id").alias("products"),
+            F.min_by("product_id", most_lines_first).alias("favourite_product_id"),
         )
     )
     visits = identified.groupBy("customer_id").agg(
-        *named(
-            first_sold_at="min(sales_date)",
-            last_sold_at="max(sales_date)",
-            invoices="count(DISTINCT transaction_number)",
-        )
+        F.min("sales_date").alias("first_sold_at"),
+        F.max("sales_date").alias("last_sold_at"),
+        F.count_distinct("transaction_number").alias("invoices"),
     )
     return (
         purchases.join(visits, "customer_id")
         .join(registered_accounts(customers), "customer_id", "full")
-        .selectExpr(
+        .select(
             "customer_id",
-            "registered IS NOT NULL AS registered",
+            present("registered").alias("registered"),
             "first_sold_at",
             "last_sold_at",
-            "coalesce(lines, 0) AS line_count",
-            "coalesce(invoices, 0) AS invoices",
-            "coalesce(products, 0) AS products",
-            "coalesce(net, 0) AS net_revenue",
-            f"{ratio('coalesce(net, 0)', 'invoices')} AS average_order_value",
-            "favourite.product_id AS favourite_product_id",
+            *(or_zero(name).alias(name) for name in ("line_count", "invoices", "products", "net_revenue")),
+            ratio(or_zero("net_revenue"), "invoices").alias("average_order_value"),
+            "favourite_product_id",
         )
     )
 
 
-def registered_accounts(customers: DataFrame) -> DataFrame:
-    """Each non-null ``customer_id`` once, marked as ``registered``."""
-    return customers.where("customer_id IS NOT NULL").selectExpr("customer_id", "true AS registered").distinct()
-
-
 def rfm_segments(sales: DataFrame, products: DataFrame, as_of: datetime) -> DataFrame:
     """Customers scored 1 to 5 on recency, frequency and money, by the share of customers strictly worse."""
-    values = checkpoint(
-        priced_lines(sales.where(f"customer_id IS NOT NULL AND sales_date < {time_literal(as_of)}"), products)
+    values = materialize(
+        priced_lines(sales.where(present("customer_id") & (F.col("sales_date") < moment(as_of))), products)
         .groupBy("customer_id")
         .agg(
-            *named(
-                recency_days=f"datediff({day_literal(as_of)}, {day_of('max(sales_date)')})",
-                frequency="count(DISTINCT transaction_number)",
-                monetary="coalesce(sum(net_revenue), 0)",
-            )
+            F.datediff(moment(as_of), F.max("sales_date")).alias("recency_days"),
+            F.count_distinct("transaction_number").alias("frequency"),
+            or_zero(F.sum("net_revenue")).alias("monetary"),
         )
     )
-    rungs = {name: ["WHEN false THEN 1"] for name in MERITS}
-    for name, score, lowest in sorted(_lowest_merit_per_score(values).collect(), reverse=True):
-        rungs[name].append(f"WHEN {MERITS[name]} >= {lowest:f} THEN {score}")
-    scores = [f"CASE {' '.join(cases)} END AS {name}" for name, cases in rungs.items()]
-    return values.selectExpr("*", *scores).selectExpr("*", f"concat({', '.join(MERITS)}) AS segment")
+    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    scores = dict.fromkeys(merits, F.lit(1))
+    for name, score, lowest in sorted(_lowest_merit_per_score(values, merits).collect()):
+        scores[name] = F.when(merits[name] >= lowest, score).otherwise(scores[name])
+    return values.withColumns(scores).withColumn("segment", F.concat_ws("", *scores))
 
 
-def _lowest_merit_per_score(values: DataFrame) -> DataFrame:
+def _lowest_merit_per_score(values: DataFrame, merits: dict[str, Column]) -> DataFrame:
     """The exact borders between scores: at most fifteen rows, so customers need no sort or join to be scored."""
-    merits = ", ".join(f"'{name}', CAST({merit} AS DECIMAL(38, 8))" for name, merit in MERITS.items())
-    tally = values.selectExpr(f"stack({len(MERITS)}, {merits}) AS (name, merit)").groupBy("name", "merit").count()
+    tally = values.withColumns(merits).unpivot([], list(merits), "name", "merit").groupBy("name", "merit").count()
+    score = F.expr(f"1 + {SCORES} * customers_before DIV customers_total")
     return (
-        running_totals(tally, ["name"], ["merit"], customers="count")
-        .groupBy("name", *named(score=f"1 + {SCORES} * customers_before DIV customers_total"))
-        .agg(*named(lowest="min(merit)"))
+        running_totals(tally, ["name"], ["merit"], customers=F.col("count"))
+        .groupBy("name", score.alias("score"))
+        .agg(F.min("merit").alias("lowest"))
     )
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """Of the customers who first bought in a month, how many are active each number of months later."""
     return (
-        sales.where("customer_id IS NOT NULL AND sales_date IS NOT NULL")
-        .selectExpr("customer_id", f"{month_of('sales_date')} AS active_month")
+        sales.where(present("customer_id", "sales_date"))
+        .select("customer_id", month_of("sales_date").alias("active_month"))
         .distinct()
-        .selectExpr("active_month", "min(active_month) OVER (PARTITION BY customer_id) AS cohort_month")
-        .groupBy("cohort_month", *named(months_since=months_apart("active_month", "cohort_month")))
-        .agg(*named(active_customers="count(*)"))
-        .selectExpr("*", "max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size")
-        .selectExpr("*", "active_customers / cohort_size AS retention")
+        .withColumn("cohort_month", F.min("active_month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_month", months_apart("active_month", "cohort_month").alias("months_since"))
+        .agg(F.count("*").alias("active_customers"))
+        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("retention", ratio("active_customers", "cohort_size"))
     )

@@ -1,12 +1,13 @@
 """Telling which accounts are one person and which are one household."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
-from tillhouse.functions.text import match_key, title_case
+from tillhouse.functions.columns import present
+from tillhouse.functions.text import match_key
 from tillhouse.operators.components import label_components, links_by_shared_value
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.lookup import lookup, star_join
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.similar_text import similar_pairs
 from tillhouse.storage.scratch import materialize
 
@@ -15,28 +16,42 @@ HOME = ("city_id", "address_key")
 
 def with_match_keys(customers: DataFrame) -> DataFrame:
     """Rows that have an id, with their texts as they are compared. A text that tells nothing is null."""
-    return customers.where("customer_id IS NOT NULL").selectExpr(
-        "*",
-        f"{match_key('first_name')} AS first_key",
-        f"left({match_key('middle_initial')}, 1) AS initial_key",
-        f"{match_key('last_name')} AS last_key",
-        f"{match_key('first_name')} || ' ' || {match_key('last_name')} AS name_key",
-        f"nullif({match_key('address')}, 'unknown') AS address_key",
+    first, last = match_key("first_name"), match_key("last_name")
+    return customers.where(present("customer_id")).withColumns(
+        {
+            "first_key": first,
+            "initial_key": F.substring(match_key("middle_initial"), 1, 1),
+            "last_key": last,
+            "name_key": F.concat(first, F.lit(" "), last),
+            "address_key": F.nullif(match_key("address"), F.lit("unknown")),
+        }
     )
 
 
 def duplicate_pairs(customers: DataFrame) -> DataFrame:
-    """Every pair of accounts at one address whose full names are at most two edits apart."""
-    accounts = with_match_keys(customers).select("customer_id", *HOME, "name_key").dropna().distinct()
+    """Every pair of accounts at one address whose full names are at most two edits apart.
+
+    Each spelling of a name is compared once per address, however many accounts have it.
+    """
+    spelling = [*HOME, "name_key"]
+    accounts = materialize(with_match_keys(customers).select("customer_id", *spelling).dropna().distinct())
+    spellings = accounts.groupBy(*spelling).count()
+    same = spellings.where("count > 1").select(*spelling, F.col("name_key").alias("other"), F.lit(0).alias("distance"))
+    near = similar_pairs(spellings, HOME, "name_key").select(
+        *(f"a.{name}" for name in HOME),
+        F.least("a.name_key", "b.name_key").alias("name_key"),
+        F.greatest("a.name_key", "b.name_key").alias("other"),
+        "distance",
+    )
+    one_side = lookup(accounts, materialize(same.union(near.distinct())), spelling, "inner").selectExpr(
+        *HOME, "other AS name_key", "customer_id AS partner_id", "distance"
+    )
+    ids = ("customer_id", "partner_id")
     return (
-        similar_pairs(accounts, HOME, "name_key")
-        .where("a.customer_id <> b.customer_id")
-        .groupBy(
-            *named(
-                customer_a="least(a.customer_id, b.customer_id)", customer_b="greatest(a.customer_id, b.customer_id)"
-            )
-        )
-        .agg(*named(name_distance="min(distance)"))
+        lookup(one_side, accounts, spelling, "inner")
+        .where("partner_id < customer_id OR partner_id > customer_id AND distance > 0")
+        .groupBy(F.least(*ids).alias("customer_a"), F.greatest(*ids).alias("customer_b"))
+        .agg(F.min("distance").alias("name_distance"))
     )
 
 
@@ -45,9 +60,9 @@ def households(customers: DataFrame, updates: DataFrame) -> DataFrame:
     rows = with_match_keys(union_all([customers, updates]))
     links = links_by_shared_value(rows, "customer_id", [*HOME, "last_key"])
     members = label_components(rows.select("customer_id").distinct(), "customer_id", links, "household_id")
-    shared = members.groupBy("household_id").agg(*named(accounts="count(*)")).where("accounts > 1")
-    return lookup(members, shared, "household_id").selectExpr(
-        "customer_id", "household_id", "coalesce(accounts, 1) AS household_size"
+    shared = members.groupBy("household_id").agg(F.count("*").alias("accounts")).where("accounts > 1")
+    return lookup(members, shared, "household_id").select(
+        "customer_id", "household_id", F.coalesce("accounts", F.lit(1)).alias("household_size")
     )
 
 
@@ -58,16 +73,16 @@ def resolve_persons(customers: DataFrame, updates: DataFrame) -> DataFrame:
     most two edits apart with no conflicting initials (a typing error), or the same first name and initial
     (a changed surname). Moves are followed because every address an account has had counts.
     """
+    all_rows = with_match_keys(union_all([customers, updates]))
     rows = materialize(
-        with_match_keys(union_all([customers, updates]))
-        .select("customer_id", *HOME, "name_key", "first_key", "initial_key")
+        all_rows.select("customer_id", *HOME, "name_key", "first_key", "initial_key")
         .dropna(subset=[*HOME, "first_key"])
         .distinct()
     )
     # Accounts that are spelled alike are linked directly, and only one of them is compared with others.
-    spelled = rows.where("name_key IS NOT NULL").fillna("", "initial_key")
+    spelled = rows.where(present("name_key")).fillna("", "initial_key")
     spelling = [*HOME, "name_key", "initial_key"]
-    spellings = spelled.groupBy(*spelling).agg(*named(customer_id="min(customer_id)"))
+    spellings = spelled.groupBy(*spelling).agg(F.min("customer_id").alias("customer_id"))
     mistyped = (
         similar_pairs(spellings, HOME, "name_key")
         .where("a.initial_key = b.initial_key OR '' IN (a.initial_key, b.initial_key)")
@@ -78,54 +93,4 @@ def resolve_persons(customers: DataFrame, updates: DataFrame) -> DataFrame:
         links_by_shared_value(rows, "customer_id", [*HOME, "first_key", "initial_key"]),
         mistyped,
     ]
-    accounts = union_all([customers, updates]).select("customer_id").dropna().distinct()
-    return label_components(accounts, "customer_id", union_all(links), "person_id")
-
-
-def golden_records(
-    persons: DataFrame, customers: DataFrame, updates: DataFrame, cities: DataFrame, sales: DataFrame
-) -> DataFrame:
-    """One best record per person of ``resolve_persons``, with the sales of all that person's accounts.
-
-    Name, initial and home each come from the newest row that has them. Among equally new rows the account
-    with most sales wins, as the one whose errors were likeliest to be noticed, and then the oldest account.
-    """
-    activity = sales.groupBy("customer_id").agg(*named(lines="count(*)", last_sold_at="max(sales_date)"))
-    accounts = materialize(persons.join(activity, "customer_id", "left").fillna(0, "lines"))
-    totals = accounts.groupBy("person_id").agg(
-        *named(
-            accounts="count(*)",
-            main_customer_id="min(struct(-lines, customer_id)).customer_id",
-            sales_rows="sum(lines)",
-            last_sold_at="max(last_sold_at)",
-        )
-    )
-    city_names = cities.groupBy("city_id").agg(*named(city_name=f"max({title_case('city_name')})"))
-
-    def best(*fields: str, having: str) -> str:
-        return f"max(struct({having} IS NOT NULL, load_date, lines, ~customer_id, {', '.join(fields)}))"
-
-    survivors = (
-        star_join(with_match_keys(union_all([customers, updates])), {"customer_id": accounts, "city_id": city_names})
-        .groupBy("person_id")
-        .agg(
-            *named(
-                name=best("first_name", "last_name", having="name_key"),
-                initial=best("initial_key", having="initial_key"),
-                home=best("city_id", "city_name", "address_key", "address", having="address_key"),
-            )
-        )
-    )
-    return totals.join(survivors, "person_id").selectExpr(
-        "person_id",
-        "main_customer_id",
-        "accounts",
-        f"{title_case('name.first_name')} AS first_name",
-        "upper(initial.initial_key) AS middle_initial",
-        f"{title_case('name.last_name')} AS last_name",
-        "home.city_id",
-        "home.city_name",
-        "IF(home.address_key IS NULL, NULL, trim(home.address)) AS address",
-        "sales_rows",
-        "last_sold_at",
-    )
+    return label_components(all_rows.select("customer_id").distinct(), "customer_id", union_all(links), "person_id")

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.customers import behaviour, identity
+from tillhouse.customers import behaviour, golden, identity
 from tillhouse.defaults import AS_OF
 from tillhouse.sources.folder import read_table, read_tables
 from tillhouse.storage.warehouse import MARTS, Warehouse
@@ -44,4 +44,4 @@ def customer_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One best record per person, from accounts with typing errors, moves and changed names."""
     tables = read_tables(spark, data_dir, "raw_customers", "customer_updates", "raw_cities", "raw_sales")
-    return identity.golden_records(customer_persons(spark, data_dir), *tables)
+    return golden.golden_records(customer_persons(spark, data_dir), *tables)

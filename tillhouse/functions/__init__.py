@@ -1 +1 @@
-"""Column expressions, as Spark SQL text: the same definition serves DataFrames and catalog views."""
+"""Column expressions for money, calendars and hand-typed text. All of them run inside the JVM."""

@@ -1,14 +1,41 @@
-"""Turning SQL expressions into named columns."""
+"""Small helpers for composing columns."""
+
+import json
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
+
 
-def named(**expressions: str) -> list[Column]:
-    """One column per keyword, for ``select``, ``groupBy`` or ``agg``: ``named(units="sum(quantity)")``."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+def as_column(value: ColumnOrName) -> Column:
+    """The column of that name, or the column itself."""
+    return F.col(value) if isinstance(value, str) else value
 
 
 def summed(*names: str) -> list[Column]:
     """The sum of each column, under the column's own name."""
-    return named(**{name: f"sum({name})" for name in names})
+    return [F.sum(name).alias(name) for name in names]
+
+
+def or_zero(value: ColumnOrName) -> Column:
+    """Zero in place of null."""
+    return F.coalesce(value, F.lit(0))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where at least one of the conditions is."""
+    return reduce(or_, conditions)
+
+
+def present(*names: str) -> Column:
+    """True where none of the columns is null. Unlike ``dropna``, this filter reaches the file scan."""
+    return reduce(and_, map(F.isnotnull, names))
+
+
+def nested_literal(value: list | dict, data_type: str) -> Column:
+    """A constant of arrays and structs, which ``lit`` can't make, from lists and dicts."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)

@@ -4,37 +4,42 @@ Spark gives up decimal places once a result needs more than 38 digits. Operands
 it never has to: amounts keep all eight places, and one that is too large raises instead of losing digits.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def gross_revenue(price: str = "price", quantity: str = "quantity") -> str:
+from tillhouse.functions.columns import ColumnOrName, as_column
+
+
+def gross_revenue(price: str = "price", quantity: str = "quantity") -> Column:
     """Revenue of one line before discount; null if a factor is."""
-    return f"({price} * {quantity})"
+    return F.col(price) * F.col(quantity)
 
 
-def net_revenue(price: str = "price", quantity: str = "quantity", discount: str = "discount") -> str:
+def net_revenue(price: str = "price", quantity: str = "quantity", discount: str = "discount") -> Column:
     """Revenue of one line after discount. A null discount is unknown, not zero, and gives null."""
-    return f"({gross_revenue(price, quantity)} * (1 - {discount}))"
+    return gross_revenue(price, quantity) * (1 - F.col(discount))
 
 
-def gross_total(price: str = "price", units: str = "units") -> str:
+def gross_total(price: str = "price", units: str = "units") -> Column:
     """Gross revenue of many lines at one price, from their summed quantity."""
-    return f"({price} * CAST({units} AS DECIMAL(19, 0)))"
+    return F.col(price) * F.col(units).cast("decimal(19,0)")
 
 
-def net_total(price: str = "price", units: str = "units", discount: str = "discount") -> str:
+def net_total(price: str = "price", units: str = "units", discount: str = "discount") -> Column:
     """Net revenue of many lines at one price and discount, from their summed quantity."""
-    return f"({price} * CAST({units} * (1 - {discount}) AS DECIMAL(19, 4)))"
+    return F.col(price) * (F.col(units) * (1 - F.col(discount))).cast("decimal(19,4)")
 
 
-def difference(amount: str, other: str) -> str:
+def difference(amount: ColumnOrName, other: ColumnOrName) -> Column:
     """One amount less another."""
-    return f"(CAST({amount} AS DECIMAL(37, 8)) - CAST({other} AS DECIMAL(37, 8)))"
+    return as_column(amount).cast("decimal(37,8)") - as_column(other).cast("decimal(37,8)")
 
 
-def multiple(amount: str, count: str) -> str:
+def multiple(amount: ColumnOrName, count: ColumnOrName) -> Column:
     """An amount taken ``count`` times."""
-    return f"(CAST({amount} AS DECIMAL(26, 8)) * CAST({count} AS DECIMAL(11, 0)))"
+    return as_column(amount).cast("decimal(26,8)") * as_column(count).cast("decimal(11,0)")
 
 
-def ratio(dividend: str, divisor: str) -> str:
+def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """A quotient as a double; null if the divisor is null or zero."""
-    return f"try_divide(CAST({dividend} AS DOUBLE), CAST({divisor} AS DOUBLE))"
+    return F.try_divide(as_column(dividend).cast("double"), as_column(divisor).cast("double"))

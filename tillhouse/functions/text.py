@@ -1,37 +1,27 @@
-"""Cleaning of hand-typed text."""
+"""Cleaning and comparing hand-typed text."""
 
-import re
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# A word starts after ASCII white space or one of these marks. The apostrophe is not among them.
-WHITE_SPACE = r"\s"
-WORD_MARKS = r'!?@"^#$&~_,.:;+-*%/|\[](){}<>'
+from tillhouse.functions import sql_text
+from tillhouse.functions.columns import present
 
 
-def quoted(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+def title_case(name: str) -> Column:
+    """The named column without outer spaces and with each word capitalised, as staging does it."""
+    return F.expr(sql_text.title_case(name))
 
 
-def title_case(column: str) -> str:
-    """Strip outer spaces and capitalise each word: " jean-luc O'BRIEN " gives "Jean-Luc O'brien".
+def gender_name(name: str) -> Column:
+    """The named column's gender code as Female, Male or N/A, as staging does it."""
+    return F.expr(sql_text.gender_name(name))
 
-    Spark's ``initcap`` starts words after spaces only, which would give "Jean-luc".
-    """
-    word_start = quoted(f"(?<=[{WHITE_SPACE}{re.escape(WORD_MARKS)}])")
-    words = f"split(lower(trim({column})), {word_start})"
-    return f"array_join(transform({words}, word -> upper(substr(word, 1, 1)) || substr(word, 2)), '')"
 
-
-def gender_name(column: str) -> str:
-    """Female or Male for the codes F and M in any case and padding; N/A for all else, null included."""
-    return f"CASE upper(trim({column})) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'N/A' END"
-
-
-def full_name(first: str = "first_name", initial: str = "middle_initial", last: str = "last_name") -> str:
+def full_name(first: str = "first_name", initial: str = "middle_initial", last: str = "last_name") -> Column:
     """A person's name on one line. A null initial is left out; a null first or last name gives null."""
-    return f"IF({first} IS NULL OR {last} IS NULL, NULL, concat_ws(' ', {first}, {initial}, {last}))"
+    return F.when(present(first, last), F.concat_ws(" ", first, initial, last))
 
 
-def match_key(column: str) -> str:
+def match_key(name: str) -> Column:
     """The form in which typed text is compared: lower case, no outer spaces, null if nothing is left."""
-    return f"nullif(lower(trim({column})), '')"
+    return F.lower(F.nullif(F.trim(name), F.lit("")))

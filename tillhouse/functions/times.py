@@ -1,61 +1,55 @@
 """Calendar expressions on zone-free timestamps.
 
-``date_trunc`` and ``date_format`` go through the session time zone and shift times that fall into a
-daylight-saving gap. Everything here goes through dates or plain casts, so the zone never matters.
+``date_trunc``, ``date_format`` and ``lit`` go through the session time zone and shift times that fall into
+a daylight-saving gap. Everything here goes through dates or plain casts, so the zone never matters.
 """
 
 from datetime import date, datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def day_literal(day: date) -> str:
-    """The calendar day of a date or datetime as a SQL literal."""
-    return f"DATE '{day.isoformat()[:10]}'"
+from tillhouse.functions.columns import ColumnOrName, as_column
 
 
-def time_literal(moment: datetime) -> str:
-    """A datetime as a zone-free SQL literal."""
-    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
+def moment(time: date | datetime) -> Column:
+    """A datetime, or the start of a day, as a zone-free constant."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
-def midnight(day: date) -> str:
-    """The start of a day as a zone-free SQL literal. Comparisons with it reach the file scan."""
-    return time_literal(datetime(day.year, day.month, day.day))
-
-
-def day_of(column: str) -> str:
+def day_of(time: ColumnOrName) -> Column:
     """The calendar day."""
-    return f"CAST({column} AS DATE)"
+    return as_column(time).cast("date")
 
 
-def month_of(column: str) -> str:
+def month_of(time: ColumnOrName) -> Column:
     """The first day of the month."""
-    return f"trunc({day_of(column)}, 'MONTH')"
+    return F.trunc(time, "month")
 
 
-def year_of(column: str) -> str:
+def year_of(time: ColumnOrName) -> Column:
     """1 January of the year."""
-    return f"trunc({day_of(column)}, 'YEAR')"
+    return F.trunc(time, "year")
 
 
-def months_apart(later: str, earlier: str) -> str:
+def months_apart(later: ColumnOrName, earlier: ColumnOrName) -> Column:
     """The number of calendar months from one time's month to another's."""
-    return f"((year({later}) - year({earlier})) * 12 + month({later}) - month({earlier}))"
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
-def completed_years(column: str, as_of: datetime) -> str:
-    """Whole years from the column's day to ``as_of``; null if it is null or later."""
-    anniversary_ahead = f"month({column}) * 100 + day({column}) > {as_of.month * 100 + as_of.day}"
-    years = f"{as_of.year} - year({column}) - IF({anniversary_ahead}, 1, 0)"
-    return f"IF({column} <= {time_literal(as_of)}, {years}, NULL)"
+def completed_years(since: str, as_of: datetime) -> Column:
+    """Whole years from a time's day to ``as_of``; null if the time is null or later."""
+    anniversary_ahead = F.month(since) * 100 + F.day(since) > as_of.month * 100 + as_of.day
+    return F.when(F.col(since) <= moment(as_of), as_of.year - F.year(since) - anniversary_ahead.cast("int"))
 
 
-def null_if_future(column: str, as_of: datetime | None = None) -> str:
-    """Null for a time strictly after ``as_of``, which by default is the moment the query runs."""
-    now = time_literal(as_of) if as_of else "localtimestamp()"
-    return f"IF({column} <= {now}, {column}, NULL)"
+def time_text(time: ColumnOrName) -> Column:
+    """The time as ``yyyy-MM-dd HH:mm:ss.SSS``, with finer digits cut off."""
+    plain = as_column(time).cast("string")
+    padded = F.concat(plain, F.when(plain.contains("."), "00").otherwise(".000"))
+    return F.substring(padded, 1, F.instr(padded, ".") + 3)
 
 
-def time_text(column: str) -> str:
-    """The time as ``yyyy-MM-dd HH:mm:ss.SSS``, with finer digits cut off."""
-    plain = f"CAST({column} AS STRING)"
-    return f"substring_index({plain}, '.', 1) || '.' || rpad(split_part({plain}, '.', 2), 3, '0')"
+def midnight_text(time: ColumnOrName) -> Column:
+    """``time_text`` of the start of the time's day."""
+    return F.concat(day_of(time).cast("string"), F.lit(" 00:00:00.000"))

@@ -1,9 +1,10 @@
 """Pricing sales at the price of their day. The wide sales table knows only the catalogue's price."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
-from tillhouse.functions.money import difference, net_revenue, net_total
+from tillhouse.functions.columns import present
+from tillhouse.functions.money import difference, net_revenue
 from tillhouse.functions.times import month_of
 from tillhouse.operators.as_of import as_of_join
 from tillhouse.operators.frames import union_all
@@ -13,43 +14,38 @@ def price_list(products: DataFrame, updates: DataFrame) -> DataFrame:
     """Each product's ``unit_price`` from each ``price_from`` on; the greatest, if several start together."""
     return (
         union_all([products, updates])
-        .where("product_id IS NOT NULL AND price IS NOT NULL")
-        .groupBy("product_id", *named(price_from="modify_date"))
-        .agg(*named(unit_price="max(price)"))
+        .where(present("product_id", "price"))
+        .groupBy("product_id", F.col("modify_date").alias("price_from"))
+        .agg(F.max("price").alias("unit_price"))
     )
 
 
 def priced_at_sale(sales: DataFrame, prices: DataFrame) -> DataFrame:
     """Every sale once, with the price that held at its time, if any, and its net revenue at that price."""
-    return as_of_join(sales, prices, "product_id", at="sales_date", since="price_from").selectExpr(
+    return as_of_join(sales, prices, "product_id", at="sales_date", since="price_from").select(
         "sales_id",
         "product_id",
         "sales_date",
         "unit_price",
         "price_from",
-        f"{net_revenue('unit_price')} AS net_revenue",
+        net_revenue("unit_price").alias("net_revenue"),
     )
 
 
 def restatement_at_newest_prices(sales: DataFrame, prices: DataFrame) -> DataFrame:
     """Each month's net revenue at the prices of the time and at the newest ones."""
-    with_newest = prices.selectExpr(
-        "*", "first(unit_price) OVER (PARTITION BY product_id ORDER BY price_from DESC) AS newest_price"
-    )
-    complete = sales.where("sales_date IS NOT NULL AND quantity IS NOT NULL AND discount IS NOT NULL")
+    newest_first = Window.partitionBy("product_id").orderBy(F.desc("price_from"))
+    with_newest = prices.withColumn("newest_price", F.first("unit_price").over(newest_first))
+    complete = sales.where(present("sales_date", "quantity", "discount"))
     return (
         as_of_join(complete, with_newest, "product_id", at="sales_date", since="price_from")
-        .where("unit_price IS NOT NULL")
-        .groupBy(*named(sales_month=month_of("sales_date")), "unit_price", "newest_price", "discount")
-        .agg(*named(lines="count(*)", units="sum(quantity)"))
-        .groupBy("sales_month")
+        .where(present("unit_price"))
+        .groupBy(month_of("sales_date").alias("sales_month"))
         .agg(
-            *named(
-                line_count="sum(lines)",
-                repriced_lines="sum(IF(unit_price = newest_price, 0, lines))",
-                net_then=f"sum({net_total('unit_price')})",
-                net_now=f"sum({net_total('newest_price')})",
-            )
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("unit_price") != F.col("newest_price")).alias("repriced_lines"),
+            F.sum(net_revenue("unit_price")).alias("net_then"),
+            F.sum(net_revenue("newest_price")).alias("net_now"),
         )
-        .selectExpr("*", f"{difference('net_now', 'net_then')} AS restatement")
+        .withColumn("restatement", difference("net_now", "net_then"))
     )

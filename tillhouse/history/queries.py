@@ -4,15 +4,16 @@ from datetime import date, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.defaults import AS_OF, INCREMENTS_FROM, UPSERTS_FROM
-from tillhouse.functions.columns import named
-from tillhouse.functions.times import day_literal, month_of
+from tillhouse.functions.times import month_of
 from tillhouse.history.customers import AddressHistory, CurrentCustomers, sales_by_city_at_the_time
 from tillhouse.history.prices import price_list, priced_at_sale, restatement_at_newest_prices
 from tillhouse.history.sales import CurrentSales, SalesByMonth, compare_months
 from tillhouse.models.enrichment import Dimensions
 from tillhouse.models.marts import with_sales_times_as_text
+from tillhouse.models.staging import Staging
 from tillhouse.sources.folder import read_raw_tables, read_table, read_tables
 from tillhouse.storage.warehouse import Warehouse
 
@@ -21,9 +22,9 @@ def upsert_sales(spark: SparkSession, data_dir: str, merge_from: date = UPSERTS_
     """One current row per sale, after merging the later loads month by month into a stored table."""
     sales, table = read_table(spark, data_dir, "raw_sales"), CurrentSales(Warehouse.scratch(spark))
     ends = _delivery_ends(sales, merge_from)
-    table.merge(sales.where(f"load_date <= {day_literal(ends[0])}"))
+    table.merge(sales.where(F.col("load_date") <= ends[0]))
     for after, through in pairwise(ends):
-        table.merge(sales.where(f"load_date > {day_literal(after)} AND load_date <= {day_literal(through)}"))
+        table.merge(sales.where((F.col("load_date") > after) & (F.col("load_date") <= through)))
     return table.read()
 
 
@@ -32,7 +33,7 @@ def fct_sales_incremental(
 ) -> DataFrame:
     """The wide table of the current sales, kept up to date by merges instead of being rebuilt."""
     warehouse, raw = Warehouse.scratch(spark), read_raw_tables(spark, data_dir)
-    table = SalesByMonth.wide(warehouse, Dimensions.publish(warehouse, raw, as_of))
+    table = SalesByMonth.wide(warehouse, Dimensions.publish(warehouse, raw, Staging(as_of)))
     for through in _delivery_ends(raw["raw_sales"], merge_from):
         table.advance(raw["raw_sales"], through)
     return with_sales_times_as_text(table.read())
@@ -84,6 +85,6 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _delivery_ends(sales: DataFrame, merge_from: date) -> list[date]:
     """The day before ``merge_from``, then the last load day of each later month."""
-    months = sales.where(f"load_date >= {day_literal(merge_from)}").groupBy(*named(month=month_of("load_date")))
-    ends = months.agg(*named(last_day="max(load_date)")).collect()
+    months = sales.where(F.col("load_date") >= merge_from).groupBy(month_of("load_date"))
+    ends = months.agg(F.max("load_date").alias("last_day")).collect()
     return [merge_from - timedelta(days=1), *sorted(row.last_day for row in ends)]

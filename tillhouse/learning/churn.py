@@ -8,12 +8,12 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import or_zero, present
 from tillhouse.functions.money import ratio
-from tillhouse.functions.times import day_literal, day_of
+from tillhouse.functions.times import day_of
 from tillhouse.operators.frames import literal_rows
 
 HORIZON_MONTHS = 3
@@ -34,29 +34,22 @@ FEATURES = (
 
 def snapshots(sales: DataFrame, cutoff: date) -> DataFrame:
     """Each customer's standing at the cut-off (``looks_back`` 0) and before, and whether they then ``churned``."""
-    visits = (
-        sales.where("customer_id IS NOT NULL AND sales_date IS NOT NULL")
-        .selectExpr("customer_id", f"{day_of('sales_date')} AS day")
-        .distinct()
-    )
-    vantage_points = ", ".join(
-        f"struct({steps}, add_months({day_literal(cutoff)}, {-steps * HORIZON_MONTHS}),"
-        f" add_months({day_literal(cutoff)}, {(1 - steps) * HORIZON_MONTHS}))"
-        for steps in range(LOOKS_BACK + 1)
-    )
+    day, today, days_ago = F.col("day"), F.col("today"), F.col("days_ago")
     return (
-        visits.selectExpr("*", f"inline(array({vantage_points})) AS (looks_back, today, horizon)")
-        .selectExpr("*", "IF(day < today, datediff(today, day), NULL) AS days_ago")
+        sales.where(present("customer_id", "sales_date"))
+        .select("customer_id", day_of("sales_date").alias("day"))
+        .distinct()
+        .withColumn("looks_back", F.explode(F.lit(list(range(LOOKS_BACK + 1)))))
+        .withColumn("today", F.add_months(F.lit(cutoff), F.col("looks_back") * -HORIZON_MONTHS))
+        .withColumn("days_ago", F.when(day < today, F.datediff(today, day)))
         .groupBy("customer_id", "looks_back")
         .agg(
-            *named(
-                recency_days="min(days_ago)",
-                tenure_days="max(days_ago)",
-                visits="count(days_ago)",
-                visits_90d="count_if(days_ago <= 90)",
-                visits_365d="count_if(days_ago <= 365)",
-                churned="NOT any(day >= today AND day < horizon)",
-            )
+            F.min(days_ago).alias("recency_days"),
+            F.max(days_ago).alias("tenure_days"),
+            F.count(days_ago).alias("visits"),
+            F.count_if(days_ago <= 90).alias("visits_90d"),
+            F.count_if(days_ago <= 365).alias("visits_365d"),
+            F.bool_and((day < today) | (day >= F.add_months(today, HORIZON_MONTHS))).alias("churned"),
         )
         .where("visits > 0")
     )
@@ -64,7 +57,8 @@ def snapshots(sales: DataFrame, cutoff: date) -> DataFrame:
 
 def fit(standings: DataFrame) -> LogisticRegressionModel:
     """A logistic regression on the snapshots that lie wholly before the cut-off."""
-    examples = _with_features(standings.where("looks_back > 0")).selectExpr("features", "double(churned) AS label")
+    past = _with_features(standings.where("looks_back > 0"))
+    examples = past.select("features", F.col("churned").cast("double").alias("label"))
     if examples.isEmpty():
         # Too short a history to learn from: one blank example of each outcome gives even odds.
         blank = [([0.0] * len(FEATURES), label) for label in (0.0, 1.0)]
@@ -82,18 +76,20 @@ def score(standings: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 
 def quality(scores: DataFrame) -> DataFrame:
     """How well scores are calibrated, and ``auc``: how often a churned customer outscores a retained one."""
-    bins = scores.groupBy(*named(bin=f"floor(churn_probability * {RANKING_BINS})")).agg(
-        *named(gone="count_if(churned)", stayed="count_if(NOT churned)", expected="sum(churn_probability)")
+    bins = scores.groupBy(F.floor(F.col("churn_probability") * RANKING_BINS).alias("bin")).agg(
+        F.count_if("churned").alias("gone"),
+        F.count_if(~F.col("churned")).alias("stayed"),
+        F.sum("churn_probability").alias("expected"),
     )
-    return bins.selectExpr("*", "sum(stayed) OVER (ORDER BY bin) - stayed / 2 AS outscored").agg(
-        *named(
-            customers="coalesce(sum(gone + stayed), 0)",
-            churned_share=ratio("sum(gone)", "sum(gone + stayed)"),
-            mean_probability=ratio("sum(expected)", "sum(gone + stayed)"),
-            auc=ratio("sum(gone * outscored)", "sum(gone) * double(sum(stayed))"),
-        )
+    outscored = F.sum("stayed").over(Window.orderBy("bin")) - F.col("stayed") / 2
+    gone, stayed = F.sum("gone"), F.sum("stayed")
+    return bins.withColumn("pairs_won", F.col("gone") * outscored).agg(
+        or_zero(gone + stayed).alias("customers"),
+        ratio(gone, gone + stayed).alias("churned_share"),
+        ratio(F.sum("expected"), gone + stayed).alias("mean_probability"),
+        ratio(F.sum("pairs_won"), gone * stayed.cast("double")).alias("auc"),
     )
 
 
 def _with_features(standings: DataFrame) -> DataFrame:
-    return standings.withColumn("features", array_to_vector(F.expr(f"array({', '.join(FEATURES)})")))
+    return standings.withColumn("features", array_to_vector(F.array(*map(F.expr, FEATURES))))

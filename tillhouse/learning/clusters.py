@@ -5,13 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import nested_literal, or_zero, present
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.lookup import lookup
-from tillhouse.session import run_together
+from tillhouse.session import run_for_each
 
 STARTS = 4
 MAX_ITERATIONS = 50
@@ -25,13 +25,20 @@ def category_ids(products: DataFrame) -> list[int]:
 
 def category_mixes(sales: DataFrame, products: DataFrame, categories: Sequence[int]) -> DataFrame:
     """Each customer's ``line_count`` and ``mix``, over the lines whose product names a category."""
-    shares = ", ".join(f"sum(IF(category_id = {category}, count, 0)) / sum(count)" for category in categories)
+    shares = F.transform(
+        nested_literal(list(categories), "array<bigint>"),
+        lambda category: or_zero(F.try_element_at("lines", category)) / F.col("line_count"),
+    )
     return (
-        lookup(sales.where("customer_id IS NOT NULL"), products.where("category_id IS NOT NULL"), "product_id", "inner")
+        lookup(sales.where(present("customer_id")), products.where(present("category_id")), "product_id", "inner")
         .groupBy("customer_id", "category_id")
         .count()
         .groupBy("customer_id")
-        .agg(*named(line_count="sum(count)", mix=f"CAST(array({shares}) AS ARRAY<DOUBLE>)"))
+        .agg(
+            F.sum("count").alias("line_count"),
+            F.map_from_entries(F.collect_list(F.struct("category_id", "count"))).alias("lines"),
+        )
+        .select("customer_id", "line_count", shares.alias("mix"))
     )
 
 
@@ -52,7 +59,7 @@ class Segments:
         def fit_from(seed: int) -> KMeansModel:
             return KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(features)
 
-        fits = run_together(mixes.sparkSession, fit_from, range(STARTS))
+        fits = run_for_each(mixes.sparkSession, fit_from, range(STARTS))
         best = min(fits, key=lambda model: model.summary.trainingCost)
         return cls(categories, [centre.tolist() for centre in best.clusterCenters()])
 
@@ -69,12 +76,16 @@ class Segments:
 
     def assign(self, mixes: DataFrame) -> DataFrame:
         """Each customer's nearest segment, and the squared distance to its centre."""
-        centres = ", ".join(f"array({', '.join(f'{share!r}D' for share in centre)})" for centre in self.centres)
-        squared = "aggregate(zip_with(mix, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
-        distances = f"transform(CAST(array({centres}) AS ARRAY<ARRAY<DOUBLE>>), centre -> {squared})"
-        return mixes.selectExpr("*", f"{distances} AS distances").selectExpr(
+
+        def squared_distance(centre: Column) -> Column:
+            terms = F.zip_with("mix", centre, lambda own, usual: (own - usual) * (own - usual))
+            return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+        distances = F.transform(nested_literal(list(self.centres), "array<array<double>>"), squared_distance)
+        nearest = F.array_min("distances")
+        return mixes.withColumn("distances", distances).select(
             "customer_id",
             "line_count",
-            "CAST(array_position(distances, array_min(distances)) - 1 AS INT) AS cluster_id",
-            "array_min(distances) AS squared_distance",
+            (F.array_position("distances", nearest) - 1).cast("int").alias("cluster_id"),
+            nearest.alias("squared_distance"),
         )

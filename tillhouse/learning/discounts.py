@@ -1,8 +1,9 @@
 """How the quantity of a line responds to its discount."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import present
 from tillhouse.operators.lookup import lookup
 
 
@@ -12,16 +13,15 @@ def discount_response(sales: DataFrame, products: DataFrame) -> DataFrame:
     There is no line without two different discounts, and no ``r_squared`` without two different quantities.
     """
     plausible = sales.where("quantity > 0 AND discount BETWEEN 0 AND 1")
+    x_varies, y_varies = F.min("x") < F.max("x"), F.min("y") < F.max("y")
     return (
-        lookup(plausible, products.where("category_id IS NOT NULL"), "product_id", "inner")
+        lookup(plausible, products.where(present("category_id")), "product_id", "inner")
         .selectExpr("category_id", "double(quantity) AS y", "double(discount) AS x")
         .groupBy("category_id")
         .agg(
-            *named(
-                line_count="count(*)",
-                intercept="IF(min(x) < max(x), regr_intercept(y, x), NULL)",
-                slope="IF(min(x) < max(x), regr_slope(y, x), NULL)",
-                r_squared="IF(min(x) < max(x) AND min(y) < max(y), least(regr_r2(y, x), 1), NULL)",
-            )
+            F.count("*").alias("line_count"),
+            F.when(x_varies, F.regr_intercept("y", "x")).alias("intercept"),
+            F.when(x_varies, F.regr_slope("y", "x")).alias("slope"),
+            F.when(x_varies & y_varies, F.least(F.regr_r2("y", "x"), F.lit(1.0))).alias("r_squared"),
         )
     )

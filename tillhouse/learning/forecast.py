@@ -10,15 +10,16 @@ from itertools import product
 from math import tau
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
-from tillhouse.functions.times import day_literal, day_of
+from tillhouse.functions.columns import nested_literal, or_zero, present, summed
 from tillhouse.operators.lookup import lookup
 
 HORIZON_WEEKS = 8
 WEEKS_PER_YEAR = 365.25 / 7
 MIN_WEEKS_FOR_WAVE = 48
+MIN_SEASON_FACTOR = 0.2
 MIN_WEEKS_OF_LIFE = 8
 """A new product's first sales are spread over this many weeks, lest one order be taken for its weekly level."""
 
@@ -31,17 +32,18 @@ class Method(NamedTuple):
 
 
 METHODS = tuple(Method(*choice) for choice in product((6, 16, 48), (False, True)))
+METHODS_SCHEMA = "array<struct<half_life: int, seasonal: boolean>>"
 
 
 def weekly_demand(sales: DataFrame, products: DataFrame, first_week: date) -> DataFrame:
     """``units`` sold per product and ``week``, with one category per product."""
     if first_week.weekday() != 0:
         raise ValueError(f"weeks start on Monday, and {first_week} is none")
-    categories = products.groupBy("product_id").agg(*named(category_id="min(category_id)"))
+    categories = products.groupBy("product_id").agg(F.min("category_id").alias("category_id"))
     return (
-        sales.where("product_id IS NOT NULL AND sales_date IS NOT NULL AND quantity > 0")
-        .groupBy("product_id", *named(week=f"floor(datediff({day_of('sales_date')}, {day_literal(first_week)}) / 7)"))
-        .agg(*named(units="sum(quantity)"))
+        sales.where(present("product_id", "sales_date") & (F.col("quantity") > 0))
+        .groupBy("product_id", F.floor(F.datediff("sales_date", F.lit(first_week)) / 7).alias("week"))
+        .agg(F.sum("quantity").alias("units"))
         .join(categories, "product_id", "left")
     )
 
@@ -52,8 +54,8 @@ def best_method(demand: DataFrame) -> Method:
     errors = (
         _predictions(history, -HORIZON_WEEKS, METHODS)
         .join(history, ["product_id", "week"], "left")
-        .groupBy("half_life", "seasonal")
-        .agg(*named(error="sum(pow(forecast_units - coalesce(units, 0), 2))"))
+        .groupBy(*Method._fields)
+        .agg(_squared_error("forecast_units", or_zero("units")).alias("error"))
         .collect()
     )
     return min(((row.error, Method(row.half_life, row.seasonal)) for row in errors), default=(0, METHODS[0]))[1]
@@ -61,17 +63,17 @@ def best_method(demand: DataFrame) -> Method:
 
 def forecast(demand: DataFrame, first_week: date, method: Method) -> DataFrame:
     """The forecast for each product with a history, beside the actual units and those of the last week before."""
-    actual = demand.where(f"week BETWEEN 0 AND {HORIZON_WEEKS - 1}")
-    last_week = demand.where("week = -1").selectExpr("product_id", "units AS last_units")
+    actual = demand.where(F.col("week").between(0, HORIZON_WEEKS - 1))
+    last_week = demand.where("week = -1").select("product_id", F.col("units").alias("last_units"))
     return (
         _predictions(demand, 0, [method])
         .join(actual, ["product_id", "week"], "left")
         .join(last_week, "product_id", "left")
-        .selectExpr(
+        .select(
             "product_id",
-            f"date_add({day_literal(first_week)}, 7 * week) AS week_start",
-            "coalesce(units, 0) AS actual_units",
-            "coalesce(last_units, 0) AS baseline_units",
+            F.date_add(F.lit(first_week), F.col("week") * 7).alias("week_start"),
+            or_zero("units").alias("actual_units"),
+            or_zero("last_units").alias("baseline_units"),
             "forecast_units",
         )
     )
@@ -80,43 +82,48 @@ def forecast(demand: DataFrame, first_week: date, method: Method) -> DataFrame:
 def quality(forecasts: DataFrame) -> DataFrame:
     """The squared error of the forecasts and of repeating the last week, and the totals forecast and sold."""
     return forecasts.agg(
-        *named(
-            squared_error="sum(pow(forecast_units - actual_units, 2))",
-            baseline_squared_error="sum(pow(baseline_units - actual_units, 2))",
-            forecast_units="sum(forecast_units)",
-            actual_units="sum(actual_units)",
-        )
+        _squared_error("forecast_units", F.col("actual_units")).alias("squared_error"),
+        _squared_error("baseline_units", F.col("actual_units")).alias("baseline_squared_error"),
+        *summed("forecast_units", "actual_units"),
     )
 
 
-def _predictions(demand: DataFrame, origin: int, methods: Sequence[Method]) -> DataFrame:
-    """Each method's forecasts for the weeks from ``origin`` on, from the weeks before it alone."""
-    history = demand.where(f"week < {origin}")
-    angle = f"week * {tau / WEEKS_PER_YEAR}D"
-    waves = (
-        history.where(f"week >= {origin - int(WEEKS_PER_YEAR)}")
+def _squared_error(predicted: str, actual: Column) -> Column:
+    return F.sum((F.col(predicted) - actual) ** 2)
+
+
+def _time_of_year() -> tuple[Column, Column]:
+    angle = F.col("week") * (tau / WEEKS_PER_YEAR)
+    return F.cos(angle), F.sin(angle)
+
+
+def _waves(history: DataFrame, origin: int) -> DataFrame:
+    """The first harmonic of each category's last year, relative to its mean, where most weeks had sales."""
+    units = F.col("units")
+    wave_cos, wave_sin = (2 * F.sum(units * part) / F.sum(units) for part in _time_of_year())
+    return (
+        history.where(F.col("week") >= origin - int(WEEKS_PER_YEAR))
         .groupBy("category_id")
-        .agg(
-            *named(
-                weeks="count(DISTINCT week)",
-                wave_cos=f"2 * sum(units * cos({angle})) / sum(units)",
-                wave_sin=f"2 * sum(units * sin({angle})) / sum(units)",
-            )
-        )
-        .where(f"weeks >= {MIN_WEEKS_FOR_WAVE}")
+        .agg(F.count_distinct("week").alias("weeks"), wave_cos.alias("wave_cos"), wave_sin.alias("wave_sin"))
+        .where(F.col("weeks") >= MIN_WEEKS_FOR_WAVE)
     )
-    wave = f"greatest(0.2D, coalesce(1 + wave_cos * cos({angle}) + wave_sin * sin({angle}), 1))"
-    season = f"IF(seasonal, {wave}, 1)"
-    decay = "pow(0.5D, 1 / half_life)"
+
+
+def _predictions(demand: DataFrame, origin: int, methods: Sequence[Method]) -> DataFrame:
+    """Each method's forecasts for the weeks from ``origin`` on, from the weeks before it alone."""
+    history = demand.where(F.col("week") < origin)
+    cos, sin = _time_of_year()
+    wave = F.greatest(F.lit(MIN_SEASON_FACTOR), 1 + or_zero(F.col("wave_cos") * cos + F.col("wave_sin") * sin))
+    season = F.when(F.col("seasonal"), wave).otherwise(1.0)
+    decay = 0.5 ** (1 / F.col("half_life"))
     # Weeks without sales have no row. They add nothing above the line, and their weight below it.
-    all_weights = f"(1 - pow({decay}, greatest({origin} - min(week), {MIN_WEEKS_OF_LIFE}))) / (1 - {decay})"
-    level = f"sum(units / {season} * pow({decay}, {origin - 1} - week)) / ({all_weights})"
-    choices = ", ".join(f"struct({method.half_life}, {method.seasonal})" for method in methods)
+    all_weights = (1 - decay ** F.greatest(origin - F.min("week"), F.lit(MIN_WEEKS_OF_LIFE))) / (1 - decay)
+    level = F.sum(F.col("units") / season * decay ** (origin - 1 - F.col("week"))) / all_weights
     return (
-        lookup(history, waves, "category_id")
-        .selectExpr("*", f"inline(array({choices})) AS (half_life, seasonal)")
-        .groupBy("product_id", "half_life", "seasonal", "wave_cos", "wave_sin")
-        .agg(*named(level=level))
-        .selectExpr("*", f"explode(sequence({origin}, {origin + HORIZON_WEEKS - 1})) AS week")
-        .selectExpr("product_id", "week", "half_life", "seasonal", f"level * {season} AS forecast_units")
+        lookup(history, _waves(history, origin), "category_id")
+        .select("*", F.inline(nested_literal([method._asdict() for method in methods], METHODS_SCHEMA)))
+        .groupBy("product_id", *Method._fields, "wave_cos", "wave_sin")
+        .agg(level.alias("level"))
+        .withColumn("week", F.explode(F.lit(list(range(origin, origin + HORIZON_WEEKS)))))
+        .select("product_id", "week", *Method._fields, (F.col("level") * season).alias("forecast_units"))
     )

@@ -1,30 +1,27 @@
-"""What each customer will still bring, by the beta-geometric/beta-Bernoulli model (Fader, Hardie, Shang 2010).
+"""What each customer will still bring: the months with a purchase yet to come, times the spend in such a month."""
 
-Each month a customer may leave for good, and otherwise may buy; both chances vary from person to person.
-All that the model needs of a history is its pattern: the months ``observed`` since the first purchase, how
-many of them had ``repeats``, and the ``last`` that did. Spark counts the customers of each pattern, and as
-the calendar bounds the number of patterns, the fit costs the same for any number of customers.
-"""
-
-from dataclasses import dataclass
 from datetime import date
-from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.customers.behaviour import registered_accounts
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import or_zero, present
 from tillhouse.functions.money import ratio
-from tillhouse.functions.times import day_literal, day_of, months_apart
+from tillhouse.functions.times import moment, months_apart
+from tillhouse.learning.buying_patterns import outlooks
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.lookup import lookup
 from tillhouse.reports.lines import priced_lines
+from tillhouse.storage.scratch import materialize
 
 PATTERN = ("observed", "repeats", "last")
+OUTLOOK_SCHEMA = "observed int, repeats int, last int, still_active double, months_ahead double, months_left double"
+
 HISTORY_MONTHS = 60
-FUTURE_MONTHS = 600
-YEARLY_DISCOUNT = 0.1
+"""Older purchases say nothing of today's habits. This also keeps the patterns below 40,000."""
+
 MAX_DELAY_DAYS = 3 * 365
 """A sale dated longer than this before its load comes from a till with a wrong clock."""
 
@@ -34,11 +31,11 @@ PRIOR_MONTHS = 3
 
 def monthly_spend(sales: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     """Net revenue per customer and ``month`` with a purchase. Month 0 is that of ``as_of``, -1 the one before."""
-    plausible = f"datediff(load_date, {day_of('sales_date')}) BETWEEN 0 AND {MAX_DELAY_DAYS}"
+    plausible = F.datediff("load_date", "sales_date").between(0, MAX_DELAY_DAYS)
     return (
-        priced_lines(sales.where(f"customer_id IS NOT NULL AND {plausible}"), products)
-        .groupBy("customer_id", *named(month=months_apart("sales_date", day_literal(as_of))))
-        .agg(*named(spend="double(coalesce(sum(net_revenue), 0))"))
+        priced_lines(sales.where(present("customer_id") & plausible), products)
+        .groupBy("customer_id", months_apart("sales_date", moment(as_of)).alias("month"))
+        .agg(or_zero(F.sum("net_revenue")).cast("double").alias("spend"))
     )
 
 
@@ -48,121 +45,52 @@ def lifetime_values(spend: DataFrame, customers: DataFrame, months_ahead: int =
     ``lifetime_value`` is all future net revenue, discounted to the present, and ``revenue_ahead`` that of the
     next ``months_ahead`` months. An account that has never bought has no pattern and is valued at 0.
     """
-    histories = spend.where(f"month BETWEEN {-HISTORY_MONTHS} AND -1").groupBy("customer_id").agg(
-        *named(observed="-1 - min(month)", repeats="int(count(*)) - 1", last="max(month) - min(month)", spent="sum(spend)")
-    )
-    tally = histories.groupingSets([PATTERN, ()], *PATTERN).agg(
-        *named(customers="count(*)", typical="percentile_approx(spent / (repeats + 1), 0.5, 1000)")
-    ).collect()
-    patterns = sorted(row[:4] for row in tally if row.observed is not None)
-    typical = next((row.typical for row in tally if row.observed is None), 0.0)
-    outlooks = literal_rows(
-        spend.sparkSession,
-        _outlooks(np.array(patterns), months_ahead) if patterns else [],
-        "observed int, repeats int, last int, still_active double, months_ahead double, months_left double",
+    histories = materialize(
+        spend.where(F.col("month").between(-HISTORY_MONTHS, -1))
+        .groupBy("customer_id")
+        .agg(
+            (-1 - F.min("month")).alias("observed"),
+            (F.count("*") - 1).cast("int").alias("repeats"),
+            (F.max("month") - F.min("month")).alias("last"),
+            F.sum("spend").alias("spent"),
+        )
     )
-    per_month = f"greatest((spent + {PRIOR_MONTHS * typical!r}D) / (repeats + 1 + {PRIOR_MONTHS}), 0)"
+    patterns = np.array(sorted(histories.groupBy(*PATTERN).count().collect()))
+    by_pattern = literal_rows(spend.sparkSession, outlooks(patterns, months_ahead), OUTLOOK_SCHEMA)
+    spent, active_months = F.col("spent"), F.col("repeats") + 1
+    (typical,) = histories.agg(or_zero(F.percentile_approx(spent / active_months, 0.5))).first()
+    per_month = F.greatest((spent + PRIOR_MONTHS * typical) / (active_months + PRIOR_MONTHS), F.lit(0.0))
     return (
-        lookup(histories, outlooks, PATTERN, "inner")
+        lookup(histories, by_pattern, PATTERN, "inner")
         .join(registered_accounts(customers), "customer_id", "full")
-        .selectExpr(
+        .select(
             "customer_id",
-            "registered IS NOT NULL AS registered",
-            "coalesce(repeats + 1, 0) AS active_months",
-            "coalesce(spent, 0) AS revenue_to_date",
-            "still_active AS active_probability",
-            "coalesce(months_ahead, 0) AS active_months_ahead",
-            f"coalesce(months_ahead * {per_month}, 0) AS revenue_ahead",
-            f"coalesce(months_left * {per_month}, 0) AS lifetime_value",
+            present("registered").alias("registered"),
+            or_zero(active_months).alias("active_months"),
+            or_zero(spent).alias("revenue_to_date"),
+            F.col("still_active").alias("active_probability"),
+            or_zero("months_ahead").alias("active_months_ahead"),
+            or_zero(F.col("months_ahead") * per_month).alias("revenue_ahead"),
+            or_zero(F.col("months_left") * per_month).alias("lifetime_value"),
         )
     )
 
 
 def quality(spend: DataFrame, customers: DataFrame, months: int = 6) -> DataFrame:
     """A test on the last whole ``months``, predicted from those before; the baseline repeats as many before."""
-    earlier = spend.selectExpr("customer_id", f"month + {months} AS month", "spend")
+    month, actual = F.col("month"), F.col("actual")
+    earlier = spend.withColumn("month", month + months)
     facts = earlier.groupBy("customer_id").agg(
-        *named(
-            actual=f"sum(IF(month BETWEEN 0 AND {months - 1}, spend, 0))",
-            baseline=f"sum(IF(month BETWEEN {-months} AND -1, spend, 0))",
-        )
+        F.sum(F.when(month.between(0, months - 1), F.col("spend")).otherwise(0)).alias("actual"),
+        F.sum(F.when(month.between(-months, -1), F.col("spend")).otherwise(0)).alias("baseline"),
     )
     return (
         lifetime_values(earlier, customers, months)
         .where("active_months > 0")
         .join(facts, "customer_id")
         .agg(
-            *named(
-                predicted_to_actual=ratio("sum(revenue_ahead)", "sum(actual)"),
-                mean_error="avg(abs(revenue_ahead - actual))",
-                baseline_mean_error="avg(abs(baseline - actual))",
-            )
+            ratio(F.sum("revenue_ahead"), F.sum(actual)).alias("predicted_to_actual"),
+            F.avg(F.abs(F.col("revenue_ahead") - actual)).alias("mean_error"),
+            F.avg(F.abs(F.col("baseline") - actual)).alias("baseline_mean_error"),
         )
     )
-
-
-@dataclass(frozen=True)
-class BetaChance:
-    """A monthly chance that varies between customers as a beta distribution."""
-
-    a: float
-    b: float
-
-    def of(self, hits: np.ndarray | int, misses: np.ndarray) -> np.ndarray:
-        """The probability of one given sequence with so many hits and misses."""
-        steps = np.arange(np.max(hits + misses))
-
-        def log_rising(start: float) -> np.ndarray:
-            return np.concatenate([[0.0], np.cumsum(np.log(start + steps))])
-
-        return np.exp(log_rising(self.a)[hits] + log_rising(self.b)[misses] - log_rising(self.a + self.b)[hits + misses])
-
-
-def pattern_probabilities(patterns: np.ndarray, buying: BetaChance, leaving: BetaChance) -> np.ndarray:
-    """How likely each pattern is: its customer has either stayed throughout or left since the last purchase."""
-    observed, repeats, last = patterns.T[:3]
-    stayed = np.arange(observed.max() + 1)
-    bought = stayed[:, None]
-    leaves_after = buying.of(bought, np.maximum(stayed - bought, 0)) * leaving.of(1, stayed)
-    possible = (stayed >= last[:, None]) & (stayed < observed[:, None])
-    gone = (leaves_after[repeats] * possible).sum(axis=1)
-    return buying.of(repeats, observed - repeats) * leaving.of(0, observed) + gone
-
-
-def fit(patterns: np.ndarray) -> tuple[BetaChance, BetaChance]:
-    """The likeliest chances of buying and leaving, for rows of a pattern and its number of customers.
-
-    A pattern search runs on the parameters' logarithms; a weak pull towards zero keeps small samples finite.
-    """
-
-    def chances(point: np.ndarray) -> tuple[BetaChance, BetaChance]:
-        return BetaChance(*np.exp(point[:2])), BetaChance(*np.exp(point[2:]))
-
-    def loss(point: np.ndarray) -> float:
-        return point @ point / 8 - patterns[:, 3] @ np.log(pattern_probabilities(patterns, *chances(point)))
-
-    moves = np.array([move for move in product((0, -1, 1), repeat=4) if not (any(move[:2]) and any(move[2:]))])
-    point, step = np.zeros(4), 1.0
-    while step > 1e-3:
-        best = min(point + step * moves, key=loss)
-        point, step = best, step / 2 if np.array_equal(best, point) else step
-    return chances(point)
-
-
-def _outlooks(patterns: np.ndarray, months_ahead: int) -> list[tuple]:
-    """Per pattern: the chance of still being there, and the buying months to come soon and, discounted, ever."""
-    buying, leaving = fit(patterns)
-    observed, repeats, last = patterns.T[:3]
-    probability = pattern_probabilities(patterns, buying, leaving)
-    ahead = np.arange(1, FUTURE_MONTHS + 1)
-    staying = leaving.of(0, np.arange(observed.max() + 1)[:, None] + ahead)
-    buys_again = buying.of(repeats + 1, observed - repeats) / probability
-    columns = (
-        observed,
-        repeats,
-        last,
-        buying.of(repeats, observed - repeats) * staying[observed, 0] / probability,
-        buys_again * staying[:, :months_ahead].sum(axis=1)[observed],
-        buys_again * (staying @ (1 + YEARLY_DISCOUNT) ** (-ahead / 12))[observed],
-    )
-    return list(zip(*(column.tolist() for column in columns)))

@@ -10,11 +10,12 @@ from datetime import date
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import present
 from tillhouse.functions.money import ratio
-from tillhouse.functions.times import midnight
+from tillhouse.functions.times import moment
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import materialize
 
@@ -29,9 +30,9 @@ PRIOR_MEMBERS = 10
 def purchase_histories(sales: DataFrame, cutoff: date) -> DataFrame:
     """The different products that each customer ``bought`` before the cut-off; at most the whole range."""
     return (
-        sales.where(f"customer_id IS NOT NULL AND product_id IS NOT NULL AND sales_date < {midnight(cutoff)}")
+        sales.where(present("customer_id", "product_id") & (F.col("sales_date") < moment(cutoff)))
         .groupBy("customer_id")
-        .agg(*named(bought="collect_set(product_id)"))
+        .agg(F.collect_set("product_id").alias("bought"))
     )
 
 
@@ -46,47 +47,50 @@ def with_learned_taste(histories: DataFrame, tastes: int = TASTES) -> DataFrame:
 
 def with_one_taste(histories: DataFrame) -> DataFrame:
     """Give all customers the same ``taste``, for which ``recommend`` lists the plain best sellers."""
-    return histories.selectExpr("customer_id", "bought", "0 AS taste")
+    return histories.withColumn("taste", F.lit(0))
 
 
 def recommend(customers: DataFrame, count: int = 10) -> DataFrame:
     """For each history with a taste, the ``count`` best products not in it, or all if there are fewer."""
-    bought = customers.selectExpr("customer_id", "taste", "posexplode(bought) AS (nth, product_id)")
-    ranking = materialize(_ranking_per_taste(bought))
-    free_places = f"slice(array_except(sequence(1, size(taken) + {count}), taken), 1, {count})"
+    bought = customers.select("customer_id", "taste", F.explode("bought").alias("product_id"))
+    members = dict(customers.groupBy("taste").count().collect())
+    ranking = materialize(_ranking_per_taste(bought, members or {0: 1}))
+    free_places = F.array_except(F.sequence(F.lit(1), F.size("taken") + count), "taken")
     picks = (
         lookup(bought, ranking, ["taste", "product_id"], "inner")
         .groupBy("customer_id", "taste")
-        .agg(*named(taken="collect_list(place)"))
-        .selectExpr("customer_id", "taste", f"posexplode({free_places}) AS (position, place)")
+        .agg(F.collect_list("place").alias("taken"))
+        .select("customer_id", "taste", F.posexplode(F.slice(free_places, 1, count)).alias("position", "place"))
     )
-    return lookup(picks, ranking, ["taste", "place"], "inner").selectExpr(
-        "customer_id", "position + 1 AS list_rank", "product_id", "score"
+    return lookup(picks, ranking, ["taste", "place"], "inner").select(
+        "customer_id", (F.col("position") + 1).alias("list_rank"), "product_id", "score"
     )
 
 
-def _ranking_per_taste(bought: DataFrame) -> DataFrame:
+def _ranking_per_taste(bought: DataFrame, members: dict[int, int]) -> DataFrame:
     """Every product's ``score`` and ``place`` under every taste."""
-    members = dict(bought.where("nth = 0").groupBy("taste").count().collect()) or {0: 1}
-    average_share = f"count(*) / {sum(members.values())}"
-    scores = ", ".join(
-        f"struct({taste}, (count_if(taste = {taste}) + {PRIOR_MEMBERS} * {average_share}) / {size + PRIOR_MEMBERS})"
+    prior_buyers = PRIOR_MEMBERS * F.count("*") / sum(members.values())
+    scores = [
+        F.struct(
+            F.lit(taste).alias("taste"),
+            ((F.count_if(F.col("taste") == taste) + prior_buyers) / (size + PRIOR_MEMBERS)).alias("score"),
+        )
         for taste, size in members.items()
-    )
+    ]
     return (
         bought.groupBy("product_id")
-        .agg(*named(scores=f"array({scores})"))
-        .selectExpr("product_id", "inline(scores) AS (taste, score)")
-        .selectExpr("*", "row_number() OVER (PARTITION BY taste ORDER BY score DESC, product_id) AS place")
+        .agg(F.array(*scores).alias("scores"))
+        .select("product_id", F.inline("scores"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "product_id")))
     )
 
 
 def quality(recommended: DataFrame, best_sellers: DataFrame, sales: DataFrame, cutoff: date) -> DataFrame:
     """How many recommended products were bought from the cut-off on, against the best sellers' ``baseline_hits``."""
-    offers = recommended.selectExpr("*", "true AS learned").union(best_sellers.selectExpr("*", "false"))
-    later = sales.where(f"sales_date >= {midnight(cutoff)}").select("customer_id", "product_id").distinct()
+    offers = recommended.withColumn("learned", F.lit(True)).union(best_sellers.withColumn("learned", F.lit(False)))
+    later = sales.where(F.col("sales_date") >= moment(cutoff)).select("customer_id", "product_id").distinct()
     return (
         offers.join(later, ["customer_id", "product_id"], "left_semi")
-        .agg(*named(hits="count_if(learned)", baseline_hits="count_if(NOT learned)"))
-        .selectExpr("*", f"{ratio('hits', 'baseline_hits')} AS lift")
+        .agg(F.count_if("learned").alias("hits"), F.count_if(~F.col("learned")).alias("baseline_hits"))
+        .withColumn("lift", ratio("hits", "baseline_hits"))
     )

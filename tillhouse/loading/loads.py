@@ -1,22 +1,20 @@
-"""Batch loads of a landing area: strict, as a dry run, or with a quarantine for bad records."""
+"""Strict loads of a landing area, and their dry run."""
 
 import logging
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
-from tillhouse.functions.text import quoted
-from tillhouse.loading.raw_table import RawTable
+from tillhouse.loading.raw_table import Load, RawTable
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
-from tillhouse.session import run_together
+from tillhouse.session import run_for_each
 from tillhouse.sources.csv_files import SOUND_FILE, FeedFolder, file_verdicts, parse_lines, with_positions
 from tillhouse.sources.schemas import FEEDS, Feed
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import RAW, Warehouse
+from tillhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -38,106 +36,31 @@ def load_feed(warehouse: Warehouse, landing: str, feed: Feed, load_date: date) -
     raw, source = RawTable(warehouse, feed), FeedFolder(warehouse.spark, landing, feed)
     lines = source.lines()
     files_matched = len(lines.inputFiles())
-    parsed = parse_lines(raw.new_lines(source, lines.where(raw.since_oldest_new_file(source))), feed)
-    load = raw.begin_load(source, file_verdicts(parsed), take=SOUND_FILE)
+    if not files_matched:
+        return LoadResult(feed.name, LOADED, 0, 0)
+    load = Load(raw, source, raw.since_oldest_new_file(source, lines), load_date)
     if load.files_refused:
         log.warning("not loading %s: %d of its new files are faulty", source.folder.uri, load.files_refused)
         return LoadResult(feed.name, ABORTED, files_matched, 0)
-    load.commit(parsed.where("fault IS NULL"), load_date)
+    load.commit_sound_files()
+    log.info("loaded %d records from %d new files of %s", load.records, load.files, source.folder.uri)
     return LoadResult(feed.name, LOADED, files_matched, load.records)
 
 
-def load_sound_files(raw: RawTable, source: FeedFolder, lines: DataFrame, load_date: date) -> None:
-    """Append the new files among ``lines`` that are sound. A faulty file adds nothing and holds up no other."""
-    parsed = parse_lines(raw.new_lines(source, lines), raw.feed)
-    load = raw.begin_load(source, file_verdicts(parsed), take=SOUND_FILE)
-    records = parsed.where("fault IS NULL")
-    if load.files_refused:
-        records = lookup(records, load.receipts.where("NOT taken"), "file_path", "left_anti", keys_like=lines)
-    load.commit(records, load_date)
-
-
 def validate_files(spark: SparkSession, landing: str) -> DataFrame:
     """Dry run of a strict load: every file's verdict, and whether its feed would load. No table changes."""
 
     def inspect(feed: Feed) -> tuple[DataFrame, DataFrame]:
         source = FeedFolder(spark, landing, feed)
         lines = source.lines()
-        return source.file_paths(lines), parse_lines(with_positions(lines), feed).drop(*feed.columns)
+        listing = source.file_paths(lines).withColumn("feed", F.lit(feed.name))
+        return listing, parse_lines(with_positions(lines), feed).drop(*feed.columns)
 
-    listings, parsed = zip(*run_together(spark, inspect, FEEDS))
+    listings, parsed = zip(*run_for_each(spark, inspect, FEEDS))
     files = materialize(
         union_all(listings)
         .join(file_verdicts(union_all(parsed)), "file_path", "left")
-        .selectExpr(
-            "file_path",
-            "split_part(file_path, '/', 1) AS feed",
-            "coalesce(header_ok, true) AS header_ok",
-            "coalesce(records, 0) AS records",
-            "coalesce(malformed_records, 0) AS malformed_records",
-        )
-    )
-    feeds = files.groupBy("feed").agg(*named(feed_loadable=f"every({SOUND_FILE})"))
-    return lookup(files, feeds, "feed").selectExpr(*files.columns, "feed_loadable")
-
-
-def quarantine_table(warehouse: Warehouse, feed: Feed) -> Table:
-    """The lines that ``load_with_quarantine`` turned away, each with its folder, file, line and reason."""
-    return Table(warehouse.spark, warehouse.path(RAW, f"quarantined_{feed.name}"))
-
-
-def load_with_quarantine(warehouse: Warehouse, landing: str, feed: Feed, load_date: date) -> DataFrame:
-    """Append the sound records of a feed's new files to its raw table, and the others to its quarantine.
-
-    Returns this run's records, with ``line_number``, ``text`` and ``outcome``: loaded, bad_header (which
-    holds for all records of the file), bad_field_count or bad_value.
-    """
-    raw, source = RawTable(warehouse, feed), FeedFolder(warehouse.spark, landing, feed)
-    lines = source.lines().where(raw.since_oldest_new_file(source))
-    # Positions hold only within one reading of the files, so that reading is kept.
-    parsed = materialize(parse_lines(raw.new_lines(source, lines), feed))
-    load = raw.begin_load(source, file_verdicts(parsed), take="true")
-    records = _records_with_outcome(parsed)
-    if load.files:
-        _quarantine(quarantine_table(warehouse, feed), source, records.where(f"outcome <> '{LOADED}'"))
-    load.commit(records.where(f"outcome = '{LOADED}'"), load_date)
-    return records
-
-
-def _records_with_outcome(parsed: DataFrame) -> DataFrame:
-    """Number lines from the line counts of a file's splits, so that no file has to pass through one task."""
-    splits = parsed.groupBy("file_path", "block_start").agg(
-        *named(
-            lines="count(*)",
-            first_position="min(position)",
-            first_text="min(IF(text = '', NULL, position))",
-            first_header="min(IF(is_header, position, NULL))",
-        )
-    )
-    lines_before = "sum(lines) OVER (PARTITION BY file_path ORDER BY block_start) - lines"
-    numbering = splits.selectExpr("*", f"{lines_before} - first_position + 1 AS shift").selectExpr(
-        "file_path",
-        "block_start",
-        "shift",
-        "min(first_text + shift) OVER (PARTITION BY file_path) AS first_text_line",
-        "min(first_header + shift) OVER (PARTITION BY file_path) AS first_header_line",
-    )
-    outcome = f"IF(first_header_line <=> first_text_line, coalesce(fault, '{LOADED}'), 'bad_header')"
-    return (
-        lookup(parsed.where("text <> ''"), numbering, ["file_path", "block_start"], "inner")
-        .where("position + shift > first_text_line")
-        .selectExpr(*parsed.columns, "position + shift AS line_number", f"{outcome} AS outcome")
-    )
-
-
-def _quarantine(table: Table, source: FeedFolder, rejected: DataFrame) -> None:
-    folder = quoted(source.folder.uri)
-    if table.exists:
-        # A run that stopped between its two commits has already quarantined some files' lines.
-        done = table.read().where(f"folder = {folder}").select("file_path").distinct()
-        rejected = lookup(rejected, done, "file_path", "left_anti")
-    table.append(
-        rejected.selectExpr(
-            f"{folder} AS folder", "file_path", "line_number", "outcome AS reason", "text AS rejected_text"
-        )
+        .fillna({"header_ok": True, "records": 0, "malformed_records": 0})
     )
+    feeds = files.groupBy("feed").agg(F.bool_and(F.expr(SOUND_FILE)).alias("feed_loadable"))
+    return lookup(files, feeds, "feed").select(*files.columns, "feed_loadable")

@@ -4,16 +4,17 @@ from dataclasses import astuple
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.defaults import AS_OF
-from tillhouse.loading.loads import LOADED, load_feed, load_with_quarantine, validate_files
-from tillhouse.loading.raw_table import RawTable
+from tillhouse.loading.loads import LOADED, load_feed, validate_files
+from tillhouse.loading.quarantine import load_with_quarantine
+from tillhouse.loading.raw_table import RawTable, copy_history
 from tillhouse.operators.frames import literal_rows
-from tillhouse.session import run_together
-from tillhouse.sources.archive import restore_files
-from tillhouse.sources.folder import read_table
+from tillhouse.session import run_for_each, run_together
+from tillhouse.sources.archive import restored_landing
+from tillhouse.sources.folder import read_raw_tables
 from tillhouse.sources.schemas import FEEDS, SALES, Feed
-from tillhouse.storage.scratch import scratch_path
 from tillhouse.storage.warehouse import Warehouse
 
 LOAD_REPORT_SCHEMA = (
@@ -21,25 +22,24 @@ LOAD_REPORT_SCHEMA = (
 )
 
 
-def restored_landing(spark: SparkSession, data_dir: str, archive: str) -> str:
-    """A scratch landing area that holds the files of one of a data folder's archives."""
-    return restore_files(read_table(spark, data_dir, archive), scratch_path(spark, archive))
-
-
 def load_entity_folders(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Load the new files and then the backfill into copies of the raw tables, all or nothing per feed."""
-    warehouse, archives = Warehouse.scratch(spark), ("landing_files", "backfill_files")
-    landings = run_together(spark, lambda archive: restored_landing(spark, data_dir, archive), archives)
+    warehouse = Warehouse.scratch(spark)
+    new_files, backfill, _ = run_together(
+        spark,
+        lambda: restored_landing(spark, data_dir, "landing_files"),
+        lambda: restored_landing(spark, data_dir, "backfill_files"),
+        lambda: copy_history(warehouse, read_raw_tables(spark, data_dir)),
+    )
 
     def load_both(feed: Feed) -> list[tuple]:
-        RawTable(warehouse, feed).start_from(read_table(spark, data_dir, feed.table))
         report = []
-        for archive, landing in zip(archives, landings):
+        for archive, landing in (("landing_files", new_files), ("backfill_files", backfill)):
             result = load_feed(warehouse, landing, feed, as_of.date())
             report.append((archive, *astuple(result), RawTable(warehouse, feed).read().count()))
         return report
 
-    reports = run_together(spark, load_both, FEEDS)
+    reports = run_for_each(spark, load_both, FEEDS)
     return literal_rows(spark, [row for report in reports for row in report], LOAD_REPORT_SCHEMA)
 
 
@@ -58,10 +58,11 @@ def validate_backfill_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_backfill_quarantine(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Load the good records of the sales backfill and quarantine the bad; the outcome of every line."""
     landing = restored_landing(spark, data_dir, "backfill_files")
-    return load_with_quarantine(Warehouse.scratch(spark), landing, SALES, as_of.date()).selectExpr(
+    is_loaded = F.col("outcome") == LOADED
+    return load_with_quarantine(Warehouse.scratch(spark), landing, SALES, as_of.date()).select(
         "file_path",
         "line_number",
         "outcome",
-        f"IF(outcome = '{LOADED}', sales_id, NULL) AS sales_id",
-        f"IF(outcome = '{LOADED}', NULL, text) AS rejected_text",
+        F.when(is_loaded, F.col("sales_id")).alias("sales_id"),
+        F.when(~is_loaded, F.col("text")).alias("rejected_text"),
     )

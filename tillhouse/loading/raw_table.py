@@ -1,19 +1,17 @@
 """A feed's raw table, which knows the files that have been loaded into it."""
 
-from collections.abc import Mapping
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_literal
-from tillhouse.operators.frames import literal_rows
+from tillhouse.operators.frames import Frames, literal_rows
 from tillhouse.operators.lookup import lookup
-from tillhouse.session import run_together
-from tillhouse.sources.csv_files import FeedFolder, with_positions
+from tillhouse.session import run_for_each
+from tillhouse.sources.csv_files import RECORD, SOUND_FILE, FeedFolder, file_verdicts, parse_lines, with_positions
 from tillhouse.sources.schemas import FEEDS, Feed, ddl
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import RAW, Warehouse
 
 LINEAGE = {"load_date": "date", "file_path": "string"}
@@ -31,87 +29,88 @@ class RawTable:
         self.warehouse = warehouse
         self.feed = feed
         self.columns = {**feed.columns, **LINEAGE}
-        self.table = Table(warehouse.spark, warehouse.path(RAW, feed.table))
+        self.table = warehouse.table(RAW, feed.table)
 
     def read(self) -> DataFrame:
         """All rows loaded so far."""
-        if self.table.exists:
-            return self.table.read()
-        return literal_rows(self.warehouse.spark, [], ddl(self.columns))
+        return self.table.read() if self.table.exists else literal_rows(self.warehouse.spark, [], ddl(self.columns))
 
     def register(self) -> None:
         """Bring the catalog's entry up to date with the completed loads."""
-        if not self.table.exists:
-            self.table.append(self.read())
-        self.warehouse.register_appended(RAW, self.feed.table, self.table)
+        self.warehouse.register_appended(RAW, self.feed.table, self.table, self.columns)
 
     def start_from(self, history: DataFrame) -> None:
         """Begin a new table with a copy of rows that were loaded elsewhere. An existing table is left alone."""
         if not self.table.exists:
-            self.table.append(self._conformed(history))
+            padded = history.withColumns({name: F.lit(None) for name in LINEAGE if name not in history.columns})
+            self.table.append(padded.select(*(F.col(name).cast(kind) for name, kind in self.columns.items())))
 
     def receipts(self, source: FeedFolder) -> DataFrame:
         """The load history of a folder: each file's verdict, and whether the file was ``taken``."""
-        paths = [self._receipts_path(load) for load in self._loads(source)]
+        paths = [f"{self.table.root.uri}/{folder}" for folder in self.receipt_folders(source)]
         return self.warehouse.spark.read.schema(RECEIPT_SCHEMA).parquet(*paths)
 
-    def new_lines(self, source: FeedFolder, lines: DataFrame) -> DataFrame:
-        """Those of a folder's ``lines``, with positions, whose file hasn't been taken yet."""
-        numbered = with_positions(lines)
-        return lookup(numbered, self._taken(source), "file_path", "left_anti") if self._loads(source) else numbered
-
-    def since_oldest_new_file(self, source: FeedFolder) -> str:
-        """A filter on a folder's lines by which Spark skips the long-loaded files without opening them."""
-        if not self._loads(source):
-            return "true"
-        new_files = source.files().join(self._taken(source), "file_path", "left_anti")
-        (oldest,) = new_files.selectExpr("unix_micros(min(modified_at))").first()
-        return "false" if oldest is None else f"modified_at >= timestamp_micros({oldest})"
-
-    def begin_load(self, source: FeedFolder, verdicts: DataFrame, take: str) -> "Load":
-        """Store ``verdicts`` as receipts, with ``take`` saying which files count as done after this load."""
-        load_id = uuid4().hex
-        receipts = materialize(verdicts.selectExpr("*", f"{take} AS taken"), self._receipts_path(load_id))
-        return Load(self, receipts, {source.folder.uri: [*self._loads(source), load_id]})
-
-    def append(self, records: DataFrame, load_date: date, notes: Mapping[str, list[str]]) -> None:
-        """Add parsed records, together with the notes that point to their receipts."""
-        dated = records.selectExpr("*", f"{day_literal(load_date)} AS load_date")
-        self.table.append(self._conformed(dated), notes)
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *(f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        )
-
-    def _taken(self, source: FeedFolder) -> DataFrame:
-        return self.receipts(source).where("taken").select("file_path")
-
-    def _loads(self, source: FeedFolder) -> list[str]:
+    def receipt_folders(self, source: FeedFolder) -> list[str]:
+        """Where, within the table's folder, each completed load from ``source`` has put its receipts."""
         return self.table.notes.get(source.folder.uri, [])
 
-    def _receipts_path(self, load_id: str) -> str:
-        return f"{self.table.root.uri}/receipts/{load_id}"
+    def not_taken(self, source: FeedFolder, rows: DataFrame) -> DataFrame:
+        """Those ``rows`` whose ``file_path`` no load from ``source`` has taken."""
+        if not self.receipt_folders(source):
+            return rows
+        return lookup(rows, self.receipts(source).where("taken").select("file_path"), "file_path", "left_anti")
+
+    def since_oldest_new_file(self, source: FeedFolder, lines: DataFrame) -> DataFrame:
+        """A folder's ``lines`` with a filter by which Spark skips the long-loaded files without opening them."""
+        if not self.receipt_folders(source):
+            return lines
+        (oldest,) = self.not_taken(source, source.files()).agg(F.unix_micros(F.min("modified_at"))).first()
+        return lines.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
 
 
 class Load:
-    """A load whose files have been judged. The table knows nothing of it until ``commit``."""
+    """The new files among a folder's ``lines``: written, then audited, and only then committed.
+
+    Each file is read and parsed once, into a folder per kind of line. The table knows nothing of them until
+    a commit, which as a rule just makes the folder of the records its own. A ``lenient`` load takes faulty
+    files too, and keeps the text of all lines for whoever sorts them.
+    """
 
-    def __init__(self, raw: RawTable, receipts: DataFrame, notes: Mapping[str, list[str]]):
+    def __init__(self, raw: RawTable, source: FeedFolder, lines: DataFrame, load_date: date, lenient: bool = False):
         self._raw = raw
-        self._notes = notes
-        self.receipts = receipts
-        self.files, self.files_refused, self.records = receipts.selectExpr(
+        self._folder = raw.table.new_folder()
+        parsed = parse_lines(raw.not_taken(source, with_positions(lines)), raw.feed)
+        kept = parsed.withColumn("load_date", F.lit(load_date)).drop("modified_at", *([] if lenient else ["text"]))
+        self.lines = materialize(kept, f"{raw.table.data_uri}/{self._folder}", partition_by="kind")
+
+        receipt_folder = f"receipts/{uuid4().hex}"
+        self._notes = {source.folder.uri: [*raw.receipt_folders(source), receipt_folder]}
+        verdicts = file_verdicts(self.lines).withColumn("taken", F.lit(lenient) | F.expr(SOUND_FILE))
+        self._receipts = materialize(verdicts, f"{raw.table.root.uri}/{receipt_folder}")
+        self.files, self.files_refused, self.records = self._receipts.selectExpr(
             "count(*)", "count_if(NOT taken)", "coalesce(sum(records), 0)"
         ).first()
 
-    def commit(self, records: DataFrame, load_date: date) -> None:
-        """Append the records and remember the files. A load without files changes nothing."""
-        if self.files:
-            self._raw.append(records, load_date, self._notes)
+    def commit_sound_files(self) -> None:
+        """Append the records of the files that have no fault, and remember these files."""
+        table = self._raw.table
+        if self.files_refused:
+            records = self.lines.where(F.col("kind") == RECORD)
+            self.commit(lookup(records, self._receipts.where("NOT taken"), "file_path", "left_anti"))
+        elif self.files:
+            written = [f"{self._folder}/kind={RECORD}"] if self.records else []
+            table.commit(self._raw.columns, [*table.version.folders, *written], self._notes)
 
+    def commit(self, records: DataFrame) -> None:
+        """Append the given ones of the load's lines, and remember the files taken."""
+        self._raw.table.append(records.select(*self._raw.columns), self._notes)
 
-def copy_history(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> None:
+
+def copy_history(warehouse: Warehouse, raw: Frames) -> None:
     """Start the raw tables of a new warehouse from those of an older one."""
-    run_together(warehouse.spark, lambda feed: RawTable(warehouse, feed).start_from(raw[feed.table]), FEEDS)
+    run_for_each(warehouse.spark, lambda feed: RawTable(warehouse, feed).start_from(raw[feed.table]), FEEDS)
+
+
+def register_raw_tables(warehouse: Warehouse) -> None:
+    """Show all completed loads of all feeds in the catalog, which is where the staging views read them."""
+    run_for_each(warehouse.spark, lambda feed: RawTable(warehouse, feed).register(), FEEDS)

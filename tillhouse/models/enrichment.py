@@ -1,19 +1,17 @@
 """Turning raw sales into wide rows, for jobs that do so again and again with the same dimensions."""
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillhouse.models.graph import MODELS, Frames, define_models
+from tillhouse.models.graph import DIMENSIONS, define_models
 from tillhouse.models.marts import fct_sales
-from tillhouse.models.staging import stage
-from tillhouse.session import run_together
+from tillhouse.models.staging import Staging, stage
+from tillhouse.operators.frames import Frames
+from tillhouse.session import run_for_each
 from tillhouse.sources.schemas import SALES
 from tillhouse.storage.warehouse import Warehouse
 
-DIMENSION_MODELS = tuple(MODELS[name] for name in ("dim_customers", "dim_products", "dim_employees"))
-
 
 @dataclass(frozen=True)
 class Dimensions:
@@ -24,18 +22,17 @@ class Dimensions:
     employees: DataFrame
 
     @classmethod
-    def publish(cls, warehouse: Warehouse, raw: Frames, as_of: datetime | None = None) -> "Dimensions":
+    def publish(cls, warehouse: Warehouse, raw: Frames, staging: Staging = Staging()) -> "Dimensions":
         """Build the dimensions from raw tables and store them in the warehouse."""
-        frames = define_models(raw, as_of, *(name for model in DIMENSION_MODELS for name in model.parents))
-        return cls(
-            *run_together(warehouse.spark, lambda dim: dim.publish(warehouse, frames, as_of), DIMENSION_MODELS)
-        )
+        parents = define_models(raw, staging, *(name for model in DIMENSIONS for name in model.parents))
+        return cls(*run_for_each(warehouse.spark, lambda model: model.publish(warehouse, parents, staging), DIMENSIONS))
 
     @classmethod
     def open(cls, warehouse: Warehouse) -> "Dimensions":
         """The dimensions that the warehouse's last build stored."""
-        return cls(*(model.reopen(warehouse, {}, None) for model in DIMENSION_MODELS))
+        return cls(*(warehouse.reopen_table(model.layer, model.name) for model in DIMENSIONS))
 
     def enrich(self, raw_sales: DataFrame) -> DataFrame:
-        """The wide sales table's rows for these raw sales."""
-        return fct_sales(stage(raw_sales, SALES), self.customers, self.products, self.employees)
+        """The wide sales table's rows for these raw sales, ready to be stored by month."""
+        staged = stage(raw_sales, SALES)
+        return fct_sales(staged, self.customers, self.products, self.employees, cluster_by="sales_month")

@@ -1,106 +1,102 @@
 """The twelve models: what each is built from and how it is published."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tillhouse.models import marts
-from tillhouse.models.staging import stage, staging_query
+from tillhouse.models.staging import Staging
+from tillhouse.operators.frames import Frames
 from tillhouse.sources.schemas import FEEDS, Feed
-from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import INTERMEDIATE, MARTS, RAW, STAGING, Warehouse
 
-Frames = Mapping[str, DataFrame]
 
+class Model(ABC):
+    """A named result with a ``key`` column, built from other models, its ``parents``, or from a raw table."""
 
-@dataclass(frozen=True)
-class StagingModel:
-    """A view that cleans one raw table."""
+    layer: str
+    published_as: str
 
-    feed: Feed
-    layer = STAGING
-    published_as = "view"
-    parents = ()
+    def __init__(self, name: str, key: str, parents: tuple[str, ...] = ()):
+        self.name = name
+        self.key = key
+        self.parents = parents
 
-    @property
-    def name(self) -> str:
-        return f"stg_{self.feed.name}"
+    @abstractmethod
+    def define(self, frames: Frames, staging: Staging) -> DataFrame:
+        """The model's rows, from ``frames`` that include all it is built from. Nothing is stored."""
 
-    @property
-    def key(self) -> str:
-        return self.feed.key
+    def publish(self, warehouse: Warehouse, frames: Frames, staging: Staging) -> DataFrame:
+        """Build the model from its published parents, and return what its own readers are to read."""
+        return self.define(frames, staging)
 
-    def define(self, frames: Frames, as_of: datetime | None) -> DataFrame:
-        """The model's rows, from ``frames`` that include its raw table."""
-        return stage(frames[self.feed.table], self.feed, as_of)
+    def reopen(self, warehouse: Warehouse, frames: Frames, staging: Staging) -> DataFrame:
+        """The model as an earlier run left it."""
+        return self.publish(warehouse, frames, staging)
 
-    def publish(self, warehouse: Warehouse, frames: Frames, as_of: datetime | None) -> DataFrame:
-        """Create the view over the warehouse's raw table."""
-        query = staging_query(warehouse.identifier(RAW, self.feed.table), self.feed, as_of)
-        return warehouse.publish_view(self.layer, self.name, query)
 
-    reopen = publish
+class StagingView(Model):
+    """A view that cleans one raw table."""
+
+    layer, published_as = STAGING, "view"
 
+    def __init__(self, feed: Feed):
+        super().__init__(f"stg_{feed.name}", feed.key)
+        self.feed = feed
 
-@dataclass(frozen=True)
-class JoinModel:
-    """A model made from other models: a table in the marts layer, inlined into its readers elsewhere."""
+    def define(self, frames: Frames, staging: Staging) -> DataFrame:
+        return staging.apply(frames[self.feed.table], self.feed)
+
+    def publish(self, warehouse: Warehouse, frames: Frames, staging: Staging) -> DataFrame:
+        query = staging.query(warehouse.identifier(RAW, self.feed.table), self.feed)
+        return warehouse.publish_view(self.layer, self.name, query)
 
-    transform: Callable[..., DataFrame]
-    layer: str
-    key: str
-    parents: tuple[str, ...]
-    partition_by: str | None = None
 
-    @property
-    def name(self) -> str:
-        return self.transform.__name__
+class Intermediate(Model):
+    """A function of other models that is stored nowhere; each reader has it in its own plan."""
 
-    @property
-    def published_as(self) -> str:
-        return "table" if self.layer == MARTS else "none"
+    layer, published_as = INTERMEDIATE, "none"
 
-    def define(self, frames: Frames, as_of: datetime | None) -> DataFrame:
-        """The model's rows, from ``frames`` that include its parents."""
+    def __init__(self, transform: Callable[..., DataFrame], key: str, *parents: str):
+        super().__init__(transform.__name__, key, parents)
+        self.transform = transform
+
+    def define(self, frames: Frames, staging: Staging) -> DataFrame:
         return self.transform(*(frames[parent] for parent in self.parents))
 
-    def publish(self, warehouse: Warehouse, frames: Frames, as_of: datetime | None) -> DataFrame:
-        """Build the model, and return what its readers are to read."""
-        rows = self.define(frames, as_of)
-        if self.published_as == "none":
-            return rows
-        return warehouse.publish_table(self.layer, self.name, rows, self.partition_by)
 
-    def reopen(self, warehouse: Warehouse, frames: Frames, as_of: datetime | None) -> DataFrame:
-        """The model as an earlier run published it."""
-        if self.published_as == "none":
-            return self.define(frames, as_of)
-        table = Table(warehouse.spark, warehouse.path(self.layer, self.name), self.partition_by)
-        warehouse.register_replaced(self.layer, self.name, table)
-        return table.read()
+class Mart(Intermediate):
+    """A function of other models that is stored as a table, which every build replaces in full."""
+
+    layer, published_as = MARTS, "table"
+
+    def publish(self, warehouse: Warehouse, frames: Frames, staging: Staging) -> DataFrame:
+        return warehouse.publish_table(self.layer, self.name, self.define(frames, staging))
+
+    def reopen(self, warehouse: Warehouse, frames: Frames, staging: Staging) -> DataFrame:
+        return warehouse.reopen_table(self.layer, self.name)
 
 
-Model = StagingModel | JoinModel
+class MonthlyMart(Mart):
+    """A mart that is stored by ``sales_month``, so that a reader of some months opens no others."""
+
+    def publish(self, warehouse: Warehouse, frames: Frames, staging: Staging) -> DataFrame:
+        rows = self.transform(*(frames[parent] for parent in self.parents), cluster_by="sales_month")
+        return warehouse.publish_table(self.layer, self.name, rows, partition_by="sales_month")
+
+
+DIMENSIONS = (
+    Mart(marts.dim_customers, "customer_id", "stg_customers", "int_locations"),
+    Mart(marts.dim_products, "product_id", "stg_products", "stg_categories"),
+    Mart(marts.dim_employees, "employee_id", "stg_employees", "int_locations"),
+)
 
 LEVELS: tuple[tuple[Model, ...], ...] = (
-    tuple(StagingModel(feed) for feed in FEEDS),
-    (JoinModel(marts.int_locations, INTERMEDIATE, "city_id", ("stg_cities", "stg_countries")),),
-    (
-        JoinModel(marts.dim_customers, MARTS, "customer_id", ("stg_customers", "int_locations")),
-        JoinModel(marts.dim_employees, MARTS, "employee_id", ("stg_employees", "int_locations")),
-        JoinModel(marts.dim_products, MARTS, "product_id", ("stg_products", "stg_categories")),
-    ),
-    (
-        JoinModel(
-            marts.fct_sales,
-            MARTS,
-            "sales_id",
-            ("stg_sales", "dim_customers", "dim_products", "dim_employees"),
-            partition_by="sales_month",
-        ),
-    ),
+    tuple(StagingView(feed) for feed in FEEDS),
+    (Intermediate(marts.int_locations, "city_id", "stg_cities", "stg_countries"),),
+    DIMENSIONS,
+    (MonthlyMart(marts.fct_sales, "sales_id", "stg_sales", "dim_customers", "dim_products", "dim_employees"),),
 )
 """The models in build order. Those of one level don't depend on each other."""
 
@@ -118,12 +114,12 @@ def lineage(*names: str) -> list[Model]:
 
 def raw_tables_of(*names: str) -> list[str]:
     """The raw tables that the named models are built from."""
-    return [model.feed.table for model in lineage(*names) if isinstance(model, StagingModel)]
+    return [model.feed.table for model in lineage(*names) if isinstance(model, StagingView)]
 
 
-def define_models(raw: Frames, as_of: datetime | None, *names: str) -> dict[str, DataFrame]:
+def define_models(raw: Frames, staging: Staging, *names: str) -> dict[str, DataFrame]:
     """The named models and their ancestors as lazy DataFrames over ``raw``. Nothing is stored."""
     frames = dict(raw)
     for model in lineage(*names):
-        frames[model.name] = model.define(frames, as_of)
+        frames[model.name] = model.define(frames, staging)
     return frames

@@ -8,29 +8,28 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import gross_revenue, net_revenue
 from tillhouse.functions.text import full_name
-from tillhouse.functions.times import month_of, time_text, year_of
+from tillhouse.functions.times import midnight_text, month_of, time_text, year_of
 from tillhouse.operators.lookup import lookup, star_join
 
 NAME = ("first_name", "middle_initial", "last_name")
 PLACE = ("city_name", "country_name", "country_code", "zipcode")
-SALES_TIMES = ("sales_date", "sales_month", "sales_year")
 
 
 def int_locations(cities: DataFrame, countries: DataFrame) -> DataFrame:
     """Cities with their country. A city without a known country is no location."""
-    return lookup(cities, countries, "country_id", "inner").selectExpr(
+    return lookup(cities, countries, "country_id", "inner").select(
         "city_id", "city_name", "country_id", "country_name", "country_code", "zipcode"
     )
 
 
 def dim_customers(customers: DataFrame, locations: DataFrame) -> DataFrame:
     """Customers with their city and country."""
-    return lookup(customers, locations, "city_id").selectExpr("customer_id", *NAME, "address", *PLACE)
+    return lookup(customers, locations, "city_id").select("customer_id", *NAME, "address", *PLACE)
 
 
 def dim_employees(employees: DataFrame, locations: DataFrame) -> DataFrame:
     """Employees with their city and country."""
-    return lookup(employees, locations, "city_id").selectExpr(
+    return lookup(employees, locations, "city_id").select(
         "employee_id", *NAME, "birth_date", "gender", "hire_date", *PLACE
     )
 
@@ -52,22 +51,58 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def fct_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, employees: DataFrame) -> DataFrame:
-    """Every sale line with its revenue at the catalogue price, its calendar keys and its three dimensions."""
-    buyers = customers.selectExpr(
-        "customer_id",
-        f"{full_name()} AS customer_full_name",
-        "city_name AS market_city",
-        "country_name AS market_country",
+def fct_sales(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, employees: DataFrame, cluster_by: str | None = None
+) -> DataFrame:
+    """Every sale line with its revenue at the catalogue price, its calendar keys and its three dimensions.
+
+    ``cluster_by`` names the calendar key by which the rows are going to be stored.
+    """
+    lines = sales.select(
+        "*",
+        month_of("sales_date").cast("timestamp_ntz").alias("sales_month"),
+        year_of("sales_date").cast("timestamp_ntz").alias("sales_year"),
     )
-    sellers = employees.selectExpr(
-        "employee_id AS sales_person_id",
-        f"{full_name()} AS sales_person_full_name",
-        "city_name AS sales_person_city",
-        "country_name AS sales_person_country",
-        *(f"{name} AS sales_person_{name}" for name in ("birth_date", "gender", "hire_date")),
+    buyers, sellers, goods = _as_buyers(customers), _as_sellers(employees), _as_goods(products)
+    wide = star_join(lines, {"customer_id": buyers, "sales_person_id": sellers, "product_id": goods}, cluster_by)
+    return wide.select(
+        "sales_id",
+        "transaction_number",
+        "sales_date",
+        "sales_month",
+        "sales_year",
+        "quantity",
+        "discount",
+        net_revenue("unit_price").alias("net_revenue"),
+        gross_revenue("unit_price").alias("gross_revenue"),
+        "sales_date_status",
+        *goods.columns,
+        *buyers.columns,
+        *sellers.columns,
     )
-    goods = products.selectExpr(
+
+
+def _as_buyers(customers: DataFrame) -> DataFrame:
+    return customers.withColumn("customer_full_name", full_name()).selectExpr(
+        "customer_id", "customer_full_name", "city_name AS market_city", "country_name AS market_country"
+    )
+
+
+def _as_sellers(employees: DataFrame) -> DataFrame:
+    people = employees.withColumn("full_name", full_name()).selectExpr(
+        "employee_id AS id",
+        "full_name",
+        "city_name AS city",
+        "country_name AS country",
+        "birth_date",
+        "gender",
+        "hire_date",
+    )
+    return people.toDF(*(f"sales_person_{name}" for name in people.columns))
+
+
+def _as_goods(products: DataFrame) -> DataFrame:
+    return products.selectExpr(
         "product_id",
         "product_name",
         "price AS unit_price",
@@ -78,27 +113,9 @@ def fct_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, emplo
         "vitality_days",
         "modify_date AS product_last_modified",
     )
-    # The dimensions that may outgrow a broadcast come first, while the rows to shuffle are still narrow.
-    wide = star_join(sales, {"customer_id": buyers, "sales_person_id": sellers, "product_id": goods})
-    return wide.selectExpr(
-        "sales_id",
-        "transaction_number",
-        "sales_date",
-        f"CAST({month_of('sales_date')} AS TIMESTAMP_NTZ) AS sales_month",
-        f"CAST({year_of('sales_date')} AS TIMESTAMP_NTZ) AS sales_year",
-        "quantity",
-        "discount",
-        f"{net_revenue('unit_price')} AS net_revenue",
-        f"{gross_revenue('unit_price')} AS gross_revenue",
-        "sales_date_status",
-        *goods.columns,
-        *buyers.columns,
-        *sellers.columns,
-    )
 
 
 def with_sales_times_as_text(rows: DataFrame) -> DataFrame:
     """Rows fit for export: pandas and many BI tools can't hold the year that marks a missing date."""
-    return rows.selectExpr(
-        *(f"{time_text(name)} AS {name}" if name in SALES_TIMES else name for name in rows.columns)
-    )
+    formats = {"sales_date": time_text, "sales_month": midnight_text, "sales_year": midnight_text}
+    return rows.withColumns({name: as_text(name) for name, as_text in formats.items() if name in rows.columns})

@@ -8,6 +8,7 @@ from tillhouse.defaults import AS_OF
 from tillhouse.models.enrichment import Dimensions
 from tillhouse.models.graph import MODELS, define_models, raw_tables_of
 from tillhouse.models.marts import with_sales_times_as_text
+from tillhouse.models.staging import Staging
 from tillhouse.sources.folder import read_raw_tables, read_table
 from tillhouse.storage.warehouse import MARTS, Warehouse
 
@@ -69,20 +70,20 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_sales(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF) -> DataFrame:
     """The wide sales table: every line with revenue, calendar keys, product, customer and sales person."""
-    warehouse, raw, model = Warehouse.scratch(spark), read_raw_tables(spark, data_dir), MODELS["fct_sales"]
-    wide = Dimensions.publish(warehouse, raw, as_of).enrich(raw["raw_sales"])
-    return with_sales_times_as_text(warehouse.publish_table(MARTS, model.name, wide, model.partition_by))
+    warehouse, raw = Warehouse.scratch(spark), read_raw_tables(spark, data_dir)
+    wide = Dimensions.publish(warehouse, raw, Staging(as_of)).enrich(raw["raw_sales"])
+    return with_sales_times_as_text(warehouse.publish_table(MARTS, "fct_sales", wide, partition_by="sales_month"))
 
 
 def _view(spark: SparkSession, data_dir: str, name: str, as_of: datetime | None = AS_OF) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.attach_raw_table(data_dir, *raw_tables_of(name))
-    return MODELS[name].publish(warehouse, {}, as_of)
+    return MODELS[name].publish(warehouse, {}, Staging(as_of))
 
 
 def _defined(spark: SparkSession, data_dir: str, name: str, as_of: datetime | None = AS_OF) -> DataFrame:
     raw = {table: read_table(spark, data_dir, table) for table in raw_tables_of(name)}
-    return define_models(raw, as_of, name)[name]
+    return define_models(raw, Staging(as_of), name)[name]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str, as_of: datetime | None = AS_OF) -> DataFrame:

@@ -1,17 +1,17 @@
-"""Staging: each raw table with its values cleaned. No row is added or dropped."""
+"""Staging: each raw table with its values cleaned."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.text import gender_name, title_case
-from tillhouse.functions.times import null_if_future, time_literal
+from tillhouse.functions.sql_text import gender_name, null_if_future, time_literal, title_case
 from tillhouse.sources.schemas import Feed
 
 MISSING_SALES_DATE = datetime(1200, 1, 1)
 """Stands for a sale's missing date, so that the sale has a month and year to be filed under."""
 
-SALES_DATE_STATUS = "IF(sales_date IS NULL, 'Data_Error', 'Valid')"
+SALES_DATE_STATUS = "IF(sales_date IS NULL, 'Data_Error', 'Valid') AS sales_date_status"
 
 TITLE_CASED = (
     "category_name",
@@ -27,28 +27,42 @@ TITLE_CASED = (
 TRIMMED = ("zipcode", "country_code", "middle_initial", "address")
 
 
-def staged_columns(feed: Feed, as_of: datetime | None = None) -> list[str]:
-    """The select list that cleans a feed. A column is cleaned alike in every feed that has it."""
-    cleaned = {
-        **{name: title_case(name) for name in TITLE_CASED},
-        **{name: f"trim({name})" for name in TRIMMED},
-        "gender": gender_name("gender"),
-        "birth_date": null_if_future("birth_date", as_of),
-        "sales_date": f"coalesce(sales_date, {time_literal(MISSING_SALES_DATE)})",
-    }
-    columns = []
-    for name in feed.columns:
-        columns.append(f"{cleaned[name]} AS {name}" if name in cleaned else name)
-        if name == "sales_date":
-            columns.append(f"{SALES_DATE_STATUS} AS sales_date_status")
-    return columns
+@dataclass(frozen=True)
+class Staging:
+    """How raw rows are cleaned. A column is cleaned alike in every feed that has it.
 
+    Birth dates after ``as_of``, by default the current time, become null. No row is dropped, unless
+    ``drop_copies`` asks for just one of the rows that are equal after cleaning.
+    """
 
-def stage(raw: DataFrame, feed: Feed, as_of: datetime | None = None) -> DataFrame:
-    """A feed's raw rows, cleaned. Birth dates after ``as_of``, by default the current time, become null."""
-    return raw.selectExpr(*staged_columns(feed, as_of))
+    as_of: datetime | None = None
+    drop_copies: bool = False
 
+    def apply(self, raw: DataFrame, feed: Feed) -> DataFrame:
+        """A feed's raw rows, cleaned."""
+        staged = raw.selectExpr(*self._columns(feed))
+        return staged.distinct() if self.drop_copies else staged
 
-def staging_query(raw_table: str, feed: Feed, as_of: datetime | None = None) -> str:
-    """``stage`` as the text of a view over a catalog table."""
-    return f"SELECT {', '.join(staged_columns(feed, as_of))} FROM {raw_table}"
+    def query(self, raw_table: str, feed: Feed) -> str:
+        """``apply`` as the text of a view over a catalog table."""
+        return f"SELECT {'DISTINCT ' if self.drop_copies else ''}{', '.join(self._columns(feed))} FROM {raw_table}"
+
+    def _columns(self, feed: Feed) -> list[str]:
+        cleaned = {
+            **{name: title_case(name) for name in TITLE_CASED},
+            **{name: f"trim({name})" for name in TRIMMED},
+            "gender": gender_name("gender"),
+            "birth_date": null_if_future("birth_date", self.as_of),
+            "sales_date": f"coalesce(sales_date, {time_literal(MISSING_SALES_DATE)})",
+        }
+        columns = []
+        for name in feed.columns:
+            columns.append(f"{cleaned[name]} AS {name}" if name in cleaned else name)
+            if name == "sales_date":
+                columns.append(SALES_DATE_STATUS)
+        return columns
+
+
+def stage(raw: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's raw rows, all of them, cleaned as of now."""
+    return Staging().apply(raw, feed)

@@ -1,8 +1,9 @@
 """Joining each event to the version of its key that held at the event's time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import or_zero, present
 from tillhouse.operators.lookup import lookup
 
 SHORT_HISTORY = 32
@@ -14,23 +15,25 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str, since:
     ``versions`` has one row per key and ``since``; a null ``since`` means from the beginning. Each event
     returns exactly once, with nulls if it has no time or no version has started.
 
-    Events are never sorted or grouped: they are hash-joined to the versions' periods. A long history is
-    first cut into chapters of about the square root of its length, so that an event is compared with its
+    Events are never sorted or grouped by key: they are looked up in the versions' periods. A long history
+    is first cut into chapters of about the square root of its length, so that an event is compared with its
     key's chapters and the versions of one chapter, not with all versions.
     """
-    timeline = f"OVER (PARTITION BY {key} ORDER BY {since})"
-    periods = versions.where(f"{key} IS NOT NULL").selectExpr(
+    timeline = Window.partitionBy(key).orderBy(since)
+    periods = versions.where(present(key)).select(
         "*",
-        f"lead({since}) {timeline} AS _until",
-        f"floor(sqrt(row_number() {timeline} / {SHORT_HISTORY})) AS _chapter",
+        F.lead(since).over(timeline).alias("_until"),
+        F.floor(F.sqrt(F.row_number().over(timeline) / SHORT_HISTORY)).alias("_chapter"),
     )
     later_chapters = (
         periods.where("_chapter > 0")
         .groupBy(key, "_chapter")
-        .agg(*named(**{since: f"min({since})"}, _until="IF(count(_until) = count(*), max(_until), NULL)"))
+        .agg(F.min(since).alias(since), F.max_by("_until", since).alias("_until"))
     )
-    holds = f"{at} IS NOT NULL AND coalesce({since} <= {at}, true) AND coalesce({at} < _until, true)"
-    placed = lookup(events, later_chapters, key, where=holds).selectExpr(
-        *events.columns, "coalesce(_chapter, 0) AS _chapter"
+    time = F.col(at)
+    has_started = F.isnull(since) | (F.col(since) <= time)
+    holds = time.isNotNull() & has_started & (F.isnull("_until") | (time < F.col("_until")))
+    placed = lookup(events, later_chapters, key, where=holds).select(
+        *events.columns, or_zero("_chapter").alias("_chapter")
     )
     return lookup(placed, periods, [key, "_chapter"], where=holds).drop("_chapter", "_until")

@@ -7,29 +7,31 @@ degree nor a huge component ever gathers in one task. A chain halves in length w
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import present
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import materialize
 
 
 def links_by_shared_value(rows: DataFrame, node: str, value: Sequence[str]) -> DataFrame:
     """Links that connect all nodes with an equal, non-null value: one per row, to the value's smallest node."""
-    shared = rows.groupBy(*value).agg(*named(smallest=f"min({node})", largest=f"max({node})"))
-    return lookup(rows, shared.where("smallest < largest"), value, "inner").selectExpr(
-        f"{node} AS node", "smallest AS neighbour"
+    valued = rows.where(present(*value)).select(node, *value)
+    spans = valued.groupBy(*value).agg(F.min(node).alias("neighbour"), F.max(node).alias("largest"))
+    return lookup(valued, spans.where("neighbour < largest"), value, "inner").select(
+        F.col(node).alias("node"), "neighbour"
     )
 
 
 def label_components(rows: DataFrame, node: str, links: DataFrame, label: str) -> DataFrame:
     """Add ``label``: the smallest node that each row's ``node`` reaches over ``links`` (node, neighbour)."""
-    roots = _stars(links).selectExpr(f"high AS {node}", "low AS _root")
-    return lookup(rows, roots, node).selectExpr(*rows.columns, f"coalesce(_root, {node}) AS {label}")
+    roots = _stars(links).toDF(node, "_root")
+    return lookup(rows, roots, node).select(*rows.columns, F.coalesce("_root", node).alias(label))
 
 
 def _stars(links: DataFrame) -> DataFrame:
     """Rewire the links until each node has just one, to the smallest node of its component."""
-    directed = links.selectExpr("greatest(node, neighbour) AS high", "least(node, neighbour) AS low")
+    directed = links.select(F.greatest("node", "neighbour").alias("high"), F.least("node", "neighbour").alias("low"))
     edges = materialize(directed.where("high > low").distinct())
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
@@ -37,13 +39,13 @@ def _stars(links: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame, of: str) -> DataFrame:
-    return edges.groupBy(*named(**{of: "high"})).agg(*named(smallest="min(low)"))
+    return edges.groupBy(F.col("high").alias(of)).agg(F.min("low").alias("smallest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
     moved = lookup(edges, _smallest_neighbours(edges, "low"), "low")
-    return moved.selectExpr("high", "coalesce(smallest, low) AS low")
+    return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -53,6 +55,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _only_stars(edges: DataFrame) -> bool:
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    degrees = ends.groupBy("node").agg(*named(edges="count(*)", is_leaf="any(is_high)"))
+    ends = edges.unpivot([], ["high", "low"], "end", "node")
+    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.bool_or(F.col("end") == "high").alias("is_leaf"))
     return degrees.where("is_leaf AND edges > 1").isEmpty()

@@ -1,20 +1,38 @@
 """Small building blocks for putting DataFrames together."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Frames = Mapping[str, DataFrame]
+"""Tables or models by name."""
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    """All rows of all frames, with columns matched by name; a column that a frame lacks is null.
+
+    Halves are united rather than one frame after another, since Spark analyses both sides at every step.
+    """
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows held in Python, as a DataFrame of known size that needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
-    return spark.createDataFrame(pa.table(columns), fields)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def clustered(rows: DataFrame, column: str) -> DataFrame:
+    """Bring each value's rows together, so that a write partitioned by it makes few and even files.
+
+    Rebalancing splits a large value over as many tasks as it needs, and merges the small ones.
+    """
+    return rows.hint("rebalance", column)

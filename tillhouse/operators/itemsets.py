@@ -1,16 +1,19 @@
 """Counting the sets of items that baskets have in common, size by size.
 
 Only sets that are frequent are extended, and each task adds up its own counts before the shuffle, so what
-is shuffled follows the number of different sets and not the number of baskets.
+is shuffled follows the number of different sets and not the number of baskets. FP-growth would instead
+gather all baskets of a popular item into one tree in one task.
 """
 
 from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import present
 from tillhouse.operators.lookup import lookup
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 ITEMS_PER_PIECE = 32
@@ -21,8 +24,8 @@ def collect_baskets(rows: DataFrame, basket: str, item: str) -> DataFrame:
 
     However many rows a basket has, it is no larger than the range of items.
     """
-    known = rows.where(f"{basket} IS NOT NULL AND {item} IS NOT NULL")
-    return materialize(known.groupBy(basket).agg(*named(items=f"sort_array(collect_set({item}))")).select("items"))
+    baskets = rows.where(present(basket, item)).groupBy(basket)
+    return materialize(baskets.agg(F.sort_array(F.collect_set(item)).alias("items")).select("items"))
 
 
 def item_columns(size: int) -> list[str]:
@@ -35,28 +38,39 @@ def frequent_sets(baskets: DataFrame, min_baskets: int) -> Iterator[DataFrame]:
     occurrences = _single_items(baskets)
     for size in count(1):
         items = item_columns(size)
-        counted = occurrences.groupBy(*items).agg(*named(baskets="count(*)"))
-        frequent = materialize(counted.where(f"baskets >= {min_baskets}"))
+        counted = occurrences.groupBy(*items).agg(F.count("*").alias("baskets"))
+        frequent = materialize(counted.where(F.col("baskets") >= min_baskets))
         yield frequent
         extendable = lookup(occurrences.where("taken < size(items)"), frequent, items, "left_semi")
         if size % 2 == 0:
             extendable = materialize(extendable)
-        occurrences = extendable.selectExpr(
-            "*", f"posexplode(slice(items, taken + 1, size(items))) AS (skipped, item_{size + 1})"
-        ).selectExpr(*item_columns(size + 1), "items", "taken + skipped + 1 AS taken")
+        occurrences = _extended(extendable, size + 1)
 
 
 def _single_items(baskets: DataFrame) -> DataFrame:
-    """Each item of each basket. A large basket is dealt out in pieces, so that many tasks share its sets."""
+    """Each item of each basket, with the number of the basket's items ``taken`` up to it.
+
+    A large basket is dealt out in pieces, each of which starts the sets of a few items, so that many tasks
+    share its work.
+    """
+    size = F.size("items")
     pieces = (
-        baskets.where(f"size(items) > {ITEMS_PER_PIECE}")
-        .selectExpr("items", f"explode(sequence(1, size(items), {ITEMS_PER_PIECE})) AS start")
-        .selectExpr("slice(items, start, size(items)) AS items")
-        .repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        baskets.where(size > ITEMS_PER_PIECE)
+        .select("items", F.explode(F.sequence(F.lit(1), size, F.lit(ITEMS_PER_PIECE))).alias("start"))
+        .select(F.slice("items", "start", size).alias("items"))
+        .repartition(shuffle_partitions(baskets.sparkSession))
     )
     return (
-        baskets.where(f"size(items) <= {ITEMS_PER_PIECE}")
+        baskets.where(size <= ITEMS_PER_PIECE)
         .union(pieces)
-        .selectExpr("items", f"posexplode(slice(items, 1, {ITEMS_PER_PIECE})) AS (skipped, item_1)")
+        .select("items", F.posexplode(F.slice("items", 1, ITEMS_PER_PIECE)).alias("skipped", "item_1"))
         .selectExpr("item_1", "items", "skipped + 1 AS taken")
     )
+
+
+def _extended(occurrences: DataFrame, size: int) -> DataFrame:
+    """Each occurrence with one more of its basket's later items."""
+    later_items = F.slice("items", F.col("taken") + 1, F.size("items"))
+    return occurrences.select("*", F.posexplode(later_items).alias("skipped", f"item_{size}")).selectExpr(
+        *item_columns(size), "items", "taken + skipped + 1 AS taken"
+    )

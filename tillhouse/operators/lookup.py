@@ -1,16 +1,12 @@
 """Joining many rows to a lookup table: by broadcast if its size allows, else by a salted shuffle."""
 
 from collections.abc import Mapping, Sequence
-from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import literal_rows
-
-HOT_KEY_SAMPLE = 0.01
-PIECES_PER_PARTITION = 4
-BYTES_PER_VALUE = 8
+from tillhouse.operators.frames import clustered, literal_rows
+from tillhouse.operators.sizing import fits_broadcast, hot_keys, key_hash
 
 
 def lookup(
@@ -18,7 +14,7 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    where: str | None = None,
+    where: Column | None = None,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for a left, inner, semi or anti join, whatever the keys' skew in ``rows``.
@@ -29,73 +25,46 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, where)
-    hot = hot_keys(rows if keys_like is None else keys_like, keys)
-    if not hot:
-        return _join(rows, table, keys, how, where)
-    pieces = literal_rows(rows.sparkSession, list(hot.items()), "_key_hash bigint, _pieces int")
-    key_hash = _key_hash(rows, keys)
-    # The salt is the input partition: it also parts identical rows, and a repeated task repeats it.
-    salted = _with_salt(rows, key_hash, pieces, "spark_partition_id() % coalesce(_pieces, 1)")
-    copied = _with_salt(table, key_hash, pieces, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
-    return _join(salted, copied, [*keys, "_salt"], how, where).drop("_salt")
+    return _salted_join(rows, table, keys, how, where, hot_keys(rows if keys_like is None else keys_like, keys))
+
 
+def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame], cluster_by: str | None = None) -> DataFrame:
+    """Left-join ``facts`` to each dimension, on the column under whose name the dimension is given.
 
-def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Left-join ``facts`` to each dimension, on the column under whose name the dimension is given."""
+    With ``cluster_by``, a column of the facts, the result is ready for a write partitioned by it. All that
+    shuffles comes first, so the columns of the broadcast dimensions never cross the network.
+    """
+    small = [key for key, dimension in dimensions.items() if fits_broadcast(dimension)]
     joined = facts
     for key, dimension in dimensions.items():
-        joined = lookup(joined, dimension, key, keys_like=facts)
+        if key not in small:
+            joined = _salted_join(joined, dimension, [key], "left", None, hot_keys(facts, [key]))
+    if cluster_by:
+        joined = clustered(joined, cluster_by)
+    for key in small:
+        joined = joined.join(F.broadcast(dimensions[key]), key, "left")
     return joined
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Spark's estimate is far too high after a join, filter or aggregation, so a table that fails by the
-    estimate is measured. That costs a pass over the small side and may save a shuffle of the large one.
-    """
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= limit or _measured_bytes(table) <= limit
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    widths = [f"{BYTES_PER_VALUE * (len(table.columns) + 1)}L"]
-    for name, data_type in table.dtypes:
-        if data_type.startswith(("string", "binary", "array", "map", "struct")):
-            widths.append(f"coalesce(octet_length(CAST(`{name}` AS STRING)), 0)")
-    return table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that would crowd a shuffle partition, with the pieces to cut each into.
-
-    A piece is a fixed fraction of an even partition, which bounds the result by the number of partitions.
-    The counts come from a sample; they steer only where rows are joined, never which.
-    """
-    all_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = rows.selectExpr(f"{_key_hash(rows, keys)} AS key_hash").sample(HOT_KEY_SAMPLE, seed=0)
-    counts = dict(hashes.rollup("key_hash").count().orderBy(F.desc("count")).take(all_pieces + 1))
-    piece = counts.pop(None, 0) / all_pieces
-    return {key_hash: ceil(count / piece) for key_hash, count in counts.items() if count > piece}
-
-
-def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
-    """Hash the keys in the types that they have in ``rows``, so that both sides of a join agree."""
-    types = dict(rows.dtypes)
-    return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-
-
-def _with_salt(rows: DataFrame, key_hash: str, pieces: DataFrame, salt: str) -> DataFrame:
-    marked = rows.join(F.broadcast(pieces), F.expr(f"{key_hash} = _key_hash"), "left")
-    return marked.selectExpr(*rows.columns, f"{salt} AS _salt")
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: Column | None, hot: Mapping[int, int]
+) -> DataFrame:
+    """Deal the rows of each hot key out to its pieces, and give every piece a copy of the key's table rows."""
+    if not hot:
+        return _join(rows, table, keys, how, where)
+    cuts = F.broadcast(literal_rows(rows.sparkSession, hot.items(), "_key_hash bigint, _pieces int"))
+    is_hot = key_hash(rows, keys) == F.col("_key_hash")
+    pieces = F.coalesce("_pieces", F.lit(1))
+    # The salt is the input partition: it also parts identical rows, and a repeated task repeats it.
+    salted = rows.join(cuts, is_hot, "left").select(*rows.columns, (F.spark_partition_id() % pieces).alias("_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    copied = table.join(cuts, is_hot, "left").select(*table.columns, every_salt.alias("_salt"))
+    return _join(salted, copied, [*keys, "_salt"], how, where).drop("_salt")
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: str | None) -> DataFrame:
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: Column | None) -> DataFrame:
     if where is None:
         return rows.join(table, keys, how)
     theirs = {key: f"_their_{key}" for key in keys}
-    condition = " AND ".join([*(f"{key} = {other}" for key, other in theirs.items()), f"({where})"])
-    return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
+    conditions = [*(F.col(key) == F.col(other) for key, other in theirs.items()), where]
+    return rows.join(table.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())

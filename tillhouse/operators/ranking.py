@@ -5,41 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import ColumnOrName, or_zero, summed
+from tillhouse.operators.frames import union_all
 from tillhouse.storage.scratch import checkpoint
 
 
 def running_totals(
-    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], **amounts: str
+    rows: DataFrame, within: Sequence[str], order: Sequence[ColumnOrName], **amounts: Column
 ) -> DataFrame:
-    """Add, for each amount, ``<name>_before`` and ``<name>_total``: its sum over the group's earlier rows
-    and over the whole group.
+    """Add each amount's sum over the group's earlier rows, ``<name>_before``, and over all, ``<name>_total``.
 
     ``order`` must tell a group's rows apart, so count equal values together first. The rows are cut into
     sorted ranges of even size. Each range sums on its own, and adds the subtotals of the ranges before it.
     """
-    in_ranges = rows.repartitionByRange(*within, *order)
+    piece = F.struct(*within, F.spark_partition_id().alias("_range"))
+    terms = {f"_{name}": amount for name, amount in amounts.items()}
     # Range bounds are sampled anew by every job, so both passes below must read one stored cut.
-    pieces = checkpoint(
-        in_ranges.selectExpr("*", f"struct({', '.join([*within, 'spark_partition_id() AS _range'])}) AS _piece")
-    )
-    subtotals = pieces.groupBy("_piece").agg(*named(**{name: f"sum({sql})" for name, sql in amounts.items()}))
-    group = f"PARTITION BY {', '.join(f'_piece.{name}' for name in within)}" if within else ""
-    earlier_ranges = f"{group} ORDER BY _piece._range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    offsets = subtotals.selectExpr(
+    pieces = checkpoint(rows.repartitionByRange(*within, *order).withColumns({"_piece": piece, **terms}))
+
+    group = Window.partitionBy(*(f"_piece.{name}" for name in within))
+    earlier_ranges = group.orderBy("_piece._range").rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = pieces.groupBy("_piece").agg(*summed(*terms))
+    offsets = subtotals.select(
         "_piece",
-        *(f"sum({name}) OVER ({earlier_ranges}) AS _{name}" for name in amounts),
-        *(f"sum({name}) OVER ({group}) AS {name}_total" for name in amounts),
-        "true AS _is_offset",
+        F.lit(True).alias("_is_offset"),
+        *(F.sum(term).over(earlier_ranges).alias(term) for term in terms),
+        *(F.sum(f"_{name}").over(group).alias(f"{name}_total") for name in amounts),
     )
+
     # Each range's offset is put in front of it as one more row, and summed along with the others.
-    own = pieces.selectExpr("*", *(f"{sql} AS _{name}" for name, sql in amounts.items()), "false AS _is_offset")
-    earlier = (
-        Window.partitionBy("_piece").orderBy(F.desc("_is_offset"), *order).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_range = Window.partitionBy("_piece").orderBy(F.desc_nulls_last("_is_offset"), *order)
+    earlier_rows = in_range.rowsBetween(Window.unboundedPreceding, -1)
     totals = {}
     for name in amounts:
-        totals[f"{name}_before"] = F.coalesce(F.sum(f"_{name}").over(earlier), F.lit(0))
-        totals[f"{name}_total"] = F.first(f"{name}_total").over(earlier)
-    summed_up = own.unionByName(offsets, allowMissingColumns=True).withColumns(totals)
-    return summed_up.where("NOT _is_offset").selectExpr(*rows.columns, *totals)
+        totals[f"{name}_before"] = or_zero(F.sum(f"_{name}").over(earlier_rows))
+        totals[f"{name}_total"] = F.first(f"{name}_total").over(earlier_rows)
+    summed_up = union_all([pieces, offsets]).withColumns(totals)
+    return summed_up.where("_is_offset IS NULL").select(*rows.columns, *totals)

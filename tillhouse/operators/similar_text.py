@@ -9,9 +9,10 @@ a text yields the same number of hashes however long it is.
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import nested_literal
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import materialize
 
@@ -29,37 +30,40 @@ ALIGNMENTS = tuple(
 
 
 def similar_pairs(rows: DataFrame, block: Sequence[str], text: str, small_block: int = SMALL_BLOCK) -> DataFrame:
-    """Pairs of different rows, as structs ``a`` and ``b``, of one block and with near texts, and their ``distance``.
+    """Pairs of different rows of one block with near texts, as structs ``a`` and ``b``, and their ``distance``.
 
     A pair may come more than once and in either order. In blocks of up to ``small_block`` rows, comparing
     the texts is cheaper than hashing them, so the block itself serves as the hash.
     """
-    sizes = rows.groupBy(*block).agg(*named(_size="count(*)")).where("_size > 1")
+    sizes = rows.groupBy(*block).agg(F.count("*").alias("_size")).where("_size > 1")
     members = materialize(lookup(rows, sizes, block, "inner"))
 
     def hashed(side: str, alignments: Sequence[tuple[int, int]]) -> DataFrame:
-        hashes = f"IF(_size <= {small_block}, array(0L), {_segment_hashes(text, alignments)})"
-        return members.selectExpr(*block, f"struct({', '.join(rows.columns)}) AS {side}", f"explode({hashes}) AS _hash")
+        hashes = F.when(F.col("_size") > small_block, _segment_hashes(text, alignments)).otherwise(F.lit([0]))
+        return members.select(*block, F.struct(*rows.columns).alias(side), F.explode(hashes).alias("_hash"))
 
     candidates = lookup(hashed("a", ALIGNMENTS), materialize(hashed("b", [(0, 0)])), [*block, "_hash"], "inner")
-    compared = candidates.where("a <> b").selectExpr(
-        "a", "b", f"levenshtein(a.{text}, b.{text}, {MAX_EDITS}) AS distance"
-    )
-    return compared.where("distance >= 0")
+    # Beyond its threshold, the distance is reported as -1.
+    distance = F.levenshtein(f"a.{text}", f"b.{text}", MAX_EDITS)
+    return candidates.where("a <> b").select("a", "b", distance.alias("distance")).where("distance >= 0")
 
 
-def _segment_hashes(text: str, alignments: Sequence[tuple[int, int]]) -> str:
-    choices = ", ".join(
-        f"struct({one} AS one, {two} AS two, {longer} AS longer, {shift} AS shift)"
+def _segment_hashes(text: str, alignments: Sequence[tuple[int, int]]) -> Column:
+    """The text's hash without segments ``one`` and ``two``, for each choice of them and each alignment."""
+    choices = [
+        {"one": one, "two": two, "longer": longer, "shift": shift}
         for one, two in combinations(range(SEGMENTS), 2)
         for longer, shift in alignments
-    )
-    length = f"(length({text}) - c.longer)"
+    ]
 
-    def cut(segment: str) -> str:
-        return f"CAST(({segment}) * {length} DIV {SEGMENTS} AS INT)"
+    def hash_of_the_rest(choice: Column) -> Column:
+        length = F.length(text) - choice.longer
+        start_one, end_one, start_two, end_two = (
+            (border * length / SEGMENTS).cast("int")
+            for border in (choice.one, choice.one + 1, choice.two, choice.two + 1)
+        )
+        middle = F.substring(text, end_one + choice.shift + 1, start_two - end_one)
+        return F.xxhash64(length, start_one, start_two, F.left(text, start_one), middle, F.right(text, length - end_two))
 
-    head = f"left({text}, {cut('c.one')})"
-    middle = f"substr({text}, {cut('c.one + 1')} + c.shift + 1, {cut('c.two')} - {cut('c.one + 1')})"
-    tail = f"right({text}, {length} - {cut('c.two + 1')})"
-    return f"transform(array({choices}), c -> xxhash64({length}, c.one, c.two, {head}, {middle}, {tail}))"
+    choice_type = "struct<one: int, two: int, longer: int, shift: int>"
+    return F.array_distinct(F.transform(nested_literal(choices, f"array<{choice_type}>"), hash_of_the_rest))

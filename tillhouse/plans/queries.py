@@ -5,12 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import AS_OF
-from tillhouse.loading.queries import restored_landing
 from tillhouse.loading.raw_table import copy_history
 from tillhouse.models.graph import define_models
 from tillhouse.models.marts import with_sales_times_as_text
+from tillhouse.models.staging import Staging
 from tillhouse.plans.build import build_models, build_with_gates, model_sizes
 from tillhouse.plans.refresh import refresh
+from tillhouse.session import run_for_each, run_together
+from tillhouse.sources.archive import restored_landing
 from tillhouse.sources.folder import read_raw_tables
 from tillhouse.sources.schemas import FEEDS
 from tillhouse.storage.warehouse import Warehouse
@@ -18,26 +20,28 @@ from tillhouse.storage.warehouse import Warehouse
 
 def build_marts(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF) -> DataFrame:
     """Build and publish all twelve models, and report their sizes."""
-    return model_sizes(build_models(_warehouse_over(spark, data_dir), as_of))
+    return model_sizes(build_models(_warehouse_over(spark, data_dir), Staging(as_of)))
 
 
 def gated_build(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF) -> DataFrame:
     """Build and check the models in order; a failed check stops everything downstream of its model."""
-    return build_with_gates(_warehouse_over(spark, data_dir), as_of)
+    return build_with_gates(_warehouse_over(spark, data_dir), Staging(as_of))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF) -> DataFrame:
     """The wide sales table after the daily job has taken in the new files; empty if a load aborts."""
     warehouse, history = Warehouse.scratch(spark), read_raw_tables(spark, data_dir)
-    copy_history(warehouse, history)
-    run = refresh(warehouse, restored_landing(spark, data_dir, "landing_files"), as_of)
-    if run.models is None:
-        return with_sales_times_as_text(define_models(history, as_of, "fct_sales")["fct_sales"].limit(0))
-    return with_sales_times_as_text(run.models["fct_sales"])
+    landing, _ = run_together(
+        spark, lambda: restored_landing(spark, data_dir, "landing_files"), lambda: copy_history(warehouse, history)
+    )
+    models = refresh(warehouse, landing, as_of).models
+    if models is None:
+        no_rows = {name: rows.where("false") for name, rows in history.items()}
+        models = define_models(no_rows, Staging(as_of), "fct_sales")
+    return with_sales_times_as_text(models["fct_sales"])
 
 
 def _warehouse_over(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    for feed in FEEDS:
-        warehouse.attach_raw_table(data_dir, feed.table)
+    run_for_each(spark, lambda feed: warehouse.attach_raw_table(data_dir, feed.table), FEEDS)
     return warehouse

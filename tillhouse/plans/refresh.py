@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from tillhouse.loading.loads import LOADED, LoadResult, load_feed
 from tillhouse.loading.raw_table import RawTable
-from tillhouse.models.graph import Frames
+from tillhouse.models.staging import Staging
+from tillhouse.operators.frames import Frames
 from tillhouse.plans.build import build_models
 from tillhouse.quality import run_checks
 from tillhouse.quality.declared import MODEL_CHECKS
-from tillhouse.session import run_together
+from tillhouse.session import run_for_each
 from tillhouse.sources.schemas import FEEDS, Feed
 from tillhouse.storage.warehouse import QUALITY, Warehouse
 
@@ -34,11 +35,12 @@ class Refresh:
     check_results: DataFrame | None = None
 
 
-def refresh(warehouse: Warehouse, landing: str, as_of: datetime | None = None) -> Refresh:
+def refresh(warehouse: Warehouse, landing: str, as_of: datetime | None = None, drop_copies: bool = False) -> Refresh:
     """Load all feeds and, unless one of them aborts, rebuild and check all models.
 
     Failed checks are stored and stop nothing. Every step can be repeated without harm, so a step that
-    raises is tried once more, and a run that was stopped is resumed by starting it again.
+    raises is tried once more, and a run that was stopped is resumed by starting it again. ``as_of`` and
+    ``drop_copies`` are those of ``Staging``; the day of ``as_of`` is also the new rows' load day.
     """
     load_date = (as_of or datetime.now()).date()
 
@@ -47,16 +49,16 @@ def refresh(warehouse: Warehouse, landing: str, as_of: datetime | None = None) -
         RawTable(warehouse, feed).register()
         return result
 
-    loads = run_together(warehouse.spark, lambda feed: _twice(load, feed), FEEDS)
+    loads = run_for_each(warehouse.spark, lambda feed: _twice(load, feed), FEEDS)
     if any(result.status != LOADED for result in loads):
         return Refresh(loads)
-    models = _twice(build_models, warehouse, as_of)
+    models = _twice(build_models, warehouse, Staging(as_of, drop_copies))
     return Refresh(loads, models, _twice(store_check_results, warehouse, models))
 
 
 def store_check_results(warehouse: Warehouse, models: Frames) -> DataFrame:
     """Run the declared checks on the models, and publish and return the results."""
-    return warehouse.publish_table(QUALITY, CHECK_RESULTS, run_checks(models, MODEL_CHECKS).repartition(1))
+    return warehouse.publish_table(QUALITY, CHECK_RESULTS, run_checks(models, MODEL_CHECKS))
 
 
 def _twice(step: Callable[..., Result], *arguments: object) -> Result:

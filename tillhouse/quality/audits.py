@@ -1,86 +1,96 @@
 """Audits that explain what bad raw data does to the marts."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
-from tillhouse.functions.money import net_revenue
+from tillhouse.functions.columns import or_zero, present, summed
 from tillhouse.functions.times import month_of
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import Frames, union_all
 from tillhouse.operators.lookup import lookup
-from tillhouse.quality.checks import Tables
+from tillhouse.reports.lines import priced_lines
+from tillhouse.storage.scratch import materialize
 
-TILL_TOLERANCE = "0.01"
+TILL_TOLERANCE = Decimal("0.01")
 
 
-def join_fanout(raw: Tables) -> DataFrame:
+def join_fanout(raw: Frames) -> DataFrame:
     """Each id with several rows in a dimension, and the rows that it adds to the wide sales table.
 
     The joins are worked out on counts, so the audit stays cheap however badly they would multiply.
     """
-    places = raw["raw_cities"].join(raw["raw_countries"], "country_id")
+    places, categories = raw["raw_cities"].join(raw["raw_countries"], "country_id"), raw["raw_categories"]
     dimensions = (
-        ("customers", "customer_id", "customer_id", places, "city_id"),
-        ("employees", "employee_id", "sales_person_id", places, "city_id"),
-        ("products", "product_id", "product_id", raw["raw_categories"], "category_id"),
+        ("dim_customers", "customer_id", _multiplied(raw["raw_customers"], "customer_id", places, "city_id")),
+        ("dim_employees", "sales_person_id", _multiplied(raw["raw_employees"], "employee_id", places, "city_id")),
+        ("dim_products", "product_id", _multiplied(raw["raw_products"], "product_id", categories, "category_id")),
     )
     audits = []
-    for feed, key, sales_column, joined_table, joined_on in dimensions:
-        matches = joined_table.groupBy(joined_on).agg(*named(matches="count(*)"))
-        repeated = (
-            lookup(raw[f"raw_{feed}"].where(f"{key} IS NOT NULL"), matches, joined_on)
-            .groupBy(*named(repeated_id=key))
-            .agg(*named(source_rows="count(*)", dimension_rows="sum(coalesce(matches, 1))"))
-            .where("dimension_rows > 1")
-        )
-        sold = repeated.join(_sales_rows(raw, sales_column, "repeated_id"), "repeated_id", "left")
-        audits.append(sold.selectExpr(f"'dim_{feed}' AS dimension_name", "*"))
+    for name, sales_column, repeated in dimensions:
+        sold = _sales_rows(raw, sales_column, "repeated_id")
+        audits.append(repeated.join(sold, "repeated_id", "left").select(F.lit(name).alias("dimension_name"), "*"))
     counted = union_all(audits).fillna(0, "sales_rows")
-    return counted.selectExpr("*", "sales_rows * (dimension_rows - 1) AS extra_rows")
+    return counted.withColumn("extra_rows", F.col("sales_rows") * (F.col("dimension_rows") - 1))
+
+
+def _multiplied(rows: DataFrame, key: str, joined_table: DataFrame, on: str) -> DataFrame:
+    """The keys that would have several rows after a left join."""
+    matches = joined_table.groupBy(on).agg(F.count("*").alias("matches"))
+    return (
+        lookup(rows.where(present(key)), matches, on)
+        .groupBy(F.col(key).alias("repeated_id"))
+        .agg(F.count("*").alias("source_rows"), F.sum(F.coalesce("matches", F.lit(1))).alias("dimension_rows"))
+        .where("dimension_rows > 1")
+    )
 
 
-def missing_geography(raw: Tables) -> DataFrame:
+def missing_geography(raw: Frames) -> DataFrame:
     """Each customer and employee row that gets no city and country, why, and how many sales it has."""
-    known_countries = raw["raw_countries"].selectExpr("country_id", "true AS is_known").distinct()
+    known_countries = raw["raw_countries"].select("country_id", F.lit(True).alias("is_known")).distinct()
     cities = (
         raw["raw_cities"]
         .join(known_countries, "country_id", "left")
         .groupBy("city_id")
-        .agg(*named(countries_named="count(country_id)", countries_known="count(is_known)"))
+        .agg(F.count("country_id").alias("countries_named"), F.count("is_known").alias("countries_known"))
+    )
+    cause = (
+        F.when(F.isnull("city_id"), "no_city")
+        .when(F.isnull("countries_named"), "unknown_city")
+        .when(F.col("countries_named") == 0, "no_country")
+        .when(F.col("countries_known") == 0, "unknown_country")
+    )
+    people, sold = [], []
+    for role, sales_column in (("customer", "customer_id"), ("employee", "sales_person_id")):
+        person_type = F.lit(role).alias("person_type")
+        people.append(raw[f"raw_{role}s"].select(person_type, F.col(f"{role}_id").alias("person_id"), "city_id"))
+        sold.append(_sales_rows(raw, sales_column, "person_id").select(person_type, "*"))
+    unplaced = lookup(union_all(people), cities, "city_id").withColumn("cause", cause).where(present("cause"))
+    return lookup(unplaced, materialize(union_all(sold)), ["person_type", "person_id"]).select(
+        "person_type", "person_id", "city_id", "cause", or_zero("sales_rows").alias("sales_rows")
     )
-    cause = """CASE WHEN city_id IS NULL THEN 'no_city'
-                    WHEN countries_named IS NULL THEN 'unknown_city'
-                    WHEN countries_named = 0 THEN 'no_country'
-                    ELSE 'unknown_country' END"""
-    audits = []
-    for person_type, sales_column in (("customer", "customer_id"), ("employee", "sales_person_id")):
-        people = raw[f"raw_{person_type}s"].selectExpr(f"{person_type}_id AS person_id", "city_id")
-        unplaced = lookup(people, cities, "city_id").where("coalesce(countries_known, 0) = 0")
-        audits.append(
-            lookup(unplaced, _sales_rows(raw, sales_column, "person_id"), "person_id").selectExpr(
-                f"'{person_type}' AS person_type",
-                "person_id",
-                "city_id",
-                f"{cause} AS cause",
-                "coalesce(sales_rows, 0) AS sales_rows",
-            )
-        )
-    return union_all(audits)
 
 
-def _sales_rows(raw: Tables, column: str, alias: str) -> DataFrame:
-    return raw["raw_sales"].groupBy(*named(**{alias: column})).agg(*named(sales_rows="count(*)"))
+def _sales_rows(raw: Frames, column: str, alias: str) -> DataFrame:
+    return raw["raw_sales"].groupBy(F.col(column).alias(alias)).agg(F.count("*").alias("sales_rows"))
 
 
 def reconcile_till_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per month, how the tills' own totals compare with net revenue at the catalogue price."""
-    lines = lookup(sales, products, "product_id").selectExpr(
-        "sales_date", "total_price", f"{net_revenue()} AS net"
+    verdict = (
+        F.when(F.isnull("excess"), "not_comparable")
+        .when(F.abs("excess") <= TILL_TOLERANCE, "match")
+        .when(F.col("total_price") == 0, "zero_total")
+        .when(F.col("excess") > 0, "till_higher")
+        .otherwise("till_lower")
     )
-    verdict = f"""CASE WHEN net IS NULL OR total_price IS NULL THEN 'not_comparable'
-                       WHEN abs(total_price - net) <= {TILL_TOLERANCE} THEN 'match'
-                       WHEN total_price = 0 THEN 'zero_total'
-                       WHEN total_price > net THEN 'till_higher'
-                       ELSE 'till_lower' END"""
-    return lines.groupBy(*named(sales_month=month_of("sales_date"), verdict=verdict)).agg(
-        *named(line_count="count(*)", till_total="CAST(sum(total_price) AS DECIMAL(38, 4))", net_revenue="sum(net)")
+    return (
+        priced_lines(sales, products)
+        .withColumn("excess", F.col("total_price") - F.col("net_revenue"))
+        .groupBy(month_of("sales_date").alias("sales_month"), verdict.alias("verdict"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("total_price").cast("decimal(38,4)").alias("till_total"),
+            *summed("net_revenue"),
+        )
     )

@@ -9,15 +9,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
-from tillhouse.functions.text import quoted
-from tillhouse.operators.frames import union_all
+from tillhouse.functions.columns import any_of, summed
+from tillhouse.operators.frames import Frames, literal_rows, union_all
 
-Tables = Mapping[str, DataFrame]
-
-_ROW_CHECKS: dict[str, Callable[..., str]] = {}
+_ROW_CHECKS: dict[str, Callable[..., Column]] = {}
 _TABLE_CHECKS: dict[str, Callable[..., DataFrame]] = {}
 
 
@@ -36,8 +34,8 @@ class ChecksFailed(Exception):
     """At least one check found failures."""
 
 
-def row_check(condition: Callable[..., str]) -> Callable[..., str]:
-    """Register ``condition(column, **parameters)``, which returns SQL that is true of a failing row."""
+def row_check(condition: Callable[..., Column]) -> Callable[..., Column]:
+    """Register ``condition(value, **parameters)``, which gets the checked column and is true of a failing row."""
     _ROW_CHECKS[_new_kind(condition)] = condition
     return condition
 
@@ -57,12 +55,12 @@ def _new_kind(function: Callable) -> str:
     return function.__name__
 
 
-def condition_of(check: Check) -> str:
-    """The SQL that is true of the rows that fail a row check."""
-    return _ROW_CHECKS[check.kind](check.column, **check.parameters)
+def condition_of(check: Check) -> Column:
+    """What is true of the rows that fail a row check."""
+    return _ROW_CHECKS[check.kind](F.col(check.column), **check.parameters)
 
 
-def failing_rows(tables: Tables, check: Check) -> DataFrame:
+def failing_rows(tables: Frames, check: Check) -> DataFrame:
     """What fails a check; empty if it passes."""
     rows = tables[check.table]
     if check.kind in _ROW_CHECKS:
@@ -72,27 +70,39 @@ def failing_rows(tables: Tables, check: Check) -> DataFrame:
     raise ValueError(f"unknown kind of check {check.kind!r}; known: {sorted([*_ROW_CHECKS, *_TABLE_CHECKS])}")
 
 
-def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+def run_checks(tables: Frames, checks: Sequence[Check]) -> DataFrame:
     """One row per check: ``model``, ``check_name``, ``column_name``, ``failures`` and ``passed``.
 
     All checks run as one query, in which the row checks of a table share a single scan.
     """
-    row_counts = defaultdict(list)
-    counts = []
-    for check in checks:
-        label = (
-            f"{quoted(check.table)} AS model, {quoted(check.name or check.kind)} AS check_name, "
-            f"{quoted(check.column)} AS column_name"
-        )
+    if not checks:
+        raise ValueError("no checks were given")
+    conditions = defaultdict(dict)
+    found = []
+    for number, check in enumerate(checks):
         if check.kind in _ROW_CHECKS:
-            row_counts[check.table].append(f"struct({label}, count_if({condition_of(check)}) AS failures)")
+            conditions[check.table][number] = condition_of(check)
         else:
-            failing = failing_rows(tables, check)
-            total = "coalesce(sum(failures), 0)" if "failures" in failing.columns else "count(*)"
-            counts.append(failing.agg(*named(counts=f"array(struct({label}, {total} AS failures))")))
-    for table, structs in row_counts.items():
-        counts.append(tables[table].agg(*named(counts=f"array({', '.join(structs)})")))
-    return union_all(counts).selectExpr("inline(counts)").selectExpr("*", "failures = 0 AS passed")
+            found.append(_table_failures(failing_rows(tables, check), number))
+    found.extend(_row_failures(tables[table], of_table) for table, of_table in conditions.items())
+    totals = union_all(found).groupBy("number").agg(*summed("failures"))
+    labels = literal_rows(
+        totals.sparkSession,
+        [(number, check.table, check.name or check.kind, check.column) for number, check in enumerate(checks)],
+        "number int, model string, check_name string, column_name string",
+    )
+    return labels.join(totals, "number", "left").drop("number").fillna(0).withColumn("passed", F.col("failures") == 0)
+
+
+def _table_failures(failing: DataFrame, number: int) -> DataFrame:
+    weight = F.col("failures") if "failures" in failing.columns else F.lit(1)
+    return failing.select(F.lit(number).alias("number"), weight.alias("failures"))
+
+
+def _row_failures(rows: DataFrame, conditions: Mapping[int, Column]) -> DataFrame:
+    """The filter reaches the scan, where Parquet's statistics rule out the row groups that have no failure."""
+    failed = F.explode(F.array(*(F.when(condition, number) for number, condition in conditions.items())))
+    return rows.where(any_of(conditions.values())).select(failed.alias("number"), F.lit(1).alias("failures"))
 
 
 def all_passed(results: DataFrame) -> bool:
@@ -102,8 +112,7 @@ def all_passed(results: DataFrame) -> bool:
 
 def raise_on_failure(results: DataFrame) -> None:
     """Raise ``ChecksFailed``, naming each failed check, unless all passed."""
-    failed = results.where("NOT passed").collect()
-    if failed:
+    if failed := results.where("NOT passed").collect():
         raise ChecksFailed(
             "; ".join(f"{row.model}.{row.column_name} {row.check_name}: {row.failures}" for row in failed)
         )

@@ -1,10 +1,11 @@
 """Taking duplicates and faulty rows out of the raw sales, without losing track of any."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import present
+from tillhouse.operators.frames import Frames
 from tillhouse.operators.lookup import lookup, star_join
-from tillhouse.quality.checks import Tables
 from tillhouse.quality.kinds import unique
 from tillhouse.sources.schemas import SALES
 from tillhouse.storage.scratch import materialize
@@ -18,38 +19,37 @@ REASONS = {
     "repeated_id": "occurrences > 1",
     "negative_quantity": "quantity < 0",
     "negative_discount": "discount < 0",
-    "unknown_customer": "customer_id IS NOT NULL AND customer_known IS NULL",
-    "unknown_product": "product_id IS NOT NULL AND lacks_price IS NULL",
-    "unknown_sales_person": "sales_person_id IS NOT NULL AND sales_person_known IS NULL",
-    "no_price": "lacks_price",
+    "unknown_customer": "customer_id IS NOT NULL AND customer_rows IS NULL",
+    "unknown_product": "product_id IS NOT NULL AND product_rows IS NULL",
+    "unknown_sales_person": "sales_person_id IS NOT NULL AND employee_rows IS NULL",
+    "no_price": "prices < product_rows",
 }
 
 
 def drop_exact_copies(sales: DataFrame) -> DataFrame:
     """One row per set of rows that differ at most in their load day, with the first day and their number."""
-    return sales.groupBy(*SALES.columns).agg(*named(first_load_date="min(load_date)", copies="count(*)"))
+    return sales.groupBy(*SALES.columns).agg(F.min("load_date").alias("first_load_date"), F.count("*").alias("copies"))
 
 
-def faulty_sales(raw: Tables) -> DataFrame:
+def faulty_sales(raw: Frames) -> DataFrame:
     """The raw sales that fail any check on sales, with all their ``reasons`` joined by commas."""
-    sales = raw["raw_sales"]
-    sales_people = raw["raw_employees"].selectExpr("employee_id AS sales_person_id", "true AS sales_person_known")
+    sales, rows = raw["raw_sales"], F.count("*")
+    employees = raw["raw_employees"].withColumnRenamed("employee_id", "sales_person_id")
+    products = raw["raw_products"].groupBy("product_id")
     evidence = {
         "sales_id": materialize(unique(sales, "sales_id", raw)),
-        "customer_id": raw["raw_customers"].selectExpr("customer_id", "true AS customer_known").distinct(),
-        "sales_person_id": sales_people.distinct(),
-        "product_id": raw["raw_products"].groupBy("product_id").agg(*named(lacks_price="any(price IS NULL)")),
+        "customer_id": raw["raw_customers"].groupBy("customer_id").agg(rows.alias("customer_rows")),
+        "sales_person_id": employees.groupBy("sales_person_id").agg(rows.alias("employee_rows")),
+        "product_id": products.agg(rows.alias("product_rows"), F.count("price").alias("prices")),
     }
-    reasons = ", ".join(f"IF({condition}, '{reason}', NULL)" for reason, condition in REASONS.items())
-    judged = star_join(sales, evidence).selectExpr(*sales.columns, f"concat_ws(',', {reasons}) AS reasons")
-    return judged.where("reasons <> ''")
+    reasons = F.concat_ws(",", *(F.when(F.expr(condition), reason) for reason, condition in REASONS.items()))
+    return star_join(sales, evidence).select(*sales.columns, reasons.alias("reasons")).where("reasons <> ''")
 
 
-def split_sales(warehouse: Warehouse, raw: Tables) -> tuple[DataFrame, DataFrame]:
+def split_sales(warehouse: Warehouse, raw: Frames) -> tuple[DataFrame, DataFrame]:
     """Publish every raw sale in either ``clean_sales`` or ``quarantined_sales``, and return the two."""
-    sales = raw["raw_sales"]
     held = warehouse.publish_table(QUALITY, "quarantined_sales", faulty_sales(raw))
     # Null and repeated ids are all held back, so the id alone tells which rows are left.
-    identified = sales.where("sales_id IS NOT NULL")
+    identified = raw["raw_sales"].where(present("sales_id"))
     clean = lookup(identified, held.select("sales_id").distinct(), "sales_id", "left_anti")
     return warehouse.publish_table(QUALITY, "clean_sales", clean), held

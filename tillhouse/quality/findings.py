@@ -1,12 +1,11 @@
 """The raw rows and ids behind failed checks, for whoever has to fix them at the source."""
 
-from collections.abc import Callable
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from tillhouse.functions.columns import named
-from tillhouse.operators.frames import union_all
-from tillhouse.quality.checks import Tables, condition_of
+from tillhouse.functions.columns import any_of, present
+from tillhouse.operators.frames import Frames, union_all
+from tillhouse.quality.checks import Check, condition_of
 from tillhouse.quality.declared import checks_of
 from tillhouse.quality.kinds import relationships
 from tillhouse.sources.schemas import FEEDS, FOREIGN_KEYS
@@ -14,59 +13,56 @@ from tillhouse.sources.schemas import FEEDS, FOREIGN_KEYS
 FILLED_BY_STAGING = ("sales_date",)
 
 
-def repeated_ids(raw: Tables) -> DataFrame:
+def repeated_ids(raw: Frames) -> DataFrame:
     """Each id on several rows of a raw table. ``versions`` is 1 if these rows are mere copies."""
     versions = union_all(
         raw[feed.table]
-        .where(f"{feed.key} IS NOT NULL")
+        .where(present(feed.key))
         .groupBy(*feed.columns)
         .count()
-        .selectExpr(f"'{feed.table}' AS table_name", f"{feed.key} AS repeated_id", "count")
+        .select(F.lit(feed.table).alias("table_name"), F.col(feed.key).alias("repeated_id"), "count")
         for feed in FEEDS
     )
     ids = versions.groupBy("table_name", "repeated_id")
-    return ids.agg(*named(occurrences="sum(count)", versions="count(*)")).where("occurrences > 1")
+    return ids.agg(F.sum("count").alias("occurrences"), F.count("*").alias("versions")).where("occurrences > 1")
 
 
-def missing_values(raw: Tables) -> DataFrame:
+def missing_values(raw: Frames) -> DataFrame:
     """One row per raw row and required value that it lacks."""
-    return _failing_cells(raw, "not_null", lambda column: [])
+    return _failing_cells(raw, "not_null", value_type="string").drop("bad_value")
 
 
-def negative_values(raw: Tables) -> DataFrame:
+def negative_values(raw: Frames) -> DataFrame:
     """One row per raw row and value that must not be negative but is."""
-    return _failing_cells(raw, "non_negative", lambda column: [f"CAST({column} AS DECIMAL(18, 4)) AS bad_value"])
+    return _failing_cells(raw, "non_negative", value_type="decimal(18,4)")
 
 
-def _failing_cells(raw: Tables, kind: str, details: Callable[[str], list[str]]) -> DataFrame:
+def _failing_cells(raw: Frames, kind: str, value_type: str) -> DataFrame:
     """Apply the staging layer's row checks of one kind to the raw tables, with one scan per table."""
+
+    def cell(check: Check) -> Column:
+        name, value = F.lit(check.column), F.col(check.column).cast(value_type)
+        return F.struct(condition_of(check).alias("fails"), name.alias("column_name"), value.alias("bad_value"))
+
     found = []
     for feed in FEEDS:
-        conditions = {
-            check.column: condition_of(check)
-            for check in checks_of(f"stg_{feed.name}")
-            if check.kind == kind and check.column not in FILLED_BY_STAGING
-        }
-        if not conditions:
-            continue
-        cells = []
-        for column, fails in conditions.items():
-            fields = [f"{fails} AS fails", f"'{column}' AS column_name", f"{feed.key} AS row_id", *details(column)]
-            cells.append(f"struct({', '.join(fields)})")
-        failing = raw[feed.table].where(" OR ".join(conditions.values()))
-        found.append(failing.selectExpr(f"'{feed.table}' AS table_name", f"inline(array({', '.join(cells)}))"))
-    return union_all(found).where("fails").drop("fails")
+        declared = checks_of(f"stg_{feed.name}")
+        if checks := [check for check in declared if check.kind == kind and check.column not in FILLED_BY_STAGING]:
+            failing = raw[feed.table].where(any_of(map(condition_of, checks)))
+            cells = F.inline(F.array(*map(cell, checks)))
+            found.append(failing.select(F.lit(feed.table).alias("table_name"), F.col(feed.key).alias("row_id"), cells))
+    return union_all(found).where("fails").select("table_name", "column_name", "row_id", "bad_value")
 
 
-def orphan_ids(raw: Tables) -> DataFrame:
+def orphan_ids(raw: Frames) -> DataFrame:
     """Each id that a foreign key holds and its parent table lacks, with the number of rows that hold it."""
     return union_all(
-        relationships(raw[link.child.table], link.column, raw, link.parent.table, link.parent.key).selectExpr(
-            f"'{link.child.table}' AS child_table",
-            f"'{link.column}' AS column_name",
-            f"{link.column} AS missing_id",
-            f"'{link.parent.table}' AS parent_table",
-            "failures AS child_rows",
+        relationships(raw[link.child.table], link.column, raw, link.parent.table, link.parent.key).select(
+            F.lit(link.child.table).alias("child_table"),
+            F.lit(link.column).alias("column_name"),
+            F.col(link.column).alias("missing_id"),
+            F.lit(link.parent.table).alias("parent_table"),
+            F.col("failures").alias("child_rows"),
         )
         for link in FOREIGN_KEYS
     )

@@ -1,68 +1,69 @@
 """The kinds of check that come with the library. Only ``not_null`` ever fails on a null."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import present
 from tillhouse.functions.times import day_of
+from tillhouse.operators.frames import Frames
 from tillhouse.operators.lookup import lookup
-from tillhouse.quality.checks import Tables, row_check, table_check
+from tillhouse.quality.checks import row_check, table_check
 
 
 @row_check
-def not_null(column: str) -> str:
+def not_null(value: Column) -> Column:
     """Rows without a value. Empty text is a value."""
-    return f"{column} IS NULL"
+    return value.isNull()
 
 
 @row_check
-def non_negative(column: str) -> str:
+def non_negative(value: Column) -> Column:
     """Rows below zero."""
-    return f"{column} < 0"
+    return value < 0
 
 
 @row_check
-def in_range(column: str, low: float, high: float) -> str:
+def in_range(value: Column, low: float, high: float) -> Column:
     """Rows outside ``low`` to ``high``, both included."""
-    return f"{column} NOT BETWEEN {low} AND {high}"
+    return ~value.between(low, high)
 
 
 @row_check
-def later_than(column: str, other: str) -> str:
+def later_than(value: Column, other: str) -> Column:
     """Rows whose time is at or before that in the ``other`` column."""
-    return f"{column} <= {other}"
+    return value <= F.col(other)
 
 
 @row_check
-def by_day_of(column: str, other: str) -> str:
+def by_day_of(value: Column, other: str) -> Column:
     """Rows whose calendar day is after that in the ``other`` column."""
-    return f"{day_of(column)} > {day_of(other)}"
+    return day_of(value) > day_of(other)
 
 
 @table_check
-def unique(rows: DataFrame, column: str, tables: Tables) -> DataFrame:
+def unique(rows: DataFrame, column: str, tables: Frames) -> DataFrame:
     """Values on more than one row, with their ``occurrences``."""
-    counted = rows.where(f"{column} IS NOT NULL").groupBy(column).agg(*named(occurrences="count(*)"))
-    return counted.where("occurrences > 1")
+    return rows.where(present(column)).groupBy(column).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
 
 
 @table_check
-def relationships(rows: DataFrame, column: str, tables: Tables, parent: str, key: str) -> DataFrame:
+def relationships(rows: DataFrame, column: str, tables: Frames, parent: str, key: str) -> DataFrame:
     """Values that are no ``key`` of the ``parent`` table. Every row that holds one is a failure."""
-    used = rows.where(f"{column} IS NOT NULL").groupBy(column).agg(*named(failures="count(*)"))
-    return used.join(tables[parent].selectExpr(f"{key} AS {column}").distinct(), column, "left_anti")
+    used = rows.where(present(column)).groupBy(column).agg(F.count("*").alias("failures"))
+    return used.join(tables[parent].select(F.col(key).alias(column)).distinct(), column, "left_anti")
 
 
 @table_check
-def determines(rows: DataFrame, column: str, tables: Tables, dependent: str) -> DataFrame:
+def determines(rows: DataFrame, column: str, tables: Frames, dependent: str) -> DataFrame:
     """Values that go with more than one value of the ``dependent`` column."""
-    spans = rows.groupBy(column).agg(*named(lowest=f"min({dependent})", highest=f"max({dependent})"))
-    return spans.where(f"{column} IS NOT NULL AND lowest < highest")
+    spans = rows.groupBy(column).agg(F.min(dependent).alias("lowest"), F.max(dependent).alias("highest"))
+    return spans.where(present(column)).where("lowest < highest")
 
 
 @table_check
 def not_before_parent(
-    rows: DataFrame, column: str, tables: Tables, via: str, parent: str, key: str, start: str
+    rows: DataFrame, column: str, tables: Frames, via: str, parent: str, key: str, start: str
 ) -> DataFrame:
     """Rows earlier than the earliest ``start`` of the ``parent`` rows whose ``key`` they name in ``via``."""
-    starts = tables[parent].groupBy(*named(**{via: key})).agg(*named(parent_start=f"min({start})"))
-    return lookup(rows, starts, via, "inner", where=f"{column} < parent_start")
+    starts = tables[parent].groupBy(F.col(key).alias(via)).agg(F.min(start).alias("parent_start"))
+    return lookup(rows, starts, via, "inner").where(F.col(column) < F.col("parent_start"))

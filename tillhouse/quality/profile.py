@@ -1,31 +1,56 @@
 """Column profiles: how full each column is, how varied, and how much of its text is blank or padded."""
 
-from pyspark.sql import DataFrame
-
-from tillhouse.functions.columns import named
-from tillhouse.functions.text import quoted
-from tillhouse.operators.frames import union_all
-from tillhouse.quality.checks import Tables
-
-
-def profile_tables(tables: Tables) -> DataFrame:
-    """One row per column of each table. The last three figures are null unless the column holds text."""
-    return union_all(_profile(name, rows) for name, rows in tables.items())
+from collections import defaultdict
 
-
-def _profile(table: str, rows: DataFrame) -> DataFrame:
-    columns = ", ".join(_figures(name, data_type == "string") for name, data_type in rows.dtypes)
-    figures = rows.agg(*named(figures=f"array({columns})"))
-    return figures.selectExpr(f"{quoted(table)} AS table_name", "inline(figures)")
-
-
-def _figures(name: str, is_text: bool) -> str:
-    column = f"`{name}`"
-    blank, padded, longest = "CAST(NULL AS BIGINT)", "CAST(NULL AS BIGINT)", "CAST(NULL AS INT)"
-    if is_text:
-        blank = f"count_if(trim({column}) = '')"
-        padded = f"count_if(trim({column}) NOT IN ('', {column}))"
-        longest = f"max(length({column}))"
-    return f"""struct({quoted(name)} AS column_name, count(*) AS row_count,
-        count_if({column} IS NULL) AS null_count, count(DISTINCT {column}) AS distinct_count,
-        {blank} AS blank_count, {padded} AS padded_count, {longest} AS max_length)"""
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.columns import or_zero
+from tillhouse.operators.frames import Frames, literal_rows, union_all
+
+COUNTS = ("row_count", "null_count", "distinct_count")
+TEXT_COUNTS = ("blank_count", "padded_count")
+
+
+def profile_tables(tables: Frames) -> DataFrame:
+    """One row per column of each table. The last three figures are null unless the column holds text.
+
+    Each column is read on its own and reduced to its different values, from which all figures follow.
+    Columns of one type share that aggregation, whatever their table.
+    """
+    columns = [(table, name, data_type) for table, rows in tables.items() for name, data_type in rows.dtypes]
+    by_type = defaultdict(list)
+    for number, (table, name, data_type) in enumerate(columns):
+        by_type[data_type].append(tables[table].select(F.lit(number).alias("number"), F.col(name).alias("value")))
+    figures = union_all(_figures(union_all(values), data_type) for data_type, values in by_type.items())
+    labels = literal_rows(
+        figures.sparkSession,
+        [(number, *column) for number, column in enumerate(columns)],
+        "number int, table_name string, column_name string, data_type string",
+    )
+    return labels.join(figures, "number", "left").select(
+        "table_name",
+        "column_name",
+        *(or_zero(name).alias(name) for name in COUNTS),
+        *(F.when(F.col("data_type") == "string", or_zero(name)).alias(name) for name in TEXT_COUNTS),
+        "max_length",
+    )
+
+
+def _figures(values: DataFrame, data_type: str) -> DataFrame:
+    rows = F.col("count")
+    text = F.col("value") if data_type == "string" else F.lit(None).cast("string")
+    is_blank = F.trim(text) == ""
+    return (
+        values.groupBy("number", "value")
+        .count()
+        .groupBy("number")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(F.isnull("value"), rows)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.sum(F.when(is_blank, rows)).alias("blank_count"),
+            F.sum(F.when(~is_blank & (F.trim(text) != text), rows)).alias("padded_count"),
+            F.max(F.length(text)).alias("max_length"),
+        )
+    )

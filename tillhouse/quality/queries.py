@@ -6,17 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import AS_OF
 from tillhouse.models.graph import MODELS, define_models
+from tillhouse.models.staging import Staging
 from tillhouse.quality import audits, cleansing, findings
 from tillhouse.quality.checks import run_checks
-from tillhouse.quality.declared import BUSINESS_RULES, MODEL_CHECKS
+from tillhouse.quality.declared import BUSINESS_RULES, MODEL_CHECKS, checks_of
 from tillhouse.quality.profile import profile_tables
 from tillhouse.sources.folder import read_raw_tables, read_table, read_tables
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
 def check_suite(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF) -> DataFrame:
     """The failures of each of the 46 checks declared on the twelve models."""
-    return run_checks(define_models(read_raw_tables(spark, data_dir), as_of, *MODELS), MODEL_CHECKS)
+    models = define_models(read_raw_tables(spark, data_dir), Staging(as_of), *MODELS)
+    # Several checks read the wide table, so it is joined once, for just the columns that they need.
+    checked = sorted({check.column for check in checks_of("fct_sales")})
+    models["fct_sales"] = materialize(models["fct_sales"].select(*checked))
+    return run_checks(models, MODEL_CHECKS)
 
 
 def check_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from itertools import islice
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import present, summed
 from tillhouse.functions.money import ratio
 from tillhouse.functions.times import month_of
 from tillhouse.operators.frames import union_all
@@ -21,36 +22,32 @@ from tillhouse.reports.lines import priced_lines
 def invoices(sales: DataFrame, products: DataFrame) -> DataFrame:
     """One row per invoice, with the time of its earliest line, its size and its value."""
     return (
-        priced_lines(sales.where("transaction_number IS NOT NULL"), products)
+        priced_lines(sales.where(present("transaction_number")), products)
         .groupBy("transaction_number")
         .agg(
-            *named(
-                sold_at="min(sales_date)",
-                line_count="count(*)",
-                product_count="count(DISTINCT product_id)",
-                customer_count="count(DISTINCT customer_id)",
-                units="sum(quantity)",
-                gross_revenue="sum(gross_revenue)",
-                net_revenue="sum(net_revenue)",
-                unpriced_lines="count_if(net_revenue IS NULL)",
-            )
+            F.min("sales_date").alias("sold_at"),
+            F.count("*").alias("line_count"),
+            F.count_distinct("product_id").alias("product_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.sum("quantity").alias("units"),
+            *summed("gross_revenue", "net_revenue"),
+            F.count_if(F.isnull("net_revenue")).alias("unpriced_lines"),
         )
     )
 
 
 def monthly_basket_figures(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Invoices, basket size and average order value per month. An invoice counts whole, in its first month."""
+    count = F.count("*")
     return (
         invoices(sales, products)
-        .groupBy(*named(sales_month=month_of("sold_at")))
+        .groupBy(month_of("sold_at").alias("sales_month"))
         .agg(
-            *named(
-                invoices="count(*)",
-                net_revenue="sum(net_revenue)",
-                lines_per_invoice=ratio("sum(line_count)", "count(*)"),
-                units_per_invoice=ratio("sum(units)", "count(*)"),
-                average_order_value=ratio("sum(net_revenue)", "count(*)"),
-            )
+            count.alias("invoices"),
+            *summed("net_revenue"),
+            ratio(F.sum("line_count"), count).alias("lines_per_invoice"),
+            ratio(F.sum("units"), count).alias("units_per_invoice"),
+            ratio(F.sum("net_revenue"), count).alias("average_order_value"),
         )
     )
 
@@ -63,15 +60,16 @@ def products_bought_together(sales: DataFrame, min_baskets: int = 2) -> DataFram
         pairs.toDF("product_a", "product_b", "baskets_both"),
         {f"product_{side}": singles.toDF(f"product_{side}", f"baskets_{side}") for side in "ab"},
     )
-    return counts.selectExpr(
+    a_to_b = ratio("baskets_both", "baskets_a")
+    return counts.select(
         "product_a",
         "product_b",
         "baskets_both",
         "baskets_a",
         "baskets_b",
-        "baskets_both / baskets_a AS confidence_a_to_b",
-        "baskets_both / baskets_b AS confidence_b_to_a",
-        f"baskets_both * {baskets.count()}D / (CAST(baskets_a AS DOUBLE) * baskets_b) AS lift",
+        a_to_b.alias("confidence_a_to_b"),
+        ratio("baskets_both", "baskets_b").alias("confidence_b_to_a"),
+        ratio(a_to_b * baskets.count(), "baskets_b").alias("lift"),
     )
 
 
@@ -83,14 +81,9 @@ def frequent_product_sets(
     total = baskets.count()
     found = []
     for size, sets in enumerate(frequent_sets(baskets, max(min_baskets, ceil(min_support * total))), start=1):
-        found.append(
-            sets.selectExpr(
-                f"concat_ws(',', {', '.join(item_columns(size))}) AS product_ids",
-                f"{size} AS set_size",
-                "baskets",
-                f"baskets / {total} AS support",
-            )
-        )
-        if sets.isEmpty():
+        product_ids = F.concat_ws(",", *item_columns(size))
+        found.append(sets.select(product_ids.alias("product_ids"), F.lit(size).alias("set_size"), "baskets"))
+        # A set that is one larger has size + 1 subsets of this size, all of which would be frequent.
+        if sets.count() <= size:
             break
-    return union_all(found)
+    return union_all(found).withColumn("support", ratio("baskets", F.lit(total)))

@@ -2,74 +2,70 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
-from tillhouse.functions.times import day_literal, day_of, month_of, time_literal
+from tillhouse.functions.columns import or_zero, present, summed
+from tillhouse.functions.times import day_of, moment, month_of
 from tillhouse.operators.lookup import lookup
 
-SALES_DAY = day_of("sales_date")
-
 
 def rolling_demand(sales: DataFrame) -> DataFrame:
     """Units per product and day with sales, with the totals of the 7 and 28 calendar days that end on it."""
 
-    def trailing(days: int) -> str:
-        return f"OVER (PARTITION BY product_id ORDER BY day_number RANGE {days - 1} PRECEDING)"
+    def trailing(days: int) -> WindowSpec:
+        return Window.partitionBy("product_id").orderBy("day_number").rangeBetween(1 - days, 0)
 
     return (
-        sales.where("product_id IS NOT NULL AND sales_date IS NOT NULL AND quantity IS NOT NULL")
-        .groupBy("product_id", *named(day_number=f"unix_date({SALES_DAY})"))
-        .agg(*named(units="sum(quantity)"))
-        .selectExpr(
+        sales.where(present("product_id", "sales_date", "quantity"))
+        .groupBy("product_id", F.unix_date(day_of("sales_date")).alias("day_number"))
+        .agg(F.sum("quantity").alias("units"))
+        .select(
             "product_id",
-            "date_from_unix_date(day_number) AS sales_day",
+            F.date_from_unix_date("day_number").alias("sales_day"),
             "units",
-            f"sum(units) {trailing(7)} AS units_7d",
-            f"sum(units) {trailing(28)} AS units_28d",
-            f"count(*) {trailing(28)} AS days_sold_28d",
+            F.sum("units").over(trailing(7)).alias("units_7d"),
+            F.sum("units").over(trailing(28)).alias("units_28d"),
+            F.count("*").over(trailing(28)).alias("days_sold_28d"),
         )
     )
 
 
 def lifecycle(sales: DataFrame, products: DataFrame, as_of: datetime) -> DataFrame:
     """Each catalogue product's first and last sale before ``as_of``, its active months and its best one."""
-    peak = "min(struct(-units AS shortfall, month))"
     lives = (
-        sales.where(f"quantity > 0 AND sales_date < {time_literal(as_of)}")
-        .groupBy("product_id", *named(month=month_of("sales_date")))
-        .agg(*named(first_day=f"min({SALES_DAY})", last_day=f"max({SALES_DAY})", units="sum(quantity)"))
+        sales.where((F.col("quantity") > 0) & (F.col("sales_date") < moment(as_of)))
+        .groupBy("product_id", month_of("sales_date").alias("month"))
+        .agg(F.min("sales_date").alias("first"), F.max("sales_date").alias("last"), F.sum("quantity").alias("units"))
         .groupBy("product_id")
         .agg(
-            *named(
-                first_sold="min(first_day)", last_sold="max(last_day)", months="count(*)", sold="sum(units)", peak=peak
-            )
+            day_of(F.min("first")).alias("first_sold"),
+            day_of(F.max("last")).alias("last_sold"),
+            F.datediff(moment(as_of), F.max("last")).alias("idle_days"),
+            F.count("*").alias("active_months"),
+            *summed("units"),
+            F.min_by("month", F.struct(-F.col("units"), "month")).alias("peak_month"),
+            F.max("units").alias("peak_units"),
         )
     )
-    listed = products.select("product_id").where("product_id IS NOT NULL").distinct()
-    return listed.join(lives, "product_id", "left").selectExpr(
-        "product_id",
-        "first_sold",
-        "last_sold",
-        f"datediff({day_literal(as_of)}, last_sold) AS idle_days",
-        "coalesce(months, 0) AS active_months",
-        "coalesce(sold, 0) AS units",
-        "peak.month AS peak_month",
-        "-peak.shortfall AS peak_units",
-    )
+    listed = products.select("product_id").where(present("product_id")).distinct()
+    never_sold = {name: or_zero(name) for name in ("active_months", "units")}
+    return listed.join(lives, "product_id", "left").withColumns(never_sold)
 
 
 def replacement_demand(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per product and month, the units sold that run out then, going by the product's whole days of vitality."""
-    lasting = products.where("vitality_days >= 0").selectExpr(
-        "product_id", "CAST(floor(vitality_days) AS INT) AS lasts"
-    )
-    due = f"date_add({SALES_DAY}, lasts)"
+    lasting = products.where("vitality_days >= 0").withColumn("lasts", F.floor("vitality_days").cast("int"))
+    due = F.date_add(day_of("sales_date"), "lasts")
     return (
         lookup(sales.where("quantity > 0"), lasting, "product_id", "inner")
-        .where(f"{due} <= {day_literal(date.max)}")
-        .groupBy("product_id", *named(due_month=month_of(due)))
-        .agg(*named(line_count="count(*)", units_due="sum(quantity)", customers="count(DISTINCT customer_id)"))
+        .where(due <= date.max)
+        .groupBy("product_id", month_of(due).alias("due_month"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("quantity").alias("units_due"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
     )
 
 
@@ -78,28 +74,27 @@ def repurchase_intervals(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     The exact median comes from each product's histogram of gaps, not from its list of them.
     """
-    purchases = "OVER (PARTITION BY product_id, customer_id ORDER BY day)"
+    purchases = Window.partitionBy("product_id", "customer_id").orderBy("day")
     histogram = (
-        sales.where("quantity > 0 AND customer_id IS NOT NULL AND product_id IS NOT NULL AND sales_date IS NOT NULL")
-        .selectExpr("product_id", "customer_id", f"{SALES_DAY} AS day")
+        sales.where(present("product_id", "customer_id", "sales_date") & (F.col("quantity") > 0))
+        .select("product_id", "customer_id", day_of("sales_date").alias("day"))
         .distinct()
-        .selectExpr("product_id", f"datediff(day, lag(day) {purchases}) AS gap", f"row_number() {purchases} AS nth")
+        .withColumns({"gap": F.datediff("day", F.lag("day").over(purchases)), "nth": F.row_number().over(purchases)})
         .where("nth > 1")
         .groupBy("product_id", "gap")
-        .agg(*named(times="count(*)", first_repeats="count_if(nth = 2)"))
+        .agg(F.count("*").alias("times"), F.count_if(F.col("nth") == 2).alias("first_repeats"))
     )
-    vitality = products.groupBy("product_id").agg(*named(lasts="max(vitality_days)"))
+    vitality = products.groupBy("product_id").agg(F.max("vitality_days").alias("lasts"))
+    gap, times = F.col("gap"), F.col("times")
     return (
         histogram.join(vitality, "product_id", "left")
         .groupBy("product_id")
         .agg(
-            *named(
-                gaps="sum(times)",
-                repeat_customers="sum(first_repeats)",
-                mean_gap_days="sum(gap * times) / sum(times)",
-                median_gap_days="percentile(gap, 0.5, times)",
-                vitality_days="max(lasts)",
-                gaps_within_vitality="sum(CAST(gap <= lasts AS INT) * times)",
-            )
+            F.sum(times).alias("gaps"),
+            F.sum("first_repeats").alias("repeat_customers"),
+            (F.sum(gap * times) / F.sum(times)).alias("mean_gap_days"),
+            F.percentile(gap, 0.5, times).alias("median_gap_days"),
+            F.max("lasts").alias("vitality_days"),
+            F.sum((gap <= F.col("lasts")).cast("int") * times).alias("gaps_within_vitality"),
         )
     )

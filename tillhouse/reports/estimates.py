@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import present, summed
 from tillhouse.functions.times import month_of, year_of
 from tillhouse.reports.baskets import invoices
 
@@ -15,63 +16,58 @@ DISTINCT_SKETCH_BITS = 15
 QUANTILE_ACCURACY = 1000
 """The rank of an estimated quantile is off by at most one in this many."""
 
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
 FREQUENT_ITEMS_TRACKED = 10_000
 """A count is off by at most 3.5 in this many of all rows."""
 
 MERGE_GROUPS = 512
 """The tasks' sketches are merged in this many groups first, so that no task has to merge them all."""
 
-_MERGE_GROUP = f"spark_partition_id() % {MERGE_GROUPS} AS merge_group"
+
+def _in_merge_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
 
 
 def monthly_activity_sketches(sales: DataFrame) -> DataFrame:
     """Per month, the number of lines and HyperLogLog sketches of their customers and invoices."""
+    # The sketch skips empty text, which is an invoice number like any other.
+    invoice = F.concat(F.lit("#"), "transaction_number")
     return (
-        sales.where("sales_date IS NOT NULL")
-        .selectExpr(f"{month_of('sales_date')} AS sales_month", "customer_id", "transaction_number", _MERGE_GROUP)
-        .groupBy("sales_month", "merge_group")
+        _in_merge_groups(sales.where(present("sales_date")))
+        .groupBy(month_of("sales_date").alias("sales_month"), "merge_group")
         .agg(
-            *named(
-                line_count="count(*)",
-                customers=f"hll_sketch_agg(customer_id, {DISTINCT_SKETCH_BITS})",
-                # The sketch skips empty text, which is an invoice number like any other.
-                invoices=f"hll_sketch_agg('#' || transaction_number, {DISTINCT_SKETCH_BITS})",
-            )
+            F.count("*").alias("line_count"),
+            F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_BITS).alias("customers"),
+            F.hll_sketch_agg(invoice, DISTINCT_SKETCH_BITS).alias("invoices"),
         )
         .groupBy("sales_month")
-        .agg(
-            *named(
-                line_count="sum(line_count)", customers="hll_union_agg(customers)", invoices="hll_union_agg(invoices)"
-            )
-        )
+        .agg(*summed("line_count"), *(F.hll_union_agg(name).alias(name) for name in ("customers", "invoices")))
     )
 
 
 def activity_by_period(sketches: DataFrame) -> DataFrame:
     """Estimated customers and invoices per month, per year and overall, from the monthly sketches alone."""
-    periods = f"stack(3, 'month', sales_month, 'year', {year_of('sales_month')}, 'all', NULL)"
+    starts = {"month": F.col("sales_month"), "year": year_of("sales_month"), "all": F.lit(None).cast("date")}
     return (
-        sketches.selectExpr("*", f"{periods} AS (grain, period_start)")
+        sketches.withColumns(starts)
+        .unpivot(["line_count", "customers", "invoices"], list(starts), "grain", "period_start")
         .groupBy("grain", "period_start")
         .agg(
-            *named(
-                line_count="sum(line_count)",
-                customers="hll_sketch_estimate(hll_union_agg(customers))",
-                invoices="hll_sketch_estimate(hll_union_agg(invoices))",
-            )
+            *summed("line_count"),
+            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("customers", "invoices")),
         )
     )
 
 
 def invoice_value_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of invoice value per month."""
-    quantiles = f"percentile_approx(CAST(net_revenue AS DOUBLE), array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
+    estimates = F.percentile_approx(F.col("net_revenue").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         invoices(sales, products)
-        .where("sold_at IS NOT NULL AND net_revenue IS NOT NULL")
-        .groupBy(*named(sales_month=month_of("sold_at")))
-        .agg(*named(invoices="count(*)", value=quantiles))
-        .selectExpr("sales_month", "invoices", "value[0] AS p50", "value[1] AS p90", "value[2] AS p99")
+        .where(present("sold_at", "net_revenue"))
+        .groupBy(month_of("sold_at").alias("sales_month"))
+        .agg(F.count("*").alias("invoices"), *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)))
     )
 
 
@@ -83,16 +79,21 @@ def hot_ids(rows: DataFrame, columns: Sequence[str], share: float = 0.005) -> Da
     bar = share - 3.5 / FREQUENT_ITEMS_TRACKED
     if bar * FREQUENT_ITEMS_TRACKED < 1:
         raise ValueError(f"a share of {share} is too small to be told from the sketch's error")
-    sketched = {column: f"approx_top_k_accumulate({column}, {FREQUENT_ITEMS_TRACKED})" for column in columns}
-    merged = {column: f"approx_top_k_combine({column}, {FREQUENT_ITEMS_TRACKED})" for column in columns}
-    leaders = ", ".join(f"'{column}', approx_top_k_estimate({column}, {ceil(1 / bar)})" for column in columns)
-    return (
-        rows.selectExpr(*columns, _MERGE_GROUP)
+
+    def on_each_column(function: str, size: int) -> list[Column]:
+        return [F.call_function(function, column, F.lit(size)).alias(column) for column in columns]
+
+    leaders = (
+        _in_merge_groups(rows)
         .groupBy("merge_group")
-        .agg(*named(row_count="count(*)", **sketched))
-        .groupBy(*named(any_rows="row_count > 0"))
-        .agg(*named(total_rows="sum(row_count)", **merged))
-        .selectExpr("total_rows", f"stack({len(columns)}, {leaders}) AS (column_name, leaders)")
-        .selectExpr("column_name", "inline(leaders) AS (hot_id, estimated_rows)", "total_rows")
-        .where(f"hot_id IS NOT NULL AND estimated_rows >= total_rows * {bar}D")
+        .agg(F.count("*").alias("rows"), *on_each_column("approx_top_k_accumulate", FREQUENT_ITEMS_TRACKED))
+        # A key that is always true gives no group for an empty table, which has no sketch to combine.
+        .groupBy(F.col("rows") > 0)
+        .agg(F.sum("rows").alias("total_rows"), *on_each_column("approx_top_k_combine", FREQUENT_ITEMS_TRACKED))
+        .select("total_rows", *on_each_column("approx_top_k_estimate", ceil(1 / bar)))
+    )
+    return (
+        leaders.unpivot("total_rows", list(columns), "column_name", "leaders")
+        .select("column_name", F.inline("leaders").alias("hot_id", "estimated_rows"), "total_rows")
+        .where(present("hot_id") & (F.col("estimated_rows") >= F.col("total_rows") * bar))
     )

@@ -4,36 +4,39 @@ As in the wide sales table, a repeated product id multiplies its lines, and a li
 stays, without revenue.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
 from tillhouse.functions.money import gross_revenue, gross_total, net_revenue, net_total
-from tillhouse.models.marts import dim_products
+from tillhouse.models.marts import dim_products, int_locations
 from tillhouse.models.staging import stage
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.schemas import CATEGORIES, PRODUCTS
+from tillhouse.sources.schemas import CATEGORIES, CITIES, COUNTRIES
 
 
-def catalogue(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """The product dimension, straight from the raw tables."""
-    return dim_products(stage(products, PRODUCTS), stage(categories, CATEGORIES))
+def categorised(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each raw product's price and cleaned ``category_name``."""
+    return dim_products(products, stage(categories, CATEGORIES)).select("product_id", "price", "category_name")
+
+
+def places(cities: DataFrame, countries: DataFrame) -> DataFrame:
+    """The location lookup, straight from the raw tables."""
+    return int_locations(stage(cities, CITIES), stage(countries, COUNTRIES)).drop("country_code", "zipcode")
 
 
 def priced_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each sale line with its product's columns, ``gross_revenue`` and ``net_revenue``."""
-    return lookup(sales, products, "product_id").selectExpr(
-        "*", f"{gross_revenue()} AS gross_revenue", f"{net_revenue()} AS net_revenue"
-    )
+    lines = lookup(sales, products, "product_id")
+    return lines.withColumns({"gross_revenue": gross_revenue(), "net_revenue": net_revenue()})
 
 
-def priced_totals(sales: DataFrame, products: DataFrame, **by: str) -> DataFrame:
-    """``line_count``, ``units`` and revenue per product row, discount, and the expressions in ``by``.
+def priced_totals(sales: DataFrame, products: DataFrame, *by: Column) -> DataFrame:
+    """``line_count``, ``units`` and revenue per product row, discount, and the columns in ``by``.
 
     For reports with few groups this is the cheap way: the sales are reduced with integer sums, and only
     the totals are joined and multiplied in decimals. The lines of one total all have a revenue, or none has.
     """
-    alike = sales.groupBy("product_id", "discount", *named(lacks_quantity="quantity IS NULL", **by))
-    totals = alike.agg(*named(line_count="count(*)", units="sum(quantity)"))
-    return lookup(totals, products, "product_id", keys_like=sales).selectExpr(
-        "*", f"{gross_total()} AS gross_revenue", f"{net_total()} AS net_revenue"
-    )
+    alike = sales.groupBy("product_id", "discount", F.isnull("quantity").alias("lacks_quantity"), *by)
+    totals = alike.agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
+    priced = lookup(totals, products, "product_id", keys_like=sales)
+    return priced.withColumns({"gross_revenue": gross_total(), "net_revenue": net_total()})

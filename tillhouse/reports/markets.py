@@ -4,93 +4,103 @@ A repeated customer or city id multiplies its lines, as in the wide sales table.
 counted into ``copies`` and used as a weight, so they cost nothing however many there are.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import or_zero, present, summed
 from tillhouse.functions.money import multiple, ratio
 from tillhouse.functions.times import year_of
-from tillhouse.models.marts import int_locations
-from tillhouse.models.staging import stage
+from tillhouse.operators.cubes import count_distinct_in_cube
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.reports.lines import priced_lines
-from tillhouse.sources.schemas import CITIES, COUNTRIES
+from tillhouse.storage.scratch import materialize
 
-COPIES = "coalesce(copies, 1)"
-WEIGHTED_NET = f"IF(copies > 1, {multiple('net_revenue', 'copies')}, net_revenue)"
+ROLLUP_LEVELS = ("city", "country", "total")
 
+# The cube's dimensions, each with the flag that marks its totals.
+CUBE = {"sales_year": "all_years", "market_country": "all_countries", "category_name": "all_categories"}
 
-def places(cities: DataFrame, countries: DataFrame) -> DataFrame:
-    """The location lookup, straight from the raw tables."""
-    return int_locations(stage(cities, CITIES), stage(countries, COUNTRIES))
 
+def _markets(customers: DataFrame, locations: DataFrame, *market: str) -> DataFrame:
+    named = locations.selectExpr("city_id", "country_name AS market_country", "city_name AS market_city")
+    located = lookup(customers.select("customer_id", "city_id"), named, "city_id")
+    return located.groupBy("customer_id", *market).agg(F.count("*").alias("copies"))
 
-def _markets(customers: DataFrame, locations: DataFrame, **market: str) -> DataFrame:
-    located = lookup(customers.select("customer_id", "city_id"), locations, "city_id")
-    return located.groupBy("customer_id", *named(**market)).agg(*named(copies="count(*)"))
+
+def _weighted_count(count: Column) -> Column:
+    return F.sum(count * F.coalesce("copies", F.lit(1)))
+
+
+def _weighted_net() -> Column:
+    net = F.when(F.col("copies") > 1, multiple("net_revenue", "copies")).otherwise(F.col("net_revenue"))
+    return F.sum(net).alias("net_revenue")
 
 
 def market_rollup(sales: DataFrame, products: DataFrame, customers: DataFrame, locations: DataFrame) -> DataFrame:
     """Lines, customers and revenue per city, per country and in all. Unknown places form null groups."""
-    spend = (
+    market = ("market_country", "market_city")
+    return (
         priced_lines(sales, products)
         .groupBy("customer_id")
-        .agg(*named(lines="count(*)", net_revenue="sum(net_revenue)"))
-    )
-    markets = _markets(customers, locations, market_country="country_name", market_city="city_name")
-    return (
-        spend.join(markets, "customer_id", "left")
-        .rollup("market_country", "market_city")
+        .agg(F.count("*").alias("lines"), *summed("net_revenue"))
+        .join(_markets(customers, locations, *market), "customer_id", "left")
+        .rollup(*market)
         .agg(
-            *named(
-                rollup_level="CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'country' ELSE 'total' END",
-                line_count=f"sum(lines * {COPIES})",
-                customers="count(DISTINCT customer_id)",
-                net_revenue=f"sum({WEIGHTED_NET})",
-            )
+            F.get(F.lit(list(ROLLUP_LEVELS)), F.bit_count(F.grouping_id())).alias("rollup_level"),
+            _weighted_count(F.col("lines")).alias("line_count"),
+            F.count_distinct("customer_id").alias("customers"),
+            _weighted_net(),
         )
-        .selectExpr("rollup_level", "* EXCEPT (rollup_level)")
+        .select("rollup_level", *market, "line_count", "customers", "net_revenue")
     )
 
 
-def revenue_cube(sales: DataFrame, catalogue: DataFrame, customers: DataFrame, locations: DataFrame) -> DataFrame:
-    """Lines, invoices, customers and revenue by year, country and category, and with any of these totalled."""
-    markets = _markets(customers, locations, market_country="country_name")
+def revenue_cube(sales: DataFrame, products: DataFrame, customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """Lines, invoices, customers and revenue by year, country and category, and with any of these totalled.
+
+    ``products`` have their ``category_name``. The sums are rolled up from the finest cells, and the two
+    distinct counts are made separately; a plain cube would turn every line into 24 rows.
+    """
+    placed = lookup(sales, materialize(_markets(customers, locations, "market_country")), "customer_id")
+    lines = priced_lines(placed, products).withColumn("sales_year", year_of("sales_date"))
+    spend = materialize(
+        lines.groupBy("customer_id", *CUBE).agg(_weighted_count(F.lit(1)).alias("line_count"), _weighted_net())
+    )
+    sums = summed("line_count", "net_revenue")
+    figures = [
+        spend.groupBy(*CUBE).agg(*sums).cube(*CUBE).agg(F.grouping_id().alias("grouping_id"), *sums),
+        count_distinct_in_cube(lines, list(CUBE), "transaction_number", "invoices"),
+        count_distinct_in_cube(spend, list(CUBE), "customer_id", "customers"),
+    ]
+    bits = zip(CUBE.values(), reversed(range(len(CUBE))))
     return (
-        priced_lines(lookup(sales, markets, "customer_id"), catalogue)
-        .selectExpr("*", f"{year_of('sales_date')} AS sales_year", f"{WEIGHTED_NET} AS net")
-        .cube("sales_year", "market_country", "category_name")
-        .agg(
-            *named(
-                all_years="grouping(sales_year) = 1",
-                all_countries="grouping(market_country) = 1",
-                all_categories="grouping(category_name) = 1",
-                line_count=f"sum({COPIES})",
-                invoices="count(DISTINCT transaction_number)",
-                customers="count(DISTINCT customer_id)",
-                net_revenue="sum(net)",
-            )
-        )
+        union_all(figures)
+        .groupBy(*CUBE, *((F.getbit("grouping_id", F.lit(bit)) == 1).alias(flag) for flag, bit in bits))
+        .agg(*summed("line_count", "invoices", "customers", "net_revenue"))
+        .withColumns({name: or_zero(name) for name in ("invoices", "customers")})
     )
 
 
 def top_products_per_city(sales: DataFrame, products: DataFrame, customers: DataFrame, top: int = 5) -> DataFrame:
     """Each customer city's ``top`` products by net revenue. The ranking sees one row per city and product."""
-    homes = customers.where("city_id IS NOT NULL").groupBy("customer_id", "city_id").agg(*named(copies="count(*)"))
-    complete = sales.where("quantity IS NOT NULL AND discount IS NOT NULL")
+    homes = customers.where(present("city_id")).groupBy("customer_id", "city_id").agg(F.count("*").alias("copies"))
+    complete = sales.where(present("quantity", "discount"))
+    city = Window.partitionBy("city_id")
     return (
         priced_lines(lookup(complete, homes, "customer_id", "inner"), products)
-        .where("price IS NOT NULL")
+        .where(present("price"))
         .groupBy("city_id", "product_id")
-        .agg(*named(net_revenue=f"sum({WEIGHTED_NET})", units="sum(quantity * copies)"))
-        .selectExpr(
+        .agg(_weighted_net(), _weighted_count(F.col("quantity")).alias("units"))
+        .select(
             "city_id",
-            "row_number() OVER (PARTITION BY city_id ORDER BY net_revenue DESC, product_id) AS product_rank",
+            F.row_number().over(city.orderBy(F.desc("net_revenue"), "product_id")).alias("product_rank"),
             "product_id",
             "net_revenue",
             "units",
-            f"{ratio('net_revenue', 'sum(net_revenue) OVER (PARTITION BY city_id)')} AS city_share",
+            ratio("net_revenue", F.sum("net_revenue").over(city)).alias("city_share"),
         )
-        .where(f"product_rank <= {top}")
+        .where(F.col("product_rank") <= top)
     )
 
 
@@ -99,17 +109,17 @@ def category_penetration(
 ) -> DataFrame:
     """The share of each country's buying customers who have bought from each category."""
     residents = lookup(customers, locations.select("city_id", "country_id"), "city_id", "inner")
-    # Every purchase also counts under the null category, which thus stands for buying anything at all.
+    # Every buyer also counts under the null category, which thus stands for buying anything at all.
     bought = (
         lookup(sales.where("quantity > 0"), products.select("product_id", "category_id").distinct(), "product_id")
-        .selectExpr("customer_id", "explode(array(category_id, NULL)) AS category_id")
+        .select("customer_id", F.explode(F.array("category_id", F.lit(None))).alias("category_id"))
         .distinct()
     )
     return (
         bought.join(residents.select("customer_id", "country_id").distinct(), "customer_id")
         .groupBy("country_id", "category_id")
-        .agg(*named(buyers="count(*)"))
-        .selectExpr("*", "max(buyers) OVER (PARTITION BY country_id) AS country_buyers")
-        .where("category_id IS NOT NULL")
-        .selectExpr("*", "buyers / country_buyers AS penetration")
+        .agg(F.count("*").alias("buyers"))
+        .withColumn("country_buyers", F.max("buyers").over(Window.partitionBy("country_id")))
+        .where(present("category_id"))
+        .withColumn("penetration", ratio("buyers", "country_buyers"))
     )

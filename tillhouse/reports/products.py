@@ -1,81 +1,79 @@
 """How products, classes and categories perform."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named, summed
+from tillhouse.functions.columns import or_zero, present, summed
 from tillhouse.functions.money import difference, multiple, ratio
 from tillhouse.functions.times import year_of
 from tillhouse.models.staging import stage
 from tillhouse.operators.ranking import running_totals
-from tillhouse.reports.lines import catalogue, priced_lines, priced_totals
+from tillhouse.reports.lines import categorised, priced_lines, priced_totals
 from tillhouse.sources.schemas import PRODUCTS
 
 
 def class_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Volume and revenue per product class. Revenue per unit counts only the units that have a revenue."""
+    priced_units = F.sum(F.when(present("net_revenue"), F.col("units")))
     return (
         priced_totals(sales, stage(products, PRODUCTS))
         .groupBy("product_class")
         .agg(
-            *named(
-                line_count="sum(line_count)",
-                products="count(DISTINCT product_id)",
-                units="sum(units)",
-                net_revenue="sum(net_revenue)",
-                net_per_unit=ratio("sum(net_revenue)", "sum(IF(net_revenue IS NULL, NULL, units))"),
-            )
+            *summed("line_count"),
+            F.count_distinct("product_id").alias("products"),
+            *summed("units", "net_revenue"),
+            ratio(F.sum("net_revenue"), priced_units).alias("net_per_unit"),
         )
-        .selectExpr("*", f"{ratio('net_revenue', 'sum(net_revenue) OVER ()')} AS net_share")
+        .withColumn("net_share", ratio("net_revenue", F.sum("net_revenue").over(Window.partitionBy())))
     )
 
 
 def special_groups(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales per durability and allergen flag, and the share of all buying customers that each group reaches."""
-    all_customers = sales.selectExpr("count(DISTINCT customer_id)").scalar()
+    all_customers = sales.agg(F.count_distinct("customer_id")).scalar()
     return (
         priced_lines(sales, stage(products, PRODUCTS))
         .groupBy("resistant", "is_allergic")
         .agg(
-            *named(
-                line_count="count(*)",
-                products="count(DISTINCT product_id)",
-                customers="count(DISTINCT customer_id)",
-                units="sum(quantity)",
-                net_revenue="sum(net_revenue)",
-            )
+            F.count("*").alias("line_count"),
+            F.count_distinct("product_id").alias("products"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.sum("quantity").alias("units"),
+            *summed("net_revenue"),
         )
-        .withColumn("customer_reach", F.try_divide("customers", all_customers))
+        .withColumn("customer_reach", ratio("customers", all_customers))
     )
 
 
 def category_shares(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Each category's share of its year's net revenue, ranked from both ends. Equal names are one category."""
-    dated = sales.where("sales_date IS NOT NULL")
+    dated, year = sales.where(present("sales_date")), Window.partitionBy("sales_year")
     return (
-        priced_totals(dated, catalogue(products, categories), sales_year=year_of("sales_date"))
-        .where("net_revenue IS NOT NULL")
+        priced_totals(dated, categorised(products, categories), year_of("sales_date").alias("sales_year"))
+        .where(present("net_revenue"))
         .groupBy("sales_year", "category_name")
         .agg(*summed("net_revenue"))
-        .selectExpr(
+        .select(
             "*",
-            f"{ratio('net_revenue', 'sum(net_revenue) OVER (PARTITION BY sales_year)')} AS net_share",
-            "rank() OVER (PARTITION BY sales_year ORDER BY net_revenue DESC) AS rank_from_top",
-            "rank() OVER (PARTITION BY sales_year ORDER BY net_revenue) AS rank_from_bottom",
+            ratio("net_revenue", F.sum("net_revenue").over(year)).alias("net_share"),
+            F.rank().over(year.orderBy(F.desc("net_revenue"))).alias("rank_from_top"),
+            F.rank().over(year.orderBy("net_revenue")).alias("rank_from_bottom"),
         )
     )
 
 
 def volume_revenue_correlation(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Pearson's correlation of a line's quantity and net revenue, per category; null if either is constant."""
-    pearson = ratio("covar_pop(quantity, net)", "stddev_pop(quantity) * stddev_pop(net)")
-    both_vary = "min(quantity) < max(quantity) AND min(net) < max(net)"
+    # Spark's own corr raises on a constant column, and floating-point noise may hide that one is constant.
+    pearson = ratio(F.covar_pop("quantity", "net"), F.stddev_pop("quantity") * F.stddev_pop("net"))
+    both_vary = (F.min("quantity") < F.max("quantity")) & (F.min("net") < F.max("net"))
+    correlation = F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson)))
     return (
-        priced_lines(sales, catalogue(products, categories))
-        .where("price IS NOT NULL AND quantity IS NOT NULL AND discount IS NOT NULL")
-        .selectExpr("category_name", "quantity", "CAST(net_revenue AS DOUBLE) AS net")
+        priced_lines(sales, categorised(products, categories))
+        .where(present("price", "quantity", "discount"))
+        .withColumn("net", F.col("net_revenue").cast("double"))
         .groupBy("category_name")
-        .agg(*named(line_count="count(*)", correlation=f"IF({both_vary}, greatest(-1, least(1, {pearson})), NULL)"))
+        .agg(F.count("*").alias("line_count"), correlation.alias("correlation"))
     )
 
 
@@ -83,14 +81,12 @@ def discount_rates(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The part of each product's gross revenue that was given away, over the lines with a known discount."""
     return (
         priced_totals(sales, products)
-        .where("net_revenue IS NOT NULL")
+        .where(present("net_revenue"))
+        .withColumn("discounted_lines", F.when(F.col("discount") > 0, F.col("line_count")).otherwise(0))
         .groupBy("product_id")
-        .agg(
-            *named(line_count="sum(line_count)", discounted_lines="sum(IF(discount > 0, line_count, 0))"),
-            *summed("gross_revenue", "net_revenue"),
-        )
-        .selectExpr("*", f"{difference('gross_revenue', 'net_revenue')} AS discount_amount")
-        .selectExpr("*", f"{ratio('discount_amount', 'gross_revenue')} AS discount_rate")
+        .agg(*summed("line_count", "discounted_lines", "gross_revenue", "net_revenue"))
+        .withColumn("discount_amount", difference("gross_revenue", "net_revenue"))
+        .withColumn("discount_rate", ratio("discount_amount", "gross_revenue"))
     )
 
 
@@ -101,24 +97,18 @@ def abc_classes(sales: DataFrame, products: DataFrame, a_percent: int = 80, b_pe
     in B up to ``b_percent``. One that earned nothing is in C.
     """
     earned = priced_totals(sales, products).groupBy("product_id").agg(*summed("net_revenue"))
-    revenue = (
-        products.select("product_id")
-        .where("product_id IS NOT NULL")
-        .distinct()
-        .join(earned, "product_id", "left")
-        .selectExpr("product_id", "coalesce(net_revenue, 0) AS net_revenue")
-    )
-    order = [F.desc("net_revenue"), "product_id"]
-    ranked = running_totals(revenue, [], order, products="1L", earned="greatest(net_revenue, 0)")
+    listed = products.select("product_id").where(present("product_id")).distinct()
+    revenue = listed.join(earned, "product_id", "left").withColumn("net_revenue", or_zero("net_revenue"))
+    net, best_first = F.col("net_revenue"), [F.desc("net_revenue"), "product_id"]
+    ranked = running_totals(revenue, [], best_first, products=F.lit(1), earned=F.greatest(net, F.lit(0)))
 
-    def within(percent: int) -> str:
-        return f"net_revenue > 0 AND {multiple('earned_before', '100')} < {multiple('earned_total', str(percent))}"
+    def within(percent: int) -> Column:
+        return (net > 0) & (multiple("earned_before", F.lit(100)) < multiple("earned_total", F.lit(percent)))
 
-    so_far = "CAST(earned_before AS DOUBLE) + CAST(net_revenue AS DOUBLE)"
-    return ranked.selectExpr(
+    return ranked.select(
         "product_id",
         "net_revenue",
-        "products_before + 1 AS revenue_rank",
-        f"IF(net_revenue > 0, least({ratio(so_far, 'earned_total')}, 1), NULL) AS cumulative_share",
-        f"CASE WHEN {within(a_percent)} THEN 'A' WHEN {within(b_percent)} THEN 'B' ELSE 'C' END AS abc_class",
+        (F.col("products_before") + 1).alias("revenue_rank"),
+        F.when(net > 0, ratio(difference("earned_before", -net), "earned_total")).alias("cumulative_share"),
+        F.when(within(a_percent), "A").when(within(b_percent), "B").otherwise("C").alias("abc_class"),
     )

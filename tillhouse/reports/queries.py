@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import AS_OF
 from tillhouse.reports import baskets, demand, estimates, markets, products, staff, trends
-from tillhouse.reports.lines import catalogue
+from tillhouse.reports.lines import categorised, places
 from tillhouse.sources.folder import read_table, read_tables
 from tillhouse.storage.warehouse import MARTS, Warehouse
 
@@ -109,7 +109,7 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dashboard table for every combination of year, country and category, with totals."""
     sales, goods, categories, customers = _sales_and_products(spark, data_dir, "raw_categories", "raw_customers")
-    cube = markets.revenue_cube(sales, catalogue(goods, categories), customers, _places(spark, data_dir))
+    cube = markets.revenue_cube(sales, categorised(goods, categories), customers, _places(spark, data_dir))
     return Warehouse.scratch(spark).publish_table(MARTS, "revenue_cube", cube)
 
 
@@ -156,4 +156,4 @@ def _sales_and_products(spark: SparkSession, data_dir: str, *others: str) -> lis
 
 
 def _places(spark: SparkSession, data_dir: str) -> DataFrame:
-    return markets.places(*read_tables(spark, data_dir, "raw_cities", "raw_countries"))
+    return places(*read_tables(spark, data_dir, "raw_cities", "raw_countries"))

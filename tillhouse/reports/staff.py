@@ -2,17 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import or_zero
 from tillhouse.functions.money import multiple, ratio
 from tillhouse.functions.text import gender_name
 from tillhouse.functions.times import completed_years
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.reports.lines import priced_lines
-from tillhouse.storage.scratch import checkpoint
+from tillhouse.storage.scratch import materialize
 
 AGE_BAND_YEARS = 10
 TENURE_BAND_YEARS = 5
@@ -21,27 +21,38 @@ TENURE_BAND_YEARS = 5
 def _per_sales_person(sales: DataFrame, products: DataFrame) -> DataFrame:
     return (
         priced_lines(sales, products)
-        .groupBy(*named(employee_id="sales_person_id"))
-        .agg(*named(lines="count(*)", invoices="count(DISTINCT transaction_number)", net="sum(net_revenue)"))
+        .groupBy(F.col("sales_person_id").alias("employee_id"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_distinct("transaction_number").alias("invoices"),
+            F.sum("net_revenue").alias("net"),
+        )
     )
 
 
 def sales_force_profile(sales: DataFrame, products: DataFrame, employees: DataFrame, as_of: datetime) -> DataFrame:
     """People, lines and revenue by gender, by age band and by tenure band."""
 
-    def band(since: str, years: int) -> str:
-        return f"CAST({completed_years(since, as_of)} DIV {years} * {years} AS STRING)"
+    def band(since: str, years: int) -> Column:
+        return (F.floor(completed_years(since, as_of) / years) * years).cast("string")
 
-    bands = f"""stack(3, 'gender', {gender_name("gender")},
-                         'age', {band("birth_date", AGE_BAND_YEARS)},
-                         'tenure', {band("hire_date", TENURE_BAND_YEARS)})"""
+    bands = {
+        "gender": gender_name("gender"),
+        "age": band("birth_date", AGE_BAND_YEARS),
+        "tenure": band("hire_date", TENURE_BAND_YEARS),
+    }
+    staff = employees.withColumns(bands).groupBy("employee_id", *bands).agg(F.count("*").alias("copies"))
     return (
         _per_sales_person(sales, products)
-        .join(employees, "employee_id")
-        .selectExpr("employee_id", "lines", "net", f"{bands} AS (breakdown, band)")
+        .join(staff, "employee_id")
+        .unpivot(["employee_id", "copies", "lines", "net"], list(bands), "breakdown", "band")
         .groupBy("breakdown", "band")
-        .agg(*named(sales_people="count(DISTINCT employee_id)", line_count="sum(lines)", net_revenue="sum(net)"))
-        .selectExpr("*", f"{ratio('net_revenue', 'sales_people')} AS net_per_person")
+        .agg(
+            F.count_distinct("employee_id").alias("sales_people"),
+            F.sum(F.col("lines") * F.col("copies")).alias("line_count"),
+            F.sum(multiple("net", "copies")).alias("net_revenue"),
+        )
+        .withColumn("net_per_person", ratio("net_revenue", "sales_people"))
     )
 
 
@@ -50,26 +61,24 @@ def country_ranking(sales: DataFrame, products: DataFrame, employees: DataFrame,
     countries = (
         lookup(employees.select("employee_id", "city_id"), locations, "city_id")
         .groupBy("employee_id", "country_name")
-        .agg(*named(copies="count(*)"))
+        .agg(F.count("*").alias("copies"))
     )
-    people = checkpoint(
+    # As a struct, a standing joins also where the country is null.
+    standing = F.struct("country_name", or_zero(multiple("net", "copies")).alias("net"))
+    people = materialize(
         _per_sales_person(sales, products)
         .join(countries, "employee_id")
-        .selectExpr(
-            "employee_id",
-            "invoices",
-            f"struct(country_name, coalesce({multiple('net', 'copies')}, 0) AS net) AS standing",
-        )
+        .select("employee_id", "invoices", standing.alias("standing"))
     )
-    standings = people.groupBy("standing").count().selectExpr("*", "standing.*")
+    standings = people.groupBy("standing").count().select("*", "standing.*")
     ranked = running_totals(
-        standings, ["country_name"], [F.desc("net")], people="count", revenue=multiple("net", "count")
+        standings, ["country_name"], [F.desc("net")], people=F.col("count"), revenue=multiple("net", "count")
     )
-    return lookup(people, ranked, "standing", "inner").selectExpr(
-        "country_name AS sales_person_country",
-        "employee_id AS sales_person_id",
+    return lookup(people, ranked, "standing", "inner").select(
+        F.col("country_name").alias("sales_person_country"),
+        F.col("employee_id").alias("sales_person_id"),
         "invoices",
-        "net AS net_revenue",
-        "people_before + 1 AS country_rank",
-        f"{ratio('net', 'revenue_total')} AS country_share",
+        F.col("net").alias("net_revenue"),
+        (F.col("people_before") + 1).alias("country_rank"),
+        ratio("net", "revenue_total").alias("country_share"),
     )

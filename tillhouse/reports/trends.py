@@ -1,77 +1,71 @@
 """Sales over time. Windows here run over one row per month or year, however many sales there are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named, summed
+from tillhouse.functions.columns import present, summed
 from tillhouse.functions.money import difference, ratio
-from tillhouse.functions.times import day_of, month_of, year_of
+from tillhouse.functions.times import month_of, year_of
 from tillhouse.models.staging import SALES_DATE_STATUS
 from tillhouse.reports.lines import priced_lines, priced_totals
 
-DATED = "sales_date IS NOT NULL"
-
 
 def monthly_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each month's revenue, its change on the calendar month before, and the year's running total."""
     months = (
-        priced_totals(sales.where(DATED), products, sales_month=month_of("sales_date"))
+        priced_totals(sales.where(present("sales_date")), products, month_of("sales_date").alias("sales_month"))
         .groupBy("sales_month")
         .agg(*summed("line_count", "units", "gross_revenue", "net_revenue"))
     )
-    return _with_growth(months, "sales_month", months_apart=1).selectExpr(
-        "*", "sum(net_revenue) OVER (PARTITION BY year(sales_month) ORDER BY sales_month) AS year_to_date_net"
-    )
+    year_to_date = F.sum("net_revenue").over(Window.partitionBy(F.year("sales_month")).orderBy("sales_month"))
+    return _with_growth(months, "sales_month", months_long=1).withColumn("year_to_date_net", year_to_date)
 
 
 def yearly_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each year's invoices, customers and revenue, with the growth on the calendar year before."""
     years = (
-        priced_lines(sales.where(DATED), products)
-        .groupBy(*named(sales_year=year_of("sales_date")))
+        priced_lines(sales.where(present("sales_date")), products)
+        .groupBy(year_of("sales_date").alias("sales_year"))
         .agg(
-            *named(
-                invoices="count(DISTINCT transaction_number)",
-                customers="count(DISTINCT customer_id)",
-                units="sum(quantity)",
-                net_revenue="sum(net_revenue)",
-            )
+            F.count_distinct("transaction_number").alias("invoices"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.sum("quantity").alias("units"),
+            *summed("net_revenue"),
         )
     )
-    return _with_growth(years, "sales_year", months_apart=12).drop("previous_net")
+    return _with_growth(years, "sales_year", months_long=12).drop("previous_net")
 
 
-def _with_growth(periods: DataFrame, start: str, months_apart: int) -> DataFrame:
-    adjoins = f"add_months(lag({start}) OVER (ORDER BY {start}), {months_apart}) = {start}"
-    growth = ratio(difference("net_revenue", "previous_net"), "previous_net")
-    return periods.selectExpr(
-        "*", f"IF({adjoins}, lag(net_revenue) OVER (ORDER BY {start}), NULL) AS previous_net"
-    ).selectExpr("*", f"{growth} AS growth")
+def _with_growth(periods: DataFrame, start: str, months_long: int) -> DataFrame:
+    calendar = Window.orderBy(start)
+    adjoins = F.add_months(F.lag(start).over(calendar), months_long) == F.col(start)
+    compared = periods.withColumn("previous_net", F.when(adjoins, F.lag("net_revenue").over(calendar)))
+    return compared.withColumn("growth", ratio(difference("net_revenue", "previous_net"), "previous_net"))
 
 
 def undated_share(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per month of loading, the lines and revenue with and without a date of sale."""
-
-    def share(measure: str) -> str:
-        return ratio(measure, f"sum({measure}) OVER (PARTITION BY load_month)")
-
+    month = Window.partitionBy("load_month")
     return (
-        priced_totals(sales, products, load_month=month_of("load_date"), sales_date_status=SALES_DATE_STATUS)
+        priced_totals(sales, products, month_of("load_date").alias("load_month"), F.expr(SALES_DATE_STATUS))
         .groupBy("load_month", "sales_date_status")
         .agg(*summed("line_count", "net_revenue"))
-        .selectExpr("*", f"{share('line_count')} AS line_share", f"{share('net_revenue')} AS net_share")
+        .select(
+            "*",
+            ratio("line_count", F.sum("line_count").over(month)).alias("line_share"),
+            ratio("net_revenue", F.sum("net_revenue").over(month)).alias("net_share"),
+        )
     )
 
 
 def trading_hours(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, invoices and revenue by weekday (1 is Monday) and by the hour on the till's clock."""
     return (
-        priced_lines(sales.where(DATED), products)
-        .groupBy(*named(iso_weekday=f"weekday({day_of('sales_date')}) + 1", hour_of_day="hour(sales_date)"))
+        priced_lines(sales.where(present("sales_date")), products)
+        .groupBy((F.weekday("sales_date") + 1).alias("iso_weekday"), F.hour("sales_date").alias("hour_of_day"))
         .agg(
-            *named(
-                line_count="count(*)",
-                invoices="count(DISTINCT transaction_number)",
-                net_revenue="sum(net_revenue)",
-            )
+            F.count("*").alias("line_count"),
+            F.count_distinct("transaction_number").alias("invoices"),
+            *summed("net_revenue"),
         )
     )

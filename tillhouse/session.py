@@ -1,8 +1,8 @@
 """Spark session set-up, and running independent jobs side by side in one session."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,29 +13,37 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python line behind every column expression costs more than planning a small query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and parallelism come from ``settings`` or spark-submit."""
-    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    """Start or reuse a session. Master, memory and parallelism come from ``settings`` or spark-submit.
+
+    The library needs no particular setting for right results, so any other session will do as well.
+    """
+    return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``job`` on all items at once, so that small jobs don't leave the cluster idle.
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs at once, so that small ones don't leave the cluster idle, and return their results.
 
     Every job runs to its end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a session setting another value for the length of a ``with`` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+def run_for_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``run_together`` for one job on several items."""
+    return run_together(spark, *(partial(job, item) for item in items))

@@ -4,26 +4,26 @@ Files are scanned as splittable text: one huge file spreads over as many tasks a
 As with every Spark file source, names that start with a dot or an underscore count as work in progress.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.functions.columns import named
-from tillhouse.functions.text import quoted
+from tillhouse.functions.sql_text import quoted
 from tillhouse.operators.frames import literal_rows
 from tillhouse.sources.folder import ANY_FILE_AGE
 from tillhouse.sources.schemas import Feed, ddl
 from tillhouse.storage.folder import Folder
 
-FILE_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
-
-# The feeds' CSV dialect: commas, optional double quotes, inner quotes doubled.
-CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"'}
+# What a line is, taken by itself. A header is never a record, because no column name is a number.
+RECORD, HEADER, EMPTY = "record", "header", "empty"
+BAD_FIELD_COUNT, BAD_VALUE = "bad_field_count", "bad_value"
 
 # How values are spelled, by type. A cast alone would also take "2024" for a time.
 SPELLINGS = {
     "bigint": r"-?\d+",
     "int": r"-?\d+",
-    "decimal": r"-?(\d+\.?\d*|\.\d+)",
+    "decimal": r"-?(\d+(\.\d*)?|\.\d+)",
+    "date": r"\d{4}-\d\d-\d\d",
     "timestamp_ntz": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?",
 }
 
@@ -37,11 +37,11 @@ class FeedFolder:
         self.spark = spark
         self.feed = feed
         self.folder = Folder(spark, f"{landing}/{feed.name}")
+        self._options = {"pathGlobFilter": feed.csv.file_pattern, "recursiveFileLookup": "true"}
 
     def files(self) -> DataFrame:
         """``file_path`` and ``modified_at`` of the files that aren't empty, without opening any."""
-        listing = self.spark.read.load(self._paths(), "binaryFile", **FILE_OPTIONS)
-        return listing.selectExpr(*self._file_columns())
+        return self.spark.read.load(self._paths(), "binaryFile", **self._options).select(*self._file_columns())
 
     def lines(self) -> DataFrame:
         """Every line as ``text``, with its file and the ``block_start`` of the split it was read from."""
@@ -54,86 +54,81 @@ class FeedFolder:
     def file_paths(self, lines: DataFrame) -> DataFrame:
         """The ``file_path`` of every file behind ``lines``, also of the empty ones that gave no line."""
         uris = literal_rows(self.spark, [(uri,) for uri in lines.inputFiles()], "uri string")
-        return uris.selectExpr(f"{self._relative('uri')} AS file_path")
+        return uris.select(self._file_path("uri"))
 
     def _paths(self) -> list[str]:
         return [self.folder.uri] if self.folder.exists() else []
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-        text = reader.options(lineSep="\n", **FILE_OPTIONS).text(paths)
-        return text.selectExpr(
+        text = reader.options(lineSep="\n", **self._options).text(paths)
+        return text.select(
             *self._file_columns(),
-            "_metadata.file_block_start AS block_start",
-            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS text",
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS text"),
         )
 
-    def _file_columns(self) -> list[str]:
-        file_path = self._relative("_metadata.file_path")
-        return [f"{file_path} AS file_path", "_metadata.file_modification_time AS modified_at"]
+    def _file_columns(self) -> list[Column]:
+        return [self._file_path("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("modified_at")]
 
-    def _relative(self, uri: str) -> str:
-        path = f"regexp_replace(url_decode(replace({uri}, '+', '%2B')), '^[^/]*(//[^/]*)?', '')"
-        return f"{quoted(self.feed.name)} || substr({path}, {len(self.folder.path) + 1})"
+    def _file_path(self, uri: str) -> Column:
+        folder = self.folder.address
+        escaped = F.substr(uri, F.instr(uri, f"{folder}/") + len(folder))
+        # In a path, unlike in a form, a plus stands for itself.
+        unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        return F.concat(F.lit(self.feed.name), unescaped).alias("file_path")
 
 
 def with_positions(lines: DataFrame) -> DataFrame:
     """Add ``position``, which rises by one from line to line of a split. Apply it before any shuffle."""
-    return lines.selectExpr("*", "monotonically_increasing_id() AS position")
+    return lines.withColumn("position", F.monotonically_increasing_id())
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's typed columns, ``is_header`` and the line's ``fault`` as a record.
-
-    ``fault`` is empty_line, bad_field_count, bad_value, or null for a sound record. A header is never a
-    sound record, because no column name is a number.
-    """
-    options = {**CSV_OPTIONS, "columnNameOfCorruptRecord": "misfit"}
-    option_map = ", ".join(f"{quoted(name)}, {quoted(value)}" for name, value in options.items())
+    """Add the feed's typed columns and each line's ``kind``: a record, the header, empty, or its fault."""
+    options = {"sep": feed.csv.separator, "quote": feed.csv.quote, "escape": feed.csv.quote}
     texts = ddl({**{f"{name}_text": "string" for name in feed.columns}, "misfit": "string"})
+    split = F.from_csv("text", texts, {**options, "columnNameOfCorruptRecord": "misfit"})
     # Spark pushes no filter through a generator, so each line is split once however it is used later.
-    fields = lines.selectExpr("*", f"inline(array(from_csv(text, '{texts}', map({option_map}))))")
-    typed = fields.selectExpr(
-        "*", *(f"{_typed(f'{name}_text', kind)} AS {name}" for name, kind in feed.columns.items())
-    )
-    names_match = " AND ".join(f"{name}_text <=> '{name}'" for name in feed.columns)
-    value_lost = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in feed.columns)
-    return typed.selectExpr(
-        *lines.columns,
-        *feed.columns,
-        f"misfit IS NULL AND {names_match} AS is_header",
-        f"""CASE WHEN text = '' THEN 'empty_line'
-                 WHEN misfit IS NOT NULL THEN 'bad_field_count'
-                 WHEN {value_lost} THEN 'bad_value' END AS fault""",
+    fields = lines.select("*", F.inline(F.array(split)))
+    typed = fields.selectExpr("*", *(_typed_value(name, data_type) for name, data_type in feed.columns.items()))
+    names_match = F.expr(" AND ".join(f"{name}_text = '{name}'" for name in feed.columns))
+    value_lost = F.expr(" OR ".join(f"{name}_text IS NOT NULL AND {name} IS NULL" for name in feed.columns))
+    kind = (
+        F.when(F.col("text") == "", EMPTY)
+        .when(F.isnotnull("misfit"), BAD_FIELD_COUNT)
+        .when(names_match, HEADER)
+        .when(value_lost, BAD_VALUE)
+        .otherwise(RECORD)
     )
+    return typed.select(*lines.columns, *feed.columns, kind.alias("kind"))
 
 
-def _typed(text: str, data_type: str) -> str:
+def _typed_value(name: str, data_type: str) -> str:
     if data_type == "string":
-        return text
+        return f"{name}_text AS {name}"
     spelling = quoted(rf"\A{SPELLINGS[data_type.partition('(')[0]]}\z")
-    return f"IF({text} RLIKE {spelling}, try_cast({text} AS {data_type}), NULL)"
+    return f"IF({name}_text RLIKE {spelling}, try_cast({name}_text AS {data_type}), NULL) AS {name}"
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
-    """Per file with any text: ``header_ok``, and its ``records`` and ``malformed_records``."""
-    kinds_of_line = parsed.groupBy("file_path", "block_start", "is_header", "fault").agg(
-        *named(lines="count(*)", position="min(position)")
-    )
-    first_line = "min(struct(block_start, position, is_header, fault))"
+    """Per file with any text: ``header_ok``, and its ``records`` and ``malformed_records``.
+
+    Whatever the first line is, it stands in the header's place; every later line counts as a record.
+    """
     return (
-        kinds_of_line.groupBy("file_path")
+        parsed.groupBy("file_path", "block_start", "kind")
+        .agg(F.count("*").alias("lines"), F.min("position").alias("position"))
+        .where(F.col("kind") != EMPTY)
+        .groupBy("file_path")
         .agg(
-            *named(
-                first_line=f"{first_line} FILTER (WHERE fault IS DISTINCT FROM 'empty_line')",
-                lines="sum(IF(fault <=> 'empty_line', 0, lines))",
-                faulty_lines="sum(IF(fault <> 'empty_line', lines, 0))",
-            )
+            F.min_by("kind", F.struct("block_start", "position")).alias("first_kind"),
+            F.sum("lines").alias("lines"),
+            F.sum(F.when(F.col("kind") == RECORD, 0).otherwise(F.col("lines"))).alias("other_lines"),
         )
-        .where("lines > 0")
         .selectExpr(
             "file_path",
-            "first_line.is_header AS header_ok",
+            f"first_kind = '{HEADER}' AS header_ok",
             "lines - 1 AS records",
-            "faulty_lines - IF(first_line.fault IS NULL, 0, 1) AS malformed_records",
+            f"other_lines - IF(first_kind = '{RECORD}', 0, 1) AS malformed_records",
         )
     )

@@ -4,12 +4,22 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 
+@dataclass(frozen=True)
+class CsvFormat:
+    """Which files of a folder count, and how their fields are written. An inner quote is doubled."""
+
+    file_pattern: str = "*.csv"
+    separator: str = ","
+    quote: str = '"'
+
+
 @dataclass(frozen=True)
 class Feed:
     """A CSV feed. Its files land in the folder ``name`` and hold ``columns`` (name: type) in this order."""
 
     name: str
     columns: Mapping[str, str]
+    csv: CsvFormat = CsvFormat()
 
     @property
     def table(self) -> str:

@@ -16,18 +16,15 @@ class Folder:
         self.uri: str = self._root.toString()
 
     @property
-    def path(self) -> str:
-        """The location without scheme and host."""
-        return self._root.toUri().getPath()
+    def address(self) -> str:
+        """Host and path, escaped as they are in the file URIs that Spark reports."""
+        uri = self._root.toUri()
+        return (uri.getRawAuthority() or "") + uri.getRawPath()
 
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._files.exists(self._root)
 
-    def create(self) -> None:
-        """Make the folder and its parents, unless they exist."""
-        self._files.mkdirs(self._root)
-
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in a subfolder; none if it doesn't exist."""
         folder = self._child(subfolder)

@@ -40,8 +40,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet. Unlike a checkpoint, it has a known size and reads by column."""
     path = path or scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,7 @@ the folders that make up the table. Files are never changed or deleted.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -29,6 +29,7 @@ class Version:
 
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -37,17 +38,17 @@ class Table:
     """A table at ``path``, as it was when opened plus this object's own changes.
 
     It is meant for one writer at a time; a write fails if another one got in since the table was opened.
+    Rows for a partitioned table should come ``clustered`` by the partition column.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
-        self.partition_by = partition_by
         self.root = Folder(spark, path)
         self.data_uri = f"{self.root.uri}/data"
-        committed = [name for name in self.root.names("versions") if name.endswith(".json")]
         self.version = Version()
-        if committed:
+        if committed := [name for name in self.root.names("versions") if name.endswith(".json")]:
             self.version = Version(**json.loads(self.root.read_text(f"versions/{committed[-1]}")))
+        self.partition_by = partition_by or self.version.partition_by
 
     @property
     def exists(self) -> bool:
@@ -63,10 +64,14 @@ class Table:
         """The table's rows, or only those with the given values of the partition column."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.root.uri}")
+        columns = self.version.columns
         folders = self.version.folders if partitions is None else self._split(partitions)[0]
-        reader = self.spark.read.schema(ddl({**self.version.columns, WRITE_ID: "string"}))
         paths = [f"{self.data_uri}/{folder}" for folder in folders]
-        return reader.option("basePath", self.data_uri).parquet(*paths).selectExpr(*self.version.columns)
+        if not self.version.partition_by:
+            return self.spark.read.schema(ddl(columns)).parquet(*paths)
+        # To Spark, the folders of the different writes are one more level of partitioning.
+        reader = self.spark.read.schema(ddl({**columns, WRITE_ID: "string"})).option("basePath", self.data_uri)
+        return reader.parquet(*paths).selectExpr(*columns)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -80,6 +85,17 @@ class Table:
         """Put ``rows`` in place of the given partitions, also of those that ``rows`` leaves empty."""
         self._write(rows, self._split(partitions)[1], notes)
 
+    def new_folder(self) -> str:
+        """An unused folder under ``data_uri``, for a writer that audits its files before it commits them."""
+        return f"{WRITE_ID}=w{uuid4().hex}"
+
+    def commit(self, columns: Mapping[str, str], folders: Sequence[str], notes: Notes | None = None) -> None:
+        """Make the given folders under ``data_uri`` the table."""
+        all_notes = {**self.notes, **(notes or {})}
+        version = Version(self.version.number + 1, dict(columns), self.partition_by, list(folders), all_notes)
+        self.root.create_text(f"versions/{version.number:010d}.json", json.dumps(asdict(version)))
+        self.version = version
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, for a retention job to expire while no job runs."""
         in_use = {folder.partition("/")[0] for folder in self.version.folders}
@@ -89,15 +105,9 @@ class Table:
         columns = self.version.columns if kept else dict(rows.dtypes)
         if dict(rows.dtypes) != columns:
             raise ValueError(f"columns {rows.dtypes} don't fit those of {self.root.uri}: {columns}")
-        folder = f"{WRITE_ID}=w{uuid4().hex}"
-        writer = rows.write
-        if self.partition_by:
-            # Rebalancing splits large partitions and merges small ones, which gives evenly sized files.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.parquet(f"{self.data_uri}/{folder}")
-        version = Version(self.version.number + 1, columns, [*kept, folder], {**self.notes, **(notes or {})})
-        self.root.create_text(f"versions/{version.number:010d}.json", json.dumps(asdict(version)))
-        self.version = version
+        folder = self.new_folder()
+        rows.write.parquet(f"{self.data_uri}/{folder}", partitionBy=self.partition_by)
+        self.commit(columns, [*kept, folder], notes)
 
     def _split(self, partitions: Collection) -> tuple[list[str], list[str]]:
         """The partition folders that hold the given values, and all others."""

@@ -1,13 +1,12 @@
 """Publishing tables and views in the Spark catalog, one namespace per layer."""
 
 import re
-from threading import Lock
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.text import quoted
-from tillhouse.session import setting
+from tillhouse.functions.sql_text import quoted
 from tillhouse.sources.folder import table_path
 from tillhouse.sources.schemas import TABLE_COLUMNS, ddl
 from tillhouse.storage.folder import Folder
@@ -17,10 +16,6 @@ from tillhouse.storage.table import WRITE_ID, Table
 RAW, STAGING, INTERMEDIATE, MARTS = "raw", "stg", "int", "marts"
 QUALITY, LEARNING = "quality", "learning"
 
-# Whether the catalog lists a table's partitions is fixed by this session setting when the table is created.
-_CATALOG_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
-_creating_table = Lock()
-
 
 class Warehouse:
     """Files under ``root/<layer>/<name>``, known to the catalog as ``<target>_<layer>.<name>``."""
@@ -42,6 +37,10 @@ class Warehouse:
         """Where a table's files are."""
         return f"{self.root}/{layer}/{name}"
 
+    def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
+        """A stored table, or one that is yet to be written."""
+        return Table(self.spark, self.path(layer, name), partition_by)
+
     def identifier(self, layer: str, name: str) -> str:
         """A table's or view's name in the catalog."""
         return f"{self.target}_{layer}.{name}"
@@ -63,35 +62,43 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(layer, name)} AS {query}")
         return self.read(layer, name)
 
-    def publish_table(
-        self, layer: str, name: str, rows: DataFrame, partition_by: str | None = None
-    ) -> DataFrame:
+    def publish_table(self, layer: str, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table in full, and return it. Readers see the old rows until all new ones are stored."""
-        table = Table(self.spark, self.path(layer, name), partition_by)
+        table = self.table(layer, name, partition_by)
         table.replace(rows)
-        self.register_replaced(layer, name, table)
-        return table.read()
+        return self._show(layer, name, table)
 
-    def register_replaced(self, layer: str, name: str, table: Table) -> None:
-        """Point the catalog at the latest write of a table that is always replaced in full."""
-        (folder,) = table.version.folders
-        self._point(layer, name, table.version.columns, f"{table.data_uri}/{folder}", table.partition_by)
+    def reopen_table(self, layer: str, name: str) -> DataFrame:
+        """Return a table that an earlier run published, and enter it in this session's catalog."""
+        return self._show(layer, name, self.table(layer, name))
 
-    def register_appended(self, layer: str, name: str, table: Table) -> None:
+    def register_appended(self, layer: str, name: str, table: Table, columns: Mapping[str, str]) -> None:
         """Show the completed writes of a table that is only appended to, each as one partition."""
-        self._create(layer, name, {**table.version.columns, WRITE_ID: "string"}, table.data_uri, WRITE_ID)
-        writes = [folder.partition("=")[2] for folder in table.version.folders]
-        partitions = " ".join(f"PARTITION ({WRITE_ID} = '{write}')" for write in writes)
-        self.spark.sql(f"ALTER TABLE {self.identifier(layer, name)} ADD IF NOT EXISTS {partitions}")
+        identifier = self.identifier(layer, name)
+        self.create_layer(layer)
+        self.spark.sql(_create_table(identifier, {**columns, WRITE_ID: "int"}, table.data_uri, WRITE_ID))
+        partitions = [
+            f"PARTITION ({WRITE_ID} = {number}) LOCATION {quoted(f'{table.data_uri}/{folder}')}"
+            for number, folder in enumerate(table.version.folders)
+        ]
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS {' '.join(partitions)}")
 
     def attach_raw_table(self, data_dir: str, name: str) -> None:
         """Use a table of a data folder as a raw table, where it lies."""
-        self._point(RAW, name, dict(TABLE_COLUMNS[name]), Folder(self.spark, table_path(data_dir, name)).uri)
+        self._point(RAW, name, TABLE_COLUMNS[name], Folder(self.spark, table_path(data_dir, name)).uri)
+
+    def _show(self, layer: str, name: str, table: Table) -> DataFrame:
+        rows = table.read()
+        (folder,) = table.version.folders
+        self._point(layer, name, table.version.columns, f"{table.data_uri}/{folder}", table.partition_by)
+        return rows
 
     def _point(
-        self, layer: str, name: str, columns: dict[str, str], location: str, partition_by: str | None = None
+        self, layer: str, name: str, columns: Mapping[str, str], location: str, partition_by: str | None = None
     ) -> None:
         identifier = self.identifier(layer, name)
+        self.create_layer(layer)
         if self.spark.catalog.tableExists(identifier):
             if self.spark.catalog.getTable(identifier).tableType != "EXTERNAL":
                 raise ValueError(f"{identifier} exists and was not published by this warehouse")
@@ -100,17 +107,18 @@ class Warehouse:
                 return
             # The columns changed. Dropping an external table removes its catalog entry and no files.
             self.spark.sql(f"DROP TABLE {identifier}")
-        self._create(layer, name, columns, location, partition_by)
-
-    def _create(
-        self, layer: str, name: str, columns: dict[str, str], location: str, partition_by: str | None
-    ) -> None:
-        """Only appended writes are listed in the catalog. Other partitions are found under the table's
-        location, so that one change of location switches all of them at once."""
-        self.create_layer(layer)
-        partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        with _creating_table, setting(self.spark, _CATALOG_PARTITIONS, str(partition_by == WRITE_ID)):
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.identifier(layer, name)} ({ddl(columns)}) "
-                f"USING parquet {partitioning} LOCATION {quoted(location)}"
-            )
+        creator = self.spark
+        if partition_by:
+            # A table created under this setting finds its partitions under its location instead of listing
+            # them in the catalog, so that one change of location switches all of them at once.
+            creator = self.spark.newSession()
+            creator.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+        creator.sql(_create_table(identifier, columns, location, partition_by))
+
+
+def _create_table(identifier: str, columns: Mapping[str, str], location: str, partition_by: str | None) -> str:
+    partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    return (
+        f"CREATE TABLE IF NOT EXISTS {identifier} ({ddl(columns)}) "
+        f"USING parquet {partitioning} LOCATION {quoted(location)}"
+    )

@@ -4,12 +4,14 @@ from datetime import date
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.loading.loads import load_sound_files
-from tillhouse.loading.raw_table import RawTable
+from tillhouse.loading.raw_table import Load, RawTable
+from tillhouse.operators.frames import union_all
+from tillhouse.session import run_for_each
 from tillhouse.sources.csv_files import FeedFolder
-from tillhouse.sources.schemas import Feed
+from tillhouse.sources.schemas import FEEDS, Feed
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.job import StreamingJob
 
@@ -28,17 +30,27 @@ class FileIntake(StreamingJob):
         self.load_date = load_date
 
     def writer(self) -> DataStreamWriter:
-        self.source.folder.create()
         checkpoint = f"{self._raw().table.root.uri}/checkpoints/{uuid5(NAMESPACE_URL, self.source.folder.uri)}"
         return self.source.stream_lines().writeStream.foreachBatch(self._load).option("checkpointLocation", checkpoint)
 
     def history(self) -> DataFrame:
         """Each file that added records, with their number."""
         loaded = self._raw().receipts(self.source).where("taken AND records > 0")
-        return loaded.selectExpr("file_path", f"'{self.feed.name}' AS feed", "records AS rows_loaded")
+        return loaded.select("file_path", F.lit(self.feed.name).alias("feed"), F.col("records").alias("rows_loaded"))
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
-        load_sound_files(self._raw(), self.source, lines, self.load_date or date.today())
+        Load(self._raw(), self.source, lines, self.load_date or date.today()).commit_sound_files()
 
     def _raw(self) -> RawTable:
         return RawTable(self.warehouse, self.feed)
+
+
+def take_in_files(warehouse: Warehouse, landing: str, load_date: date | None = None) -> None:
+    """Let the intake of every feed that has a folder in ``landing`` catch up."""
+    intakes = [FileIntake(warehouse, landing, feed, load_date) for feed in FEEDS]
+    run_for_each(warehouse.spark, FileIntake.catch_up, [intake for intake in intakes if intake.source.folder.exists()])
+
+
+def load_history(warehouse: Warehouse, landing: str) -> DataFrame:
+    """Each file of ``landing`` that added records to a raw table, with its feed and their number."""
+    return union_all(FileIntake(warehouse, landing, feed).history() for feed in FEEDS)

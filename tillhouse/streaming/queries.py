@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.defaults import AS_OF
 from tillhouse.models.enrichment import Dimensions
 from tillhouse.models.marts import with_sales_times_as_text
-from tillhouse.operators.frames import union_all
+from tillhouse.models.staging import Staging
 from tillhouse.sources.folder import read_raw_tables, read_table, read_tables
-from tillhouse.sources.schemas import FEEDS
 from tillhouse.storage.scratch import scratch_path
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.intake import FileIntake
+from tillhouse.streaming.intake import load_history
 from tillhouse.streaming.replay import replay_files, replay_sales
 from tillhouse.streaming.sales import (
     CustomerTotals,
@@ -27,14 +26,14 @@ def stream_load_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load history after taking in the files as they landed, each exactly once."""
     warehouse, landing = _warehouse_and_inbox(spark)
     replay_files(read_table(spark, data_dir, "landing_files"), warehouse, landing)
-    return union_all(FileIntake(warehouse, landing, feed).history() for feed in FEEDS)
+    return load_history(warehouse, landing)
 
 
 def stream_fact_append(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF) -> DataFrame:
     """The wide sales table, built by enriching and appending sales as they arrive."""
     warehouse, inbox = _warehouse_and_inbox(spark)
     raw = read_raw_tables(spark, data_dir)
-    job = WideSalesAppender(warehouse, inbox, Dimensions.publish(warehouse, raw, as_of))
+    job = WideSalesAppender(warehouse, inbox, Dimensions.publish(warehouse, raw, Staging(as_of)))
     return with_sales_times_as_text(replay_sales(raw["raw_sales"], job))
 
 

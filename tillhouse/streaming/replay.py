@@ -1,16 +1,15 @@
 """Replaying stored history through a streaming job, in its order of arrival, to fill a new job's table."""
 
-from datetime import date
+from datetime import date, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_literal, day_of
-from tillhouse.session import run_together
+from tillhouse.functions.times import day_of
 from tillhouse.sources.archive import restore_files
-from tillhouse.sources.schemas import FEEDS
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.intake import FileIntake
+from tillhouse.streaming.intake import take_in_files
 from tillhouse.streaming.sales import SalesJob
 
 DELIVERIES = 3
@@ -21,11 +20,12 @@ def replay_sales(sales: DataFrame, job: SalesJob, deliveries: int = DELIVERIES)
 
     The job is started after each delivery and stops when it has caught up.
     """
-    first, last = sales.selectExpr("min(unix_date(load_date))", "max(unix_date(load_date))").fillna(0).first()
-    borders = {first + (last + 1 - first) * step // deliveries for step in range(deliveries + 1)}
+    loaded_on = F.col("load_date")
+    first, last = (day or date.today() for day in sales.agg(F.min(loaded_on), F.max(loaded_on)).first())
+    days = (last - first).days + 1
+    borders = {first + timedelta(days * step // deliveries) for step in range(deliveries + 1)}
     for start, end in pairwise(sorted(borders)):
-        delivery = sales.where(f"load_date >= date_from_unix_date({start}) AND load_date < date_from_unix_date({end})")
-        delivery.write.parquet(f"{job.inbox}/from-day-{start}")
+        sales.where((loaded_on >= start) & (loaded_on < end)).write.parquet(f"{job.inbox}/from-{start}")
         job.catch_up()
     return job.read()
 
@@ -33,7 +33,6 @@ def replay_sales(sales: DataFrame, job: SalesJob, deliveries: int = DELIVERIES)
 def replay_files(archive: DataFrame, warehouse: Warehouse, landing: str) -> None:
     """Restore an archive's files to ``landing`` day by day, running every feed's intake after each day."""
     landed_on = day_of("landed_at")
-    days: list[date] = [row[0] for row in archive.selectExpr(landed_on).distinct().collect()]
-    for day in sorted(days):
-        restore_files(archive.where(f"{landed_on} = {day_literal(day)}"), landing)
-        run_together(warehouse.spark, FileIntake.catch_up, [FileIntake(warehouse, landing, feed, day) for feed in FEEDS])
+    for (day,) in sorted(archive.select(landed_on).distinct().collect()):
+        restore_files(archive.where(landed_on == day), landing)
+        take_in_files(warehouse, landing, day)

@@ -2,10 +2,11 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.columns import named, summed
+from tillhouse.functions.columns import any_of, present, summed
 from tillhouse.functions.money import net_revenue
 from tillhouse.functions.times import day_of
 from tillhouse.models.enrichment import Dimensions
@@ -19,7 +20,10 @@ from tillhouse.storage.warehouse import MARTS, QUALITY, Warehouse
 from tillhouse.streaming.job import StreamingJob
 
 LAST_BATCH = "last_batch"
-DELAY_DAYS = f"datediff(load_date, {day_of('sales_date')})"
+
+
+def _delay_days() -> Column:
+    return F.datediff("load_date", "sales_date")
 
 
 class SalesJob(StreamingJob):
@@ -34,7 +38,7 @@ class SalesJob(StreamingJob):
         self.table = table
 
     @abstractmethod
-    def apply(self, sales: DataFrame, notes: Notes) -> None:
+    def apply(self, batch: DataFrame, notes: Notes) -> None:
         """Write one batch to the table, in one commit that carries ``notes``."""
 
     def read(self) -> DataFrame:
@@ -42,27 +46,26 @@ class SalesJob(StreamingJob):
         return self.table.read()
 
     def writer(self) -> DataStreamWriter:
-        return self._into_table(stream_table(self.table.spark, self.inbox, "raw_sales")).option(
-            "checkpointLocation", f"{self.table.root.uri}/checkpoint"
-        )
+        sales = stream_table(self.table.spark, self.inbox, "raw_sales")
+        return self._into_table(sales).option("checkpointLocation", f"{self.table.root.uri}/checkpoint")
 
     def _into_table(self, sales: DataFrame) -> DataStreamWriter:
         return sales.writeStream.foreachBatch(self._apply_once)
 
-    def _apply_once(self, sales: DataFrame, batch_id: int) -> None:
+    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.table.notes.get(LAST_BATCH, -1):
-            self.apply(sales, {LAST_BATCH: batch_id})
+            self.apply(batch, {LAST_BATCH: batch_id})
 
 
 class WideSalesAppender(SalesJob):
     """Enriches each arriving sale and appends it to a wide sales table."""
 
     def __init__(self, warehouse: Warehouse, inbox: str, dimensions: Dimensions):
-        super().__init__(inbox, Table(warehouse.spark, warehouse.path(MARTS, "fct_live_sales"), "sales_month"))
+        super().__init__(inbox, warehouse.table(MARTS, "fct_live_sales", partition_by="sales_month"))
         self.dimensions = dimensions
 
-    def apply(self, sales: DataFrame, notes: Notes) -> None:
-        self.table.append(self.dimensions.enrich(sales), notes)
+    def apply(self, batch: DataFrame, notes: Notes) -> None:
+        self.table.append(self.dimensions.enrich(batch), notes)
 
 
 class FirstArrivals(SalesJob):
@@ -75,8 +78,8 @@ class FirstArrivals(SalesJob):
     def __init__(self, warehouse: Warehouse, inbox: str):
         super().__init__(inbox, KeyedTable(warehouse.spark, warehouse.path(MARTS, "first_arrivals"), "sales_id"))
 
-    def apply(self, sales: DataFrame, notes: Notes) -> None:
-        self.table.insert_new(sales, lambda rows: least_row(rows, ["sales_id"], by=["load_date"]), notes)
+    def apply(self, batch: DataFrame, notes: Notes) -> None:
+        self.table.insert_new(batch, lambda rows: least_row(rows, ["sales_id"], by=["load_date"]), notes)
 
 
 class DailyRevenue(SalesJob):
@@ -86,23 +89,21 @@ class DailyRevenue(SalesJob):
     """
 
     def __init__(self, warehouse: Warehouse, inbox: str, products: DataFrame):
-        super().__init__(inbox, Table(warehouse.spark, warehouse.path(MARTS, "daily_revenue")))
+        super().__init__(inbox, warehouse.table(MARTS, "daily_revenue"))
         self.products = products
 
-    def apply(self, totals: DataFrame, notes: Notes) -> None:
-        self.table.replace(totals, notes)
+    def apply(self, batch: DataFrame, notes: Notes) -> None:
+        self.table.replace(batch, notes)
 
     def _into_table(self, sales: DataFrame) -> DataStreamWriter:
         totals = (
             sales.join(self.products, "product_id", "left")
-            .groupBy(*named(sales_day=day_of("sales_date")), "category_id")
+            .groupBy(day_of("sales_date").alias("sales_day"), "category_id")
             .agg(
-                *named(
-                    line_count="count(*)",
-                    units="sum(quantity)",
-                    net_revenue=f"sum({net_revenue()})",
-                    late_lines=f"count_if({DELAY_DAYS} > 1)",
-                )
+                F.count("*").alias("line_count"),
+                F.sum("quantity").alias("units"),
+                F.sum(net_revenue()).alias("net_revenue"),
+                F.count_if(_delay_days() > 1).alias("late_lines"),
             )
         )
         # A replayed batch must run in full to restore the state. Replacing the table again does no harm.
@@ -118,8 +119,8 @@ class CustomerTotals(SalesJob):
         super().__init__(inbox, KeyedTable(warehouse.spark, warehouse.path(MARTS, "customer_totals"), "customer_id"))
         self.products = products
 
-    def apply(self, sales: DataFrame, notes: Notes) -> None:
-        single_lines = priced_lines(sales, self.products).selectExpr(
+    def apply(self, batch: DataFrame, notes: Notes) -> None:
+        single_lines = priced_lines(batch, self.products).selectExpr(
             "customer_id",
             "1L AS line_count",
             "quantity AS units",
@@ -134,11 +135,9 @@ class CustomerTotals(SalesJob):
 def _add_up_customers(totals: DataFrame) -> DataFrame:
     return totals.groupBy("customer_id").agg(
         *summed("line_count", "units", "net_revenue"),
-        *named(
-            first_sold_at="min(first_sold_at)",
-            last_sold_at="max(last_sold_at)",
-            last_invoice="max(struct(last_sold_at, last_invoice)).last_invoice",
-        ),
+        F.min("first_sold_at").alias("first_sold_at"),
+        F.max("last_sold_at").alias("last_sold_at"),
+        F.max(F.struct("last_sold_at", "last_invoice")).last_invoice.alias("last_invoice"),
     )
 
 
@@ -146,25 +145,28 @@ class DeliveryMonitor(SalesJob):
     """Keeps a log of each load day's undated, late, future-dated, negative and orphaned rows."""
 
     def __init__(self, warehouse: Warehouse, inbox: str, customers: DataFrame, products: DataFrame):
-        super().__init__(inbox, Table(warehouse.spark, warehouse.path(QUALITY, "delivery_log")))
+        super().__init__(inbox, warehouse.table(QUALITY, "delivery_log"))
         self.known = {
-            "customer_id": customers.selectExpr("customer_id", "customer_id AS known_customer").distinct(),
-            "product_id": products.selectExpr("product_id", "product_id AS known_product").distinct(),
+            key: parent.select(key).distinct().withColumn(f"known_{key}", F.lit(True))
+            for key, parent in (("customer_id", customers), ("product_id", products))
         }
 
-    def apply(self, sales: DataFrame, notes: Notes) -> None:
-        days = star_join(sales, self.known).groupBy("load_date").agg(
-            *named(
-                row_count="count(*)",
-                undated_rows="count_if(sales_date IS NULL)",
-                late_rows=f"count_if({DELAY_DAYS} > 1)",
-                future_rows=f"count_if({DELAY_DAYS} < 0)",
-                max_delay_days=f"max({DELAY_DAYS})",
-                negative_rows="count_if(quantity < 0 OR discount < 0)",
-                orphan_rows="count_if(NOT (customer_id <=> known_customer AND product_id <=> known_product))",
+    def apply(self, batch: DataFrame, notes: Notes) -> None:
+        is_orphan = any_of(present(key) & F.isnull(f"known_{key}") for key in self.known)
+        days = (
+            star_join(batch, self.known)
+            .groupBy("load_date")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_if(F.isnull("sales_date")).alias("undated_rows"),
+                F.count_if(_delay_days() > 1).alias("late_rows"),
+                F.count_if(_delay_days() < 0).alias("future_rows"),
+                F.max(_delay_days()).alias("max_delay_days"),
+                F.count_if((F.col("quantity") < 0) | (F.col("discount") < 0)).alias("negative_rows"),
+                F.count_if(is_orphan).alias("orphan_rows"),
             )
         )
         if self.table.exists:
-            combined = {name: f"{'max' if name == 'max_delay_days' else 'sum'}({name})" for name in days.columns[1:]}
-            days = days.unionByName(self.read()).groupBy("load_date").agg(*named(**combined))
+            figures = [(F.max if name == "max_delay_days" else F.sum)(name).alias(name) for name in days.columns[1:]]
+            days = days.unionByName(self.read()).groupBy("load_date").agg(*figures)
         self.table.replace(days, notes)
