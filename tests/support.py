@@ -1,18 +1,33 @@
 """Helpers for building small tables and comparing results."""
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from math import isclose
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import literal_rows
 from tillhouse.sources.schemas import TABLE_COLUMNS, Feed, ddl
 
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "decimal(5,4)": pa.decimal128(5, 4),
+    "decimal(9,2)": pa.decimal128(9, 2),
+    "decimal(18,4)": pa.decimal128(18, 4),
+}
+
 
 def sample_data(scale: str) -> str:
     """The data folder of one scale."""
@@ -21,11 +36,21 @@ def sample_data(scale: str) -> str:
 
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """An input table from dicts. Columns left out are null; times and decimals may be given as text."""
+    return spark.createDataFrame(_arrow_table(name, rows), ddl(TABLE_COLUMNS[name]))
+
+
+def write_data_folder(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
+    """Write a data folder with the given rows and all other tables empty, and return its path."""
+    folder.mkdir(exist_ok=True)
+    for name in TABLE_COLUMNS:
+        pq.write_table(_arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def _arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     columns = TABLE_COLUMNS[name]
-    rows = list(rows)
-    assert all(row.keys() <= columns.keys() for row in rows)
-    typed = [[_typed(row.get(column), kind) for column, kind in columns.items()] for row in rows]
-    return literal_rows(spark, typed, ddl(columns))
+    typed = [{column: _typed(value, columns[column]) for column, value in row.items()} for row in rows]
+    return pa.Table.from_pylist(typed, pa.schema({column: ARROW_TYPES[kind] for column, kind in columns.items()}))
 
 
 def _typed(value: object, kind: str) -> object:
@@ -51,11 +76,36 @@ def sale(sales_id: int | None, **changes: object) -> dict:
     }
 
 
+def customer(customer_id: int | None, name: str = "Ann Lee", address: str | None = "1 Elm St", **changes) -> dict:
+    """An unremarkable customer, made up for the tests, with some values changed."""
+    first_name, last_name = name.split(" ", 1)
+    usual = {"first_name": first_name, "last_name": last_name, "city_id": 1, "address": address}
+    return {"customer_id": customer_id, **usual, **changes}
+
+
+def clean_tables() -> dict[str, list[dict]]:
+    """Raw tables, made up for the tests, that pass every declared check."""
+    return {
+        "raw_categories": [{"category_id": 1, "category_name": "dairy"}],
+        "raw_countries": [{"country_id": 1, "country_name": "norland", "country_code": "NL"}],
+        "raw_cities": [{"city_id": 1, "city_name": "port ash", "zipcode": "007", "country_id": 1}],
+        "raw_customers": [customer(1)],
+        "raw_employees": [{"employee_id": 1, "first_name": "bo", "last_name": "ek", "gender": "m", "city_id": 1}],
+        "raw_products": [{"product_id": 1, "product_name": "milk", "price": "2.5", "category_id": 1}],
+        "raw_sales": [sale(1), sale(2, quantity=4, discount="0.1", sales_date="2026-02-01 09:00")],
+    }
+
+
 def csv_text(feed: Feed, *records: str, line_end: str = "\n") -> str:
     """A feed's file: its header and the given lines."""
     return line_end.join([",".join(feed.columns), *records, ""])
 
 
+def sales_line(sales_id: int | str, quantity: int | str = 1, time: str = "2026-06-01 10:00:00.000") -> str:
+    """One record of a sales file."""
+    return f"{sales_id},1,1,1,{quantity},0.1,2.25,{time},T{sales_id}"
+
+
 def land(landing: Path, files: Mapping[str, str]) -> str:
     """Write files into a landing area, and return its path."""
     for name, text in files.items():
@@ -64,34 +114,65 @@ def land(landing: Path, files: Mapping[str, str]) -> str:
     return str(landing)
 
 
+def failing_midway(rows: DataFrame) -> DataFrame:
+    """The same rows, except that computing them raises."""
+    return rows.where(F.raise_error("stopped on purpose").isNull() | F.isnull(rows.columns[0]))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The text of a frame's physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows, or some expressions over them, as sorted tuples with nulls first."""
-    arrow = (frame.selectExpr(*columns) if columns else frame).toArrow()
-    return _sorted(zip(*(column.to_pylist() for column in arrow.columns)))
+    return _sorted_rows((frame.selectExpr(*columns) if columns else frame).toArrow())
 
 
-def _sorted(rows: Iterable[tuple]) -> list[tuple]:
+def values_of(frame: DataFrame, column: str) -> list:
+    """The sorted values of one column or expression."""
+    return [value for (value,) in rows_of(frame, column)]
+
+
+def _sorted_rows(arrow: pa.Table) -> list[tuple]:
+    rows = zip(*(column.to_pylist() for column in arrow.columns))
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and sorted rows that DuckDB gives for a statement over a data folder."""
+def _run_duckdb(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_COLUMNS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        result = connection.sql(statement)
-        return result.columns, _sorted(result.fetchall())
+            if name in statement:
+                connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return connection.sql(statement).to_arrow_table()
+
+
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The sorted rows that DuckDB gives for a statement over a data folder."""
+    return _sorted_rows(_run_duckdb(statement, data_dir))
 
 
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """Assert the same columns and rows as DuckDB's: doubles to nine digits, all else exactly."""
-    columns, expected = run_sql(statement, data_dir)
-    assert frame.columns == columns, f"columns {frame.columns} instead of {columns}"
-    actual = rows_of(frame)
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    answer = _run_duckdb(statement, data_dir)
+    assert frame.columns == answer.column_names, f"columns {frame.columns} instead of {answer.column_names}"
+    actual, expected = rows_of(frame), _sorted_rows(answer)
     for got, wanted in zip(actual, expected):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} instead of {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def _same(got: object, wanted: object) -> bool:

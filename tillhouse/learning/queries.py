@@ -1,6 +1,5 @@
 """The models, learned from a data folder. What they store and report goes to a scratch warehouse."""
 
-import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.defaults import AS_OF, FORECAST_FROM, HOLD_OUT_FROM
 from tillhouse.learning import churn, clusters, discounts, forecast, lifetime_value, recommendations
 from tillhouse.learning.registry import save_model
+from tillhouse.learning.training import in_fixed_layout, report_quality
+from tillhouse.session import run_together
 from tillhouse.sources.folder import read_table, read_tables
 from tillhouse.storage.scratch import checkpoint, materialize
 from tillhouse.storage.warehouse import LEARNING, Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's segment, out of six that are learned from the mix of categories bought."""
     sales, products = read_tables(spark, data_dir, "raw_sales", "raw_products")
     categories = clusters.category_ids(products)
-    mixes = checkpoint(clusters.category_mixes(sales, products, categories))
+    mixes = in_fixed_layout(clusters.category_mixes(sales, products, categories), "customer_id")
     segments = clusters.Segments.fit(mixes, categories)
     Warehouse.scratch(spark).publish_table(LEARNING, "cluster_centres", segments.to_table(spark))
     return segments.assign(mixes)
@@ -27,44 +26,45 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_scores(spark: SparkSession, data_dir: str, cutoff: date = HOLD_OUT_FROM) -> DataFrame:
     """Each customer's chance of buying nothing in the three months from the cut-off, and what happened."""
+    warehouse = Warehouse.scratch(spark)
     standings = checkpoint(churn.snapshots(read_table(spark, data_dir, "raw_sales"), cutoff))
     model = churn.fit(standings)
-    save_model(Warehouse.scratch(spark), "churn", model)
     scores = churn.score(standings, model)
-    _report("churn scores", churn.quality(scores))
+    save_model(warehouse, "churn", model)
+    report_quality(warehouse, "churn", churn.quality(scores))
     return scores
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = HOLD_OUT_FROM) -> DataFrame:
     """Ten products for each customer, out of those that the customer hadn't bought by the cut-off."""
-    sales = read_table(spark, data_dir, "raw_sales")
-    histories = checkpoint(recommendations.purchase_histories(sales, cutoff))
-    offers = materialize(recommendations.recommend(checkpoint(recommendations.with_learned_taste(histories))))
-    best_sellers = recommendations.recommend(recommendations.with_one_taste(histories))
-    _report("recommendations", recommendations.quality(offers, best_sellers, sales, cutoff))
+    warehouse, sales = Warehouse.scratch(spark), read_table(spark, data_dir, "raw_sales")
+    histories = in_fixed_layout(recommendations.purchase_histories(sales, cutoff), "customer_id")
+    learned, best_sellers = run_together(
+        spark,
+        lambda: recommendations.recommend(checkpoint(recommendations.with_learned_taste(histories))),
+        lambda: recommendations.recommend(recommendations.with_one_taste(histories)),
+    )
+    offers = warehouse.publish_table(LEARNING, "recommendations", learned)
+    report_quality(warehouse, "recommendations", recommendations.quality(offers, best_sellers, sales, cutoff))
     return offers
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, first_week: date = FORECAST_FROM) -> DataFrame:
     """The stored forecast of each product's demand in eight weeks, beside what was sold in them."""
-    sales, products = read_tables(spark, data_dir, "raw_sales", "raw_products")
-    demand = materialize(forecast.weekly_demand(sales, products, first_week))
+    warehouse = Warehouse.scratch(spark)
+    demand = materialize(forecast.weekly_demand(*read_tables(spark, data_dir, "raw_sales", "raw_products"), first_week))
     forecasts = forecast.forecast(demand, first_week, forecast.best_method(demand))
-    stored = Warehouse.scratch(spark).publish_table(LEARNING, "demand_forecast", forecasts)
-    _report("demand forecast", forecast.quality(stored))
+    stored = warehouse.publish_table(LEARNING, "demand_forecast", forecasts)
+    report_quality(warehouse, "demand_forecast", forecast.quality(stored))
     return stored
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The net revenue that each customer is expected to bring in the next year and in all the time to come."""
     sales, products, customers = read_tables(spark, data_dir, "raw_sales", "raw_products", "raw_customers")
-    return lifetime_value.lifetime_values(checkpoint(lifetime_value.monthly_spend(sales, products, as_of)), customers)
+    return lifetime_value.lifetime_values(lifetime_value.monthly_spend(sales, products, as_of), customers)
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how many more units a line sells as its discount rises."""
     return discounts.discount_response(*read_tables(spark, data_dir, "raw_sales", "raw_products"))
-
-
-def _report(model: str, quality: DataFrame) -> None:
-    log.info("%s on held-out sales: %s", model, quality.first().asDict())

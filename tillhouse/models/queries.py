@@ -9,7 +9,7 @@ from tillhouse.models.enrichment import Dimensions
 from tillhouse.models.graph import MODELS, define_models, raw_tables_of
 from tillhouse.models.marts import with_sales_times_as_text
 from tillhouse.models.staging import Staging
-from tillhouse.sources.folder import read_raw_tables, read_table
+from tillhouse.sources.folder import attach_table, read_raw_tables, read_table
 from tillhouse.storage.warehouse import MARTS, Warehouse
 
 
@@ -77,7 +77,7 @@ def fct_sales(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF
 
 def _view(spark: SparkSession, data_dir: str, name: str, as_of: datetime | None = AS_OF) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    warehouse.attach_raw_table(data_dir, *raw_tables_of(name))
+    attach_table(warehouse, data_dir, *raw_tables_of(name))
     return MODELS[name].publish(warehouse, {}, Staging(as_of))
 
 

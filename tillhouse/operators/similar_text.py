@@ -62,8 +62,9 @@ def _segment_hashes(text: str, alignments: Sequence[tuple[int, int]]) -> Column:
             (border * length / SEGMENTS).cast("int")
             for border in (choice.one, choice.one + 1, choice.two, choice.two + 1)
         )
+        head, tail = F.left(text, start_one), F.right(text, length - end_two)
         middle = F.substring(text, end_one + choice.shift + 1, start_two - end_one)
-        return F.xxhash64(length, start_one, start_two, F.left(text, start_one), middle, F.right(text, length - end_two))
+        return F.xxhash64(length, start_one, start_two, head, middle, tail)
 
     choice_type = "struct<one: int, two: int, longer: int, shift: int>"
     return F.array_distinct(F.transform(nested_literal(choices, f"array<{choice_type}>"), hash_of_the_rest))

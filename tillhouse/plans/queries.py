@@ -13,7 +13,7 @@ from tillhouse.plans.build import build_models, build_with_gates, model_sizes
 from tillhouse.plans.refresh import refresh
 from tillhouse.session import run_for_each, run_together
 from tillhouse.sources.archive import restored_landing
-from tillhouse.sources.folder import read_raw_tables
+from tillhouse.sources.folder import attach_table, read_raw_tables
 from tillhouse.sources.schemas import FEEDS
 from tillhouse.storage.warehouse import Warehouse
 
@@ -43,5 +43,5 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: datetime | None = A
 
 def _warehouse_over(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    run_for_each(spark, lambda feed: warehouse.attach_raw_table(data_dir, feed.table), FEEDS)
+    run_for_each(spark, lambda feed: attach_table(warehouse, data_dir, feed.table), FEEDS)
     return warehouse

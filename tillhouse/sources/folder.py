@@ -1,21 +1,21 @@
-"""Reading a data folder, which holds each input table as ``<name>.parquet`` (a file or a directory)."""
+"""Reading a data folder: one that holds each input table as ``<name>.parquet``, or the root of a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.schemas import FEEDS, TABLE_COLUMNS, ddl
+from tillhouse.storage.table import Table
+from tillhouse.storage.warehouse import RAW, Warehouse
 
 # By default a file stream ignores a file that is a week older than the newest, as a late copy may well be.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table."""
-    return f"{data_dir}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(table_path(data_dir, name))
+    loaded = Table(spark, f"{data_dir}/{RAW}/{name}")
+    if loaded.exists:
+        return loaded.read().select(*TABLE_COLUMNS[name])
+    return spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -28,6 +28,15 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {feed.table: read_table(spark, data_dir, feed.table) for feed in FEEDS}
 
 
+def attach_table(warehouse: Warehouse, data_dir: str, name: str) -> None:
+    """Let a warehouse's staging views read a data folder's table, where it lies."""
+    loaded = Table(warehouse.spark, f"{data_dir}/{RAW}/{name}")
+    if loaded.exists:
+        warehouse.register_appended(RAW, name, loaded, TABLE_COLUMNS[name])
+    else:
+        warehouse.register_folder(RAW, name, TABLE_COLUMNS[name], f"{data_dir}/{name}.parquet")
+
+
 def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The Parquet files that arrive at any depth of ``inbox``, as a stream with the table's declared schema."""
     reader = spark.readStream.schema(ddl(TABLE_COLUMNS[name]))

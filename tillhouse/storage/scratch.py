@@ -1,6 +1,7 @@
 """Scratch space that every executor can reach and that outlives any one of them.
 
-It lies under the folder that the cluster names in ``spark.checkpoint.dir``.
+It lies under the folder that the cluster names in ``spark.checkpoint.dir``, in one subfolder per Spark
+application. Like Spark's own checkpoints it is left in place, for the cluster's retention rule to expire.
 """
 
 from functools import cache
@@ -29,7 +30,7 @@ def _folder_of_this_process() -> TemporaryDirectory:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
+    return f"{shared_folder(spark).rstrip('/')}/tillhouse-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

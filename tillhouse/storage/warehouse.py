@@ -7,8 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql_text import quoted
-from tillhouse.sources.folder import table_path
-from tillhouse.sources.schemas import TABLE_COLUMNS, ddl
+from tillhouse.sources.schemas import ddl
 from tillhouse.storage.folder import Folder
 from tillhouse.storage.scratch import scratch_path
 from tillhouse.storage.table import WRITE_ID, Table
@@ -64,6 +63,7 @@ class Warehouse:
 
     def publish_table(self, layer: str, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table in full, and return it. Readers see the old rows until all new ones are stored."""
+        self._refuse_if_foreign(self.identifier(layer, name))
         table = self.table(layer, name, partition_by)
         table.replace(rows)
         return self._show(layer, name, table)
@@ -84,24 +84,14 @@ class Warehouse:
         if partitions:
             self.spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS {' '.join(partitions)}")
 
-    def attach_raw_table(self, data_dir: str, name: str) -> None:
-        """Use a table of a data folder as a raw table, where it lies."""
-        self._point(RAW, name, TABLE_COLUMNS[name], Folder(self.spark, table_path(data_dir, name)).uri)
-
-    def _show(self, layer: str, name: str, table: Table) -> DataFrame:
-        rows = table.read()
-        (folder,) = table.version.folders
-        self._point(layer, name, table.version.columns, f"{table.data_uri}/{folder}", table.partition_by)
-        return rows
-
-    def _point(
-        self, layer: str, name: str, columns: Mapping[str, str], location: str, partition_by: str | None = None
+    def register_folder(
+        self, layer: str, name: str, columns: Mapping[str, str], folder: str, partition_by: str | None = None
     ) -> None:
-        identifier = self.identifier(layer, name)
+        """Point a catalog table at the Parquet files of a folder, in one step if it keeps its columns."""
+        identifier, location = self.identifier(layer, name), Folder(self.spark, folder).uri
         self.create_layer(layer)
         if self.spark.catalog.tableExists(identifier):
-            if self.spark.catalog.getTable(identifier).tableType != "EXTERNAL":
-                raise ValueError(f"{identifier} exists and was not published by this warehouse")
+            self._refuse_if_foreign(identifier)
             if dict(self.read(layer, name).dtypes) == columns:
                 self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION {quoted(location)}")
                 return
@@ -115,6 +105,17 @@ class Warehouse:
             creator.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
         creator.sql(_create_table(identifier, columns, location, partition_by))
 
+    def _refuse_if_foreign(self, identifier: str) -> None:
+        catalog = self.spark.catalog
+        if catalog.tableExists(identifier) and catalog.getTable(identifier).tableType != "EXTERNAL":
+            raise ValueError(f"{identifier} exists and was not published by this warehouse")
+
+    def _show(self, layer: str, name: str, table: Table) -> DataFrame:
+        rows = table.read()
+        (folder,) = table.version.folders
+        self.register_folder(layer, name, table.version.columns, f"{table.data_uri}/{folder}", table.partition_by)
+        return rows
+
 
 def _create_table(identifier: str, columns: Mapping[str, str], location: str, partition_by: str | None) -> str:
     partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
