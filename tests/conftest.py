@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
-from tests.support import setting, write_data_folder
-from tillhouse.session import build_session
+from tests.support import write_data_folder
+from tillhouse.session import build_session, setting
 from tillhouse.storage.warehouse import Warehouse
 
 

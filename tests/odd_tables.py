@@ -9,7 +9,7 @@ from random import Random
 from tests.support import csv_text, sales_line
 from tillhouse.sources.schemas import CATEGORIES, CITIES, COUNTRIES, CUSTOMERS, EMPLOYEES, PRODUCTS, SALES
 
-TEXTS = [None, "", "   ", " jean-luc O'BRIEN ", "\tTAB\t", "a b", "ÉCOLE  élan", "x/y(z)_[w]", "東京", "😀 ok", "Ann"]
+TEXTS = [None, "", "   ", " jean-luc O'BRIEN ", "\tTAB\t", "a\xa0b", "ÉCOLE  élan", "x/y(z)_[w]", "東京", "😀 ok", "A"]
 FIRST_NAMES = [None, "", " ann ", "ANN", "anne", "Änne", "hannah", "😀n"]
 LAST_NAMES = [None, " ", "lee", "Lee ", "leigh", "le e"]
 ADDRESSES = [None, "", " Unknown ", "1 Elm St", " 1 ELM ST", "2 Oak Rd", "2  Oak Rd", "long " * 900]
@@ -32,7 +32,15 @@ SALE_TIMES = [
     "9999-12-30 10:00:00",
 ]
 LOAD_DAYS = ["2026-01-01", "2026-01-08", "2026-03-31", "2026-04-01", "2026-04-30", "2026-05-01", "2026-06-03"]
-STAFF_TIMES = [None, "1976-06-04 08:00", "1976-06-05", "2016-02-29", "2021-06-04 09:00", "2026-06-04", "2026-06-04 00:01"]
+STAFF_TIMES = [
+    None,
+    "1976-06-04 08:00",
+    "1976-06-05",
+    "2016-02-29",
+    "2021-06-04 09:00",
+    "2026-06-04",
+    "2026-06-04 00:01",
+]
 
 CUSTOMER_VALUES = {
     "customer_id": CUSTOMER_IDS,
@@ -119,6 +127,7 @@ def _archive(files: dict[str, str | None]) -> list[dict]:
 SOUND_FILES = {
     "sales/a.csv": csv_text(SALES, sales_line(901), sales_line(901), '"902",,"",77,-1,,,," t,""1"" "'),
     "sales/2026/06/sent again + 100%.csv": csv_text(SALES, sales_line(901), line_end="\r\n"),
+    "sales/once more.csv": csv_text(SALES, "", sales_line(901)),
     "sales/day=1/blank lines é.csv": "\n\r\n" + csv_text(SALES, "", sales_line(903, time="2023-10-01 00:30:00.120")),
     "sales/header only.csv": csv_text(SALES).rstrip(),
     "sales/empty.csv": "",

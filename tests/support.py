@@ -1,8 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from io import StringIO
@@ -119,17 +119,6 @@ def failing_midway(rows: DataFrame) -> DataFrame:
     return rows.where(F.raise_error("stopped on purpose").isNull() | F.isnull(rows.columns[0]))
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a session setting another value for the length of a ``with`` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The text of a frame's physical plan."""
     with redirect_stdout(StringIO()) as text:

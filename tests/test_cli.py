@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import clean_tables, csv_text, land, sales_line, values_of, write_data_folder
+from tests.support import clean_tables, csv_text, land, sale, sales_line, table, values_of, write_data_folder
 from tillhouse.cli import main
 from tillhouse.queries import named_queries
 from tillhouse.sources.schemas import SALES
@@ -22,7 +22,7 @@ def test_from_history_and_a_faulty_delivery_to_reports(spark, warehouse, tmp_pat
     assert main(["load", *here, *landing]) == main(["refresh", *here, *landing]) == 1
     assert main(["backfill", *here, *landing, "--load-date", "2026-06-02"]) == 0
     land(tmp_path / "landing", {"sales/b.csv": csv_text(SALES, sales_line(5))})
-    assert main(["intake", *here, *landing]) == 0
+    assert main(["intake", *here, *landing, "--load-date", "2026-06-03"]) == 0
 
     assert main(["build", *here]) == 0
     assert values_of(warehouse.read(MARTS, "fct_sales"), "sales_id") == [1, 2, 3, 3, 5]
@@ -30,6 +30,16 @@ def test_from_history_and_a_faulty_delivery_to_reports(spark, warehouse, tmp_pat
     assert main(["gated-build", *here, "--drop-copies", "--as-of", "2026-06-04"]) == 0
     assert values_of(warehouse.read(MARTS, "fct_sales"), "sales_id") == [1, 2, 3, 5]
 
+    assert main(["merge", *here, "--through", "2026-06-02"]) == 0
+    assert values_of(warehouse.table(MARTS, "fct_current_sales").read(), "sales_id") == [1, 2, 3]
+    table(spark, "raw_sales", [sale(9)]).write.parquet(str(tmp_path / "inbox"))
+    assert main(["stream", *here, "--job", "customer-totals", "--inbox", str(tmp_path / "inbox")]) == 0
+    assert values_of(warehouse.table(MARTS, "customer_totals").read(), "net_revenue") == [Decimal("2.5")]
+    with pytest.raises(ValueError, match="holds loaded raw tables"):
+        main(["certify", *here, "--data", warehouse.root])
+
+    assert main(["query", "customer_profile", "--data", warehouse.root, "--publish-to", *here[1:]]) == 0
+    assert values_of(warehouse.read(MARTS, "customer_profile"), "line_count") == [5]
     assert main(["query", "monthly_trend", "--data", warehouse.root, "--output", str(tmp_path / "trend")]) == 0
     assert values_of(spark.read.parquet(str(tmp_path / "trend")), "net_revenue") == [Decimal("2.5"), Decimal("6.75"), 9]
     assert main(["query", "stg_sales", "--data", warehouse.root]) == 0

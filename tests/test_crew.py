@@ -11,7 +11,8 @@ def documents(spark, *payloads):
 
 def test_the_greeting_and_the_stand_ins_can_be_chosen(spark):
     replies = parse_replies(documents(spark, "<html>"), stand_ins=[("Bo", "Heron")])
-    assert values_of(messages(replies, "It's 100%"), "message") == ["Bo is currently in space flying on the Heron! It's 100%"]
+    (message,) = values_of(messages(replies, "It's 100%"), "message")
+    assert message == "Bo is currently in space flying on the Heron! It's 100%"
     assert rows_of(headcounts(replies).drop("fetched_at")) == [(0, True, 1, 1, 1, True)]
 
 

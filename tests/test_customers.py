@@ -39,7 +39,8 @@ def test_typing_errors_moves_and_new_surnames_are_one_person_with_one_best_recor
 
 def test_golden_records_cover_every_account_and_its_sales_once(spark, odd_data):
     accounts = f"(SELECT DISTINCT customer_id FROM {CUSTOMER_ROWS})"
-    totals = f"SELECT count(DISTINCT customer_id), count(load_date) FROM {accounts} LEFT JOIN raw_sales USING (customer_id)"
+    totals = f"""SELECT count(DISTINCT customer_id), count(load_date)
+                 FROM {accounts} LEFT JOIN raw_sales USING (customer_id)"""
     records = queries.customer_golden_records(spark, odd_data)
     assert rows_of(records, "sum(accounts)", "sum(sales_rows)") == sql_rows(totals, odd_data)
 

@@ -40,13 +40,15 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data):
     for (month, count, *estimates), (exact_month, values) in zip(estimated, exact, strict=True):
         assert (month, count) == (exact_month, len(values))
         for estimate, quantile in zip(estimates, QUANTILES.values()):
-            lowest, highest = max(floor((quantile - 0.005) * count), 1), min(ceil((quantile + 0.005) * count + 1), count)
+            lowest = max(floor((quantile - 0.005) * count), 1)
+            highest = min(ceil((quantile + 0.005) * count + 1), count)
             assert values[lowest - 1] - 1e-6 <= estimate <= values[highest - 1] + 1e-6
 
 
 def test_all_hot_ids_are_found_and_no_cold_ones(spark, data):
     ((total,),) = sql_rows("SELECT count(*) FROM raw_sales", data)
-    by_id = "SELECT name, value, count(*) FROM (UNPIVOT raw_sales ON customer_id, product_id, sales_person_id) GROUP BY ALL"
+    by_id = """SELECT name, value, count(*)
+               FROM (UNPIVOT raw_sales ON customer_id, product_id, sales_person_id) GROUP BY ALL"""
     exact = {(column, value): count for column, value, count in sql_rows(by_id, data)}
     found = rows_of(queries.approx_hot_keys(spark, data))
     assert {row[:2] for row in found} >= {key for key, count in exact.items() if count >= 0.005 * total}

@@ -25,7 +25,7 @@ def test_title_case(spark):
         " jean-luc O'BRIEN ": "Jean-Luc O'brien",
         "two  spaces": "Two  Spaces",
         "\ttab\nline\t": "\tTab\nLine\t",
-        "no break 3rd": "No break 3rd",
+        "no\xa0break 3rd": "No\xa0break 3rd",
         "ÉCOLE élan ЖУК": "École Élan Жук",
         "😀a b": "😀a B",
         "--": "--",
@@ -93,8 +93,9 @@ def test_a_month_starts_at_midnight_even_if_local_clocks_skipped_it(spark):
 
 
 def test_a_year_is_completed_on_its_anniversary(spark):
-    cases = {datetime(1996, 6, 4, 23): 30, datetime(1996, 6, 5): 29, datetime(2026, 6, 4): 0, datetime(2026, 6, 5): None}
-    assert_maps(spark, "t timestamp_ntz", times.completed_years("t", datetime(2026, 6, 4)), cases)
+    now = datetime(2026, 6, 4)
+    cases = {datetime(1996, 6, 4, 23): 30, datetime(1996, 6, 5): 29, now: 0, datetime(2026, 6, 5): None}
+    assert_maps(spark, "t timestamp_ntz", times.completed_years("t", now), cases)
 
 
 def test_net_revenue_is_exact_and_unknown_without_a_discount(spark):

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
-from tests.support import rows_of, sale, sample_data, sql_rows, table, values_of
+from tests.support import rows_of, sale, sample_data, sql_rows, table, values_of, write_data_folder
 from tillhouse.defaults import AS_OF, FORECAST_FROM, HOLD_OUT_FROM
 from tillhouse.learning import buying_patterns, churn, clusters, forecast, lifetime_value, queries, recommendations
 from tillhouse.learning.registry import load_model, save_model
@@ -61,6 +61,14 @@ def test_clusters_are_tight_and_customers_are_in_their_nearest(spark, sample):
     assert reported.sum() <= 0.65 * ((mixes - mixes.mean(axis=0)) ** 2).sum()
 
 
+def test_six_different_mixes_give_six_clusters_however_rare_five_of_them_are(spark, tmp_path):
+    products = [{"product_id": number, "category_id": number} for number in range(6)]
+    sales = [sale(number, customer_id=number, product_id=min(number, 5)) for number in range(500)]
+    data = write_data_folder(tmp_path, {"raw_sales": [*sales, sale(None, product_id=None)], "raw_products": products})
+    segments = queries.customer_clusters(spark, data)
+    assert values_of(segments.groupBy("cluster_id").count(), "count") == [1, 1, 1, 1, 1, 495]
+
+
 def test_stored_centres_score_new_customers(spark, warehouse):
     warehouse.publish_table(LEARNING, "centres", clusters.Segments([4, 9], [[1.0, 0.0], [0.25, 0.75]]).to_table(spark))
     segments = clusters.Segments.from_table(warehouse.read(LEARNING, "centres"))
@@ -132,7 +140,8 @@ def test_a_hit_is_an_offer_that_its_customer_bought_later(spark):
     learned = literal_rows(spark, [(1, 1), (1, 2), (1, 3), (2, 1)], "customer_id bigint, product_id bigint")
     later = [sale(1, sales_date="2026-03-01")] * 2 + [sale(2, product_id=2, sales_date="2026-04-01")]
     sales = table(spark, "raw_sales", [*later, sale(3, product_id=3)])
-    assert rows_of(recommendations.quality(learned, learned.where("product_id = 1"), sales, HOLD_OUT_FROM)) == [(2, 1, 2)]
+    best_sellers = learned.where("product_id = 1")
+    assert rows_of(recommendations.quality(learned, best_sellers, sales, HOLD_OUT_FROM)) == [(2, 1, 2)]
 
 
 def test_the_forecast_beats_repeating_the_last_week_and_ignores_later_sales(spark, sample, tmp_path):
@@ -166,7 +175,8 @@ def test_buying_patterns_have_probabilities_that_add_up_and_give_back_their_para
     shares = buying_patterns.pattern_probabilities(patterns, buying, leaving) * list(histories.values())
     assert shares.sum() == pytest.approx(1)
     fitted = buying_patterns.fit(np.column_stack([patterns, (shares * 1e7).astype(int)]))
-    assert [value for chance in fitted for value in (chance.a, chance.b)] == pytest.approx([1.2, 0.8, 0.7, 2.8], rel=0.05)
+    parameters = [value for chance in fitted for value in (chance.a, chance.b)]
+    assert parameters == pytest.approx([1.2, 0.8, 0.7, 2.8], rel=0.05)
 
 
 def test_lifetime_value_predicts_held_out_months_better_than_repeating_the_last(spark, sample):
@@ -178,7 +188,8 @@ def test_lifetime_value_predicts_held_out_months_better_than_repeating_the_last(
 
 def test_a_regular_is_worth_more_than_one_who_stopped_and_a_stranger_nothing(spark):
     def monthly(customer_id, year, months):
-        return [sale(1, customer_id=customer_id, sales_date=day, load_date=day) for day in (date(year, n, 5) for n in months)]
+        days = [date(year, month, 5) for month in months]
+        return [sale(1, customer_id=customer_id, sales_date=day, load_date=day) for day in days]
 
     wrong_clocks = [sale(1, customer_id=3, sales_date=time) for time in ("2000-01-01", "2036-01-01", None)]
     sales = table(spark, "raw_sales", [*monthly(1, 2026, range(1, 6)), *monthly(2, 2025, range(1, 6)), *wrong_clocks])

@@ -7,10 +7,11 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import csv_text, land, rows_of, sales_line, setting, table, values_of
+from tests.support import csv_text, land, rows_of, sales_line, table, values_of
 from tillhouse.loading.loads import ABORTED, LOADED, LoadResult, load_feed, validate_files
 from tillhouse.loading.quarantine import load_with_quarantine, quarantine_table
 from tillhouse.loading.raw_table import Load, RawTable
+from tillhouse.session import setting
 from tillhouse.sources.archive import restore_files
 from tillhouse.sources.csv_files import FeedFolder
 from tillhouse.sources.schemas import CATEGORIES, SALES, CsvFormat
@@ -46,8 +47,9 @@ def test_each_file_is_loaded_once_even_if_it_arrives_with_an_old_time(warehouse,
 
 
 def test_long_loaded_files_are_not_read_again(spark, warehouse, tmp_path):
-    landing = land(tmp_path, {"sales/old.csv": sales_file(1)})
-    os.utime(tmp_path / "sales/old.csv", (1e9, 1e9))
+    landing = land(tmp_path, {"sales/old.csv": sales_file(1), "sales/blank.csv": "\n\n"})
+    for file in tmp_path.glob("sales/*"):
+        os.utime(file, (1e9, 1e9))
     load_feed(warehouse, landing, SALES, DAY)
     source = FeedFolder(spark, land(tmp_path, {"sales/new.csv": sales_file(2)}), SALES)
     lines = RawTable(warehouse, SALES).since_oldest_new_file(source, source.lines())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of, setting
+from tests.support import plan_of, rows_of
 from tillhouse.operators.as_of import as_of_join
 from tillhouse.operators.components import label_components, links_by_shared_value
 from tillhouse.operators.cubes import count_distinct_in_cube
@@ -19,6 +19,7 @@ from tillhouse.operators.ranking import running_totals
 from tillhouse.operators.similar_text import similar_pairs
 from tillhouse.operators.sizing import fits_broadcast, hot_keys
 from tillhouse.operators.winners import greatest_row, least_row
+from tillhouse.session import setting
 
 
 @pytest.fixture
@@ -145,7 +146,8 @@ def test_similar_pairs_misses_none_in_large_or_small_blocks(spark):
 
 
 def test_winners_are_whole_rows_with_nulls_lowest(spark):
-    rows = literal_rows(spark, [(1, "z", 1), (1, None, 2), (1, "a", 2), (None, "b", None)], "key int, tag string, day int")
+    values = [(1, "z", 1), (1, None, 2), (1, "a", 2), (None, "b", None)]
+    rows = literal_rows(spark, values, "key int, tag string, day int")
     assert rows_of(greatest_row(rows, ["key"], by=["day"])) == [(None, "b", None), (1, "a", 2)]
     assert rows_of(least_row(rows, ["key"])) == [(None, "b", None), (1, None, 2)]
 

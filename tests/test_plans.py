@@ -9,6 +9,7 @@ from tests.support import (
     failing_midway,
     land,
     rows_of,
+    sale,
     sales_line,
     values_of,
     write_data_folder,
@@ -17,6 +18,8 @@ from tillhouse.defaults import AS_OF
 from tillhouse.loading.raw_table import copy_history
 from tillhouse.models.graph import MODELS
 from tillhouse.plans.build import RUN_REPORT, build_models, build_with_gates
+from tillhouse.plans.certify import build_certified
+from tillhouse.plans.queries import daily_refresh
 from tillhouse.plans.refresh import CHECK_RESULTS, refresh
 from tillhouse.sources.folder import attach_table, read_raw_tables
 from tillhouse.sources.schemas import CUSTOMERS, FEEDS, SALES
@@ -101,3 +104,20 @@ def test_no_mart_is_built_if_a_load_aborts(warehouse, tmp_path):
     run = refresh(warehouse, land(tmp_path / "landing", {"sales/a.csv": csv_text(SALES, sales_line("one"))}), AS_OF)
     assert [load.feed for load in run.loads if load.status == "aborted"] == ["sales"]
     assert run.models is None and not warehouse.table(MARTS, "dim_customers").exists
+
+
+def test_the_daily_query_returns_no_rows_if_a_load_aborts(spark, tmp_path):
+    files = [{"file_path": "cities/a.csv", "landed_at": "2026-06-01", "file_text": "not the header"}]
+    wide = daily_refresh(spark, write_data_folder(tmp_path, {**clean_tables(), "landing_files": files}))
+    assert len(wide.columns) == 30 and wide.isEmpty()
+
+
+def test_certified_marts_hold_back_the_sales_of_a_product_that_is_held_back(spark, warehouse, tmp_path):
+    tables = clean_tables()
+    tables["raw_products"].append({"product_id": 2, "price": -1})
+    tables["raw_sales"] += [sale(1, quantity=5, load_date="2026-03-01"), sale(3, product_id=2)]
+    report = build_certified(warehouse, read_raw_tables(spark, write_data_folder(tmp_path / "raw", tables)))
+    assert rows_of(report.where("raw_rows > certified_rows")) == [("products", 2, 0, 1, 1), ("sales", 4, 1, 1, 2)]
+    assert rows_of(warehouse.read(MARTS, "fct_sales"), "sales_id", "quantity") == [(1, 5), (2, 4)]
+    reasons = [values_of(warehouse.read(QUALITY, f"held_back_{feed}"), "reasons") for feed in ("products", "sales")]
+    assert reasons == [["not_null:category_id,non_negative:price"], ["relationships:product_id"]]

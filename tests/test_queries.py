@@ -1,5 +1,6 @@
 """Every named query against its DuckDB statement: on the sample tables, on odd rows and on no rows at all."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -8,9 +9,10 @@ from tests.support import assert_matches_sql, sample_data
 from tillhouse.queries import named_queries
 
 QUERIES = named_queries()
+QUERIES_AT_ONCE = 4
 
 # Sketches and learned models have no single right answer. Their own tests bound their errors.
-WITHOUT_STATEMENT = {
+WITHOUT_STATEMENT = [
     "approx_active_customers",
     "approx_hot_keys",
     "approx_invoice_quantiles",
@@ -21,8 +23,7 @@ WITHOUT_STATEMENT = {
     "customer_persons",
     "demand_forecast",
     "product_recommendations",
-}
-WITH_STATEMENT = [name for name in QUERIES if name not in WITHOUT_STATEMENT]
+]
 
 
 def statement_of(name: str) -> str:
@@ -34,14 +35,22 @@ def assert_right(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
 
 
-@pytest.mark.parametrize("name", WITH_STATEMENT)
-def test_on_the_sample_tables(spark, name):
-    assert_right(spark, name, sample_data("sf0.001"))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_data, empty_data):
+    """The outcome of each selected comparison. Queries this small mostly wait, so several run at once."""
+    folders = {"sample": sample_data("sf0.001"), "odd": odd_data, "empty": empty_data}
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        return {
+            (case["name"], case["rows"]): pool.submit(assert_right, spark, case["name"], folders[case["rows"]])
+            for case in cases
+        }
 
 
-@pytest.mark.parametrize("name", WITH_STATEMENT)
-def test_on_odd_rows(spark, odd_data, name):
-    assert_right(spark, name, odd_data)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_STATEMENT])
+@pytest.mark.parametrize("rows", ["sample", "odd", "empty"])
+def test_a_query_gives_what_its_statement_gives(comparisons, name, rows):
+    comparisons[name, rows].result()
 
 
 @pytest.mark.parametrize(
@@ -50,20 +59,19 @@ def test_on_odd_rows(spark, odd_data, name):
         "fct_sales",
         "quarantine_sales",
         "load_backfill_quarantine",
+        "restate_late_months",
         "market_as_of_sale",
         "sales_price_as_of",
         "product_pairs",
         "sales_person_ranking",
         "customer_duplicate_pairs",
+        "stream_daily_revenue",
     ],
 )
-def test_when_no_table_fits_a_broadcast(spark, odd_data, no_broadcast, name):
+def test_it_does_so_also_if_no_table_fits_a_broadcast(spark, odd_data, no_broadcast, name):
     assert_right(spark, name, odd_data)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_data, name):
-    if name in WITHOUT_STATEMENT:
-        assert QUERIES[name](spark, empty_data).collect() == []
-    else:
-        assert_right(spark, name, empty_data)
+@pytest.mark.parametrize("name", WITHOUT_STATEMENT)
+def test_nothing_is_estimated_or_learned_from_empty_tables(spark, empty_data, name):
+    assert QUERIES[name](spark, empty_data).collect() == []

@@ -106,6 +106,12 @@ def test_a_merge_rewrites_only_the_id_ranges_that_it_touches(spark, keyed):
     assert len(before) == 5 and len(before & set(keyed.read().inputFiles())) == 4
 
 
+def test_a_table_that_has_outgrown_its_ranges_gets_more(spark, keyed):
+    keyed.merge(spark.range(40, 400).withColumn("version", F.lit(2)), newest)
+    assert rows_of(keyed.read().groupBy("version").count()) == [(1, 40), (2, 360)]
+    assert len(keyed.read().inputFiles()) == 40
+
+
 def test_inserting_new_ids_rewrites_nothing(spark, keyed):
     before = set(keyed.read().inputFiles())
     keyed.insert_new(literal_rows(spark, [(3, 2), (-3, 2), (2**62, 2)], "id bigint, version int"), newest)

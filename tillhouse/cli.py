@@ -8,24 +8,38 @@ from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame
 
+from tillhouse.history.sales import SalesByMonth
 from tillhouse.loading.loads import LOADED, load_feed, validate_files
 from tillhouse.loading.quarantine import load_with_quarantine
 from tillhouse.loading.raw_table import copy_history, register_raw_tables
+from tillhouse.models.enrichment import Dimensions
 from tillhouse.models.staging import Staging
 from tillhouse.plans.build import PASSED, build_models, build_with_gates, model_sizes, open_models
+from tillhouse.plans.certify import build_certified
 from tillhouse.plans.refresh import refresh, store_check_results
 from tillhouse.quality import all_passed
 from tillhouse.queries import named_queries
 from tillhouse.session import build_session, run_for_each
 from tillhouse.sources.csv_files import SOUND_FILE
-from tillhouse.sources.folder import read_raw_tables
+from tillhouse.sources.folder import read_raw_tables, read_table
 from tillhouse.sources.schemas import FEEDS
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.intake import take_in_files
+from tillhouse.streaming.sales import CustomerTotals, DailyRevenue, DeliveryMonitor, FirstArrivals, WideSalesAppender
 
 ROWS_SHOWN = 50
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
+STREAMS = {
+    "wide-sales": lambda warehouse, inbox, raw: WideSalesAppender(warehouse, inbox, Dimensions.open(warehouse)),
+    "first-arrivals": lambda warehouse, inbox, raw: FirstArrivals(warehouse, inbox),
+    "daily-revenue": lambda warehouse, inbox, raw: DailyRevenue(warehouse, inbox, raw["raw_products"]),
+    "customer-totals": lambda warehouse, inbox, raw: CustomerTotals(warehouse, inbox, raw["raw_products"]),
+    "deliveries": lambda warehouse, inbox, raw: DeliveryMonitor(
+        warehouse, inbox, raw["raw_customers"], raw["raw_products"]
+    ),
+}
+
 # A command takes the options that its function has parameters for.
 OPTIONS = {
     "warehouse": {"required": True, "metavar": "DIR", "help": "the warehouse's root folder"},
@@ -37,6 +51,11 @@ OPTIONS = {
     "drop_copies": {"action": "store_true", "help": "let staging keep just one of equal rows"},
     "resume": {"action": "store_true", "help": "take the models that passed in the last run as they are"},
     "feed": {"choices": list(FEEDS_BY_NAME), "default": "sales", "help": "the feed to load (default: sales)"},
+    "through": {"required": True, "type": date.fromisoformat, "metavar": "DAY", "help": "the last complete load day"},
+    "job": {"required": True, "choices": list(STREAMS), "help": "the table to keep current"},
+    "inbox": {"required": True, "metavar": "DIR", "help": "the folder in which raw sales arrive as Parquet"},
+    "every": {"metavar": "INTERVAL", "help": "keep running, with a batch per interval such as '5 minutes'"},
+    "publish_to": {"metavar": "DIR", "help": "the warehouse for the table or model that the query stores"},
     "output": {"metavar": "DIR", "help": "a new folder to write the whole result to, as Parquet"},
 }
 
@@ -100,6 +119,30 @@ def run_gated_build(warehouse: Warehouse, as_of: datetime | None, drop_copies: b
     return report.where(report.status != PASSED).isEmpty()
 
 
+def run_certify(warehouse: Warehouse, data: str, as_of: datetime | None) -> bool:
+    """Fill a second warehouse with the rows that can be trusted, and with marts that pass every check."""
+    _show(build_certified(warehouse, read_raw_tables(warehouse.spark, data), Staging(as_of)))
+    return True
+
+
+def run_merge(warehouse: Warehouse, through: date) -> bool:
+    """Merge the newly loaded sales into the wide table of current sales, instead of rebuilding it."""
+    sales = read_table(warehouse.spark, warehouse.root, "raw_sales")
+    months = SalesByMonth.wide(warehouse, Dimensions.open(warehouse)).advance(sales, through)
+    print(f"merged through {through}; {len(months)} stored months changed")
+    return True
+
+
+def run_stream(warehouse: Warehouse, job: str, inbox: str, every: str | None) -> bool:
+    """Apply the sales that have arrived in an inbox to one of the tables that are kept current."""
+    stream = STREAMS[job](warehouse, inbox, read_raw_tables(warehouse.spark, warehouse.root))
+    if every:
+        stream.start(every).awaitTermination()
+    else:
+        stream.catch_up()
+    return True
+
+
 def run_check(warehouse: Warehouse, as_of: datetime | None, drop_copies: bool) -> bool:
     """Run the declared checks on the models of the last build."""
     register_raw_tables(warehouse)
@@ -115,11 +158,16 @@ def run_list() -> bool:
     return True
 
 
-def run_query(name: str, data: str, as_of: datetime | None, output: str | None) -> bool:
+def run_query(
+    name: str, data: str, as_of: datetime | None, output: str | None, publish_to: str | None, target: str
+) -> bool:
     """Run a named query, and show the start of its result or store all of it."""
-    query = named_queries()[name]
-    timing = {"as_of": as_of} if as_of and "as_of" in signature(query).parameters else {}
-    result = query(build_session(), data, **timing)
+    spark, query = build_session(), named_queries()[name]
+    offered = {"as_of": as_of, "warehouse": publish_to and Warehouse(spark, publish_to, target)}
+    given = {parameter: value for parameter, value in offered.items() if value}
+    if unwanted := given.keys() - signature(query).parameters.keys():
+        raise SystemExit(f"{name} has no use for {' or '.join(unwanted)}")
+    result = query(spark, data, **given)
     if output:
         result.write.parquet(output)
     else:
@@ -137,6 +185,9 @@ COMMANDS = {
     "build": run_build,
     "gated-build": run_gated_build,
     "check": run_check,
+    "certify": run_certify,
+    "merge": run_merge,
+    "stream": run_stream,
     "list": run_list,
     "query": run_query,
 }

@@ -12,6 +12,8 @@ REPLY_SCHEMA = "struct<number: bigint, people: array<variant>>"
 PEOPLE_SCHEMA = "array<struct<name: string, craft: string>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The wording of a message, which takes a name, a craft and a greeting.
+MESSAGE = "%s is currently in space flying on the %s! %s"
 DEFAULT_GREETING = "Hello! :)"
 
 STAND_IN_CREW = tuple((f"Crew {number}", "Alpha" if number <= 9 else "Beta") for number in range(1, 13))
@@ -50,9 +52,8 @@ def messages(replies: DataFrame, greeting: str = DEFAULT_GREETING) -> DataFrame:
     """A message for every person of every parsed reply; null if the name or the craft is missing."""
     # With a plain explode, Spark would parse each reply again just to filter out the empty lists.
     people = replies.select("*", F.posexplode_outer("people").alias("position", "person")).where(present("position"))
-    message = F.concat(
-        "person.name", F.lit(" is currently in space flying on the "), "person.craft", F.lit(f"! {greeting}")
-    )
+    who = ("person.name", "person.craft")
+    message = F.when(present(*who), F.format_string(MESSAGE, *who, F.lit(greeting)))
     return people.select(
         "document_id",
         (F.col("position") + 1).alias("list_position"),

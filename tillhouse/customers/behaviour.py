@@ -84,15 +84,43 @@ def _lowest_merit_per_score(values: DataFrame, merits: dict[str, Column]) -> Dat
     )
 
 
+def _active_months(sales: DataFrame) -> DataFrame:
+    dated = sales.where(present("customer_id", "sales_date"))
+    return dated.select("customer_id", month_of("sales_date").alias("month")).distinct()
+
+
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """Of the customers who first bought in a month, how many are active each number of months later."""
     return (
-        sales.where(present("customer_id", "sales_date"))
-        .select("customer_id", month_of("sales_date").alias("active_month"))
-        .distinct()
-        .withColumn("cohort_month", F.min("active_month").over(Window.partitionBy("customer_id")))
-        .groupBy("cohort_month", months_apart("active_month", "cohort_month").alias("months_since"))
+        _active_months(sales)
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_month", months_apart("month", "cohort_month").alias("months_since"))
         .agg(F.count("*").alias("active_customers"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
         .withColumn("retention", ratio("active_customers", "cohort_size"))
     )
+
+
+def monthly_flows(sales: DataFrame) -> DataFrame:
+    """Each month's active customers: new, retained from the month before, or back after a pause.
+
+    ``lapsing_customers`` are those of them who have no sale, or none yet, in the month after.
+    """
+    life = Window.partitionBy("customer_id").orderBy("month")
+    since, until = F.col("since_last"), F.col("until_next")
+    return (
+        _active_months(sales)
+        .select(
+            F.col("month").alias("sales_month"),
+            months_apart("month", F.lag("month").over(life)).alias("since_last"),
+            months_apart(F.lead("month").over(life), "month").alias("until_next"),
+        )
+        .groupBy("sales_month")
+        .agg(
+            F.count("*").alias("active_customers"),
+            F.count_if(since.isNull()).alias("new_customers"),
+            F.count_if(since == 1).alias("retained_customers"),
+            F.count_if(since > 1).alias("returning_customers"),
+            F.count_if(~until.eqNullSafe(1)).alias("lapsing_customers"),
+        )
+    )

@@ -37,10 +37,23 @@ SELECT cohort_month, date_diff('month', cohort_month, sales_month)::INT AS month
        count(DISTINCT customer_id) AS active_customers, cohort_size, active_customers / cohort_size AS retention
 FROM active JOIN cohorts USING (customer_id) GROUP BY 1, 2, 4"""
 
+CUSTOMER_FLOWS = """
+SELECT month AS sales_month, count(*) AS active_customers, count(*) FILTER (is_new) AS new_customers,
+       count(*) FILTER (is_retained) AS retained_customers,
+       count(*) FILTER (NOT is_new AND NOT is_retained) AS returning_customers,
+       count(*) FILTER (NOT list_contains(months, (month + INTERVAL 1 MONTH)::DATE)) AS lapsing_customers
+FROM (SELECT *, month = list_min(months) AS is_new,
+             list_contains(months, (month - INTERVAL 1 MONTH)::DATE) AS is_retained
+      FROM (SELECT months, unnest(months) AS month
+            FROM (SELECT list(DISTINCT date_trunc('month', sales_date)::DATE) AS months
+                  FROM raw_sales WHERE customer_id NOTNULL AND sales_date NOTNULL GROUP BY customer_id)))
+GROUP BY 1"""
+
 _AT_HOME = "city_id NOTNULL AND lower(trim(address, ' ')) NOT IN ('', 'unknown') AND trim(last_name, ' ') <> ''"
 
 # DuckDB counts edits in bytes, so the characters of each pair of names are first mapped to one byte each.
-_ONE_BYTE_EACH = "array_to_string(list_transform({}.name, lambda c: chr(list_position(list_distinct(a.name || b.name), c))), '')"
+_ONE_BYTE_EACH = """array_to_string(
+    list_transform({}.name, lambda c: chr(list_position(list_distinct(a.name || b.name), c))), '')"""
 
 CUSTOMER_DUPLICATE_PAIRS = f"""
 WITH accounts AS (

@@ -10,10 +10,11 @@ from tillhouse.sources.folder import read_table, read_tables
 from tillhouse.storage.warehouse import MARTS, Warehouse
 
 
-def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_profile(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The stored profile of each customer: purchase history, value and favourite product."""
     tables = read_tables(spark, data_dir, "raw_sales", "raw_products", "raw_customers")
-    return Warehouse.scratch(spark).publish_table(MARTS, "customer_profile", behaviour.profiles(*tables))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return warehouse.publish_table(MARTS, "customer_profile", behaviour.profiles(*tables))
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -26,6 +27,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.cohort_retention(read_table(spark, data_dir, "raw_sales"))
 
 
+def customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new, retained, returning and lapsing customers."""
+    return behaviour.monthly_flows(read_table(spark, data_dir, "raw_sales"))
+
+
 def customer_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts that are probably one person: same address, nearly the same name."""
     return identity.duplicate_pairs(read_table(spark, data_dir, "raw_customers"))

@@ -1,4 +1,4 @@
-"""The models, learned from a data folder. What they store and report goes to a scratch warehouse."""
+"""The models, learned from a data folder. What they store and report goes to ``warehouse`` or a scratch one."""
 
 from datetime import date, datetime
 
@@ -14,19 +14,22 @@ from tillhouse.storage.scratch import checkpoint, materialize
 from tillhouse.storage.warehouse import LEARNING, Warehouse
 
 
-def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_clusters(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each customer's segment, out of six that are learned from the mix of categories bought."""
     sales, products = read_tables(spark, data_dir, "raw_sales", "raw_products")
     categories = clusters.category_ids(products)
     mixes = in_fixed_layout(clusters.category_mixes(sales, products, categories), "customer_id")
     segments = clusters.Segments.fit(mixes, categories)
-    Warehouse.scratch(spark).publish_table(LEARNING, "cluster_centres", segments.to_table(spark))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse.publish_table(LEARNING, "cluster_centres", segments.to_table(spark))
     return segments.assign(mixes)
 
 
-def churn_scores(spark: SparkSession, data_dir: str, cutoff: date = HOLD_OUT_FROM) -> DataFrame:
+def churn_scores(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLD_OUT_FROM, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each customer's chance of buying nothing in the three months from the cut-off, and what happened."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     standings = checkpoint(churn.snapshots(read_table(spark, data_dir, "raw_sales"), cutoff))
     model = churn.fit(standings)
     scores = churn.score(standings, model)
@@ -35,9 +38,12 @@ def churn_scores(spark: SparkSession, data_dir: str, cutoff: date = HOLD_OUT_FRO
     return scores
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = HOLD_OUT_FROM) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLD_OUT_FROM, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Ten products for each customer, out of those that the customer hadn't bought by the cut-off."""
-    warehouse, sales = Warehouse.scratch(spark), read_table(spark, data_dir, "raw_sales")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    sales = read_table(spark, data_dir, "raw_sales")
     histories = in_fixed_layout(recommendations.purchase_histories(sales, cutoff), "customer_id")
     learned, best_sellers = run_together(
         spark,
@@ -49,9 +55,11 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = H
     return offers
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, first_week: date = FORECAST_FROM) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, data_dir: str, first_week: date = FORECAST_FROM, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The stored forecast of each product's demand in eight weeks, beside what was sold in them."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     demand = materialize(forecast.weekly_demand(*read_tables(spark, data_dir, "raw_sales", "raw_products"), first_week))
     forecasts = forecast.forecast(demand, first_week, forecast.best_method(demand))
     stored = warehouse.publish_table(LEARNING, "demand_forecast", forecasts)

@@ -79,3 +79,14 @@ LOAD_ENTITY_FOLDERS = f"""
 SELECT source_table, feed, IF(sound, 'loaded', 'aborted') AS status, files_matched, rows_loaded,
        rows_before + (sum(rows_loaded) OVER (PARTITION BY feed ORDER BY turn))::BIGINT AS rows_after
 FROM ({_LOADS})"""
+
+_CONTENTS = stacked(
+    rf"""SELECT file_path, '{feed.name}' AS feed,
+                list_sort(list_filter(regexp_split_to_array(file_text, '\r?\n'), lambda text: text <> '')) AS texts
+         FROM {_files("landing_files", feed)}"""
+    for feed in FEEDS
+)
+
+AUDIT_RESENT_FILES = f"""
+SELECT file_path, feed, len(texts) - 1 AS records, min(file_path) OVER (PARTITION BY feed, texts) AS same_as
+FROM ({_CONTENTS}) WHERE records > 0 QUALIFY file_path <> same_as"""

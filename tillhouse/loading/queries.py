@@ -10,6 +10,7 @@ from tillhouse.defaults import AS_OF
 from tillhouse.loading.loads import LOADED, load_feed, validate_files
 from tillhouse.loading.quarantine import load_with_quarantine
 from tillhouse.loading.raw_table import RawTable, copy_history
+from tillhouse.loading.resent import resent_files
 from tillhouse.operators.frames import literal_rows
 from tillhouse.session import run_for_each, run_together
 from tillhouse.sources.archive import restored_landing
@@ -66,3 +67,8 @@ def load_backfill_quarantine(spark: SparkSession, data_dir: str, as_of: datetime
         F.when(is_loaded, F.col("sales_id")).alias("sales_id"),
         F.when(~is_loaded, F.col("text")).alias("rejected_text"),
     )
+
+
+def audit_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new files that repeat another's content, and would so be loaded a second time."""
+    return resent_files(spark, restored_landing(spark, data_dir, "landing_files"))

@@ -36,3 +36,8 @@ def clustered(rows: DataFrame, column: str) -> DataFrame:
     Rebalancing splits a large value over as many tasks as it needs, and merges the small ones.
     """
     return rows.hint("rebalance", column)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores, ahead of a step that makes much work of few rows."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

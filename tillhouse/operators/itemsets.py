@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import present
+from tillhouse.operators.frames import spread
 from tillhouse.operators.lookup import lookup
-from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 ITEMS_PER_PIECE = 32
@@ -58,11 +58,10 @@ def _single_items(baskets: DataFrame) -> DataFrame:
         baskets.where(size > ITEMS_PER_PIECE)
         .select("items", F.explode(F.sequence(F.lit(1), size, F.lit(ITEMS_PER_PIECE))).alias("start"))
         .select(F.slice("items", "start", size).alias("items"))
-        .repartition(shuffle_partitions(baskets.sparkSession))
     )
     return (
         baskets.where(size <= ITEMS_PER_PIECE)
-        .union(pieces)
+        .union(spread(pieces))
         .select("items", F.posexplode(F.slice("items", 1, ITEMS_PER_PIECE)).alias("skipped", "item_1"))
         .selectExpr("item_1", "items", "skipped + 1 AS taken")
     )

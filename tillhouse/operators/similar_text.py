@@ -9,10 +9,11 @@ a text yields the same number of hashes however long it is.
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import nested_literal
+from tillhouse.operators.frames import spread
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import materialize
 
@@ -27,6 +28,7 @@ ALIGNMENTS = tuple(
     for shift in range(-MAX_EDITS, MAX_EDITS + 1)
     if abs(shift) + abs(longer - shift) <= MAX_EDITS
 )
+CHOICES_SCHEMA = "array<struct<one: int, two: int, longer: int, shift: int>>"
 
 
 def similar_pairs(rows: DataFrame, block: Sequence[str], text: str, small_block: int = SMALL_BLOCK) -> DataFrame:
@@ -36,35 +38,36 @@ def similar_pairs(rows: DataFrame, block: Sequence[str], text: str, small_block:
     the texts is cheaper than hashing them, so the block itself serves as the hash.
     """
     sizes = rows.groupBy(*block).agg(F.count("*").alias("_size")).where("_size > 1")
-    members = materialize(lookup(rows, sizes, block, "inner"))
+    members = materialize(lookup(rows, sizes, block, "inner").withColumn("_hash", F.xxhash64(*block)))
+    is_small = F.col("_size") <= small_block
 
     def hashed(side: str, alignments: Sequence[tuple[int, int]]) -> DataFrame:
-        hashes = F.when(F.col("_size") > small_block, _segment_hashes(text, alignments)).otherwise(F.lit([0]))
-        return members.select(*block, F.struct(*rows.columns).alias(side), F.explode(hashes).alias("_hash"))
+        crowded = _with_segment_hashes(spread(members.where(~is_small)), text, alignments)
+        return members.where(is_small).union(crowded).select(F.struct(*rows.columns).alias(side), "_hash")
 
-    candidates = lookup(hashed("a", ALIGNMENTS), materialize(hashed("b", [(0, 0)])), [*block, "_hash"], "inner")
+    candidates = lookup(hashed("a", ALIGNMENTS), materialize(hashed("b", [(0, 0)])), "_hash", "inner")
+    in_one_block = " AND ".join(f"a.{name} = b.{name}" for name in block)
     # Beyond its threshold, the distance is reported as -1.
-    distance = F.levenshtein(f"a.{text}", f"b.{text}", MAX_EDITS)
-    return candidates.where("a <> b").select("a", "b", distance.alias("distance")).where("distance >= 0")
+    distance = F.levenshtein(f"a.{text}", f"b.{text}", MAX_EDITS).alias("distance")
+    return candidates.where("a <> b").where(in_one_block).select("a", "b", distance).where("distance >= 0")
 
 
-def _segment_hashes(text: str, alignments: Sequence[tuple[int, int]]) -> Column:
-    """The text's hash without segments ``one`` and ``two``, for each choice of them and each alignment."""
+def _with_segment_hashes(rows: DataFrame, text: str, alignments: Sequence[tuple[int, int]]) -> DataFrame:
+    """Mix into ``_hash`` the text without segments ``one`` and ``two``, in one row per choice and alignment."""
     choices = [
         {"one": one, "two": two, "longer": longer, "shift": shift}
         for one, two in combinations(range(SEGMENTS), 2)
         for longer, shift in alignments
     ]
-
-    def hash_of_the_rest(choice: Column) -> Column:
-        length = F.length(text) - choice.longer
-        start_one, end_one, start_two, end_two = (
-            (border * length / SEGMENTS).cast("int")
-            for border in (choice.one, choice.one + 1, choice.two, choice.two + 1)
-        )
-        head, tail = F.left(text, start_one), F.right(text, length - end_two)
-        middle = F.substring(text, end_one + choice.shift + 1, start_two - end_one)
-        return F.xxhash64(length, start_one, start_two, head, middle, tail)
-
-    choice_type = "struct<one: int, two: int, longer: int, shift: int>"
-    return F.array_distinct(F.transform(nested_literal(choices, f"array<{choice_type}>"), hash_of_the_rest))
+    choice = F.col("_choice")
+    length = F.length(text) - choice.longer
+    start_one, end_one, start_two, end_two = (
+        (border * length / SEGMENTS).cast("int") for border in (choice.one, choice.one + 1, choice.two, choice.two + 1)
+    )
+    head, tail = F.left(text, start_one), F.right(text, length - end_two)
+    middle = F.substring(text, end_one + choice.shift + 1, start_two - end_one)
+    return (
+        rows.withColumn("_choice", F.explode(nested_literal(choices, CHOICES_SCHEMA)))
+        .withColumn("_hash", F.xxhash64("_hash", length, choice.one, choice.two, head, middle, tail))
+        .drop("_choice")
+    )

@@ -4,7 +4,7 @@ from tillhouse.loading.duckdb_sql import file_verdicts, strict_records
 from tillhouse.models.duckdb_sql import FCT_SALES, WITH_MODELS
 from tillhouse.models.graph import MODELS, lineage
 from tillhouse.quality.duckdb_sql import CHECK_SUITE, stacked
-from tillhouse.sources.schemas import FEEDS
+from tillhouse.sources.schemas import FEEDS, Feed
 
 _SIZES = stacked(f"SELECT '{name}', count(*), count(DISTINCT #1) FROM {name}" for name in MODELS)
 
@@ -35,3 +35,31 @@ DAILY_REFRESH = f"""
 WITH {_ENLARGED}
 FROM ({FCT_SALES.replace("FROM raw_", "FROM enlarged_")})
 WHERE NOT EXISTS (FROM ({file_verdicts("landing_files")}) WHERE NOT header_ok OR malformed_records > 0)"""
+
+_NEWEST_BY = {"products": ["modify_date"], "sales": ["load_date"]}
+_TRUSTED = {
+    "cities": "country_id NOTNULL",
+    "customers": "city_id NOTNULL",
+    "employees": "city_id NOTNULL",
+    "products": "category_id NOTNULL AND price >= 0 AND coalesce(vitality_days, 0) >= 0",
+    "sales": """quantity >= 0 AND coalesce(discount, 0) >= 0 AND transaction_number NOTNULL
+        AND customer_id IN (SELECT customer_id FROM newest_customers WHERE trusted)
+        AND product_id IN (SELECT product_id FROM newest_products WHERE trusted)
+        AND sales_person_id IN (SELECT employee_id FROM newest_employees WHERE trusted)""",
+}
+
+
+def _newest(feed: Feed) -> str:
+    order = ", ".join(f"{name} DESC NULLS LAST" for name in [*_NEWEST_BY.get(feed.name, []), *feed.columns])
+    return f"""newest_{feed.name} AS (
+        SELECT *, ({feed.key} NOTNULL AND {_TRUSTED.get(feed.name, "true")}) IS TRUE AS trusted FROM {feed.table}
+        QUALIFY {feed.key} ISNULL OR row_number() OVER (PARTITION BY {feed.key} ORDER BY {order}) = 1)"""
+
+
+CERTIFIED_BUILD = f"WITH {', '.join(map(_newest, FEEDS))}\n" + stacked(
+    f"""SELECT '{feed.name}' AS feed, (SELECT count(*) FROM {feed.table}) AS raw_rows,
+               (SELECT count(*) FROM {feed.table}) - count(*) AS superseded_rows,
+               count(*) FILTER (NOT trusted) AS held_back_rows, count(*) FILTER (trusted) AS certified_rows
+        FROM newest_{feed.name}"""
+    for feed in FEEDS
+)

@@ -10,6 +10,7 @@ from tillhouse.models.graph import define_models
 from tillhouse.models.marts import with_sales_times_as_text
 from tillhouse.models.staging import Staging
 from tillhouse.plans.build import build_models, build_with_gates, model_sizes
+from tillhouse.plans.certify import build_certified
 from tillhouse.plans.refresh import refresh
 from tillhouse.session import run_for_each, run_together
 from tillhouse.sources.archive import restored_landing
@@ -28,6 +29,11 @@ def gated_build(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_
     return build_with_gates(_warehouse_over(spark, data_dir), Staging(as_of))
 
 
+def certified_build(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF) -> DataFrame:
+    """Build marts that pass all checks from the trusted raw rows, and report how many rows each feed loses."""
+    return build_certified(Warehouse.scratch(spark), read_raw_tables(spark, data_dir), Staging(as_of))
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF) -> DataFrame:
     """The wide sales table after the daily job has taken in the new files; empty if a load aborts."""
     warehouse, history = Warehouse.scratch(spark), read_raw_tables(spark, data_dir)

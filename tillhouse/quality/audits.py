@@ -5,8 +5,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import or_zero, present, summed
-from tillhouse.functions.times import month_of
+from tillhouse.functions.columns import any_of, or_zero, present, summed
+from tillhouse.functions.times import day_of, month_of
 from tillhouse.operators.frames import Frames, union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.reports.lines import priced_lines
@@ -94,3 +94,26 @@ def reconcile_till_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
             *summed("net_revenue"),
         )
     )
+
+
+def doubtful_invoices(sales: DataFrame) -> DataFrame:
+    """The invoices that distort basket figures: their lines disagree, or their number is spelled in several ways.
+
+    Here an invoice's number is taken without outer spaces and in upper case, and a blank one is no number.
+    A null disagrees with nothing.
+    """
+    compared = {
+        "several_spellings": F.col("transaction_number"),
+        "several_customers": F.col("customer_id"),
+        "several_sales_people": F.col("sales_person_id"),
+        "several_days": day_of("sales_date"),
+    }
+    return (
+        sales.where(F.trim("transaction_number") != "")
+        .groupBy(F.upper(F.trim("transaction_number")).alias("invoice"))
+        .agg(
+            F.count("*").alias("row_count"),
+            *((F.min(value) < F.max(value)).eqNullSafe(True).alias(name) for name, value in compared.items()),
+        )
+        .where(any_of(map(F.col, compared)))
+    )

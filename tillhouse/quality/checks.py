@@ -55,6 +55,11 @@ def _new_kind(function: Callable) -> str:
     return function.__name__
 
 
+def is_row_check(check: Check) -> bool:
+    """Whether the check judges each row by itself."""
+    return check.kind in _ROW_CHECKS
+
+
 def condition_of(check: Check) -> Column:
     """What is true of the rows that fail a row check."""
     return _ROW_CHECKS[check.kind](F.col(check.column), **check.parameters)
@@ -63,7 +68,7 @@ def condition_of(check: Check) -> Column:
 def failing_rows(tables: Frames, check: Check) -> DataFrame:
     """What fails a check; empty if it passes."""
     rows = tables[check.table]
-    if check.kind in _ROW_CHECKS:
+    if is_row_check(check):
         return rows.where(condition_of(check))
     if check.kind in _TABLE_CHECKS:
         return _TABLE_CHECKS[check.kind](rows, check.column, tables, **check.parameters)
@@ -80,7 +85,7 @@ def run_checks(tables: Frames, checks: Sequence[Check]) -> DataFrame:
     conditions = defaultdict(dict)
     found = []
     for number, check in enumerate(checks):
-        if check.kind in _ROW_CHECKS:
+        if is_row_check(check):
             conditions[check.table][number] = condition_of(check)
         else:
             found.append(_table_failures(failing_rows(tables, check), number))

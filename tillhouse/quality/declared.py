@@ -1,7 +1,10 @@
 """The checks that this warehouse declares. To add one, add a line here."""
 
 from tillhouse.models.graph import MODELS
-from tillhouse.quality.checks import Check
+from tillhouse.quality.checks import Check, is_row_check
+from tillhouse.sources.schemas import Feed
+
+FILLED_BY_STAGING = ("sales_date",)
 
 
 def _on(table: str, kind: str, *columns: str) -> list[Check]:
@@ -50,3 +53,9 @@ BUSINESS_RULES = (
 def checks_of(model: str) -> list[Check]:
     """The checks declared on one model."""
     return [check for check in MODEL_CHECKS if check.table == model]
+
+
+def row_checks_on_raw(feed: Feed) -> list[Check]:
+    """The row checks of a feed's staging view that a raw row fails just as its staged row would."""
+    checks = checks_of(f"stg_{feed.name}")
+    return [check for check in checks if is_row_check(check) and check.column not in FILLED_BY_STAGING]

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from tillhouse.models.duckdb_sql import DIM_CUSTOMERS, DIM_EMPLOYEES, DIM_PRODUCTS, WITH_MODELS
+from tillhouse.models.duckdb_sql import DIM_CUSTOMERS, DIM_EMPLOYEES, DIM_PRODUCTS, NOW, WITH_MODELS
 from tillhouse.models.graph import MODELS
 from tillhouse.reports.duckdb_sql import LINES
 from tillhouse.sources.schemas import FEEDS, FOREIGN_KEYS, TABLE_COLUMNS
@@ -158,3 +158,31 @@ SELECT sales_id, load_date, reasons = '' AS accepted, reasons FROM (
            'unknown_sales_person', NULL),
         IF(product_id IN (SELECT product_id FROM raw_products WHERE price ISNULL), 'no_price', NULL)) AS reasons
     FROM raw_sales s)"""
+
+AUDIT_INVOICES = """
+SELECT upper(trim(transaction_number, ' ')) AS invoice, count(*) AS row_count,
+       count(DISTINCT transaction_number) > 1 AS several_spellings,
+       count(DISTINCT customer_id) > 1 AS several_customers,
+       count(DISTINCT sales_person_id) > 1 AS several_sales_people,
+       count(DISTINCT sales_date::DATE) > 1 AS several_days
+FROM raw_sales WHERE invoice <> '' GROUP BY 1
+HAVING several_spellings OR several_customers OR several_sales_people OR several_days"""
+
+AUDIT_DELIVERY_VOLUMES = f"""
+WITH days AS (
+    SELECT day::DATE AS day, count(load_date) AS row_count
+    FROM (SELECT unnest(range(min(load_date), {NOW}, INTERVAL 1 DAY)) AS day FROM raw_sales)
+    LEFT JOIN raw_sales ON load_date = day GROUP BY 1)
+SELECT d.day AS load_date, d.row_count, median(earlier.row_count) AS usual_rows,
+       CASE WHEN d.row_count = 0 THEN 'missing' WHEN d.row_count < usual_rows / 2 THEN 'low'
+            WHEN d.row_count > usual_rows * 2 THEN 'high' ELSE 'usual' END AS verdict
+FROM days d LEFT JOIN days earlier ON d.day - earlier.day IN (7, 14, 21, 28) GROUP BY 1, 2"""
+
+_SHARES = ", ".join(
+    f"avg((load_date <= last_day(sales_date) + {days})::INT) AS share_after_{days}d" for days in (1, 7, 30, 90)
+)
+
+AUDIT_MONTH_COMPLETENESS = f"""
+SELECT date_trunc('month', sales_date)::DATE AS sales_month, count(*) AS row_count, {_SHARES},
+       max(load_date) AS last_changed
+FROM raw_sales WHERE sales_date NOTNULL GROUP BY 1"""

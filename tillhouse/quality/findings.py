@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import any_of, present
 from tillhouse.operators.frames import Frames, union_all
 from tillhouse.quality.checks import Check, condition_of
-from tillhouse.quality.declared import checks_of
+from tillhouse.quality.declared import row_checks_on_raw
 from tillhouse.quality.kinds import relationships
 from tillhouse.sources.schemas import FEEDS, FOREIGN_KEYS
 
-FILLED_BY_STAGING = ("sales_date",)
-
 
 def repeated_ids(raw: Frames) -> DataFrame:
     """Each id on several rows of a raw table. ``versions`` is 1 if these rows are mere copies."""
@@ -46,8 +44,7 @@ def _failing_cells(raw: Frames, kind: str, value_type: str) -> DataFrame:
 
     found = []
     for feed in FEEDS:
-        declared = checks_of(f"stg_{feed.name}")
-        if checks := [check for check in declared if check.kind == kind and check.column not in FILLED_BY_STAGING]:
+        if checks := [check for check in row_checks_on_raw(feed) if check.kind == kind]:
             failing = raw[feed.table].where(any_of(map(condition_of, checks)))
             cells = F.inline(F.array(*map(cell, checks)))
             found.append(failing.select(F.lit(feed.table).alias("table_name"), F.col(feed.key).alias("row_id"), cells))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.defaults import AS_OF
 from tillhouse.models.graph import MODELS, define_models
 from tillhouse.models.staging import Staging
-from tillhouse.quality import audits, cleansing, findings
+from tillhouse.quality import arrivals, audits, cleansing, findings
 from tillhouse.quality.checks import run_checks
 from tillhouse.quality.declared import BUSINESS_RULES, MODEL_CHECKS, checks_of
 from tillhouse.quality.profile import profile_tables
@@ -66,6 +66,21 @@ def audit_missing_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.missing_geography(read_raw_tables(spark, data_dir))
 
 
+def audit_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices whose lines disagree on customer, sales person, day or the spelling of their number."""
+    return audits.doubtful_invoices(read_table(spark, data_dir, "raw_sales"))
+
+
+def audit_delivery_volumes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each day's sales delivery against the usual for its weekday: missing, low, high or usual."""
+    return arrivals.delivery_volumes(read_table(spark, data_dir, "raw_sales"), as_of.date())
+
+
+def audit_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month's sales were 1, 7, 30 and 90 days after its end."""
+    return arrivals.month_completeness(read_table(spark, data_dir, "raw_sales"))
+
+
 def reconcile_total_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tills' own totals against the recomputed net revenue, month by month."""
     return audits.reconcile_till_totals(*read_tables(spark, data_dir, "raw_sales", "raw_products"))
@@ -76,8 +91,8 @@ def dedup_exact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleansing.drop_exact_copies(read_table(spark, data_dir, "raw_sales"))
 
 
-def quarantine_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Whether each raw sale went to the clean table or was held back, and for what reasons."""
-    clean, held = cleansing.split_sales(Warehouse.scratch(spark), read_raw_tables(spark, data_dir))
+    clean, held = cleansing.split_sales(warehouse or Warehouse.scratch(spark), read_raw_tables(spark, data_dir))
     accepted = clean.selectExpr("sales_id", "load_date", "true AS accepted", "'' AS reasons")
     return accepted.unionByName(held.selectExpr("sales_id", "load_date", "false AS accepted", "reasons"))

@@ -1,7 +1,8 @@
 """All named queries. A named query is a public function of a package's ``queries`` module.
 
 It takes a session and a data folder, and returns a DataFrame. What it has to store on the way goes to a
-scratch warehouse of its own, so it changes no existing table.
+scratch warehouse of its own, so it changes no existing table. Those that publish a table or model worth
+keeping can be given a ``warehouse`` for it.
 """
 
 from collections.abc import Callable

@@ -7,7 +7,7 @@ from fractions import Fraction
 from itertools import islice
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import present, summed
@@ -19,19 +19,40 @@ from tillhouse.operators.lookup import star_join
 from tillhouse.reports.lines import priced_lines
 
 
-def invoices(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per invoice, with the time of its earliest line, its size and its value."""
+def invoice_totals(sales: DataFrame, products: DataFrame, *more: Column) -> DataFrame:
+    """One row per invoice, with the time of its earliest line, its sums, and any ``more`` aggregates."""
     return (
         priced_lines(sales.where(present("transaction_number")), products)
         .groupBy("transaction_number")
         .agg(
             F.min("sales_date").alias("sold_at"),
             F.count("*").alias("line_count"),
-            F.count_distinct("product_id").alias("product_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
             F.sum("quantity").alias("units"),
             *summed("gross_revenue", "net_revenue"),
-            F.count_if(F.isnull("net_revenue")).alias("unpriced_lines"),
+            *more,
+        )
+    )
+
+
+def invoices(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each invoice's totals, with its different products and customers and its lines without a revenue."""
+    customers = F.count_distinct("customer_id").alias("customer_count")
+    unpriced = F.count_if(F.isnull("net_revenue")).alias("unpriced_lines")
+    # Nearly every line has a product of its own. Counted along with the sums, each would be shuffled with them.
+    variety = sales.groupBy("transaction_number").agg(F.count_distinct("product_id").alias("product_count"))
+    return (
+        invoice_totals(sales, products, customers, unpriced)
+        .join(variety, "transaction_number")
+        .select(
+            "transaction_number",
+            "sold_at",
+            "line_count",
+            "product_count",
+            "customer_count",
+            "units",
+            "gross_revenue",
+            "net_revenue",
+            "unpriced_lines",
         )
     )
 
@@ -40,7 +61,7 @@ def monthly_basket_figures(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Invoices, basket size and average order value per month. An invoice counts whole, in its first month."""
     count = F.count("*")
     return (
-        invoices(sales, products)
+        invoice_totals(sales, products)
         .groupBy(month_of("sold_at").alias("sales_month"))
         .agg(
             count.alias("invoices"),

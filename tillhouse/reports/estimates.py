@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import present, summed
 from tillhouse.functions.times import month_of, year_of
-from tillhouse.reports.baskets import invoices
+from tillhouse.reports.baskets import invoice_totals
 
 DISTINCT_SKETCH_BITS = 15
 """2**15 registers: 32 KB per sketch and a standard error of 0.6%."""
@@ -64,7 +64,7 @@ def invoice_value_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of invoice value per month."""
     estimates = F.percentile_approx(F.col("net_revenue").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        invoices(sales, products)
+        invoice_totals(sales, products)
         .where(present("sold_at", "net_revenue"))
         .groupBy(month_of("sold_at").alias("sales_month"))
         .agg(F.count("*").alias("invoices"), *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)))

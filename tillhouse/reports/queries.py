@@ -106,11 +106,12 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.market_rollup(*_sales_and_products(spark, data_dir, "raw_customers"), _places(spark, data_dir))
 
 
-def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The stored dashboard table for every combination of year, country and category, with totals."""
     sales, goods, categories, customers = _sales_and_products(spark, data_dir, "raw_categories", "raw_customers")
     cube = markets.revenue_cube(sales, categorised(goods, categories), customers, _places(spark, data_dir))
-    return Warehouse.scratch(spark).publish_table(MARTS, "revenue_cube", cube)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return warehouse.publish_table(MARTS, "revenue_cube", cube)
 
 
 def top_products_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +135,11 @@ def sales_person_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.country_ranking(*_sales_and_products(spark, data_dir, "raw_employees"), _places(spark, data_dir))
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Estimated customers and invoices per month, per year and overall, from stored monthly sketches."""
     sketches = estimates.monthly_activity_sketches(read_table(spark, data_dir, "raw_sales"))
-    return estimates.activity_by_period(Warehouse.scratch(spark).publish_table(MARTS, "monthly_activity", sketches))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return estimates.activity_by_period(warehouse.publish_table(MARTS, "monthly_activity", sketches))
 
 
 def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillhouse.functions.columns import or_zero
 from tillhouse.functions.sql_text import quoted
 from tillhouse.operators.frames import literal_rows
 from tillhouse.sources.folder import ANY_FILE_AGE
@@ -111,24 +112,21 @@ def _typed_value(name: str, data_type: str) -> str:
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
-    """Per file with any text: ``header_ok``, and its ``records`` and ``malformed_records``.
+    """Per file with any line: ``header_ok``, and its ``records`` and ``malformed_records``.
 
-    Whatever the first line is, it stands in the header's place; every later line counts as a record.
+    The first line with text stands in the header's place, whatever it is. Every later one counts as a record.
     """
+    kind, lines = F.col("kind"), F.col("lines")
+    first_kind = F.min_by(kind, F.struct(kind == EMPTY, "block_start", "position"))
+    records = F.greatest(F.sum(F.when(kind != EMPTY, lines)) - 1, F.lit(0))
+    sound_records = or_zero(F.sum(F.when(kind == RECORD, lines))) - (first_kind == RECORD).cast("int")
     return (
         parsed.groupBy("file_path", "block_start", "kind")
         .agg(F.count("*").alias("lines"), F.min("position").alias("position"))
-        .where(F.col("kind") != EMPTY)
         .groupBy("file_path")
         .agg(
-            F.min_by("kind", F.struct("block_start", "position")).alias("first_kind"),
-            F.sum("lines").alias("lines"),
-            F.sum(F.when(F.col("kind") == RECORD, 0).otherwise(F.col("lines"))).alias("other_lines"),
-        )
-        .selectExpr(
-            "file_path",
-            f"first_kind = '{HEADER}' AS header_ok",
-            "lines - 1 AS records",
-            f"other_lines - IF(first_kind = '{RECORD}', 0, 1) AS malformed_records",
+            first_kind.isin(HEADER, EMPTY).alias("header_ok"),
+            records.alias("records"),
+            (records - sound_records).alias("malformed_records"),
         )
     )

@@ -14,8 +14,11 @@ class StreamingJob(ABC):
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Look for new files at this interval until the returned query is stopped."""
-        return self.writer().trigger(processingTime=every).start()
+        return self._start(processingTime=every)
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
+
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        return self.writer().trigger(**trigger).start()

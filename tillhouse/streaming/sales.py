@@ -4,15 +4,17 @@ from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.columns import any_of, present, summed
 from tillhouse.functions.money import net_revenue
 from tillhouse.functions.times import day_of
 from tillhouse.models.enrichment import Dimensions
 from tillhouse.operators.lookup import star_join
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.operators.winners import least_row
 from tillhouse.reports.lines import priced_lines
+from tillhouse.session import setting
 from tillhouse.sources.folder import stream_table
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.table import Notes, Table
@@ -20,6 +22,7 @@ from tillhouse.storage.warehouse import MARTS, QUALITY, Warehouse
 from tillhouse.streaming.job import StreamingJob
 
 LAST_BATCH = "last_batch"
+STATE_PARTITIONS = 4
 
 
 def _delay_days() -> Column:
@@ -90,11 +93,19 @@ class DailyRevenue(SalesJob):
 
     def __init__(self, warehouse: Warehouse, inbox: str, products: DataFrame):
         super().__init__(inbox, warehouse.table(MARTS, "daily_revenue"))
-        self.products = products
+        self.joins_in_place = fits_broadcast(products)
+        self.products = F.broadcast(products) if self.joins_in_place else products
 
     def apply(self, batch: DataFrame, notes: Notes) -> None:
         self.table.replace(batch, notes)
 
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        if not self.joins_in_place:
+            return super()._start(**trigger)
+        # Only the tasks' subtotals are shuffled, and each partition costs a state file per batch.
+        with setting(self.table.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+            return super()._start(**trigger)
+
     def _into_table(self, sales: DataFrame) -> DataStreamWriter:
         totals = (
             sales.join(self.products, "product_id", "left")
