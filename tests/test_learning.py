@@ -98,14 +98,20 @@ def test_churn_facts_on_odd_rows(spark, odd_data):
     assert all(0 <= row[3] <= 1 for row in scores)
 
 
+@pytest.mark.parametrize(("day", "probability"), [("2026-02-01", 0.5), ("2025-01-01", 1)])
+def test_churn_is_scored_also_with_no_or_only_one_outcome_to_learn_from(spark, tmp_path, day, probability):
+    scores = queries.churn_scores(spark, write_data_folder(tmp_path, {"raw_sales": [sale(1, sales_date=day)]}))
+    assert rows_of(scores, "churned", "churn_probability") == [(True, probability)]
+
+
 def test_the_newest_stored_model_is_the_one_loaded(spark, warehouse, odd_data):
     with pytest.raises(FileNotFoundError):
         load_model(warehouse, "churn", LogisticRegressionModel)
     standings = churn.snapshots(read_table(spark, odd_data, "raw_sales"), HOLD_OUT_FROM)
-    blank, fitted = churn.fit(standings.where("false")), churn.fit(standings)
-    save_model(warehouse, "churn", blank)
-    save_model(warehouse, "churn", fitted)
-    assert load_model(warehouse, "churn", LogisticRegressionModel).intercept == fitted.intercept != blank.intercept
+    older, newer = churn.fit(standings.where("customer_id > 8")), churn.fit(standings)
+    save_model(warehouse, "churn", older)
+    save_model(warehouse, "churn", newer)
+    assert load_model(warehouse, "churn", LogisticRegressionModel).intercept == newer.intercept != older.intercept
 
 
 def checked_offers(spark, data: str) -> dict[int, list[int]]:

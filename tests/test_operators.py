@@ -20,6 +20,7 @@ from tillhouse.operators.similar_text import similar_pairs
 from tillhouse.operators.sizing import fits_broadcast, hot_keys
 from tillhouse.operators.winners import greatest_row, least_row
 from tillhouse.session import setting
+from tillhouse.storage.scratch import materialize
 
 
 @pytest.fixture
@@ -63,6 +64,13 @@ def test_a_table_is_broadcast_by_its_real_size(spark):
     assert not fits_broadcast(many.where("id % 1000 = 0").withColumn("text", F.repeat(F.lit("x"), 5000)))
 
 
+def test_a_small_file_that_unpacks_to_a_huge_table_is_not_broadcast(spark):
+    table = materialize(spark.range(500_000).withColumn("text", F.repeat(F.lit("x"), 400)))
+    rows = spark.range(10_000_000)
+    assert "BroadcastHashJoin" in plan_of(rows.join(table, "id", "left"))
+    assert "BroadcastHashJoin" not in plan_of(lookup(rows, table, "id"))
+
+
 def test_as_of_join_finds_the_version_of_the_time_in_short_and_long_histories(spark):
     random = Random(1)
     starts = {1: [None, *random.sample(range(1000), 600)], 2: random.sample(range(500, 1000), 200), 3: [None], 4: [400]}

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import or_zero, present
 from tillhouse.functions.money import ratio
 from tillhouse.functions.times import day_of
-from tillhouse.operators.frames import literal_rows
 
 HORIZON_MONTHS = 3
 LOOKS_BACK = 2
@@ -55,23 +54,22 @@ def snapshots(sales: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def fit(standings: DataFrame) -> LogisticRegressionModel:
-    """A logistic regression on the snapshots that lie wholly before the cut-off."""
+def fit(standings: DataFrame) -> LogisticRegressionModel | None:
+    """A logistic regression on the snapshots that lie wholly before the cut-off; none if there are none."""
     past = _with_features(standings.where("looks_back > 0"))
     examples = past.select("features", F.col("churned").cast("double").alias("label"))
-    if examples.isEmpty():
-        # Too short a history to learn from: one blank example of each outcome gives even odds.
-        blank = [([0.0] * len(FEATURES), label) for label in (0.0, 1.0)]
-        examples = literal_rows(standings.sparkSession, blank, "features array<double>, label double")
-        examples = examples.withColumn("features", array_to_vector(F.col("features")))
-    return LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
-
-
-def score(standings: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Each customer's ``churn_probability`` at the cut-off, beside whether they did churn."""
-    return model.transform(_with_features(standings.where("looks_back = 0"))).select(
-        "customer_id", "recency_days", "churned", vector_to_array(F.col("probability"))[1].alias("churn_probability")
-    )
+    return None if examples.isEmpty() else LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
+
+
+def score(standings: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Each customer's ``churn_probability`` at the cut-off, beside whether they did churn.
+
+    A history too short for a model gives even odds.
+    """
+    customers, probability = standings.where("looks_back = 0"), F.lit(0.5)
+    if model:
+        customers, probability = model.transform(_with_features(customers)), vector_to_array(F.col("probability"))[1]
+    return customers.select("customer_id", "recency_days", "churned", probability.alias("churn_probability"))
 
 
 def quality(scores: DataFrame) -> DataFrame:

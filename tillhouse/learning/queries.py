@@ -33,7 +33,8 @@ def churn_scores(
     standings = checkpoint(churn.snapshots(read_table(spark, data_dir, "raw_sales"), cutoff))
     model = churn.fit(standings)
     scores = churn.score(standings, model)
-    save_model(warehouse, "churn", model)
+    if model:
+        save_model(warehouse, "churn", model)
     report_quality(warehouse, "churn", churn.quality(scores))
     return scores
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import clustered, literal_rows
 from tillhouse.operators.sizing import fits_broadcast, hot_keys, key_hash
 
+STREAM_PIECES = 32
+
 
 def lookup(
     rows: DataFrame,
@@ -25,7 +27,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, where)
-    return _salted_join(rows, table, keys, how, where, hot_keys(rows if keys_like is None else keys_like, keys))
+    return _salted_join(rows, table, keys, how, where, rows if keys_like is None else keys_like)
 
 
 def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame], cluster_by: str | None = None) -> DataFrame:
@@ -38,7 +40,7 @@ def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame], cluster_by:
     joined = facts
     for key, dimension in dimensions.items():
         if key not in small:
-            joined = _salted_join(joined, dimension, [key], "left", None, hot_keys(facts, [key]))
+            joined = _salted_join(joined, dimension, [key], "left", None, keys_like=facts)
     if cluster_by:
         joined = clustered(joined, cluster_by)
     for key in small:
@@ -47,19 +49,23 @@ def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame], cluster_by:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: Column | None, hot: Mapping[int, int]
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: Column | None, keys_like: DataFrame
 ) -> DataFrame:
-    """Deal the rows of each hot key out to its pieces, and give every piece a copy of the key's table rows."""
-    if not hot:
-        return _join(rows, table, keys, how, where)
+    """Deal the rows of each hot key out to its pieces, and give every piece a copy of the key's table rows.
+
+    A stream's keys can't be known beforehand, so all of them are cut.
+    """
+    hot, usual_pieces = ({}, STREAM_PIECES) if rows.isStreaming else (hot_keys(keys_like, keys), 1)
+    if not hot and usual_pieces == 1:
+        return _join(rows, table.hint("merge"), keys, how, where)
     cuts = F.broadcast(literal_rows(rows.sparkSession, hot.items(), "_key_hash bigint, _pieces int"))
     is_hot = key_hash(rows, keys) == F.col("_key_hash")
-    pieces = F.coalesce("_pieces", F.lit(1))
+    pieces = F.coalesce("_pieces", F.lit(usual_pieces))
     # The salt is the input partition: it also parts identical rows, and a repeated task repeats it.
     salted = rows.join(cuts, is_hot, "left").select(*rows.columns, (F.spark_partition_id() % pieces).alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     copied = table.join(cuts, is_hot, "left").select(*table.columns, every_salt.alias("_salt"))
-    return _join(salted, copied, [*keys, "_salt"], how, where).drop("_salt")
+    return _join(salted, copied.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, where: Column | None) -> DataFrame:

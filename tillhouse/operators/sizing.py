@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import or_zero
 from tillhouse.session import shuffle_partitions
 
+USUAL_COMPRESSION = 10
+"""Files within the threshold are broadcast as long as they unpack to no more than this many times it."""
+
 BYTES_PER_VALUE = 8
 VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
@@ -19,14 +22,17 @@ PIECES_PER_PARTITION = 4
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark's estimate is far too high after a join, filter or aggregation, so a table that fails by the
-    estimate is measured. That costs a pass over the small side and may save a shuffle of the large one.
+    Spark's estimate is far too high after a join, filter or aggregation, and far too low for files that
+    compress well. So all but tiny tables are measured: that costs a pass over the small side, and may save
+    a shuffle of the large one or keep a huge table out of every executor's memory.
     """
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     if limit < 0:
         return False
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= limit or _measured_bytes(table) <= limit
+    if estimate * USUAL_COMPRESSION <= limit:
+        return True
+    return _measured_bytes(table) <= (limit * USUAL_COMPRESSION if estimate <= limit else limit)
 
 
 def _measured_bytes(table: DataFrame) -> int:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.columns import any_of, present, summed
-from tillhouse.functions.money import net_revenue
 from tillhouse.functions.times import day_of
 from tillhouse.models.enrichment import Dimensions
 from tillhouse.operators.lookup import star_join
@@ -93,14 +92,13 @@ class DailyRevenue(SalesJob):
 
     def __init__(self, warehouse: Warehouse, inbox: str, products: DataFrame):
         super().__init__(inbox, warehouse.table(MARTS, "daily_revenue"))
-        self.joins_in_place = fits_broadcast(products)
-        self.products = F.broadcast(products) if self.joins_in_place else products
+        self.products = products
 
     def apply(self, batch: DataFrame, notes: Notes) -> None:
         self.table.replace(batch, notes)
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        if not self.joins_in_place:
+        if not fits_broadcast(self.products):
             return super()._start(**trigger)
         # Only the tasks' subtotals are shuffled, and each partition costs a state file per batch.
         with setting(self.table.spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
@@ -108,12 +106,12 @@ class DailyRevenue(SalesJob):
 
     def _into_table(self, sales: DataFrame) -> DataStreamWriter:
         totals = (
-            sales.join(self.products, "product_id", "left")
+            priced_lines(sales, self.products)
             .groupBy(day_of("sales_date").alias("sales_day"), "category_id")
             .agg(
                 F.count("*").alias("line_count"),
                 F.sum("quantity").alias("units"),
-                F.sum(net_revenue()).alias("net_revenue"),
+                *summed("net_revenue"),
                 F.count_if(_delay_days() > 1).alias("late_lines"),
             )
         )
