@@ -160,7 +160,11 @@ def test_winners_are_whole_rows_with_nulls_lowest(spark):
     assert rows_of(least_row(rows, ["key"])) == [(None, "b", None), (1, None, 2)]
 
 
-def test_distinct_counts_are_those_of_a_plain_cube(spark):
-    rows = skewed(spark, 4000).selectExpr("key", "nullif(id % 4, 0) AS a", "string(nullif(id % 7, 1)) AS b")
-    expected = rows.cube("a", "b").agg(F.grouping_id(), F.count_distinct("key"))
-    assert rows_of(count_distinct_in_cube(rows, ["a", "b"], "key", "keys")) == rows_of(expected)
+@pytest.mark.parametrize("members", [7, 131])
+def test_distinct_counts_are_those_of_a_plain_cube(spark, members):
+    rows = skewed(spark, 4000).selectExpr(
+        "key", "string(id DIV 9) AS tag", "nullif(id % 4, 0) AS a", f"string(nullif(id % {members}, 1)) AS b"
+    )
+    expected = rows.cube("a", "b").agg(F.grouping_id(), F.count_distinct("key"), F.count_distinct("tag"))
+    counted = count_distinct_in_cube(rows, ["a", "b"], list(map(str, range(members))), keys="key", tags="tag")
+    assert rows_of(counted) == rows_of(expected)

@@ -3,31 +3,57 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import present
+from tillhouse.functions.columns import nested_literal, or_zero, summed
 
+WORD_BITS = 64
 
-def count_distinct_in_cube(rows: DataFrame, dimensions: Sequence[str], value: str, name: str) -> DataFrame:
-    """What ``rows.cube(*dimensions)`` gives for ``grouping_id()`` and, as ``name``, ``count_distinct(value)``.
 
-    Values that occur in the same cells count towards the same totals. So each value is first reduced to its
-    set of cells, which is no larger than the cube, and one value stands in for all that have its set.
+def count_distinct_in_cube(
+    rows: DataFrame, dimensions: Sequence[str], members: Sequence[str], **counted: str
+) -> DataFrame:
+    """What ``rows.cube(*dimensions)`` gives for ``grouping_id()`` and each ``counted`` column's distinct count.
+
+    The last dimension must be text with few values, all of them null or among ``members``. Each counted
+    value is first reduced to one bit per member that it occurs with. Only these bits are then copied into
+    the totals of the other dimensions, and values with equal bits are counted together.
     """
-    stand_ins = (
-        rows.where(present(value))
-        .groupBy(value)
-        .agg(F.sort_array(F.collect_set(F.struct(*dimensions))).alias("cells"))
-        .groupBy("cells")
-        .agg(F.min(value).alias("stand_in"), F.count("*").alias("stands_for"))
-        .select("stand_in", "stands_for", F.inline("cells"))
+    *others, last = dimensions
+    values = list(counted.values())
+    listed = nested_literal(list(members), "array<string>")
+    words = _one_bit(or_zero(F.array_position(listed, F.col(last))), len(members) + 1)
+    all_bits = [F.bit_or(word).alias(word) for word in words]
+    totals = [[*values, *kept] for size in range(len(others) + 1) for kept in combinations(others, size)]
+    tally = (
+        rows.withColumns(words)
+        .groupingSets([[value, *others] for value in values], *values, *others)
+        .agg(*all_bits)
+        .groupingSets(totals, *values, *others)
+        .agg(F.grouping_id().alias("totalled"), *all_bits)
+        .groupBy(*others, "totalled", *words)
+        .agg(*(F.count(value).alias(name) for name, value in counted.items()))
     )
-    each = ["stand_in", "stands_for"]
-    groupings = [[*each, *kept] for size in range(len(dimensions) + 1) for kept in combinations(dimensions, size)]
+    # Bit 0 stands for null, and the number -1 for the total over all members.
+    bit = F.col("bit")
+    is_set = F.getbit(F.get(F.array(*words), F.floor(bit / WORD_BITS).cast("int")), bit % WORD_BITS) == 1
     return (
-        stand_ins.groupingSets(groupings, *each, *dimensions)
-        .agg(F.grouping_id().alias("grouping_id"))
-        .groupBy(*dimensions, "grouping_id")
-        .agg(F.sum("stands_for").alias(name))
+        tally.withColumn("bit", F.explode(F.sequence(F.lit(-1), F.lit(len(members)))))
+        .where(F.when(bit < 0, True).otherwise(is_set))
+        .groupBy(
+            *others,
+            F.get(listed, bit - 1).alias(last),
+            (F.col("totalled") * 2 + (bit < 0).cast("int")).alias("grouping_id"),
+        )
+        .agg(*summed(*counted))
     )
+
+
+def _one_bit(number: Column, bits: int) -> dict[str, Column]:
+    """Enough 64-bit words for so many ``bits``, with only the one of the given number set."""
+    in_its_word = F.call_function("shiftleft", F.lit(1).cast("bigint"), (number % WORD_BITS).cast("int"))
+    return {
+        f"_word_{first}": F.when(number.between(first, first + WORD_BITS - 1), in_its_word).otherwise(0)
+        for first in range(0, bits, WORD_BITS)
+    }

@@ -5,23 +5,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import AS_OF
-from tillhouse.models.graph import MODELS, define_models
+from tillhouse.models.graph import DIMENSIONS, MODELS, define_models
 from tillhouse.models.staging import Staging
 from tillhouse.quality import arrivals, audits, cleansing, findings
 from tillhouse.quality.checks import run_checks
 from tillhouse.quality.declared import BUSINESS_RULES, MODEL_CHECKS, checks_of
 from tillhouse.quality.profile import profile_tables
+from tillhouse.session import run_for_each
 from tillhouse.sources.folder import read_raw_tables, read_table, read_tables
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import MARTS, Warehouse
 
 
 def check_suite(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF) -> DataFrame:
     """The failures of each of the 46 checks declared on the twelve models."""
-    models = define_models(read_raw_tables(spark, data_dir), Staging(as_of), *MODELS)
-    # Several checks read the wide table, so it is joined once, for just the columns that they need.
-    checked = sorted({check.column for check in checks_of("fct_sales")})
-    models["fct_sales"] = materialize(models["fct_sales"].select(*checked))
+    staging, wide = Staging(as_of), MODELS["fct_sales"]
+    sources = [name for name, model in MODELS.items() if model.layer != MARTS]
+    models = define_models(read_raw_tables(spark, data_dir), staging, *sources)
+    # Several checks read each mart, so it is joined once; the wide table for just the columns that they need.
+    dimensions = run_for_each(spark, lambda model: materialize(model.define(models, staging)), DIMENSIONS)
+    models.update((model.name, rows) for model, rows in zip(DIMENSIONS, dimensions))
+    checked = sorted({check.column for check in checks_of(wide.name)})
+    models[wide.name] = materialize(wide.define(models, staging).select(*checked))
     return run_checks(models, MODEL_CHECKS)
 
 

@@ -7,13 +7,14 @@ counted into ``copies`` and used as a weight, so they cost nothing however many
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import or_zero, present, summed
+from tillhouse.functions.columns import present, summed
 from tillhouse.functions.money import multiple, ratio
 from tillhouse.functions.times import year_of
 from tillhouse.operators.cubes import count_distinct_in_cube
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.reports.lines import priced_lines
+from tillhouse.session import run_together
 from tillhouse.storage.scratch import materialize
 
 ROLLUP_LEVELS = ("city", "country", "total")
@@ -56,29 +57,30 @@ def market_rollup(sales: DataFrame, products: DataFrame, customers: DataFrame, l
     )
 
 
-def revenue_cube(sales: DataFrame, products: DataFrame, customers: DataFrame, locations: DataFrame) -> DataFrame:
+def revenue_cube(sales: DataFrame, catalogue: DataFrame, customers: DataFrame, locations: DataFrame) -> DataFrame:
     """Lines, invoices, customers and revenue by year, country and category, and with any of these totalled.
 
-    ``products`` have their ``category_name``. The sums are rolled up from the finest cells, and the two
-    distinct counts are made separately; a plain cube would turn every line into 24 rows.
+    ``catalogue`` has each product's price and ``category_name``. The sums are rolled up from the finest cells,
+    and the distinct counts are made separately; a plain cube would turn every line into 24 rows.
     """
-    placed = lookup(sales, materialize(_markets(customers, locations, "market_country")), "customer_id")
+    markets, products = run_together(
+        sales.sparkSession,
+        lambda: materialize(_markets(customers, locations, "market_country")),
+        lambda: materialize(catalogue),
+    )
+    placed = lookup(sales, markets, "customer_id")
     lines = priced_lines(placed, products).withColumn("sales_year", year_of("sales_date"))
-    spend = materialize(
-        lines.groupBy("customer_id", *CUBE).agg(_weighted_count(F.lit(1)).alias("line_count"), _weighted_net())
+    cells = lines.groupBy(*CUBE).agg(_weighted_count(F.lit(1)).alias("line_count"), _weighted_net())
+    sums = cells.cube(*CUBE).agg(F.grouping_id().alias("grouping_id"), *summed("line_count", "net_revenue"))
+    categories = [name for (name,) in products.select("category_name").dropna().distinct().collect()]
+    distinct = count_distinct_in_cube(
+        lines, list(CUBE), categories, invoices="transaction_number", customers="customer_id"
     )
-    sums = summed("line_count", "net_revenue")
-    figures = [
-        spend.groupBy(*CUBE).agg(*sums).cube(*CUBE).agg(F.grouping_id().alias("grouping_id"), *sums),
-        count_distinct_in_cube(lines, list(CUBE), "transaction_number", "invoices"),
-        count_distinct_in_cube(spend, list(CUBE), "customer_id", "customers"),
-    ]
     bits = zip(CUBE.values(), reversed(range(len(CUBE))))
     return (
-        union_all(figures)
+        union_all([sums, distinct])
         .groupBy(*CUBE, *((F.getbit("grouping_id", F.lit(bit)) == 1).alias(flag) for flag, bit in bits))
         .agg(*summed("line_count", "invoices", "customers", "net_revenue"))
-        .withColumns({name: or_zero(name) for name in ("invoices", "customers")})
     )
 
 
