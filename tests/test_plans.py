@@ -75,6 +75,15 @@ def test_a_failed_check_stops_only_what_depends_on_it_and_the_run_can_be_resumed
     assert values_of(warehouse.read(MARTS, "fct_sales"), "unit_price") == [3, 3]
 
 
+def test_a_gated_build_that_raises_still_reports_how_far_it_got(warehouse, tmp_path, monkeypatch):
+    use_raw_tables(warehouse, tmp_path / "raw")
+    monkeypatch.setattr(MODELS["dim_products"], "transform", lambda products, categories: failing_midway(products))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        build_with_gates(warehouse)
+    unfinished = warehouse.read(QUALITY, RUN_REPORT).where("status <> 'passed'")
+    assert values_of(unfinished, "model") == ["dim_products", "fct_sales"]
+
+
 def test_the_daily_job_retries_a_failed_step_and_loads_no_file_twice(spark, warehouse, tmp_path, monkeypatch):
     copy_history(warehouse, read_raw_tables(spark, write_data_folder(tmp_path / "history", clean_tables())))
     new_files = {

@@ -68,10 +68,19 @@ def demand_forecast(
     return stored
 
 
-def customer_lifetime_value(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def customer_lifetime_value(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The net revenue that each customer is expected to bring in the next year and in all the time to come."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     sales, products, customers = read_tables(spark, data_dir, "raw_sales", "raw_products", "raw_customers")
-    return lifetime_value.lifetime_values(lifetime_value.monthly_spend(sales, products, as_of), customers)
+    spend = materialize(lifetime_value.monthly_spend(sales, products, as_of))
+    values, _ = run_together(
+        spark,
+        lambda: warehouse.publish_table(LEARNING, "lifetime_value", lifetime_value.lifetime_values(spend, customers)),
+        lambda: report_quality(warehouse, "lifetime_value", lifetime_value.quality(spend, customers)),
+    )
+    return values
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
