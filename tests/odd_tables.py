@@ -13,9 +13,12 @@ TEXTS = [None, "", "   ", " jean-luc O'BRIEN ", "\tTAB\t", "a\xa0b", "ÉCOLE  é
 FIRST_NAMES = [None, "", " ann ", "ANN", "anne", "Änne", "hannah", "😀n"]
 LAST_NAMES = [None, " ", "lee", "Lee ", "leigh", "le e"]
 ADDRESSES = [None, "", " Unknown ", "1 Elm St", " 1 ELM ST", "2 Oak Rd", "2  Oak Rd", "long " * 900]
-CUSTOMER_IDS = [None, -3, 0, 2**62, *range(1, 25)]
+CUSTOMER_IDS = [None, -(2**63), 0, 2**63 - 1, *range(1, 25)]
 SALE_TIMES = [
     None,
+    "0001-01-01 00:00:00",
+    "1200-01-01 00:00:00",
+    "1969-12-31 23:59:59.9995",
     "2000-01-01 00:00:00",
     "2023-10-01 00:30:00.123456",
     "2024-02-29 23:59:59.999999",
@@ -53,7 +56,7 @@ CUSTOMER_VALUES = {
 PRODUCT_VALUES = {
     "product_id": [None, -1, *range(1, 11)],
     "product_name": TEXTS,
-    "price": [None, 0, "-1.5", "0.0001", "2.5", "2.5", "19.9999", "98765432.1234"],
+    "price": [None, 0, "-1.5", "0.0001", "2.5", "2.5", "19.9999", "98765432.1234", "99999999999999.9999"],
     "category_id": [None, 1, 2, 3, 99],
     "product_class": [None, "", " PREMIUM", "premium", "economy"],
     "modify_date": SALE_TIMES,
@@ -66,8 +69,8 @@ SALE_VALUES = {
     "sales_person_id": [None, 1, 2, 3, 4, 5, 99],
     "customer_id": [*[1] * 10, *CUSTOMER_IDS[:20], 99],
     "product_id": [None, -1, 99, *range(1, 10)],
-    "quantity": [None, 0, -2, 1, 1, 1, 2, 3, 40_000],
-    "discount": [None, 0, 0, 0, "0.1", "0.3333", "-0.05", 1, "1.5"],
+    "quantity": [None, 0, -2, 1, 1, 1, 2, 3, 40_000, 2**31 - 1, -(2**31)],
+    "discount": [None, 0, 0, 0, "0.1", "0.3333", "-0.05", 1, "1.5", "-9.9999"],
     "total_price": [None, 0, "2.5", "2.49", "2.5101", "-3"],
     "sales_date": SALE_TIMES,
     "transaction_number": [None, "", " ", "t1", "T1 ", *(f"T{number}" for number in range(60))],

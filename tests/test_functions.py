@@ -110,10 +110,15 @@ def test_net_revenue_is_exact_and_unknown_without_a_discount(spark):
 
 def test_amounts_keep_eight_places_or_raise(spark):
     schema, rows = "a decimal(38,8), n bigint", [(Decimal("123456789012.00000001"), 3)]
-    assert evaluate(spark, schema, rows, money.multiple("a", "n")) == [Decimal("370370367036.00000003")]
     assert evaluate(spark, schema, rows, money.difference("a", "n")) == [Decimal("123456789009.00000001")]
+    multiples = {
+        rows[0]: Decimal("370370367036.00000003"),
+        (Decimal(f"-{10**25}.99999999"), 3): Decimal(f"-{3 * 10**25 + 2}.99999997"),
+        (Decimal("-0.00000001"), 10**18 + 1): Decimal(f"-{10**10}.00000001"),
+    }
+    assert_maps(spark, schema, money.multiple("a", "n"), multiples)
     with pytest.raises(ArithmeticException):
-        evaluate(spark, schema, [(Decimal(10**25), 3)], money.multiple("a", "n"))
+        evaluate(spark, schema, [(Decimal(10**25), 10**6)], money.multiple("a", "n"))
 
 
 def test_ratio(spark):

@@ -36,8 +36,9 @@ def difference(amount: ColumnOrName, other: ColumnOrName) -> Column:
 
 
 def multiple(amount: ColumnOrName, count: ColumnOrName) -> Column:
-    """An amount taken ``count`` times."""
-    return as_column(amount).cast("decimal(26,8)") * as_column(count).cast("decimal(11,0)")
+    """An amount taken ``count`` times. Its whole part and its fraction are multiplied apart."""
+    times = as_column(count)
+    return (F.floor(amount) * times).cast("decimal(29,0)") + F.pmod(amount, F.lit(1)) * times
 
 
 def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
