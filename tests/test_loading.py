@@ -30,10 +30,11 @@ def loaded_ids(warehouse):
 
 def test_records_are_typed_and_know_their_file_and_day(warehouse, tmp_path):
     line = '-1,,"",4,"5",0.25,12.3456,2023-10-01 00:30:00.120," a,""b"" "'
-    landing = land(tmp_path / "in box", {"sales/a b/c+d%20é.csv": csv_text(SALES, line, line_end="\r\n")})
+    path = "sales/a b/c+d%20é[10:30].csv"
+    landing = land(tmp_path / "in box", {path: csv_text(SALES, line, line_end="\r\n")})
     load_feed(warehouse, landing, SALES, DAY)
     values = (-1, None, None, 4, 5, Decimal("0.25"), Decimal("12.3456"), datetime(2023, 10, 1, 0, 30, 0, 120000))
-    assert rows_of(RawTable(warehouse, SALES).read()) == [(*values, ' a,"b" ', DAY, "sales/a b/c+d%20é.csv")]
+    assert rows_of(RawTable(warehouse, SALES).read()) == [(*values, ' a,"b" ', DAY, path)]
 
 
 def test_each_file_is_loaded_once_even_if_it_arrives_with_an_old_time(warehouse, tmp_path):
@@ -102,6 +103,15 @@ def test_lines_are_numbered_right_when_a_file_is_read_by_many_tasks(spark, wareh
     assert loaded_ids(warehouse) == sorted(set(range(4, 402)) - bad)
 
 
+def test_a_line_that_the_csv_parser_cannot_take_is_a_fault_like_any_other(warehouse, tmp_path):
+    run_together = "\r".join(map(sales_line, range(5000)))
+    lines = [run_together, f"{sales_line(1)}{chr(0xFFFF)}x", sales_line(2), f'3,,,,,,,,"{"," * 50_000}"']
+    records = load_with_quarantine(warehouse, land(tmp_path, {"sales/a.csv": csv_text(SALES, *lines)}), SALES, DAY)
+    outcomes = [(2, "bad_field_count"), (3, "bad_value"), (4, LOADED), (5, LOADED)]
+    assert rows_of(records, "line_number", "outcome") == outcomes
+    assert values_of(quarantine_table(warehouse, SALES).read(), "rejected_text") == lines[:2]
+
+
 def test_every_record_ends_in_one_table_once_also_after_a_stop(warehouse, tmp_path, monkeypatch):
     landing = land(tmp_path, {"sales/a.csv": sales_file(1, "two"), "sales/b.csv": f"id\n{sales_line(3)}"})
     with monkeypatch.context() as patch, pytest.raises(TypeError):

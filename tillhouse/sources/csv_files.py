@@ -4,6 +4,8 @@ Files are scanned as splittable text: one huge file spreads over as many tasks a
 As with every Spark file source, names that start with a dot or an underscore count as work in progress.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -12,7 +14,7 @@ from tillhouse.functions.columns import or_zero
 from tillhouse.functions.sql_text import quoted
 from tillhouse.operators.frames import literal_rows
 from tillhouse.sources.folder import ANY_FILE_AGE
-from tillhouse.sources.schemas import Feed, ddl
+from tillhouse.sources.schemas import CsvFormat, Feed, ddl
 from tillhouse.storage.folder import Folder
 
 # What a line is, taken by itself. A header is never a record, because no column name is a number.
@@ -28,6 +30,13 @@ SPELLINGS = {
     "timestamp_ntz": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?",
 }
 
+# What from_csv can't take: it raises on so many fields, and it ends a line at this non-character.
+MAX_FIELDS = 20_480
+NON_CHARACTER = chr(0xFFFF)
+
+# On a mounted disk Hadoop looks for a checksum file beside each file, which fails if the name has a colon.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 SOUND_FILE = "header_ok AND malformed_records = 0"
 
 
@@ -38,7 +47,7 @@ class FeedFolder:
         self.spark = spark
         self.feed = feed
         self.folder = Folder(spark, f"{landing}/{feed.name}")
-        self._options = {"pathGlobFilter": feed.csv.file_pattern, "recursiveFileLookup": "true"}
+        self._options = {"pathGlobFilter": feed.csv.file_pattern, "recursiveFileLookup": "true", **NO_CHECKSUM_FILES}
 
     def files(self) -> DataFrame:
         """``file_path`` and ``modified_at`` of the files that aren't empty, without opening any."""
@@ -88,7 +97,7 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's typed columns and each line's ``kind``: a record, the header, empty, or its fault."""
     options = {"sep": feed.csv.separator, "quote": feed.csv.quote, "escape": feed.csv.quote}
     texts = ddl({**{f"{name}_text": "string" for name in feed.columns}, "misfit": "string"})
-    split = F.from_csv("text", texts, {**options, "columnNameOfCorruptRecord": "misfit"})
+    split = F.from_csv(_safe_to_split(feed.csv), texts, {**options, "columnNameOfCorruptRecord": "misfit"})
     # Spark pushes no filter through a generator, so each line is split once however it is used later.
     fields = lines.select("*", F.inline(F.array(split)))
     typed = fields.selectExpr("*", *(_typed_value(name, data_type) for name, data_type in feed.columns.items()))
@@ -98,12 +107,23 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         F.when(F.col("text") == "", EMPTY)
         .when(F.isnotnull("misfit"), BAD_FIELD_COUNT)
         .when(names_match, HEADER)
-        .when(value_lost, BAD_VALUE)
+        .when(value_lost | F.col("text").contains(NON_CHARACTER), BAD_VALUE)
         .otherwise(RECORD)
     )
     return typed.select(*lines.columns, *feed.columns, kind.alias("kind"))
 
 
+def _safe_to_split(csv: CsvFormat) -> Column:
+    """The line, or for one that is faulty anyway and would upset ``from_csv``, a harmless one that is as faulty."""
+    quote = re.escape(csv.quote)
+    outside_quotes = F.regexp_replace("text", f"{quote}[^{quote}]*{quote}", "")
+    separators = F.regexp_count(outside_quotes, F.lit(re.escape(csv.separator)))
+    too_wide = (F.octet_length("text") >= MAX_FIELDS) & (separators >= MAX_FIELDS)
+    return F.when(too_wide, F.repeat(F.lit(csv.separator), MAX_FIELDS - 1)).otherwise(
+        F.replace("text", F.lit(NON_CHARACTER), F.lit("?"))
+    )
+
+
 def _typed_value(name: str, data_type: str) -> str:
     if data_type == "string":
         return f"{name}_text AS {name}"
