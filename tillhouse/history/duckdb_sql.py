@@ -63,7 +63,7 @@ GROUP BY ALL"""
 
 _PRICED = """
 WITH entries AS (
-    SELECT product_id, modify_date, coalesce(modify_date, '0001-01-01') AS start, max(price) AS price
+    SELECT product_id, modify_date, coalesce(modify_date, '-infinity') AS start, max(price) AS price
     FROM (FROM raw_products UNION ALL BY NAME FROM product_updates) WHERE price NOTNULL GROUP BY ALL),
 priced AS (
     SELECT s.*, price, modify_date, quantity::DECIMAL(19, 0) * (1 - discount) AS paid_units,
