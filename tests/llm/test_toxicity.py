@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_DOCUMENTS, assert_other_columns_kept, documents, in_order, made_up_words
-from tests.support import rows_of
+from tests.support import rows_of, values_of
 from tillhouse.llm.grammar import ABUSE, abuse_grammar, cascade
 from tillhouse.llm.toxicity import ClauseFinder, learn_lexicon, score_toxicity
 from tillhouse.operators.frames import literal_rows
@@ -71,15 +71,23 @@ def test_a_clause_is_weighed_in_its_context(grammar, text, expected):
     assert [(clause["kind"], pytest.approx(clause["weight"])) for clause in clauses] == expected
 
 
-def test_a_stem_is_learned_and_its_bystanders_are_not(spark):
-    random, rows = Random(14), []
-    for n in range(200):
-        insults = [f"zorb{random.choice('aeiou')}{n}", *(["bystander"] if n < 30 else [])] if n % 5 == 0 else []
-        rows.append((n, " ".join(made_up_words(random, 30, 200) + insults)))
-    known = [(n, int(n % 5 == 0)) for n in range(200)] + [(0, 0), (None, 1), (1, None), (9001, 1), (9007, 0), (777, 1)]
+def test_stems_are_as_strong_as_they_are_alone(spark):
+    def marked_words(n):
+        if n % 5:
+            return ["grumble"] * (n % 20 == 1)
+        if n < 60:
+            return ["bystander", *[f"zorb{n}"] * 40]
+        return [f"zorb{n}"] if n < 300 else ["grumble"] * 3
+
+    random = Random(14)
+    rows = [(n, " ".join(made_up_words(random, 30, 200) + marked_words(n))) for n in range(500)]
+    known = [(n, int(n % 5 == 0)) for n in range(500)] + [(0, 0), (None, 1), (1, None), (9001, 1), (9007, 0), (777, 1)]
     docs = documents(spark, [*rows, *ODD_DOCUMENTS])
-    assert learn_lexicon(docs, labels(spark, known)) == {"zorb": 40 / 41}
-    assert 0.7 <= learn_lexicon(docs, labels(spark, known), max_examples=60)["zorb"] < 40 / 41
+    lexicon = learn_lexicon(docs, labels(spark, known))
+    assert lexicon.keys() == {"zorb", "grumble "}
+    unseen = documents(spark, enumerate(["Zorbish", "Grumble.", "Grumble. Grumble.", "Bystander"]))
+    assert values_of(score_toxicity(unseen, lexicon).where("score >= 0.5"), "doc_id") == [0, 2]
+    assert learn_lexicon(docs, labels(spark, known), max_examples=5) == {}
 
 
 def test_clauses_add_up_and_odd_rows_score_zero(spark):

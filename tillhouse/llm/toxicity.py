@@ -1,6 +1,8 @@
 """Toxicity scores from a weighted grammar of clauses, whose lexicon of insults is learned from labels."""
 
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -10,15 +12,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import text_function, unwrapped, whole_text, wrapped
-from tillhouse.llm.grammar import INSULT, PICKABLE, SLIGHT, WORD, WORDS, Transducer, abuse_grammar, matched_clauses
+from tillhouse.llm.grammar import (
+    ABUSE,
+    INSULT,
+    PICKABLE,
+    SLIGHT,
+    UNAIMED_WEIGHTS,
+    WORD,
+    WORDS,
+    Transducer,
+    abuse_grammar,
+    matched_clauses,
+)
 from tillhouse.llm.words import ASCII_NON_ALPHANUMERIC, Words, byte_roles, offsets_of
 from tillhouse.llm.workspace import workspace
-from tillhouse.operators.lookup import lookup
 
 Lexicon = Mapping[str, float]
 """Beginnings of insulting words, with strengths up to 1. One that ends in a space is a whole word."""
 
 STEM_LENGTHS = range(3, 9)
+
+MIN_EVIDENCE = 9.0
+"""The log-likelihood ratio by which a stem's texts must be more toxic than the others."""
+
+MIN_CHANCE = 0.1
+"""A stem that is less likely than this to make a text toxic is left out of the lexicon."""
+
+MANY_INSULTS = 30
+"""Beyond so many insults in a text, one more says nothing about any of them."""
+
+STEMS = pa.list_(pa.string())
 CLAUSES = pa.list_(pa.struct([("kind", pa.string()), ("weight", pa.float64()), ("words", pa.string())]))
 
 WORDS_AND_MARKS = byte_roles(ASCII_NON_ALPHANUMERIC, alone=b'",;:.!?\n')
@@ -32,15 +55,13 @@ RESPELLINGS = (
 )
 
 
-def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, min_strength: float = 0.7, min_texts: int = 2
-) -> dict[str, float]:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_stems: int = 5_000) -> Lexicon:
     """The word stems that mark toxic texts, learned from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    It reads the whole texts of at most ``max_examples`` labelled documents, chosen by a hash of their id. A
-    stem's strength is the share of toxic texts among those that hold it, with one more clean text assumed.
-    Every toxic text is credited to its strongest stem, so words that merely stand beside an insult earn
-    nothing. The stems of ``min_strength`` that explain ``min_texts`` are kept: fewer than there are examples.
+    It reads the whole texts of at most ``max_examples`` labelled documents, chosen by a hash of their id, and
+    takes up to ``max_stems`` stems that are mostly, and beyond chance, in toxic ones. Each is then given the
+    likeliest chance that one occurrence makes a text toxic. That is high for a word that does so alone, lower
+    for one that clean texts use too, and near zero for one that only ever stands among many insults.
 
     Null labels, null ids and labels without a document are ignored. An id with both labels counts as toxic,
     and equal texts count once. Without toxic examples the lexicon is empty.
@@ -51,20 +72,37 @@ def learn_lexicon(
     chosen = F.broadcast(drawn.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     labelled = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text")).join(chosen, "doc_id")
 
-    def stems_of(examples: DataFrame) -> DataFrame:
-        stems = text_function(lambda: _stems, pa.list_(pa.string()), F.col("text"))
-        listed = examples.select(F.xxhash64("text").alias("example"), "toxic", stems.alias("stems"))
-        return listed.select("example", "toxic", F.explode("stems").alias("stem"))
-
     with workspace(docs.sparkSession) as store:
         examples = store(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-        strength = (F.count_if("toxic") / (F.count("*") + 1)).alias("strength")
-        strong = store(stems_of(examples).groupBy("stem").agg(strength).where(F.col("strength") >= min_strength))
-        # Among equally strong stems the longest claims the least about unseen words.
-        strongest = F.max(F.struct("strength", F.length("stem"), "stem")).alias("best")
-        held = lookup(store(stems_of(examples.where("toxic"))), strong, "stem", "inner")
-        credits = held.groupBy("example").agg(strongest).groupBy("best.stem", "best.strength").count()
-        return dict(sorted(credits.where(F.col("count") >= min_texts).drop("count").collect()))
+        matching = partial(_matches, pa.array(_telling_stems(examples, max_stems), pa.string()))
+        matched = examples.select("toxic", text_function(lambda: matching, STEMS, F.col("text")).alias("stems"))
+        insults = F.least(F.size("stems"), F.lit(MANY_INSULTS)).alias("insults")
+        occurrences = matched.select(F.explode("stems").alias("stem"), "toxic", insults)
+        by_stem = defaultdict(list)
+        for stem, *counted in sorted(occurrences.groupBy(*occurrences.columns).count().collect()):
+            by_stem[stem].append(counted)
+    chances = {stem: _likeliest_chance(*np.array(counted).T) for stem, counted in by_stem.items()}
+    return {stem: min(chance / UNAIMED_WEIGHTS[ABUSE], 1.0) for stem, chance in chances.items() if chance >= MIN_CHANCE}
+
+
+def _telling_stems(examples: DataFrame, max_stems: int) -> list[str]:
+    """The stems with most evidence first, and among equals the longest, which claims least about unseen words."""
+    toxic, texts = F.count_if("toxic"), F.count("*")
+    (usual,) = examples.agg((toxic + 1) / (texts + 2)).first()
+    share = toxic / (texts + 1)
+    evidence = toxic * F.log(share / usual) + (texts - toxic) * F.log((1 - share) / (1 - usual))
+    listed = examples.select("toxic", text_function(lambda: _stems, STEMS, F.col("text")).alias("stems"))
+    held = listed.select("toxic", F.explode("stems").alias("stem"))
+    judged = held.groupBy("stem").agg(share.alias("share"), evidence.alias("evidence"))
+    telling = judged.where((F.col("share") >= max(usual, 0.5)) & (F.col("evidence") >= MIN_EVIDENCE))
+    return [row.stem for row in telling.orderBy(F.desc("evidence"), F.length("stem").desc(), "stem").take(max_stems)]
+
+
+def _likeliest_chance(toxic: np.ndarray, insults: np.ndarray, occurrences: np.ndarray) -> float:
+    """From a stem's occurrences, by their text's label and number of insults, with one more in a clean text."""
+    harmless = np.arange(1, 100)[:, None] / 100
+    likelihood = np.where(toxic, np.log(1 - harmless**insults) / insults, np.log(harmless)) @ occurrences
+    return 1 - harmless[np.argmax(likelihood + np.log(harmless[:, 0]))].item()
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame:
@@ -109,6 +147,14 @@ def _stems(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(list(map(len, held))), stems.dictionary.take(pa.concat_arrays(held)))
 
 
+def _matches(stems: pa.Array, texts: pa.Array) -> pa.Array:
+    """For each text, the first of ``stems`` that each of its words begins with, if any."""
+    words, distinct, codes = _tokens(texts)
+    first = pc.min_element_wise(*(pc.index_in(own, stems) for own in _beginnings(distinct))).take(codes)
+    matching = np.flatnonzero(first.is_valid())
+    return pa.ListArray.from_arrays(np.searchsorted(matching, words.bounds), stems.take(first.drop_null()))
+
+
 class ClauseFinder:
     """Runs the grammar over texts, line by line. A line without a word that could be picked has no path to find."""
 
