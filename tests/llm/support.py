@@ -18,7 +18,7 @@ ODD_DOCUMENTS: list[Document] = [
     (9002, ""),
     (9003, " \t\r\n\n\n"),
     (9004, "word"),
-    (9005, "Zoë’s İ ſ ǅ 漢字 🙂 \x00 \x1c \x85 a b ￿"),
+    (9005, "Zoë’s İ ſ ǅ 漢字 🙂 \x00 \x1c \x85 a\xa0b \uffff"),
     (9006, "x" * 30_000),
     (9007, "the very same row"),
     (9007, "the very same row"),

@@ -29,7 +29,8 @@ def views(examples):
 
 
 def test_each_participant_is_the_assistant_once(spark):
-    rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi 🙂"), (1, 2, "bo", "Yo"), (1, 3, "cy", "A:;"), (1, 4, "ann", "Bye")]
+    rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi 🙂"), (1, 2, "bo", "Yo")]
+    rows += [(1, 3, "cy", "A:;"), (1, 4, "ann", "Bye")]
     assert views(rotate_perspectives(turns(spark, rows), template=BRIEF)) == {
         (1, "ann"): ("S:Be kind; A:Hi 🙂; U bo:Yo; U cy:A:;; A:Bye; ", ["Hi 🙂;", "Bye;"]),
         (1, "bo"): ("S:Be kind; U ann:Hi 🙂; A:Yo; U cy:A:;; U ann:Bye; ", ["Yo;"]),

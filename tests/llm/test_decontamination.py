@@ -60,8 +60,9 @@ def test_hits_and_items_are_those_of_a_plain_search(spark, block_bytes):
 
 def test_spans_are_cut_and_mostly_copied_documents_rejected(spark):
     items = benchmark(spark, [(1, "What is the boiling point of water?")])
-    rows = [(1, "Quiz night! WHAT is the boiling-point? Nobody in the room knew."), (2, "so, point of water"), (3, None)]
-    result = decontaminate(documents(spark, [*rows, (4, "what is"), (5, "the water")]), items, min_words=3)
+    rows = [(1, "Quiz night! WHAT is the boiling-point? Nobody in the room knew."), (2, "so, point of water")]
+    rows += [(3, None), (4, "what is"), (5, "the water")]
+    result = decontaminate(documents(spark, rows), items, min_words=3)
     assert rows_of(result, "doc_id", "text", "rejected") == [
         (1, "Quiz night! Nobody in the room knew.", False),
         (2, "so, ", True),

@@ -56,7 +56,7 @@ def test_every_id_lies_in_one_piece_and_only_overlong_documents_are_cut(spark):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
         expected += [(doc_id, start, len(ids), ids[start : start + WINDOW]) for start in range(0, len(ids), WINDOW)]
     pieces = packing().pieces(documents(spark, corpus())).collect()
-    found = [(piece.doc_id, piece.start, piece.doc_tokens, np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces]
+    found = [(row.doc_id, row.start, row.doc_tokens, np.frombuffer(row.ids, "<u4").tolist()) for row in pieces]
     assert in_order(found) == in_order(expected)
     assert sum(piece.length for piece in pieces) > 0.97 * WINDOW * len(by_sequence(pieces))
 

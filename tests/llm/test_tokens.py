@@ -19,8 +19,8 @@ from tillhouse.llm.vocabulary import Encoder, Vocabulary, tokenizer_file
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85  　",
-    *("  ", "\n\n", "'s", "'LL", "'", "the", "Word", "12", "²", "...", "<", "é", "é", "İ", "ΟΔΟΣ", "漢字", "🙂"),
+    *" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000",
+    *("  ", "\n\n", "'s", "'LL", "'", "the", "Word", "12", "²", "...", "<", "e\u0301", "é", "İ", "ΟΔΟΣ", "漢字", "🙂"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "\x00"),
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=12).map("".join)
@@ -71,7 +71,7 @@ def test_every_row_is_counted_whatever_it_holds(spark):
 
 def test_a_byte_that_is_not_utf8_is_read_as_the_replacement_character(spark):
     counted = count_tokens(spark.sql("SELECT string(x'61FF62') AS text"), tokenizer_file(FILES[0]))
-    assert rows_of(counted, "n_bytes", "n_tokens") == [(3, len(tools(FILES[0])[0].encode("a�b")))]
+    assert rows_of(counted, "n_bytes", "n_tokens") == [(3, len(tools(FILES[0])[0].encode("a\ufffdb")))]
 
 
 def test_a_tokenizer_whose_tokens_may_span_words_is_refused(tmp_path):

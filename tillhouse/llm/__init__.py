@@ -10,9 +10,6 @@ the odd cases:
 - No rows in gives no rows out.
 """
 
-import sys
+from tillhouse.session import send_with_tasks
 
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so it need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
