@@ -8,12 +8,13 @@ from decimal import Decimal
 import pytest
 
 from tests.support import csv_text, land, rows_of, sales_line, table, values_of
+from tillhouse.loading.changes import audit_loaded_files
 from tillhouse.loading.loads import ABORTED, LOADED, LoadResult, load_feed, validate_files
 from tillhouse.loading.quarantine import load_with_quarantine, quarantine_table
 from tillhouse.loading.raw_table import Load, RawTable
 from tillhouse.session import setting
 from tillhouse.sources.archive import restore_files
-from tillhouse.sources.csv_files import FeedFolder
+from tillhouse.sources.csv_files import FOLDERS_LISTED_BY_ONE_TASK, FeedFolder
 from tillhouse.sources.schemas import CATEGORIES, SALES, CsvFormat
 from tillhouse.storage.warehouse import RAW
 
@@ -47,14 +48,64 @@ def test_each_file_is_loaded_once_even_if_it_arrives_with_an_old_time(warehouse,
     assert loaded_ids(warehouse) == [1, 1, 2, 2]
 
 
-def test_long_loaded_files_are_not_read_again(spark, warehouse, tmp_path):
-    landing = land(tmp_path, {"sales/old.csv": sales_file(1), "sales/blank.csv": "\n\n"})
+def test_loaded_files_are_not_read_again_even_behind_an_older_one_that_is_refused(spark, warehouse, tmp_path):
+    load_feed(warehouse, land(tmp_path, {"sales/old.csv": sales_file(1), "sales/blank.csv": "\n\n"}), SALES, DAY)
+    source = FeedFolder(spark, land(tmp_path, {"sales/new.csv": sales_file(2), "sales/bad.csv": "?"}), SALES)
+    os.utime(tmp_path / "sales/bad.csv", (1e9, 1e9))
+    raw = RawTable(warehouse, SALES)
+    lines = Load(raw, source, raw.inventory(source), DAY).lines
+    assert set(values_of(lines, "file_path")) == {"sales/new.csv", "sales/bad.csv"}
+
+
+def test_names_that_start_with_a_dot_or_an_underscore_count_like_any_other(spark, warehouse, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "_late/d.csv", ".deep/_er/e.csv", "_f.csv.tmp", "g.CSV"]
+    landing = land(tmp_path, {f"sales/{name}": sales_file(number) for number, name in enumerate(names)})
+    assert load_feed(warehouse, landing, SALES, DAY) == LoadResult("sales", LOADED, 5, 5)
+    assert load_feed(warehouse, landing, SALES, DAY) == LoadResult("sales", LOADED, 5, 0)
+    land(tmp_path, {"sales/_bad.csv": sales_file("seven")})
+    assert load_feed(warehouse, landing, SALES, DAY).status == ABORTED
+    faulty = validate_files(spark, landing).where("malformed_records > 0")
+    assert rows_of(faulty, "file_path", "feed_loadable") == [("sales/_bad.csv", False)]
+    assert loaded_ids(warehouse) == [0, 1, 2, 3, 4]
+
+
+def test_a_tree_of_many_folders_is_listed_whole(spark, tmp_path):
+    folders = [f"sales/{n % 7}/{n}" for n in range(3 * FOLDERS_LISTED_BY_ONE_TASK)]
+    paths = sorted(f"{folder}/{name}" for folder in folders for name in ("a.csv", "b/c.csv"))
+    source = FeedFolder(spark, land(tmp_path, dict.fromkeys(paths, "")), SALES)
+    assert values_of(source.files(), "file_path") == paths
+
+
+@pytest.mark.parametrize("block_bytes", [1, 2, 3, 7])
+def test_every_line_is_read_once_wherever_the_blocks_end(spark, tmp_path, block_bytes):
+    source = FeedFolder(spark, land(tmp_path, {"sales/a.csv": "\ufeffone\r\n\n\nzwölf\na\nthe last"}), SALES)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", str(block_bytes)):
+        lines = rows_of(source.lines(), "block_start", "position", "text")
+    assert [text for _, _, text in lines] == ["one", "", "", "zwölf", "a", "the last"]
+
+
+def test_files_that_change_after_their_load_are_reported_and_not_loaded_again(warehouse, tmp_path, caplog):
+    names = ["edited", "grown", "gone", "rewritten", "disguised"]
+    landing = land(tmp_path, {"sales/empty.csv": "", **{f"sales/{name}.csv": sales_file(1, 2) for name in names}})
     for file in tmp_path.glob("sales/*"):
         os.utime(file, (1e9, 1e9))
     load_feed(warehouse, landing, SALES, DAY)
-    source = FeedFolder(spark, land(tmp_path, {"sales/new.csv": sales_file(2)}), SALES)
-    lines = RawTable(warehouse, SALES).since_oldest_new_file(source, source.lines())
-    assert set(values_of(lines, "file_path")) == {"sales/new.csv"}
+    changes = {"edited": (2, 1), "grown": (1, 2, 3), "rewritten": (1, 2), "disguised": (1, 3)}
+    land(tmp_path, {f"sales/{name}.csv": sales_file(*ids) for name, ids in changes.items()})
+    os.utime(tmp_path / "sales/disguised.csv", (1e9, 1e9))
+    (tmp_path / "sales/gone.csv").unlink()
+
+    assert load_feed(warehouse, landing, SALES, DAY) == LoadResult("sales", LOADED, 5, 0, files_changed=3)
+    assert "3 loaded files, such as sales/edited.csv" in caplog.text
+    size = len(sales_file(1, 2))
+    assert rows_of(audit_loaded_files(warehouse, landing).drop("feed")) == [
+        ("sales/disguised.csv", "changed", size, size, 2),
+        ("sales/edited.csv", "changed", size, size, 2),
+        ("sales/empty.csv", "unchanged", 0, 0, 0),
+        ("sales/gone.csv", "missing", size, None, 2),
+        ("sales/grown.csv", "changed", size, len(sales_file(1, 2, 3)), 2),
+        ("sales/rewritten.csv", "unchanged", size, size, 2),
+    ]
 
 
 def test_one_bad_record_holds_back_the_feed_until_its_file_is_mended(warehouse, tmp_path):
@@ -71,7 +122,8 @@ def test_one_bad_record_holds_back_the_feed_until_its_file_is_mended(warehouse,
 def test_a_load_that_stops_before_its_commit_leaves_no_trace(spark, warehouse, tmp_path):
     landing = land(tmp_path, {"sales/a.csv": sales_file(1)})
     source = FeedFolder(spark, landing, SALES)
-    Load(RawTable(warehouse, SALES), source, source.lines(), DAY)
+    raw = RawTable(warehouse, SALES)
+    Load(raw, source, raw.inventory(source), DAY)
     assert loaded_ids(warehouse) == []
     load_feed(warehouse, landing, SALES, DAY)
     assert loaded_ids(warehouse) == [1]
@@ -103,13 +155,15 @@ def test_lines_are_numbered_right_when_a_file_is_read_by_many_tasks(spark, wareh
     assert loaded_ids(warehouse) == sorted(set(range(4, 402)) - bad)
 
 
-def test_a_line_that_the_csv_parser_cannot_take_is_a_fault_like_any_other(warehouse, tmp_path):
+def test_lines_that_would_upset_the_csv_parser_are_judged_like_any_other(warehouse, tmp_path):
     run_together = "\r".join(map(sales_line, range(5000)))
-    lines = [run_together, f"{sales_line(1)}{chr(0xFFFF)}x", sales_line(2), f'3,,,,,,,,"{"," * 50_000}"']
+    odd_text = "\uffffx\ue000\ue002\ue000\ue001"
+    lines = [run_together, sales_line("1\uffff"), sales_line(2) + odd_text, f'3,,,,,,,,"{"," * 50_000}"']
     records = load_with_quarantine(warehouse, land(tmp_path, {"sales/a.csv": csv_text(SALES, *lines)}), SALES, DAY)
     outcomes = [(2, "bad_field_count"), (3, "bad_value"), (4, LOADED), (5, LOADED)]
     assert rows_of(records, "line_number", "outcome") == outcomes
     assert values_of(quarantine_table(warehouse, SALES).read(), "rejected_text") == lines[:2]
+    assert RawTable(warehouse, SALES).read().where("sales_id = 2").first().transaction_number == f"T2{odd_text}"
 
 
 def test_every_record_ends_in_one_table_once_also_after_a_stop(warehouse, tmp_path, monkeypatch):

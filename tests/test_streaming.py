@@ -108,8 +108,8 @@ def test_the_intake_passes_over_faulty_files_and_those_that_a_batch_load_took(wa
     landing = land(tmp_path, {"sales/batch.csv": sales_file(1)})
     load_feed(warehouse, landing, SALES, date(2026, 6, 1))
     land(tmp_path, {"sales/sound.csv": sales_file(2, 3), "sales/faulty.csv": sales_file(4, "five")})
-    crash(FileIntake(warehouse, landing, SALES), after_commit=False)
-    crash(FileIntake(warehouse, landing, SALES), after_commit=True)
+    crash(FileIntake(warehouse, landing), after_commit=False)
+    crash(FileIntake(warehouse, landing), after_commit=True)
     land(tmp_path, {"sales/sent again.csv": sales_file(2, 3)})
     for _ in range(2):
         take_in_files(warehouse, landing)
@@ -119,3 +119,16 @@ def test_the_intake_passes_over_faulty_files_and_those_that_a_batch_load_took(wa
         ("sales/sent again.csv", "sales", 2),
         ("sales/sound.csv", "sales", 2),
     ]
+
+
+def test_a_running_intake_takes_files_of_any_name_once(warehouse, tmp_path):
+    stream = FileIntake(warehouse, str(tmp_path), [SALES]).start(every="100 milliseconds")
+    try:
+        for number, name in enumerate(["_b.csv", ".c.csv", "_late/d.csv"]):
+            land(tmp_path, {f"sales/{name}.tmp": csv_text(SALES, sales_line(number))})
+            (tmp_path / f"sales/{name}.tmp").rename(tmp_path / f"sales/{name}")
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    take_in_files(warehouse, str(tmp_path))
+    assert values_of(RawTable(warehouse, SALES).read(), "sales_id") == [0, 1, 2]

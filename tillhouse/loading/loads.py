@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.loading.raw_table import Load, RawTable
+from tillhouse.loading.changes import TOUCHED_FILE, UNCHANGED, with_status
+from tillhouse.loading.raw_table import NEW_FILE, Load, RawTable
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.session import run_for_each
-from tillhouse.sources.csv_files import SOUND_FILE, FeedFolder, file_verdicts, parse_lines, with_positions
+from tillhouse.sources.csv_files import SOUND_FILE, FeedFolder, parse_lines, with_verdicts
 from tillhouse.sources.schemas import FEEDS, Feed
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
@@ -23,28 +24,43 @@ LOADED, ABORTED = "loaded", "aborted"
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a strict load did. ``files_matched`` counts all the feed's files, new or not."""
+    """What a strict load did. ``files_matched`` counts all the feed's files, new or not.
+
+    ``files_changed`` counts those loaded earlier that have since been rewritten with other bytes, or are gone.
+    """
 
     feed: str
     status: str
     files_matched: int
     rows_loaded: int
+    files_changed: int = 0
 
 
 def load_feed(warehouse: Warehouse, landing: str, feed: Feed, load_date: date) -> LoadResult:
     """Append a feed's new files to its raw table, or nothing at all if any header or record is wrong."""
     raw, source = RawTable(warehouse, feed), FeedFolder(warehouse.spark, landing, feed)
-    lines = source.lines()
-    files_matched = len(lines.inputFiles())
-    if not files_matched:
-        return LoadResult(feed.name, LOADED, 0, 0)
-    load = Load(raw, source, raw.since_oldest_new_file(source, lines), load_date)
+    inventory = raw.inventory(source)
+    matched, new, touched = inventory.selectExpr(
+        "count(bytes)", f"count_if({NEW_FILE})", f"count_if({TOUCHED_FILE})"
+    ).first()
+    changed = _warn_of_changes(source, inventory.where(TOUCHED_FILE)) if touched else 0
+    if not new:
+        return LoadResult(feed.name, LOADED, matched, 0, changed)
+    load = Load(raw, source, inventory, load_date)
     if load.files_refused:
         log.warning("not loading %s: %d of its new files are faulty", source.folder.uri, load.files_refused)
-        return LoadResult(feed.name, ABORTED, files_matched, 0)
+        return LoadResult(feed.name, ABORTED, matched, 0, changed)
     load.commit_sound_files()
     log.info("loaded %d records from %d new files of %s", load.records, load.files, source.folder.uri)
-    return LoadResult(feed.name, LOADED, files_matched, load.records)
+    return LoadResult(feed.name, LOADED, matched, load.records, changed)
+
+
+def _warn_of_changes(source: FeedFolder, touched: DataFrame) -> int:
+    changed = with_status(source, touched).where(F.col("status") != UNCHANGED)
+    count, example = changed.agg(F.count("*"), F.min("file_path")).first()
+    if count:
+        log.warning("%d loaded files, such as %s, have changed or vanished; their rows stay as loaded", count, example)
+    return count
 
 
 def validate_files(spark: SparkSession, landing: str) -> DataFrame:
@@ -52,15 +68,11 @@ def validate_files(spark: SparkSession, landing: str) -> DataFrame:
 
     def inspect(feed: Feed) -> tuple[DataFrame, DataFrame]:
         source = FeedFolder(spark, landing, feed)
-        lines = source.lines()
-        listing = source.file_paths(lines).withColumn("feed", F.lit(feed.name))
-        return listing, parse_lines(with_positions(lines), feed).drop(*feed.columns)
+        listing = materialize(source.files())
+        parsed = parse_lines(source.lines(listing), feed).drop(*feed.columns)
+        return listing.select("file_path", F.lit(feed.name).alias("feed")), parsed
 
     listings, parsed = zip(*run_for_each(spark, inspect, FEEDS))
-    files = materialize(
-        union_all(listings)
-        .join(file_verdicts(union_all(parsed)), "file_path", "left")
-        .fillna({"header_ok": True, "records": 0, "malformed_records": 0})
-    )
+    files = materialize(with_verdicts(union_all(listings), union_all(parsed)).drop("checksum"))
     feeds = files.groupBy("feed").agg(F.bool_and(F.expr(SOUND_FILE)).alias("feed_loadable"))
     return lookup(files, feeds, "feed").select(*files.columns, "feed_loadable")

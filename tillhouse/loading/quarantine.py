@@ -29,7 +29,7 @@ def load_with_quarantine(warehouse: Warehouse, landing: str, feed: Feed, load_da
     holds for all records of the file), bad_field_count or bad_value.
     """
     raw, source = RawTable(warehouse, feed), FeedFolder(warehouse.spark, landing, feed)
-    load = Load(raw, source, raw.since_oldest_new_file(source, source.lines()), load_date, lenient=True)
+    load = Load(raw, source, raw.inventory(source), load_date, lenient=True)
     records = _records_with_outcome(load.lines)
     if load.files:
         is_loaded = F.col("outcome") == LOADED

@@ -1,6 +1,5 @@
 """The loads, run on landing areas that are restored from a data folder's file archives."""
 
-from dataclasses import astuple
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +36,8 @@ def load_entity_folders(spark: SparkSession, data_dir: str, as_of: datetime = AS
         report = []
         for archive, landing in (("landing_files", new_files), ("backfill_files", backfill)):
             result = load_feed(warehouse, landing, feed, as_of.date())
-            report.append((archive, *astuple(result), RawTable(warehouse, feed).read().count()))
+            rows_after = RawTable(warehouse, feed).read().count()
+            report.append((archive, feed.name, result.status, result.files_matched, result.rows_loaded, rows_after))
         return report
 
     reports = run_for_each(spark, load_both, FEEDS)

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import Frames, literal_rows
 from tillhouse.operators.lookup import lookup
 from tillhouse.session import run_for_each
-from tillhouse.sources.csv_files import RECORD, SOUND_FILE, FeedFolder, file_verdicts, parse_lines, with_positions
+from tillhouse.sources.csv_files import RECORD, SOUND_FILE, FeedFolder, parse_lines, with_verdicts
+from tillhouse.sources.file_tree import LISTING_COLUMNS
 from tillhouse.sources.schemas import FEEDS, Feed, ddl
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import RAW, Warehouse
 
 LINEAGE = {"load_date": "date", "file_path": "string"}
-RECEIPT_SCHEMA = "file_path string, header_ok boolean, records bigint, malformed_records bigint, taken boolean"
+RECEIPT_SCHEMA = (
+    f"{LISTING_COLUMNS}, header_ok boolean, records bigint, malformed_records bigint, checksum bigint, taken boolean"
+)
+NEW_FILE = "receipt IS NULL"
 
 
 class RawTable:
@@ -54,38 +58,34 @@ class RawTable:
         """Where, within the table's folder, each completed load from ``source`` has put its receipts."""
         return self.table.notes.get(source.folder.uri, [])
 
-    def not_taken(self, source: FeedFolder, rows: DataFrame) -> DataFrame:
-        """Those ``rows`` whose ``file_path`` no load from ``source`` has taken."""
-        if not self.receipt_folders(source):
-            return rows
-        return lookup(rows, self.receipts(source).where("taken").select("file_path"), "file_path", "left_anti")
+    def inventory(self, source: FeedFolder, files: DataFrame | None = None) -> DataFrame:
+        """A stored listing of the folder, or of its given ``files``, with the ``receipt`` of each that was taken.
 
-    def since_oldest_new_file(self, source: FeedFolder, lines: DataFrame) -> DataFrame:
-        """A folder's ``lines`` with a filter by which Spark skips the long-loaded files without opening them."""
-        if not self.receipt_folders(source):
-            return lines
-        (oldest,) = self.not_taken(source, source.files()).agg(F.unix_micros(F.min("modified_at"))).first()
-        return lines.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+        A file that was taken and is gone is in it too, without a size.
+        """
+        taken = self.receipts(source).where("taken").select("file_path", F.struct("*").alias("receipt"))
+        return materialize((source.files() if files is None else files).join(taken, "file_path", "full"))
 
 
 class Load:
-    """The new files among a folder's ``lines``: written, then audited, and only then committed.
+    """The new files in a folder's ``inventory``: written, then audited, and only then committed.
 
     Each file is read and parsed once, into a folder per kind of line. The table knows nothing of them until
     a commit, which as a rule just makes the folder of the records its own. A ``lenient`` load takes faulty
     files too, and keeps the text of all lines for whoever sorts them.
     """
 
-    def __init__(self, raw: RawTable, source: FeedFolder, lines: DataFrame, load_date: date, lenient: bool = False):
+    def __init__(self, raw: RawTable, source: FeedFolder, inventory: DataFrame, load_date: date, lenient: bool = False):
         self._raw = raw
         self._folder = raw.table.new_folder()
-        parsed = parse_lines(raw.not_taken(source, with_positions(lines)), raw.feed)
-        kept = parsed.withColumn("load_date", F.lit(load_date)).drop("modified_at", *([] if lenient else ["text"]))
+        new_files = inventory.where(NEW_FILE).drop("receipt")
+        parsed = parse_lines(source.lines(new_files), raw.feed).withColumn("load_date", F.lit(load_date))
+        kept = parsed if lenient else parsed.drop("text")
         self.lines = materialize(kept, f"{raw.table.data_uri}/{self._folder}", partition_by="kind")
 
         receipt_folder = f"receipts/{uuid4().hex}"
         self._notes = {source.folder.uri: [*raw.receipt_folders(source), receipt_folder]}
-        verdicts = file_verdicts(self.lines).withColumn("taken", F.lit(lenient) | F.expr(SOUND_FILE))
+        verdicts = with_verdicts(new_files, self.lines).withColumn("taken", F.lit(lenient) | F.expr(SOUND_FILE))
         self._receipts = materialize(verdicts, f"{raw.table.root.uri}/{receipt_folder}")
         self.files, self.files_refused, self.records = self._receipts.selectExpr(
             "count(*)", "count_if(NOT taken)", "coalesce(sum(records), 0)"

@@ -3,9 +3,9 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.file_tree import file_system
 from tillhouse.sources.folder import read_table
 from tillhouse.storage.folder import Folder
 from tillhouse.storage.scratch import scratch_path
@@ -19,10 +19,7 @@ def restore_files(archive: DataFrame, landing: str) -> str:
     root = Folder(archive.sparkSession, landing).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if root.startswith("file:"):
-            files, folder = LocalFileSystem(), root.removeprefix("file:")
-        else:
-            files, folder = FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+        files, folder = file_system(root)
         for batch in batches:
             for path, text in zip(*batch.to_pydict().values()):
                 if ".." in path.split("/"):

@@ -1,21 +1,20 @@
 """Reading a feed's CSV files line by line, so that every fault can be traced to its file and line.
 
-Files are scanned as splittable text: one huge file spreads over as many tasks as a thousand small ones.
-As with every Spark file source, names that start with a dot or an underscore count as work in progress.
+Files are read in blocks: one huge file spreads over as many tasks as a thousand small ones.
 """
 
 import re
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.columns import or_zero
 from tillhouse.functions.sql_text import quoted
-from tillhouse.operators.frames import literal_rows
-from tillhouse.sources.folder import ANY_FILE_AGE
+from tillhouse.sources.file_tree import LINE_COLUMNS, LISTING_COLUMNS, FileTree
 from tillhouse.sources.schemas import CsvFormat, Feed, ddl
 from tillhouse.storage.folder import Folder
+from tillhouse.storage.scratch import materialize
 
 # What a line is, taken by itself. A header is never a record, because no column name is a number.
 RECORD, HEADER, EMPTY = "record", "header", "empty"
@@ -34,8 +33,15 @@ SPELLINGS = {
 MAX_FIELDS = 20_480
 NON_CHARACTER = chr(0xFFFF)
 
-# On a mounted disk Hadoop looks for a checksum file beside each file, which fails if the name has a colon.
-NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# While a line is split, these stand for the non-character and for their own first character.
+ESCAPES = {"\ue000": "\ue000\ue001", NON_CHARACTER: "\ue000\ue002"}
+
+BYTE_ORDER_MARK = "\ufeff"
+
+FOLDERS_LISTED_BY_ONE_TASK = 64
+MAX_BLOCK_BYTES = 16 << 20
+MIN_TASK_BYTES = 4 << 20
+OPENING_COST_BYTES = 64 << 10
 
 SOUND_FILE = "header_ok AND malformed_records = 0"
 
@@ -47,50 +53,44 @@ class FeedFolder:
         self.spark = spark
         self.feed = feed
         self.folder = Folder(spark, f"{landing}/{feed.name}")
-        self._options = {"pathGlobFilter": feed.csv.file_pattern, "recursiveFileLookup": "true", **NO_CHECKSUM_FILES}
+        self._tree = FileTree(Folder(spark, landing).uri, feed.csv.file_pattern)
 
     def files(self) -> DataFrame:
-        """``file_path`` and ``modified_at`` of the files that aren't empty, without opening any."""
-        return self.spark.read.load(self._paths(), "binaryFile", **self._options).select(*self._file_columns())
-
-    def lines(self) -> DataFrame:
-        """Every line as ``text``, with its file and the ``block_start`` of the split it was read from."""
-        return self._scan(self.spark.read, self._paths())
-
-    def stream_lines(self) -> DataFrame:
-        """The same as ``lines``, as a stream of the files that land."""
-        return self._scan(self.spark.readStream.options(**ANY_FILE_AGE), self.folder.uri)
-
-    def file_paths(self, lines: DataFrame) -> DataFrame:
-        """The ``file_path`` of every file behind ``lines``, also of the empty ones that gave no line."""
-        uris = literal_rows(self.spark, [(uri,) for uri in lines.inputFiles()], "uri string")
-        return uris.select(self._file_path("uri"))
-
-    def _paths(self) -> list[str]:
-        return [self.folder.uri] if self.folder.exists() else []
-
-    def _scan(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-        text = reader.options(lineSep="\n", **self._options).text(paths)
-        return text.select(
-            *self._file_columns(),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS text"),
+        """``file_path``, ``bytes`` and ``modified_ns`` of the files at any depth, listed anew each time it is read."""
+        tree, top = self._tree, [self.feed.name]
+        start = self.spark.range(1, numPartitions=1)
+        begun = start.mapInArrow(lambda _: tree.walk(top, FOLDERS_LISTED_BY_ONE_TASK), LISTING_COLUMNS)
+        # The files found so far stay together, and the folders yet to be listed are dealt out.
+        left_folder = F.when(F.isnull("bytes"), F.col("file_path"))
+        dealt = begun.repartition(self.spark.sparkContext.defaultParallelism, left_folder)
+        return dealt.mapInArrow(tree.finish_walk, LISTING_COLUMNS)
+
+    def lines(self, files: DataFrame | None = None) -> DataFrame:
+        """Every line of some stored ``files``, by default of all, as ``text``.
+
+        Beside it stand ``file_path``, ``block_start``, the line's ``position`` in that block, and a ``checksum``
+        of its bytes and place, whose exclusive or over a file is the file's.
+        """
+        files = materialize(self.files()) if files is None else files
+        most_bytes = self.spark._jconf.filesMaxPartitionBytes()
+        (cost,) = files.agg(or_zero(F.sum(F.col("bytes") + OPENING_COST_BYTES))).first()
+        cores_used = min(self.spark.sparkContext.defaultParallelism, cost // MIN_TASK_BYTES + 1)
+        block = min(most_bytes, MAX_BLOCK_BYTES)
+        blocks = (
+            files.where("bytes > 0")
+            .selectExpr("file_path", "bytes", f"explode(sequence(0, bytes - 1, {block})) AS block_start")
+            .withColumn("block_end", F.least(F.col("block_start") + block, "bytes"))
+            .repartition(max(cores_used, ceil(cost / max(most_bytes, OPENING_COST_BYTES))))
+        )
+        text = F.col("text")
+        is_marked = (F.col("offset") == 0) & text.startswith(BYTE_ORDER_MARK)
+        return (
+            blocks.mapInArrow(self._tree.lines, LINE_COLUMNS)
+            .selectExpr("*", "string(line) AS text", "xxhash64(offset, line) AS checksum")
+            .withColumn("text", F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text))
+            .withColumn("text", F.expr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"))
+            .drop("offset", "line")
         )
-
-    def _file_columns(self) -> list[Column]:
-        return [self._file_path("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("modified_at")]
-
-    def _file_path(self, uri: str) -> Column:
-        folder = self.folder.address
-        escaped = F.substr(uri, F.instr(uri, f"{folder}/") + len(folder))
-        # In a path, unlike in a form, a plus stands for itself.
-        unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-        return F.concat(F.lit(self.feed.name), unescaped).alias("file_path")
-
-
-def with_positions(lines: DataFrame) -> DataFrame:
-    """Add ``position``, which rises by one from line to line of a split. Apply it before any shuffle."""
-    return lines.withColumn("position", F.monotonically_increasing_id())
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -107,32 +107,36 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         F.when(F.col("text") == "", EMPTY)
         .when(F.isnotnull("misfit"), BAD_FIELD_COUNT)
         .when(names_match, HEADER)
-        .when(value_lost | F.col("text").contains(NON_CHARACTER), BAD_VALUE)
+        .when(value_lost, BAD_VALUE)
         .otherwise(RECORD)
     )
     return typed.select(*lines.columns, *feed.columns, kind.alias("kind"))
 
 
 def _safe_to_split(csv: CsvFormat) -> Column:
-    """The line, or for one that is faulty anyway and would upset ``from_csv``, a harmless one that is as faulty."""
+    """The line with ``ESCAPES``, or for one with too many fields for ``from_csv``, another that is as faulty."""
     quote = re.escape(csv.quote)
     outside_quotes = F.regexp_replace("text", f"{quote}[^{quote}]*{quote}", "")
     separators = F.regexp_count(outside_quotes, F.lit(re.escape(csv.separator)))
     too_wide = (F.octet_length("text") >= MAX_FIELDS) & (separators >= MAX_FIELDS)
-    return F.when(too_wide, F.repeat(F.lit(csv.separator), MAX_FIELDS - 1)).otherwise(
-        F.replace("text", F.lit(NON_CHARACTER), F.lit("?"))
-    )
+    escaped = F.col("text")
+    for plain, escape in ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(plain), F.lit(escape))
+    return F.when(too_wide, F.repeat(F.lit(csv.separator), MAX_FIELDS - 1)).otherwise(escaped)
 
 
 def _typed_value(name: str, data_type: str) -> str:
     if data_type == "string":
-        return f"{name}_text AS {name}"
+        value = f"{name}_text"
+        for plain, escape in reversed(ESCAPES.items()):
+            value = f"replace({value}, {quoted(escape)}, {quoted(plain)})"
+        return f"{value} AS {name}"
     spelling = quoted(rf"\A{SPELLINGS[data_type.partition('(')[0]]}\z")
     return f"IF({name}_text RLIKE {spelling}, try_cast({name}_text AS {data_type}), NULL) AS {name}"
 
 
-def file_verdicts(parsed: DataFrame) -> DataFrame:
-    """Per file with any line: ``header_ok``, and its ``records`` and ``malformed_records``.
+def with_verdicts(files: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Add each file's ``header_ok``, ``records``, ``malformed_records`` and ``checksum``, from its parsed lines.
 
     The first line with text stands in the header's place, whatever it is. Every later one counts as a record.
     """
@@ -140,13 +144,16 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
     first_kind = F.min_by(kind, F.struct(kind == EMPTY, "block_start", "position"))
     records = F.greatest(F.sum(F.when(kind != EMPTY, lines)) - 1, F.lit(0))
     sound_records = or_zero(F.sum(F.when(kind == RECORD, lines))) - (first_kind == RECORD).cast("int")
-    return (
+    verdicts = (
         parsed.groupBy("file_path", "block_start", "kind")
-        .agg(F.count("*").alias("lines"), F.min("position").alias("position"))
+        .agg(F.count("*").alias("lines"), F.min("position").alias("position"), F.bit_xor("checksum").alias("checksum"))
         .groupBy("file_path")
         .agg(
             first_kind.isin(HEADER, EMPTY).alias("header_ok"),
             records.alias("records"),
             (records - sound_records).alias("malformed_records"),
+            F.bit_xor("checksum").alias("checksum"),
         )
     )
+    if_empty = {"header_ok": True, "records": 0, "malformed_records": 0, "checksum": 0}
+    return files.join(verdicts, "file_path", "left").fillna(if_empty)

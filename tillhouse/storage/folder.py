@@ -15,12 +15,6 @@ class Folder:
         self._root = self._files.makeQualified(given)
         self.uri: str = self._root.toString()
 
-    @property
-    def address(self) -> str:
-        """Host and path, escaped as they are in the file URIs that Spark reports."""
-        uri = self._root.toUri()
-        return (uri.getRawAuthority() or "") + uri.getRawPath()
-
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._files.exists(self._root)

@@ -1,5 +1,6 @@
 """Loading CSV files into the raw tables as they land."""
 
+from collections.abc import Sequence
 from datetime import date
 from uuid import NAMESPACE_URL, uuid5
 
@@ -7,50 +8,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.loading.raw_table import Load, RawTable
+from tillhouse.loading.raw_table import NEW_FILE, Load, RawTable
 from tillhouse.operators.frames import union_all
 from tillhouse.session import run_for_each
 from tillhouse.sources.csv_files import FeedFolder
+from tillhouse.sources.file_tree import stream_listings
 from tillhouse.sources.schemas import FEEDS, Feed
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.folder import Folder
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.warehouse import RAW, Warehouse
 from tillhouse.streaming.job import StreamingJob
 
 
 class FileIntake(StreamingJob):
-    """Takes in each of a feed's files once. A faulty file is noted in the load history and passed over.
+    """Takes in each file of the feeds once. A faulty file is noted, and passed over until it is mended.
 
-    The raw table's own receipts decide what is new. So a batch that is replayed after a crash adds nothing
+    The raw tables' own receipts decide what is new. So a batch that is replayed after a crash adds nothing
     twice, and neither does a file that a batch load has already taken.
     """
 
-    def __init__(self, warehouse: Warehouse, landing: str, feed: Feed, load_date: date | None = None):
+    def __init__(
+        self, warehouse: Warehouse, landing: str, feeds: Sequence[Feed] = FEEDS, load_date: date | None = None
+    ):
         self.warehouse = warehouse
-        self.feed = feed
-        self.source = FeedFolder(warehouse.spark, landing, feed)
+        self.landing = Folder(warehouse.spark, landing).uri
+        self.sources = [FeedFolder(warehouse.spark, landing, feed) for feed in feeds]
         self.load_date = load_date
 
     def writer(self) -> DataStreamWriter:
-        checkpoint = f"{self._raw().table.root.uri}/checkpoints/{uuid5(NAMESPACE_URL, self.source.folder.uri)}"
-        return self.source.stream_lines().writeStream.foreachBatch(self._load).option("checkpointLocation", checkpoint)
+        patterns = {source.feed.name: source.feed.csv.file_pattern for source in self.sources}
+        checkpoint = self.warehouse.path(RAW, f"intakes/{uuid5(NAMESPACE_URL, f'{self.landing} {patterns}')}")
+        listings = stream_listings(self.warehouse.spark, self.landing, patterns)
+        return listings.writeStream.foreachBatch(self._load).option("checkpointLocation", checkpoint)
 
-    def history(self) -> DataFrame:
-        """Each file that added records, with their number."""
-        loaded = self._raw().receipts(self.source).where("taken AND records > 0")
-        return loaded.select("file_path", F.lit(self.feed.name).alias("feed"), F.col("records").alias("rows_loaded"))
+    def _load(self, listing: DataFrame, batch_id: int) -> None:
+        files = materialize(listing)
 
-    def _load(self, lines: DataFrame, batch_id: int) -> None:
-        Load(self._raw(), self.source, lines, self.load_date or date.today()).commit_sound_files()
+        def load(source: FeedFolder) -> None:
+            raw = RawTable(self.warehouse, source.feed)
+            inventory = raw.inventory(source, files.where(F.col("file_path").startswith(f"{source.feed.name}/")))
+            if not inventory.where(NEW_FILE).isEmpty():
+                Load(raw, source, inventory, self.load_date or date.today()).commit_sound_files()
 
-    def _raw(self) -> RawTable:
-        return RawTable(self.warehouse, self.feed)
+        run_for_each(self.warehouse.spark, load, self.sources)
 
 
 def take_in_files(warehouse: Warehouse, landing: str, load_date: date | None = None) -> None:
-    """Let the intake of every feed that has a folder in ``landing`` catch up."""
-    intakes = [FileIntake(warehouse, landing, feed, load_date) for feed in FEEDS]
-    run_for_each(warehouse.spark, FileIntake.catch_up, [intake for intake in intakes if intake.source.folder.exists()])
+    """Let the intake of all feeds catch up."""
+    FileIntake(warehouse, landing, FEEDS, load_date).catch_up()
 
 
 def load_history(warehouse: Warehouse, landing: str) -> DataFrame:
     """Each file of ``landing`` that added records to a raw table, with its feed and their number."""
-    return union_all(FileIntake(warehouse, landing, feed).history() for feed in FEEDS)
+
+    def of_feed(feed: Feed) -> DataFrame:
+        receipts = RawTable(warehouse, feed).receipts(FeedFolder(warehouse.spark, landing, feed))
+        return receipts.where("taken AND records > 0").withColumn("feed", F.lit(feed.name))
+
+    return union_all(map(of_feed, FEEDS)).selectExpr("file_path", "feed", "records AS rows_loaded")
