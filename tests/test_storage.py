@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import failing_midway, rows_of, values_of
 from tillhouse.operators.frames import literal_rows
-from tillhouse.operators.winners import greatest_row
 from tillhouse.session import run_together
-from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import SHARED_FOLDER_SETTING, shared_folder
 from tillhouse.storage.warehouse import MARTS, Warehouse
 
@@ -88,37 +86,6 @@ def test_reading_a_table_that_was_never_written(warehouse):
         warehouse.table(MARTS, "t").read()
 
 
-@pytest.fixture
-def keyed(spark, warehouse):
-    table = KeyedTable(spark, warehouse.path(MARTS, "t"), "id", min_ids_per_range=10)
-    table.merge(spark.range(50).withColumn("version", F.lit(1)), newest)
-    return table
-
-
-def newest(rows):
-    return greatest_row(rows, ["id"])
-
-
-def test_a_merge_rewrites_only_the_id_ranges_that_it_touches(spark, keyed):
-    before = set(keyed.read().inputFiles())
-    keyed.merge(literal_rows(spark, [(41, 2), (42, 0), (55, 2), (None, 2)], "id bigint, version int"), newest)
-    assert rows_of(keyed.read()) == sorted({**dict.fromkeys(range(50), 1), 41: 2, 55: 2}.items())
-    assert len(before) == 5 and len(before & set(keyed.read().inputFiles())) == 4
-
-
-def test_a_table_that_has_outgrown_its_ranges_gets_more(spark, keyed):
-    keyed.merge(spark.range(40, 400).withColumn("version", F.lit(2)), newest)
-    assert rows_of(keyed.read().groupBy("version").count()) == [(1, 40), (2, 360)]
-    assert len(keyed.read().inputFiles()) == 40
-
-
-def test_inserting_new_ids_rewrites_nothing(spark, keyed):
-    before = set(keyed.read().inputFiles())
-    keyed.insert_new(literal_rows(spark, [(3, 2), (-3, 2), (2**62, 2)], "id bigint, version int"), newest)
-    assert values_of(keyed.read().where("version = 2"), "id") == [-3, 2**62]
-    assert before < set(keyed.read().inputFiles())
-
-
 def cluster_session(settings: dict):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 

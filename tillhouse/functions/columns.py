@@ -39,3 +39,14 @@ def present(*names: str) -> Column:
 def nested_literal(value: list | dict, data_type: str) -> Column:
     """A constant of arrays and structs, which ``lit`` can't make, from lists and dicts."""
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+
+
+def last_at_most(ascending: Column, value: Column) -> Column:
+    """The greatest element of a sorted array that isn't above ``value``, by binary search; null if there is none."""
+
+    def climb(passed: Column, power: Column) -> Column:
+        further = passed + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(passed)
+
+    powers = F.sequence(F.log2(F.size(ascending) + 1).cast("int"), F.lit(0))
+    return F.get(ascending, F.aggregate(powers, F.lit(0), climb) - 1)

@@ -89,6 +89,14 @@ class Table:
         """An unused folder under ``data_uri``, for a writer that audits its files before it commits them."""
         return f"{WRITE_ID}=w{uuid4().hex}"
 
+    def write_folder(self, rows: DataFrame, fitting: bool) -> str:
+        """Write ``rows`` to a new folder, yet to be committed. If ``fitting``, they must have the table's columns."""
+        if fitting and dict(rows.dtypes) != self.version.columns:
+            raise ValueError(f"columns {rows.dtypes} don't fit those of {self.root.uri}: {self.version.columns}")
+        folder = self.new_folder()
+        rows.write.parquet(f"{self.data_uri}/{folder}", partitionBy=self.partition_by)
+        return folder
+
     def commit(self, columns: Mapping[str, str], folders: Sequence[str], notes: Notes | None = None) -> None:
         """Make the given folders under ``data_uri`` the table."""
         all_notes = {**self.notes, **(notes or {})}
@@ -103,11 +111,7 @@ class Table:
 
     def _write(self, rows: DataFrame, kept: list[str], notes: Notes | None) -> None:
         columns = self.version.columns if kept else dict(rows.dtypes)
-        if dict(rows.dtypes) != columns:
-            raise ValueError(f"columns {rows.dtypes} don't fit those of {self.root.uri}: {columns}")
-        folder = self.new_folder()
-        rows.write.parquet(f"{self.data_uri}/{folder}", partitionBy=self.partition_by)
-        self.commit(columns, [*kept, folder], notes)
+        self.commit(columns, [*kept, self.write_folder(rows, fitting=bool(kept))], notes)
 
     def _split(self, partitions: Collection) -> tuple[list[str], list[str]]:
         """The partition folders that hold the given values, and all others."""
