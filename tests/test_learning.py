@@ -15,7 +15,9 @@ from tests.support import rows_of, sale, sample_data, sql_rows, table, values_of
 from tillhouse.defaults import AS_OF, FORECAST_FROM, HOLD_OUT_FROM
 from tillhouse.learning import buying_patterns, churn, clusters, forecast, lifetime_value, queries, recommendations
 from tillhouse.learning.registry import load_model, save_model
+from tillhouse.learning.training import in_fixed_layout
 from tillhouse.operators.frames import literal_rows
+from tillhouse.session import setting
 from tillhouse.sources.folder import read_table, read_tables
 from tillhouse.storage.warehouse import LEARNING
 
@@ -174,13 +176,14 @@ def test_forecast_weeks_start_on_monday(spark, empty_data):
         forecast.weekly_demand(*read_tables(spark, empty_data, "raw_sales", "raw_products"), date(2026, 4, 7))
 
 
-def test_buying_patterns_have_probabilities_that_add_up_and_give_back_their_parameters():
+def test_buying_patterns_have_probabilities_that_add_up_and_give_back_their_parameters(spark):
     buying, leaving = buying_patterns.BetaChance(1.2, 0.8), buying_patterns.BetaChance(0.7, 2.8)
     histories = Counter((8, months.bit_count(), months.bit_length()) for months in range(2**8))
     patterns = np.array(list(histories))
     shares = buying_patterns.pattern_probabilities(patterns, buying, leaving) * list(histories.values())
     assert shares.sum() == pytest.approx(1)
-    fitted = buying_patterns.fit(np.column_stack([patterns, (shares * 1e7).astype(int)]))
+    counted = np.column_stack([patterns, (shares * 1e7).astype(int)]).tolist()
+    fitted = buying_patterns.fit(literal_rows(spark, counted, "observed int, repeats int, last int, count bigint"))
     parameters = [value for chance in fitted for value in (chance.a, chance.b)]
     assert parameters == pytest.approx([1.2, 0.8, 0.7, 2.8], rel=0.05)
 
@@ -197,10 +200,43 @@ def test_a_regular_is_worth_more_than_one_who_stopped_and_a_stranger_nothing(spa
         days = [date(year, month, 5) for month in months]
         return [sale(1, customer_id=customer_id, sales_date=day, load_date=day) for day in days]
 
-    wrong_clocks = [sale(1, customer_id=3, sales_date=time) for time in ("2000-01-01", "2036-01-01", None)]
+    wrong_clocks = [sale(1, customer_id=3, sales_date=time) for time in ("2036-01-01", None)]
     sales = table(spark, "raw_sales", [*monthly(1, 2026, range(1, 6)), *monthly(2, 2025, range(1, 6)), *wrong_clocks])
     spend = lifetime_value.monthly_spend(sales, table(spark, "raw_products", [{"product_id": 1, "price": 10}]), AS_OF)
     values = lifetime_value.lifetime_values(spend, table(spark, "raw_customers", [{"customer_id": 3}] * 2 + [{}]))
     regular, stopped, stranger = (value for _, value in rows_of(values, "customer_id", "lifetime_value"))
     assert regular > stopped > stranger == 0
     assert values_of(values.where("registered"), "customer_id") == [3]
+
+
+def test_every_dated_sale_counts_however_old_or_late(spark):
+    def twelve_sales(customer_id, year, loaded=None):
+        days = [date(year, month, 5) for month in range(1, 13)]
+        return [sale(1, customer_id=customer_id, sales_date=day, load_date=loaded or day) for day in days]
+
+    single = {4: "2000-01-01", 5: "2026-06-03", 6: "2026-06-04", 7: None}
+    rows = [*twelve_sales(1, 2022), *twelve_sales(2, 2022, loaded="2026-06-01"), *twelve_sales(3, 2020)]
+    sales = table(spark, "raw_sales", rows + [sale(1, customer_id=who, sales_date=day) for who, day in single.items()])
+    spend = lifetime_value.monthly_spend(sales, table(spark, "raw_products", [{"product_id": 1, "price": 10}]), AS_OF)
+    values = sorted(lifetime_value.lifetime_values(spend, table(spark, "raw_customers", [])).collect())
+    assert [value.revenue_to_date for value in values] == [120, 120, 120, 10, 10, 0, 0]
+    assert values[0][1:] == values[1][1:] and values[4].lifetime_value > values[3].lifetime_value > 0
+
+
+def test_both_clusterings_give_the_same_groups_under_any_shuffle_setting(spark):
+    sales = spark.range(44_000).selectExpr(
+        "id DIV 4 AS customer_id",
+        "customer_id % 9 * 3 + pmod(xxhash64(id), 5) AS product_id",
+        "TIMESTAMP_NTZ '2026-01-01' AS sales_date",
+    )
+    products = spark.range(30).selectExpr("id AS product_id", "id DIV 5 AS category_id")
+
+    def groups(partitions):
+        with setting(spark, "spark.sql.shuffle.partitions", partitions):
+            mixes = in_fixed_layout(clusters.category_mixes(sales, products, range(6)), "customer_id")
+            histories = in_fixed_layout(recommendations.purchase_histories(sales, HOLD_OUT_FROM), "customer_id")
+            segments = clusters.Segments.fit(mixes, range(6)).assign(mixes)
+            tastes = recommendations.with_learned_taste(histories)
+            return rows_of(segments, "customer_id", "cluster_id"), rows_of(tastes, "customer_id", "taste")
+
+    assert groups("1") == groups("4")

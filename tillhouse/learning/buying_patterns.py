@@ -2,17 +2,31 @@
 
 Each month a customer may leave for good, and otherwise may buy; both chances vary from person to person.
 All that the model needs of a history is its pattern: the months ``observed`` since the first purchase, how
-many of them had ``repeats``, and the ``last`` that did. The calendar bounds the number of patterns, so once
-Spark has counted the customers of each, the fit costs the same for any number of customers.
+many of them had ``repeats``, and the ``last`` that did. The patterns stay in Spark, whose tasks sum the
+likelihood; only the four parameters are ever held in one place.
 """
 
+import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-FUTURE_MONTHS = 600
-YEARLY_DISCOUNT = 0.1
+from tillhouse.session import send_with_tasks
+
+log = logging.getLogger(__name__)
+
+send_with_tasks(__name__)
+
+PATTERN = ("observed", "repeats", "last")
+OUTLOOK = ("still_active", "months_ahead", "months_left")
+
+MAX_STEPS = 100
+DIFFERENCE_STEP = 0.01
+TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -31,53 +45,86 @@ class BetaChance:
         return np.exp(rising_a[hits] + rising_b[misses] - rising_both[hits + misses])
 
 
+@dataclass(frozen=True)
+class Horizon:
+    """How far to look: the ``months_ahead`` of the near outlook, and the discounted ``lifetime_months``."""
+
+    months_ahead: int = 12
+    lifetime_months: int = 1200
+    yearly_discount: float = 0.1
+
+
 def pattern_probabilities(patterns: np.ndarray, buying: BetaChance, leaving: BetaChance) -> np.ndarray:
     """How likely each pattern is: its customer has either stayed throughout or left since the last purchase."""
     observed, repeats, last = patterns.T[:3]
-    stayed = np.arange(observed.max() + 1)
-    bought = stayed[:, None]
+    stayed, bought = np.arange(observed.max() + 1), np.arange(repeats.max() + 1)[:, None]
     leaves_after = buying.of(bought, np.maximum(stayed - bought, 0)) * leaving.of(1, stayed)
-    possible = (stayed >= last[:, None]) & (stayed < observed[:, None])
-    gone = (leaves_after[repeats] * possible).sum(axis=1)
-    return buying.of(repeats, observed - repeats) * leaving.of(0, observed) + gone
+    leaves_from = np.cumsum(leaves_after[:, ::-1], axis=1)[:, ::-1]
+    gone = leaves_from[repeats, last] - leaves_from[repeats, observed]
+    return np.maximum(buying.of(repeats, observed - repeats) * leaving.of(0, observed) + gone, np.finfo(float).tiny)
 
 
-def fit(patterns: np.ndarray) -> tuple[BetaChance, BetaChance]:
-    """The likeliest chances of buying and leaving, for rows of a pattern and its number of customers.
+def fit(patterns: DataFrame) -> tuple[BetaChance, BetaChance]:
+    """The likeliest chances of buying and leaving, for stored rows of a pattern and its ``count`` of customers.
 
-    A pattern search runs on the parameters' logarithms; a weak pull towards zero keeps small samples finite.
+    The search runs on the parameters' logarithms; a weak pull towards zero keeps small samples finite.
     """
 
-    def chances(point: np.ndarray) -> tuple[BetaChance, BetaChance]:
-        return BetaChance(*np.exp(point[:2])), BetaChance(*np.exp(point[2:]))
-
-    def loss(point: np.ndarray) -> float:
-        return point @ point / 8 - patterns[:, 3] @ np.log(pattern_probabilities(patterns, *chances(point)))
-
-    moves = np.array([move for move in product((0, -1, 1), repeat=4) if not (any(move[:2]) and any(move[2:]))])
-    point, step = np.zeros(4), 1.0
-    while step > 1e-3:
-        best = min(point + step * moves, key=loss)
-        point, step = best, step / 2 if np.array_equal(best, point) else step
-    return chances(point)
-
-
-def outlooks(patterns: np.ndarray, months_ahead: int) -> list[tuple]:
+    def losses(points: np.ndarray) -> np.ndarray:
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in (np.column_stack(batch.columns) for batch in batches):
+                sums = [rows[:, 3] @ np.log(pattern_probabilities(rows, *_chances(point))) for point in points]
+                yield pa.record_batch({"point": np.arange(len(points)), "likelihood": sums})
+
+        summed = patterns.select(*PATTERN, "count").mapInArrow(partial_sums, "point bigint, likelihood double")
+        likelihoods = dict(summed.groupBy("point").sum("likelihood").collect())
+        return np.array([point @ point / 8 - likelihoods.get(n, 0.0) for n, point in enumerate(points)])
+
+    return _chances(_minimum(losses, np.zeros(4)))
+
+
+def _chances(point: np.ndarray) -> tuple[BetaChance, BetaChance]:
+    return BetaChance(*np.exp(point[:2])), BetaChance(*np.exp(point[2:]))
+
+
+def _minimum(losses: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> np.ndarray:
+    """Damped Newton steps on finite differences. Each step asks for the losses at many points at once."""
+    size, axes = len(point), DIFFERENCE_STEP * np.eye(len(point))
+    around = np.array([s * one + t * other for one, other, s, t in product(axes, axes, (1, -1), (1, -1))])
+    lowest, step = np.inf, np.zeros(size)
+    for _ in range(MAX_STEPS):
+        both_up, up_down, down_up, both_down = losses(point + step + around).reshape(size, size, 4).T
+        if up_down[0, 0] < lowest:
+            point, lowest = point + step, up_down[0, 0]
+            slope = np.diag(both_up - both_down) / (4 * DIFFERENCE_STEP)
+            bends, directions = np.linalg.eigh((both_up - up_down - down_up + both_down) / (2 * DIFFERENCE_STEP) ** 2)
+            step = -directions @ (directions.T @ slope / np.maximum(np.abs(bends), TOLERANCE))
+            step /= max(1.0, np.abs(step).max())
+        else:
+            step = step / 2
+        if np.abs(step).max() < TOLERANCE:
+            return point
+    log.warning("the buying model has not converged after %d steps", MAX_STEPS)
+    return point
+
+
+def outlooks(patterns: DataFrame, horizon: Horizon) -> DataFrame:
     """Each pattern with the chance of still being there, and the buying months to come soon and, discounted, ever."""
-    if not len(patterns):
-        return []
     buying, leaving = fit(patterns)
-    observed, repeats, last = patterns.T[:3]
-    probability = pattern_probabilities(patterns, buying, leaving)
-    ahead = np.arange(1, FUTURE_MONTHS + 1)
-    staying = leaving.of(0, np.arange(observed.max() + 1)[:, None] + ahead)
-    buys_again = buying.of(repeats + 1, observed - repeats) / probability
-    columns = (
-        observed,
-        repeats,
-        last,
-        buying.of(repeats, observed - repeats) * staying[observed, 0] / probability,
-        buys_again * staying[:, :months_ahead].sum(axis=1)[observed],
-        buys_again * (staying @ (1 + YEARLY_DISCOUNT) ** (-ahead / 12))[observed],
-    )
-    return list(zip(*(column.tolist() for column in columns)))
+    ahead = np.arange(1, horizon.lifetime_months + 1)
+
+    def look_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.column_stack(batch.columns)
+            (observed, repeats, _), probability = rows.T, pattern_probabilities(rows, buying, leaving)
+            staying = leaving.of(0, np.arange(observed.max() + 1)[:, None] + ahead)
+            buys_again = buying.of(repeats + 1, observed - repeats) / probability
+            outlook = [
+                buying.of(repeats, observed - repeats) * staying[observed, 0] / probability,
+                buys_again * staying[:, : horizon.months_ahead].sum(axis=1)[observed],
+                buys_again * (staying @ (1 + horizon.yearly_discount) ** (-ahead / 12))[observed],
+            ]
+            yield pa.record_batch([*batch.columns, *outlook], [*PATTERN, *OUTLOOK])
+
+    columns = [*(f"{name} int" for name in PATTERN), *(f"{name} double" for name in OUTLOOK)]
+    return patterns.select(*PATTERN).mapInArrow(look_ahead, ", ".join(columns))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import nested_literal, or_zero, present
+from tillhouse.learning.training import fit_centres
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.lookup import lookup
 from tillhouse.session import run_for_each
@@ -57,7 +58,7 @@ class Segments:
         features = mixes.select(array_to_vector(F.col("mix")).alias("features"))
 
         def fit_from(seed: int) -> KMeansModel:
-            return KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(features)
+            return fit_centres(KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE), features)
 
         fits = run_for_each(mixes.sparkSession, fit_from, range(STARTS))
         best = min(fits, key=lambda model: model.summary.trainingCost)

@@ -2,72 +2,56 @@
 
 from datetime import date
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.customers.behaviour import registered_accounts
 from tillhouse.functions.columns import or_zero, present
 from tillhouse.functions.money import ratio
 from tillhouse.functions.times import moment, months_apart
-from tillhouse.learning.buying_patterns import outlooks
-from tillhouse.operators.frames import literal_rows
+from tillhouse.learning.buying_patterns import PATTERN, Horizon, outlooks
 from tillhouse.operators.lookup import lookup
 from tillhouse.reports.lines import priced_lines
 from tillhouse.storage.scratch import materialize
 
-PATTERN = ("observed", "repeats", "last")
-OUTLOOK_SCHEMA = "observed int, repeats int, last int, still_active double, months_ahead double, months_left double"
-
-HISTORY_MONTHS = 60
-"""Older purchases say nothing of today's habits. This also keeps the patterns below 40,000."""
-
-MAX_DELAY_DAYS = 3 * 365
-"""A sale dated longer than this before its load comes from a till with a wrong clock."""
-
 PRIOR_MONTHS = 3
 """A customer's spend is blended with this many months of the typical customer's."""
 
 
 def monthly_spend(sales: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
-    """Net revenue per customer and ``month`` with a purchase. Month 0 is that of ``as_of``, -1 the one before."""
-    plausible = F.datediff("load_date", "sales_date").between(0, MAX_DELAY_DAYS)
+    """Net revenue per customer and ``month`` with a purchase. Month 0 is that of ``as_of``, -1 the one before.
+
+    Lines without a date, or dated from ``as_of`` on, have a null month.
+    """
+    month = F.when(F.col("sales_date") < moment(as_of), months_apart("sales_date", moment(as_of)))
     return (
-        priced_lines(sales.where(present("customer_id") & plausible), products)
-        .groupBy("customer_id", months_apart("sales_date", moment(as_of)).alias("month"))
-        .agg(or_zero(F.sum("net_revenue")).cast("double").alias("spend"))
+        priced_lines(sales.where(present("customer_id")), products)
+        .groupBy("customer_id", month.alias("month"))
+        .agg(or_zero(F.sum("net_revenue")).alias("spend"))
     )
 
 
-def lifetime_values(spend: DataFrame, customers: DataFrame, months_ahead: int = 12) -> DataFrame:
-    """Each customer's outlook from the whole months before month 0.
+def lifetime_values(spend: DataFrame, customers: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
+    """The outlook of every buyer and account, from all purchases up to month 0.
 
     ``lifetime_value`` is all future net revenue, discounted to the present, and ``revenue_ahead`` that of the
-    next ``months_ahead`` months. An account that has never bought has no pattern and is valued at 0.
+    horizon's next months. Month 0 isn't over, so it adds to ``revenue_to_date`` but says nothing of habits;
+    whoever first bought in it is valued as a newcomer. Without any dated purchase the value is 0.
     """
-    histories = materialize(
-        spend.where(F.col("month").between(-HISTORY_MONTHS, -1))
-        .groupBy("customer_id")
-        .agg(
-            (-1 - F.min("month")).alias("observed"),
-            (F.count("*") - 1).cast("int").alias("repeats"),
-            (F.max("month") - F.min("month")).alias("last"),
-            F.sum("spend").alias("spent"),
-        )
-    )
-    patterns = np.array(sorted(histories.groupBy(*PATTERN).count().collect()))
-    by_pattern = literal_rows(spend.sparkSession, outlooks(patterns, months_ahead), OUTLOOK_SCHEMA)
-    spent, active_months = F.col("spent"), F.col("repeats") + 1
-    (typical,) = histories.agg(or_zero(F.percentile_approx(spent / active_months, 0.5))).first()
-    per_month = F.greatest((spent + PRIOR_MONTHS * typical) / (active_months + PRIOR_MONTHS), F.lit(0.0))
+    histories = materialize(_histories(spend))
+    buyers = histories.where(present(*PATTERN))
+    by_pattern = materialize(outlooks(materialize(buyers.groupBy(*PATTERN).count()), horizon))
+    spent, whole_months = F.col("spent_in_whole_months"), F.col("whole_months")
+    (typical,) = buyers.agg(or_zero(F.percentile_approx(ratio(spent, whole_months), 0.5))).first()
+    per_month = F.greatest((spent + PRIOR_MONTHS * typical) / (whole_months + PRIOR_MONTHS), F.lit(0.0))
     return (
-        lookup(histories, by_pattern, PATTERN, "inner")
+        lookup(histories, by_pattern, PATTERN)
         .join(registered_accounts(customers), "customer_id", "full")
         .select(
             "customer_id",
             present("registered").alias("registered"),
-            or_zero(active_months).alias("active_months"),
-            or_zero(spent).alias("revenue_to_date"),
+            or_zero("active_months").alias("active_months"),
+            or_zero("spent").alias("revenue_to_date"),
             F.col("still_active").alias("active_probability"),
             or_zero("months_ahead").alias("active_months_ahead"),
             or_zero(F.col("months_ahead") * per_month).alias("revenue_ahead"),
@@ -76,6 +60,30 @@ def lifetime_values(spend: DataFrame, customers: DataFrame, months_ahead: int =
     )
 
 
+def _histories(spend: DataFrame) -> DataFrame:
+    """Each buyer's totals and buying pattern, which is null without a dated purchase.
+
+    Patterns count the months in which anybody bought. Nobody can have stayed away in the others, such as the
+    years between a till's wrong clock and the first real sale.
+    """
+    month, ago = F.col("month"), F.col("ago")
+    trading_months = spend.where(month < 0).select("month").distinct()
+    calendar = trading_months.withColumn("ago", F.row_number().over(Window.orderBy(month.desc())) - 1)
+    figures = F.max(ago), F.greatest(F.count(ago) - 1, F.lit(0)), F.max(ago) - F.min(ago)
+    pattern = [F.when(F.count(month) > 0, or_zero(figure)).cast("int") for figure in figures]
+    return (
+        lookup(spend, materialize(calendar), "month")
+        .groupBy("customer_id")
+        .agg(
+            *(figure.alias(name) for name, figure in zip(PATTERN, pattern)),
+            F.count(month).cast("int").alias("active_months"),
+            F.count(ago).alias("whole_months"),
+            F.sum(F.when(present("month"), F.col("spend"))).cast("double").alias("spent"),
+            or_zero(F.sum(F.when(present("ago"), F.col("spend")))).cast("double").alias("spent_in_whole_months"),
+        )
+    )
+
+
 def quality(spend: DataFrame, customers: DataFrame, months: int = 6) -> DataFrame:
     """A test on the last whole ``months``, predicted from those before; the baseline repeats as many before."""
     month, actual = F.col("month"), F.col("actual")
@@ -85,12 +93,12 @@ def quality(spend: DataFrame, customers: DataFrame, months: int = 6) -> DataFram
         F.sum(F.when(month.between(-months, -1), F.col("spend")).otherwise(0)).alias("baseline"),
     )
     return (
-        lifetime_values(earlier, customers, months)
+        lifetime_values(earlier.where(month < 0), customers, Horizon(months_ahead=months))
         .where("active_months > 0")
         .join(facts, "customer_id")
         .agg(
             ratio(F.sum("revenue_ahead"), F.sum(actual)).alias("predicted_to_actual"),
             F.avg(F.abs(F.col("revenue_ahead") - actual)).alias("mean_error"),
-            F.avg(F.abs(F.col("baseline") - actual)).alias("baseline_mean_error"),
+            F.avg(F.abs(F.col("baseline") - actual).cast("double")).alias("baseline_mean_error"),
         )
     )

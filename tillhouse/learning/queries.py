@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import AS_OF, FORECAST_FROM, HOLD_OUT_FROM
 from tillhouse.learning import churn, clusters, discounts, forecast, lifetime_value, recommendations
+from tillhouse.learning.buying_patterns import Horizon
 from tillhouse.learning.registry import save_model
 from tillhouse.learning.training import in_fixed_layout, report_quality
 from tillhouse.session import run_together
@@ -69,7 +70,11 @@ def demand_forecast(
 
 
 def customer_lifetime_value(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    warehouse: Warehouse | None = None,
+    horizon: Horizon = Horizon(),
 ) -> DataFrame:
     """The net revenue that each customer is expected to bring in the next year and in all the time to come."""
     warehouse = warehouse or Warehouse.scratch(spark)
@@ -77,10 +82,10 @@ def customer_lifetime_value(
     spend = materialize(lifetime_value.monthly_spend(sales, products, as_of))
     values, _ = run_together(
         spark,
-        lambda: warehouse.publish_table(LEARNING, "lifetime_value", lifetime_value.lifetime_values(spend, customers)),
+        lambda: lifetime_value.lifetime_values(spend, customers, horizon),
         lambda: report_quality(warehouse, "lifetime_value", lifetime_value.quality(spend, customers)),
     )
-    return values
+    return warehouse.publish_table(LEARNING, "lifetime_value", values)
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:

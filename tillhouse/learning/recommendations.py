@@ -7,21 +7,20 @@ them. That takes only equality joins: no customer is ever scored against every p
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import present
 from tillhouse.functions.money import ratio
 from tillhouse.functions.times import moment
+from tillhouse.learning.training import fit_centres
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import materialize
 
 TASTES = 12
-HASHED_PRODUCTS = 1 << 13
-MAX_ITERATIONS = 15
+MAX_ITERATIONS = 100
 
 PRIOR_MEMBERS = 10
 """Each taste is treated as having this many more members of average taste, which steadies the small ones."""
@@ -37,12 +36,17 @@ def purchase_histories(sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def with_learned_taste(histories: DataFrame, tastes: int = TASTES) -> DataFrame:
-    """Add each customer's ``taste``, by k-means on the cosine between product sets."""
-    if histories.isEmpty():
+    """Add each customer's ``taste``, by k-means on the cosine between product sets.
+
+    Every product has a feature of its own. Like the centres, the list of them is as long as the range.
+    """
+    products = sorted(str(row[0]) for row in histories.select(F.explode("bought")).distinct().collect())
+    if not products:
         return with_one_taste(histories)
-    vectors = HashingTF(inputCol="bought", outputCol="features", numFeatures=HASHED_PRODUCTS, binary=True)
-    clusters = KMeans(k=tastes, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, predictionCol="taste", seed=0)
-    return Pipeline(stages=[vectors, clusters]).fit(histories).transform(histories).drop("features")
+    index = CountVectorizerModel.from_vocabulary(products, "names", "features", binary=True)
+    examples = index.transform(histories.withColumn("names", F.col("bought").cast("array<string>")))
+    method = KMeans(k=tastes, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, predictionCol="taste", seed=0)
+    return fit_centres(method, examples).transform(examples).drop("names", "features")
 
 
 def with_one_taste(histories: DataFrame) -> DataFrame:

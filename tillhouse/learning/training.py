@@ -3,28 +3,39 @@
 import logging
 from math import ceil
 
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
-from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import checkpoint
 from tillhouse.storage.warehouse import LEARNING, Warehouse
 
 log = logging.getLogger(__name__)
 
 MIN_EXAMPLES_PER_PARTITION = 10_000
+MAX_PARTITIONS = 4_000
 
 
 def in_fixed_layout(examples: DataFrame, *key: str) -> DataFrame:
     """Store the examples, partitioned and ordered by their key alone.
 
     Spark seeds a fit's random choices per partition. With a fixed layout the same examples give the same
-    model, however the input files were split and whatever other rows they held.
+    model, under any session settings, however the input files were split and whatever other rows they held.
     """
     computed = checkpoint(examples)
-    partitions = min(ceil(computed.count() / MIN_EXAMPLES_PER_PARTITION), shuffle_partitions(examples.sparkSession))
+    partitions = min(ceil(computed.count() / MIN_EXAMPLES_PER_PARTITION), MAX_PARTITIONS)
     return checkpoint(computed.repartition(max(partitions, 1), *key).sortWithinPartitions(*key))
 
 
+def fit_centres(method: KMeans, examples: DataFrame) -> KMeansModel:
+    """Run k-means, and log whether it settled or ran out of passes."""
+    model = method.fit(examples)
+    if model.summary.numIter < method.getMaxIter():
+        log.info("k-means converged after %d passes", model.summary.numIter)
+    else:
+        log.warning("k-means was stopped after %d passes, and may not have converged", model.summary.numIter)
+    return model
+
+
 def report_quality(warehouse: Warehouse, model: str, quality: DataFrame) -> None:
     """Publish a model's one row of held-out figures as ``<model>_quality``, and log it."""
     stored = warehouse.publish_table(LEARNING, f"{model}_quality", quality)
