@@ -3,7 +3,9 @@
 from collections import Counter
 from itertools import combinations, islice
 from random import Random
+from string import ascii_lowercase
 
+import duckdb
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,10 +15,10 @@ from tillhouse.operators.as_of import as_of_join
 from tillhouse.operators.components import label_components, links_by_shared_value
 from tillhouse.operators.cubes import count_distinct_in_cube
 from tillhouse.operators.frames import literal_rows
-from tillhouse.operators.itemsets import ITEMS_PER_PIECE, collect_baskets, frequent_sets
+from tillhouse.operators.itemsets import ITEMS_PER_PIECE, collect_baskets, counted_sets, frequent_sets
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import running_totals
-from tillhouse.operators.similar_text import similar_pairs
+from tillhouse.operators.similar_text import candidate_pairs, similar_pairs
 from tillhouse.operators.sizing import fits_broadcast, hot_keys
 from tillhouse.operators.winners import greatest_row, least_row
 from tillhouse.session import setting
@@ -116,6 +118,12 @@ def test_frequent_sets_are_those_of_brute_force_also_in_large_baskets(spark):
         assert rows_of(found) == sorted((*subset, count) for subset, count in counts.items() if count >= 3)
 
 
+def test_a_set_is_counted_only_if_its_parents_are_frequent(spark):
+    lines = [(basket, item) for basket in range(20) for item in (1, 2, 3, 10 + basket % 10, 100 + basket)]
+    baskets = collect_baskets(literal_rows(spark, lines, "basket int, item int"), "basket", "item")
+    assert [counted.count() for counted in islice(counted_sets(baskets, 3), 4)] == [33, 3, 1, 0]
+
+
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_running_totals_are_those_of_a_window(spark, uncoalesced, within):
     rows = skewed(spark, 3000).withColumn("amount", F.col("id") % 11 - 3)
@@ -142,15 +150,27 @@ def test_similar_pairs_misses_none_in_large_or_small_blocks(spark):
         return word[:place] + random.choice(["", *letters]) + word[place + random.randint(0, 1) :]
 
     words = set()
-    for length in (1, 2, 3, 4, 5, 6, 7, 9, 12, 13, 17, 30):
+    for length in (1, 2, 3, 4, 5, 6, 7, 9, 12, 13, 17, 24, 25, 26, 30, 80):
         word = "".join(random.choices(letters, k=length))
         words |= {word, *(mistype(word) for _ in range(6)), *(mistype(mistype(word)) for _ in range(16))}
     blocks = {1: sorted(words), 2: sorted(words)[:10], 3: ["alone"]}
     rows = literal_rows(spark, [(block, word) for block in blocks for word in blocks[block]], "block int, word string")
     found = similar_pairs(rows, ["block"], "word")
-    pairs = {(block, a, b, edit_distance(a, b)) for block in blocks for a, b in combinations(blocks[block], 2)}
+    every = ((block, a, b) for block in blocks for a, b in combinations(blocks[block], 2))
+    pairs = {(block, a, b, edit_distance(a, b)) for block, a, b in every if abs(len(a) - len(b)) <= 2}
     actual = rows_of(found, "a.block", "least(a.word, b.word)", "greatest(a.word, b.word)", "distance")
-    assert set(actual) == {pair for pair in pairs if pair[-1] <= 2}
+    assert actual == sorted(pair for pair in pairs if pair[-1] <= 2)
+
+
+@pytest.mark.parametrize("surname", ["lindqvist-berg", "lindqvist-berg van der molen"])
+def test_thousands_of_short_first_names_with_one_surname_are_not_all_compared(spark, surname):
+    random = Random(5)
+    first_names = sorted({"".join(random.choices(ascii_lowercase, k=5)) for _ in range(4000)})
+    rows = literal_rows(spark, [(1, f"{name} {surname}") for name in first_names], "block int, word string")
+    assert candidate_pairs(rows, ["block"], "word").count() < len(first_names) ** 2 / 50
+    all_pairs = "FROM unnest($1) a(x), unnest($1) b(y) SELECT x, y, levenshtein(x, y) AS n WHERE x > y AND n <= 2"
+    expected = sorted(duckdb.execute(all_pairs, [first_names]).fetchall())
+    assert rows_of(similar_pairs(rows, ["block"], "word"), "left(a.word, 5)", "left(b.word, 5)", "distance") == expected
 
 
 def test_winners_are_whole_rows_with_nulls_lowest(spark):

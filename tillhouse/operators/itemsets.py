@@ -1,17 +1,18 @@
 """Counting the sets of items that baskets have in common, size by size.
 
-Only sets that are frequent are extended, and each task adds up its own counts before the shuffle, so what
-is shuffled follows the number of different sets and not the number of baskets. FP-growth would instead
-gather all baskets of a popular item into one tree in one task.
+A set is counted only if both of its parents are frequent: itself without its last item, and without the one
+before that. Each task adds up its own counts before the shuffle, so what is shuffled follows the number of
+different sets and not the number of baskets. FP-growth would instead gather all baskets of a popular item into
+one tree in one task.
 """
 
 from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import present
+from tillhouse.functions.columns import last_at_most, present
 from tillhouse.operators.frames import spread
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import materialize
@@ -35,41 +36,52 @@ def item_columns(size: int) -> list[str]:
 
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> Iterator[DataFrame]:
     """For sizes 1, 2, 3 and so on: the sets in at least ``min_baskets`` baskets, with their ``baskets``."""
-    occurrences = _single_items(baskets)
-    for size in count(1):
-        items = item_columns(size)
-        counted = occurrences.groupBy(*items).agg(F.count("*").alias("baskets"))
-        frequent = materialize(counted.where(F.col("baskets") >= min_baskets))
-        yield frequent
-        extendable = lookup(occurrences.where("taken < size(items)"), frequent, items, "left_semi")
-        if size % 2 == 0:
-            extendable = materialize(extendable)
-        occurrences = _extended(extendable, size + 1)
+    for size, counted in enumerate(counted_sets(baskets, min_baskets), start=1):
+        items = [*(F.col("prefix")[n] for n in range(size - 1)), F.col("item")]
+        frequent = counted.where(F.col("baskets") >= min_baskets)
+        yield frequent.select(*items, "baskets").toDF(*item_columns(size), "baskets")
 
 
-def _single_items(baskets: DataFrame) -> DataFrame:
-    """Each item of each basket, with the number of the basket's items ``taken`` up to it.
+def counted_sets(baskets: DataFrame, min_baskets: int) -> Iterator[DataFrame]:
+    """Size by size, the sets that have to be counted: ``prefix``, last ``item`` and ``baskets``.
 
-    A large basket is dealt out in pieces, each of which starts the sets of a few items, so that many tasks
-    share its work.
+    A basket is carried along as branches: a frequent ``prefix`` of its own, and the later ``items`` that can
+    still extend it.
     """
+    branches = baskets.select(F.slice("items", 1, 0).alias("prefix"), "items")
+    for size in count(1):
+        sets = branches.select("prefix", F.explode("items").alias("item")).groupBy("prefix", "item")
+        counted = materialize(sets.agg(F.count("*").alias("baskets")))
+        yield counted
+        pruned = _pruned(branches, counted.where(F.col("baskets") >= min_baskets))
+        if size == 1:
+            branches = _branched(_in_pieces(pruned), F.lit(ITEMS_PER_PIECE))
+        else:
+            branches = _branched(pruned, F.size("items"))
+
+
+def _pruned(branches: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The stored branches with just the items that make their prefix frequent, if they still have two."""
+    followers = frequent.groupBy("prefix").agg(F.sort_array(F.collect_list("item")).alias("followers"))
+    kept = F.filter("items", lambda item: last_at_most(F.col("followers"), item) == item)
+    joined = lookup(branches.where("size(items) > 1"), followers.where("size(followers) > 1"), "prefix", "inner")
+    # Spark pushes no filter through a generator, so the items are sifted only once.
+    return materialize(joined.select("prefix", F.explode(F.array(kept)).alias("items")).where("size(items) > 1"))
+
+
+def _in_pieces(branches: DataFrame) -> DataFrame:
+    """Deal a large basket out in pieces, each of which starts the sets of a few items, so that tasks share its work."""
     size = F.size("items")
     pieces = (
-        baskets.where(size > ITEMS_PER_PIECE)
-        .select("items", F.explode(F.sequence(F.lit(1), size, F.lit(ITEMS_PER_PIECE))).alias("start"))
-        .select(F.slice("items", "start", size).alias("items"))
-    )
-    return (
-        baskets.where(size <= ITEMS_PER_PIECE)
-        .union(spread(pieces))
-        .select("items", F.posexplode(F.slice("items", 1, ITEMS_PER_PIECE)).alias("skipped", "item_1"))
-        .selectExpr("item_1", "items", "skipped + 1 AS taken")
+        branches.where(size > ITEMS_PER_PIECE)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(ITEMS_PER_PIECE))))
+        .select("prefix", F.slice("items", "start", size).alias("items"))
     )
+    return branches.where(size <= ITEMS_PER_PIECE).union(spread(pieces))
 
 
-def _extended(occurrences: DataFrame, size: int) -> DataFrame:
-    """Each occurrence with one more of its basket's later items."""
-    later_items = F.slice("items", F.col("taken") + 1, F.size("items"))
-    return occurrences.select("*", F.posexplode(later_items).alias("skipped", f"item_{size}")).selectExpr(
-        *item_columns(size), "items", "taken + skipped + 1 AS taken"
+def _branched(branches: DataFrame, starts: Column) -> DataFrame:
+    """A branch for each of the first ``starts`` items: the prefix with that item, and the items after it."""
+    return branches.select("*", F.posexplode(F.slice("items", 1, starts)).alias("skipped", "item")).selectExpr(
+        "array_append(prefix, item) AS prefix", "slice(items, skipped + 2, size(items)) AS items"
     )

@@ -1,25 +1,28 @@
 """Finding all texts of a block that are at most two edits apart, without comparing all its pairs.
 
-Cut a text into six segments. Two edits can spoil only two of them, so the other four also stand in any
-text within two edits, at nearly the same places. Texts are joined on a hash of those four segments, for
-each choice of the spoiled two, and the matches are confirmed on the whole texts. No pair is missed, and
-a text yields the same number of hashes however long it is.
+Texts meet in buckets, at first one per block. A crowded bucket is split by what its texts may still differ
+in, in a way that leaves any two near ones together in some part:
+
+- A short text goes into a bucket for each way to delete up to two of its characters.
+- A long one is cut into six segments. Two edits can spoil only two of them, so it goes into a bucket for each
+  choice of those two, named by the other four. If that is crowded too, it is split by the two segments.
 """
 
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import nested_literal
-from tillhouse.operators.frames import spread
+from tillhouse.operators.frames import spread, union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import materialize
 
 MAX_EDITS = 2
 SEGMENTS = 6
-SMALL_BLOCK = 16
+SHORT_TEXT = 24
+SMALL_BUCKET = 16
 
 # How much longer the other text is, and how far the part between the two edits has moved in it.
 ALIGNMENTS = tuple(
@@ -31,43 +34,75 @@ ALIGNMENTS = tuple(
 CHOICES_SCHEMA = "array<struct<one: int, two: int, longer: int, shift: int>>"
 
 
-def similar_pairs(rows: DataFrame, block: Sequence[str], text: str, small_block: int = SMALL_BLOCK) -> DataFrame:
-    """Pairs of different rows of one block with near texts, as structs ``a`` and ``b``, and their ``distance``.
+def similar_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """Each pair of different rows of one block with near texts, as structs ``a`` and ``b``, and their ``distance``."""
+    # Beyond its threshold, the distance is reported as -1.
+    distance = F.levenshtein(f"a.{text}", f"b.{text}", MAX_EDITS)
+    return candidate_pairs(rows, block, text).distinct().withColumn("distance", distance).where("distance >= 0")
 
-    A pair may come more than once and in either order. In blocks of up to ``small_block`` rows, comparing
-    the texts is cheaper than hashing them, so the block itself serves as the hash.
-    """
-    sizes = rows.groupBy(*block).agg(F.count("*").alias("_size")).where("_size > 1")
-    members = materialize(lookup(rows, sizes, block, "inner").withColumn("_hash", F.xxhash64(*block)))
-    is_small = F.col("_size") <= small_block
 
-    def hashed(side: str, alignments: Sequence[tuple[int, int]]) -> DataFrame:
-        crowded = _with_segment_hashes(spread(members.where(~is_small)), text, alignments)
-        return members.where(is_small).union(crowded).select(F.struct(*rows.columns).alias(side), "_hash")
+def candidate_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """The rows ``a`` and ``b`` that meet in a bucket, once for each meeting. The text of ``a`` is never shorter."""
+    # Every row takes part twice: it seeks texts up to its own length, and is sought by the others.
+    unsplit = rows.select(
+        F.struct(*rows.columns).alias("row"),
+        F.xxhash64(*block).alias("bucket"),
+        F.col(text).alias("rest"),
+        F.explode(F.lit([True, False])).alias("seeks"),
+    )
+    length, seeks, settled = F.length("rest"), F.col("seeks"), []
+    while unsplit is not None:
+        sizes = unsplit.groupBy("bucket").agg(F.count_if(seeks).alias("seekers"), F.count_if(~seeks).alias("sought"))
+        members = materialize(lookup(unsplit, sizes.where("seekers > 1 AND sought > 0"), "bucket", "inner"))
+        crowded = spread(members.where(F.col("sought") > SMALL_BUCKET))
+        settled.append(members.where(F.col("sought") <= SMALL_BUCKET))
+        settled.append(_by_deletions(crowded.where(length <= SHORT_TEXT + F.when(seeks, MAX_EDITS).otherwise(0))))
+        long = crowded.where(length > SHORT_TEXT)
+        unsplit = None if long.isEmpty() else materialize(_by_segments(long))
 
-    candidates = lookup(hashed("a", ALIGNMENTS), materialize(hashed("b", [(0, 0)])), "_hash", "inner")
+    placed = materialize(union_all(settled).select("row", "bucket", "seeks"))
+    sought = placed.where(~seeks).selectExpr("row AS b", "bucket")
+    meetings = lookup(placed.where(seeks).selectExpr("row AS a", "bucket"), sought, "bucket", "inner")
     in_one_block = " AND ".join(f"a.{name} = b.{name}" for name in block)
-    # Beyond its threshold, the distance is reported as -1.
-    distance = F.levenshtein(f"a.{text}", f"b.{text}", MAX_EDITS).alias("distance")
-    return candidates.where("a <> b").where(in_one_block).select("a", "b", distance).where("distance >= 0")
-
-
-def _with_segment_hashes(rows: DataFrame, text: str, alignments: Sequence[tuple[int, int]]) -> DataFrame:
-    """Mix into ``_hash`` the text without segments ``one`` and ``two``, in one row per choice and alignment."""
-    choices = [
-        {"one": one, "two": two, "longer": longer, "shift": shift}
-        for one, two in combinations(range(SEGMENTS), 2)
-        for longer, shift in alignments
-    ]
-    choice = F.col("_choice")
-    length = F.length(text) - choice.longer
+    longer = F.length(f"a.{text}") - F.length(f"b.{text}")
+    return meetings.where(in_one_block).where((longer > 0) | ((longer == 0) & F.expr("a > b"))).select("a", "b")
+
+
+def _by_deletions(members: DataFrame) -> DataFrame:
+    def less_one(text: Column) -> Column:
+        """The text without each of its characters, and whole."""
+        places = F.sequence(F.lit(0), F.length(text))
+        return F.transform(places, lambda kept: F.concat(F.left(text, kept), F.substr(text, kept + 2)))
+
+    less_two = F.array_distinct(F.flatten(F.transform(less_one(F.col("rest")), less_one)))
+    return members.withColumn("rest", F.explode(less_two)).withColumn("bucket", F.xxhash64("bucket", "rest"))
+
+
+def _by_segments(members: DataFrame) -> DataFrame:
+    """A row for each choice of segments ``one`` and ``two``, which become its ``rest``, and each alignment."""
+
+    def choices(alignments: Sequence[tuple[int, int]]) -> Column:
+        listed = [
+            {"one": one, "two": two, "longer": longer, "shift": shift}
+            for one, two in combinations(range(SEGMENTS), 2)
+            for longer, shift in alignments
+        ]
+        return nested_literal(listed, CHOICES_SCHEMA)
+
+    def part(start: Column, end: Column) -> Column:
+        return F.substring("rest", start + 1, end - start)
+
+    choice = F.col("choice")
+    length = F.length("rest") - choice.longer
     start_one, end_one, start_two, end_two = (
         (border * length / SEGMENTS).cast("int") for border in (choice.one, choice.one + 1, choice.two, choice.two + 1)
     )
-    head, tail = F.left(text, start_one), F.right(text, length - end_two)
-    middle = F.substring(text, end_one + choice.shift + 1, start_two - end_one)
-    return (
-        rows.withColumn("_choice", F.explode(nested_literal(choices, CHOICES_SCHEMA)))
-        .withColumn("_hash", F.xxhash64("_hash", length, choice.one, choice.two, head, middle, tail))
-        .drop("_choice")
+    end_one, start_two, end_two = end_one + choice.shift, start_two + choice.shift, end_two + choice.longer
+    intact = F.left("rest", start_one), part(end_one, start_two), F.substr("rest", end_two + 1)
+    all_choices = F.explode(F.when(F.col("seeks"), choices(ALIGNMENTS)).otherwise(choices([(0, 0)])))
+    return members.withColumn("choice", all_choices).select(
+        "row",
+        F.xxhash64("bucket", length, choice.one, choice.two, *intact).alias("bucket"),
+        F.concat(part(start_one, end_one), part(start_two, end_two)).alias("rest"),
+        "seeks",
     )
