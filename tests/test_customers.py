@@ -2,7 +2,7 @@
 
 from hashlib import sha1
 
-from tests.support import customer, rows_of, sale, sql_rows, table, values_of
+from tests.support import customer, rows_of, sale, sql_rows, table, values_of, write_data_folder
 from tillhouse.customers import queries
 from tillhouse.customers.golden import golden_records
 from tillhouse.customers.identity import duplicate_pairs, households, resolve_persons
@@ -37,6 +37,28 @@ def test_typing_errors_moves_and_new_surnames_are_one_person_with_one_best_recor
     assert records[2] == (5, 5, 1, "Anna", None, "Lindqvist", 1, "Port Ash", None, 0)
 
 
+def persons_of(spark, accounts):
+    persons = resolve_persons(table(spark, "raw_customers", accounts), table(spark, "customer_updates", []))
+    return [person for _, person in rows_of(persons)]
+
+
+def test_a_family_with_short_names_stays_apart_and_a_swap_of_letters_does_not(spark):
+    names = ["Tom Lee", "Kim Lee", "Mia Lee", "Eva Lee", "Tim Lee", "Maria Lee", "Mraia Lee", "Marco Lee"]
+    assert persons_of(spark, [customer(n, name) for n, name in enumerate(names)]) == [0, 1, 2, 3, 4, 5, 5, 7]
+
+
+def test_accounts_without_an_initial_bridge_no_two_initials(spark):
+    people = [("Jan Ek", "A"), ("Jan Ek", "B"), ("Jan Ek", None), ("Jon Ek", "B")]
+    people += [("Kristina Berg", "A"), ("Kristine Berg", None), ("Kristine Borg", ""), ("Krystine Borg", "B")]
+    accounts = [customer(n, name, middle_initial=initial) for n, (name, initial) in enumerate(people)]
+    assert persons_of(spark, accounts) == [0, 1, 2, 3, 4, 5, 5, 7]
+
+
+def test_an_initial_of_several_letters_is_published_whole(spark, tmp_path):
+    data = write_data_folder(tmp_path, {"raw_customers": [customer(1, middle_initial=" TH. ")]})
+    assert values_of(queries.customer_golden_records(spark, data), "middle_initial") == ["Th"]
+
+
 def test_golden_records_cover_every_account_and_its_sales_once(spark, odd_data):
     accounts = f"(SELECT DISTINCT customer_id FROM {CUSTOMER_ROWS})"
     totals = f"""SELECT count(DISTINCT customer_id), count(load_date)

@@ -101,13 +101,14 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
-def monthly_flows(sales: DataFrame) -> DataFrame:
+def monthly_flows(sales: DataFrame, as_of: datetime) -> DataFrame:
     """Each month's active customers: new, retained from the month before, or back after a pause.
 
-    ``lapsing_customers`` are those of them who have no sale, or none yet, in the month after.
+    ``lapsing_customers`` are those of them who have no sale in the month after; null until that is over.
     """
     life = Window.partitionBy("customer_id").orderBy("month")
     since, until = F.col("since_last"), F.col("until_next")
+    next_month_over = months_apart(moment(as_of), "sales_month") > 1
     return (
         _active_months(sales)
         .select(
@@ -121,6 +122,6 @@ def monthly_flows(sales: DataFrame) -> DataFrame:
             F.count_if(since.isNull()).alias("new_customers"),
             F.count_if(since == 1).alias("retained_customers"),
             F.count_if(since > 1).alias("returning_customers"),
-            F.count_if(~until.eqNullSafe(1)).alias("lapsing_customers"),
+            F.when(next_month_over, F.count_if(~until.eqNullSafe(1))).alias("lapsing_customers"),
         )
     )

@@ -37,11 +37,12 @@ SELECT cohort_month, date_diff('month', cohort_month, sales_month)::INT AS month
        count(DISTINCT customer_id) AS active_customers, cohort_size, active_customers / cohort_size AS retention
 FROM active JOIN cohorts USING (customer_id) GROUP BY 1, 2, 4"""
 
-CUSTOMER_FLOWS = """
+CUSTOMER_FLOWS = f"""
 SELECT month AS sales_month, count(*) AS active_customers, count(*) FILTER (is_new) AS new_customers,
        count(*) FILTER (is_retained) AS retained_customers,
        count(*) FILTER (NOT is_new AND NOT is_retained) AS returning_customers,
-       count(*) FILTER (NOT list_contains(months, (month + INTERVAL 1 MONTH)::DATE)) AS lapsing_customers
+       IF(month + INTERVAL 2 MONTH <= {NOW},
+          count(*) FILTER (NOT list_contains(months, (month + INTERVAL 1 MONTH)::DATE)), NULL) AS lapsing_customers
 FROM (SELECT *, month = list_min(months) AS is_new,
              list_contains(months, (month - INTERVAL 1 MONTH)::DATE) AS is_retained
       FROM (SELECT months, unnest(months) AS month

@@ -47,7 +47,7 @@ def golden_records(
         "main_customer_id",
         "accounts",
         title_case("name.first_name").alias("first_name"),
-        F.upper("initial.initial_key").alias("middle_initial"),
+        title_case("initial.initial_key").alias("middle_initial"),
         title_case("name.last_name").alias("last_name"),
         "home.city_id",
         "home.city_name",

@@ -1,18 +1,21 @@
 """Telling which accounts are one person and which are one household."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import present
 from tillhouse.functions.text import match_key
 from tillhouse.operators.components import label_components, links_by_shared_value
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, star_join
 from tillhouse.operators.similar_text import similar_pairs
 from tillhouse.storage.scratch import materialize
 
 HOME = ("city_id", "address_key")
 
+LETTERS_PER_TYPING_ERROR = 4
+"""A first or last name may have one typing error for so many letters. Shorter ones, such as Tim and Tom, none."""
+
 
 def with_match_keys(customers: DataFrame) -> DataFrame:
     """Rows that have an id, with their texts as they are compared. A text that tells nothing is null."""
@@ -20,7 +23,7 @@ def with_match_keys(customers: DataFrame) -> DataFrame:
     return customers.where(present("customer_id")).withColumns(
         {
             "first_key": first,
-            "initial_key": F.substring(match_key("middle_initial"), 1, 1),
+            "initial_key": F.nullif(F.rtrim(match_key("middle_initial"), F.lit(". ")), F.lit("")),
             "last_key": last,
             "name_key": F.concat(first, F.lit(" "), last),
             "address_key": F.nullif(match_key("address"), F.lit("unknown")),
@@ -69,28 +72,51 @@ def households(customers: DataFrame, updates: DataFrame) -> DataFrame:
 def resolve_persons(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """Each ``customer_id`` with its ``person_id``, the smallest id among that person's accounts.
 
-    Two accounts are one person if they have ever had the same address and, while there, either names at
-    most two edits apart with no conflicting initials (a typing error), or the same first name and initial
-    (a changed surname). Moves are followed because every address an account has had counts.
+    Two accounts are one person if they have ever had the same address and, while there, the same initial and
+    either the same name but for typing errors, or the same first name (a changed surname). Accounts without an
+    initial join those with one only if all that they match agree on it. Moves are followed because every
+    address an account has had counts.
     """
     all_rows = with_match_keys(union_all([customers, updates]))
     rows = materialize(
-        all_rows.select("customer_id", *HOME, "name_key", "first_key", "initial_key")
+        all_rows.select("customer_id", *HOME, "name_key", "first_key", "last_key", "initial_key")
         .dropna(subset=[*HOME, "first_key"])
         .distinct()
     )
     # Accounts that are spelled alike are linked directly, and only one of them is compared with others.
     spelled = rows.where(present("name_key")).fillna("", "initial_key")
-    spelling = [*HOME, "name_key", "initial_key"]
+    spelling = [*HOME, "name_key", "first_key", "last_key", "initial_key"]
     spellings = spelled.groupBy(*spelling).agg(F.min("customer_id").alias("customer_id"))
-    mistyped = (
-        similar_pairs(spellings, HOME, "name_key")
-        .where("a.initial_key = b.initial_key OR '' IN (a.initial_key, b.initial_key)")
-        .selectExpr("a.customer_id AS node", "b.customer_id AS neighbour")
-    )
-    links = [
+    mistyped = materialize(similar_pairs(spellings, HOME, "name_key").where(_alike("first_key") & _alike("last_key")))
+    certain = [
         links_by_shared_value(spelled, "customer_id", spelling),
         links_by_shared_value(rows, "customer_id", [*HOME, "first_key", "initial_key"]),
-        mistyped,
+        mistyped.where("a.initial_key = b.initial_key").selectExpr("a.customer_id node", "b.customer_id neighbour"),
     ]
-    return label_components(all_rows.select("customer_id").distinct(), "customer_id", union_all(links), "person_id")
+    accounts = all_rows.select("customer_id").distinct()
+    groups = materialize(label_components(accounts, "customer_id", union_all(certain), "group"))
+    return label_components(groups, "group", _unambiguous_links(groups, rows, mistyped), "person_id").drop("group")
+
+
+def _alike(part: str) -> Column:
+    """Whether a part of the names ``a`` and ``b`` differs by no more typing errors than its length allows."""
+    one, other = F.col(f"a.{part}"), F.col(f"b.{part}")
+    # Two letters that have changed places are two edits, but one error.
+    is_swap = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
+    errors = F.levenshtein(one, other) - is_swap.cast("int")
+    return errors * LETTERS_PER_TYPING_ERROR <= F.greatest(F.length(one), F.length(other))
+
+
+def _unambiguous_links(groups: DataFrame, rows: DataFrame, mistyped: DataFrame) -> DataFrame:
+    """Links from groups with a name that lacks an initial to the groups it matches, if all initials there agree."""
+    matches = mistyped.where("(a.initial_key = '') <> (b.initial_key = '')").selectExpr(
+        "IF(a.initial_key = '', a, b).customer_id AS bare_id",
+        "IF(a.initial_key = '', b, a).customer_id AS full_id",
+        "greatest(a.initial_key, b.initial_key) AS initial_key",
+    )
+    sides = {"bare_id": groups.toDF("bare_id", "node"), "full_id": groups.toDF("full_id", "neighbour")}
+    links = materialize(star_join(matches, sides))
+    own = lookup(rows, groups, "customer_id").select(F.col("group").alias("node"), "initial_key")
+    initials = own.union(links.select(*own.columns)).groupBy("node")
+    agreeing = initials.agg((F.min("initial_key") == F.max("initial_key")).alias("agree")).where("agree")
+    return links.join(agreeing, "node", "left_semi")

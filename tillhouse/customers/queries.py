@@ -27,9 +27,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.cohort_retention(read_table(spark, data_dir, "raw_sales"))
 
 
-def customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_flows(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each month's new, retained, returning and lapsing customers."""
-    return behaviour.monthly_flows(read_table(spark, data_dir, "raw_sales"))
+    return behaviour.monthly_flows(read_table(spark, data_dir, "raw_sales"), as_of)
 
 
 def customer_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
