@@ -24,3 +24,20 @@ def test_an_element_whose_name_is_no_text_keeps_its_place_and_gets_no_message(sp
         (2, 5, None, None, True),
         (3, 5, "Zoë", "", False),
     ]
+
+
+def test_a_repeated_key_among_other_fields_does_not_matter(spark):
+    reply = '{"number": 1, "people": [{"name": "A", "craft": "X", "note": 1, "note": 2}, {"name": 7}, 3]}'
+    people = messages(parse_replies(documents(spark, reply)))
+    assert rows_of(people, "list_position", "person_name", "craft", "is_fallback") == [
+        (1, "A", "X", False),
+        (2, None, None, False),
+        (3, None, None, False),
+    ]
+
+
+def test_no_text_after_the_object_passes(spark):
+    reply = '{"number": 1, "people": [{"name": "A", "craft": "X"}]}'
+    endings = [" \n", ", null] junk", "]", ', {"number": 0}]', ", null", " x", ', {"a": [', f", {reply}]"]
+    replies = parse_replies(documents(spark, *(reply + ending for ending in endings)))
+    assert values_of(replies.where("NOT is_fallback"), "document_id") == [0]

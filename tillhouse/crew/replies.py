@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import nested_literal, present
 
-# List elements are read as variants, so that one odd element doesn't void the whole list.
-REPLY_SCHEMA = "struct<number: bigint, people: array<variant>>"
+# List elements are read as texts, so that one odd element doesn't void the whole list.
+REPLY_SCHEMA = "struct<number: bigint, people: array<string>>"
+PERSON_SCHEMA = "struct<name: variant, craft: variant>"
 PEOPLE_SCHEMA = "array<struct<name: string, craft: string>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -26,13 +27,21 @@ def parse_replies(documents: DataFrame, stand_ins: Sequence[tuple[str, str]] = S
     A reply is usable if its status is below 400 and it is a JSON object with an integer "number" and an
     array "people".
     """
-    # from_json ignores whatever follows the first value. Inside a list, trailing text is an error.
-    enclosed = F.from_json(F.concat(F.lit("["), "payload", F.lit(", null]")), f"array<{REPLY_SCHEMA}>", STRICT_JSON)
-    replies = documents.withColumn("enclosed", enclosed).withColumn(
-        "reply", F.when((F.col("http_status") < 400) & (F.size("enclosed") == 2), F.get("enclosed", 0))
+    # from_json ignores whatever follows the first value. So the payload is put into a list, before a mark that
+    # it can't imitate, its own hash. The mark is reached as second element only after exactly one value.
+    mark = F.xxhash64("payload")
+    marked = F.concat(F.lit("["), "payload", F.lit(', {"number": '), mark.cast("string"), F.lit("}]"))
+    is_one_value = (F.size("enclosed") == 2) & (F.get("enclosed", 1).number == mark)
+    replies = documents.withColumn("enclosed", F.from_json(marked, f"array<{REPLY_SCHEMA}>", STRICT_JSON)).withColumn(
+        "reply", F.when((F.col("http_status") < 400) & is_one_value, F.get("enclosed", 0))
     )
     usable = present("reply.number", "reply.people")
-    listed = F.transform("reply.people", lambda person: F.struct(_text(person, "name"), _text(person, "craft")))
+    # Only a variant tells an object from a string that spells one, but it refuses a payload that repeats a key.
+    elements = F.coalesce(
+        F.try_variant_get(F.try_parse_json("payload"), "$.people", "array<variant>"),
+        F.transform("reply.people", lambda text: F.to_variant_object(F.from_json(text, PERSON_SCHEMA))),
+    )
+    listed = F.transform(elements, lambda person: F.struct(_text(person, "name"), _text(person, "craft")))
     fallback = nested_literal([{"name": name, "craft": craft} for name, craft in stand_ins], PEOPLE_SCHEMA)
     return replies.select(
         "document_id",
