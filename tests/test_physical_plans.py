@@ -41,6 +41,11 @@ def test_salting_keeps_columns_pruned_and_filters_pushed(spark, no_broadcast):
     assert "GreaterThan(quantity,0)" in scan and "transaction_number" not in scan
 
 
+@pytest.mark.parametrize("name", ["check_relationships", "audit_join_fanout"])
+def test_the_three_references_of_the_sales_take_one_scan(spark, name):
+    assert "sales_person_id:bigint,customer_id:bigint,product_id:bigint" in scan_of_sales(plan(spark, name))
+
+
 def test_row_checks_filter_in_the_scan(spark):
     assert "Or(LessThan(quantity,0),LessThan(discount,0.0000))" in scan_of_sales(plan(spark, "check_non_negative"))
 

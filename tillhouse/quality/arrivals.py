@@ -40,18 +40,27 @@ def delivery_volumes(sales: DataFrame, today: date) -> DataFrame:
     return calendar.withColumn("usual_rows", F.percentile(rows, 0.5).over(weeks_before)).withColumn("verdict", verdict)
 
 
-def month_completeness(sales: DataFrame) -> DataFrame:
+def month_completeness(sales: DataFrame, today: date) -> DataFrame:
     """Per month of sale, the share of its rows so far that were loaded within 1, 7, 30 and 90 days of its end.
 
-    It tells how long after its end a month's figures can be called final.
+    It tells how long after its end a month's figures can be called final. A share is null until the last
+    day of its wait is over.
     """
     wait = F.datediff("load_date", F.last_day("sales_date"))
+    waited = F.datediff(F.lit(today), F.last_day("sales_month"))
+    shares = {days: F.when(waited > days, ratio(f"within_{days}d", "row_count")) for days in WAITS_IN_DAYS}
     return (
         sales.where(present("sales_date"))
         .groupBy(month_of("sales_date").alias("sales_month"))
         .agg(
             F.count("*").alias("row_count"),
-            *(ratio(F.count_if(wait <= days), F.count("*")).alias(f"share_after_{days}d") for days in WAITS_IN_DAYS),
+            *(F.count_if(wait <= days).alias(f"within_{days}d") for days in WAITS_IN_DAYS),
             F.max("load_date").alias("last_changed"),
         )
+        .select(
+            "sales_month",
+            "row_count",
+            *(share.alias(f"share_after_{days}d") for days, share in shares.items()),
+            "last_changed",
+        )
     )

@@ -26,11 +26,11 @@ def join_fanout(raw: Frames) -> DataFrame:
         ("dim_employees", "sales_person_id", _multiplied(raw["raw_employees"], "employee_id", places, "city_id")),
         ("dim_products", "product_id", _multiplied(raw["raw_products"], "product_id", categories, "category_id")),
     )
-    audits = []
-    for name, sales_column, repeated in dimensions:
-        sold = _sales_rows(raw, sales_column, "repeated_id")
-        audits.append(repeated.join(sold, "repeated_id", "left").select(F.lit(name).alias("dimension_name"), "*"))
-    counted = union_all(audits).fillna(0, "sales_rows")
+    repeated = union_all(ids.select(F.lit(name).alias("dimension_name"), "*") for name, _, ids in dimensions)
+    named = [F.col(sales_column).alias(name) for name, sales_column, _ in dimensions]
+    key = ["dimension_name", "repeated_id"]
+    sold = raw["raw_sales"].unpivot([], named, *key).groupBy(*key).agg(F.count("*").alias("sales_rows"))
+    counted = repeated.join(sold, key, "left").fillna(0, "sales_rows")
     return counted.withColumn("extra_rows", F.col("sales_rows") * (F.col("dimension_rows") - 1))
 
 

@@ -17,6 +17,7 @@ from tillhouse.operators.frames import Frames, literal_rows, union_all
 
 _ROW_CHECKS: dict[str, Callable[..., Column]] = {}
 _TABLE_CHECKS: dict[str, Callable[..., DataFrame]] = {}
+_JOINT_QUERIES: dict[str, Callable[..., DataFrame]] = {}
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,14 @@ def table_check(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return query
 
 
+def jointly(kind: Callable[..., DataFrame]) -> Callable:
+    """Register ``query(tables, checks)`` as a cheaper way to run many checks of one kind of table check.
+
+    It gets the checks by number, and returns rows of a check's ``number`` and some of its ``failures``.
+    """
+    return lambda query: _JOINT_QUERIES.setdefault(kind.__name__, query)
+
+
 def _new_kind(function: Callable) -> str:
     if function.__name__ in _ROW_CHECKS or function.__name__ in _TABLE_CHECKS:
         raise ValueError(f"there already is a kind of check called {function.__name__}")
@@ -78,18 +87,21 @@ def failing_rows(tables: Frames, check: Check) -> DataFrame:
 def run_checks(tables: Frames, checks: Sequence[Check]) -> DataFrame:
     """One row per check: ``model``, ``check_name``, ``column_name``, ``failures`` and ``passed``.
 
-    All checks run as one query, in which the row checks of a table share a single scan.
+    All checks run as one query. The row checks of a table share a single scan, and so do its references.
     """
     if not checks:
         raise ValueError("no checks were given")
-    conditions = defaultdict(dict)
+    conditions, joint = defaultdict(dict), defaultdict(dict)
     found = []
     for number, check in enumerate(checks):
         if is_row_check(check):
             conditions[check.table][number] = condition_of(check)
+        elif check.kind in _JOINT_QUERIES:
+            joint[check.kind][number] = check
         else:
             found.append(_table_failures(failing_rows(tables, check), number))
     found.extend(_row_failures(tables[table], of_table) for table, of_table in conditions.items())
+    found.extend(_JOINT_QUERIES[kind](tables, of_kind).select("number", "failures") for kind, of_kind in joint.items())
     totals = union_all(found).groupBy("number").agg(*summed("failures"))
     labels = literal_rows(
         totals.sparkSession,

@@ -179,7 +179,9 @@ SELECT d.day AS load_date, d.row_count, median(earlier.row_count) AS usual_rows,
 FROM days d LEFT JOIN days earlier ON d.day - earlier.day IN (7, 14, 21, 28) GROUP BY 1, 2"""
 
 _SHARES = ", ".join(
-    f"avg((load_date <= last_day(sales_date) + {days})::INT) AS share_after_{days}d" for days in (1, 7, 30, 90)
+    f"avg((load_date <= last_day(sales_date) + {days})::INT)"
+    f" FILTER (last_day(sales_date) + {days} < {NOW}) AS share_after_{days}d"
+    for days in (1, 7, 30, 90)
 )
 
 AUDIT_MONTH_COMPLETENESS = f"""

@@ -7,7 +7,7 @@ from tillhouse.functions.columns import any_of, present
 from tillhouse.operators.frames import Frames, union_all
 from tillhouse.quality.checks import Check, condition_of
 from tillhouse.quality.declared import row_checks_on_raw
-from tillhouse.quality.kinds import relationships
+from tillhouse.quality.kinds import orphan_values
 from tillhouse.sources.schemas import FEEDS, FOREIGN_KEYS
 
 
@@ -53,13 +53,18 @@ def _failing_cells(raw: Frames, kind: str, value_type: str) -> DataFrame:
 
 def orphan_ids(raw: Frames) -> DataFrame:
     """Each id that a foreign key holds and its parent table lacks, with the number of rows that hold it."""
-    return union_all(
-        relationships(raw[link.child.table], link.column, raw, link.parent.table, link.parent.key).select(
-            F.lit(link.child.table).alias("child_table"),
-            F.lit(link.column).alias("column_name"),
-            F.col(link.column).alias("missing_id"),
-            F.lit(link.parent.table).alias("parent_table"),
-            F.col("failures").alias("child_rows"),
-        )
+    checks = [
+        Check(link.child.table, "relationships", link.column, {"parent": link.parent.table, "key": link.parent.key})
         for link in FOREIGN_KEYS
+    ]
+
+    def of_check(labels: list[str]) -> Column:
+        return F.get(F.lit(labels), "number")
+
+    return orphan_values(raw, dict(enumerate(checks))).select(
+        of_check([check.table for check in checks]).alias("child_table"),
+        of_check([check.column for check in checks]).alias("column_name"),
+        F.col("value").cast("bigint").alias("missing_id"),
+        of_check([check.parameters["parent"] for check in checks]).alias("parent_table"),
+        F.col("failures").alias("child_rows"),
     )

@@ -1,13 +1,16 @@
 """The kinds of check that come with the library. Only ``not_null`` ever fails on a null."""
 
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import present
 from tillhouse.functions.times import day_of
-from tillhouse.operators.frames import Frames
+from tillhouse.operators.frames import Frames, union_all
 from tillhouse.operators.lookup import lookup
-from tillhouse.quality.checks import row_check, table_check
+from tillhouse.quality.checks import Check, jointly, row_check, table_check
 
 
 @row_check
@@ -53,6 +56,49 @@ def relationships(rows: DataFrame, column: str, tables: Frames, parent: str, key
     return used.join(tables[parent].select(F.col(key).alias(column)).distinct(), column, "left_anti")
 
 
+@jointly(unique)
+def repeated_values(tables: Frames, checks: Mapping[int, Check]) -> DataFrame:
+    """One failure for each repeated value of each check, from one shuffle for all columns of a type."""
+    columns = {number: (check.table, check.column) for number, check in checks.items()}
+    stacks = (_values(tables, columns, numbers) for numbers in _alike(tables, columns))
+    repeated = (values.groupBy("number", "value").count().where("count > 1").select("number") for values in stacks)
+    return union_all(repeated).withColumn("failures", F.lit(1))
+
+
+@jointly(relationships)
+def orphan_values(tables: Frames, checks: Mapping[int, Check]) -> DataFrame:
+    """Each check's orphans as text, ``value``, with the rows that hold them. Each table is scanned once."""
+    children = {number: (check.table, check.column) for number, check in checks.items()}
+    parents = {number: (check.parameters["parent"], check.parameters["key"]) for number, check in checks.items()}
+    found = []
+    for numbers in _alike(tables, children, parents):
+        used = _values(tables, children, numbers).withColumn("is_child", F.lit(True))
+        known = _values(tables, parents, numbers).withColumn("is_child", F.lit(False))
+        counts = F.count("*").alias("failures"), F.bool_and("is_child").alias("is_orphan")
+        orphans = used.union(known).groupBy("number", "value").agg(*counts).where("is_orphan")
+        found.append(orphans.selectExpr("number", "string(value) AS value", "failures"))
+    return union_all(found)
+
+
+def _alike(tables: Frames, *sides: Mapping[int, tuple[str, str]]) -> Iterable[list[int]]:
+    """The numbers of the checks, in groups whose columns have the same types and so can be stacked."""
+    groups = defaultdict(list)
+    for number in sides[0]:
+        columns = (side[number] for side in sides)
+        groups[tuple(tables[table].select(column).dtypes[0][1] for table, column in columns)].append(number)
+    return groups.values()
+
+
+def _values(tables: Frames, columns: Mapping[int, tuple[str, str]], numbers: Iterable[int]) -> DataFrame:
+    """``number`` and ``value`` for every non-null cell of the numbered columns, with one scan per table."""
+    cells = defaultdict(list)
+    for number in numbers:
+        table, column = columns[number]
+        cells[table].append(F.struct(F.lit(number).alias("number"), F.col(column).alias("value")))
+    stacked = union_all(tables[table].select(F.inline(F.array(*own))) for table, own in cells.items())
+    return stacked.where(present("value"))
+
+
 @table_check
 def determines(rows: DataFrame, column: str, tables: Frames, dependent: str) -> DataFrame:
     """Values that go with more than one value of the ``dependent`` column."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.defaults import AS_OF
 from tillhouse.models.graph import DIMENSIONS, MODELS, define_models
 from tillhouse.models.staging import Staging
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.quality import arrivals, audits, cleansing, findings
 from tillhouse.quality.checks import run_checks
 from tillhouse.quality.declared import BUSINESS_RULES, MODEL_CHECKS, checks_of
@@ -22,11 +23,12 @@ def check_suite(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_
     staging, wide = Staging(as_of), MODELS["fct_sales"]
     sources = [name for name, model in MODELS.items() if model.layer != MARTS]
     models = define_models(read_raw_tables(spark, data_dir), staging, *sources)
-    # Several checks read each mart, so it is joined once; the wide table for just the columns that they need.
+    # Several checks read each dimension, so it is joined once.
     dimensions = run_for_each(spark, lambda model: materialize(model.define(models, staging)), DIMENSIONS)
     models.update((model.name, rows) for model, rows in zip(DIMENSIONS, dimensions))
-    checked = sorted({check.column for check in checks_of(wide.name)})
-    models[wide.name] = materialize(wide.define(models, staging).select(*checked))
+    checked = wide.define(models, staging).select(*sorted({check.column for check in checks_of(wide.name)}))
+    # Broadcast joins are cheaper to repeat than to store. Joins that shuffle are not.
+    models[wide.name] = checked if all(map(fits_broadcast, dimensions)) else materialize(checked)
     return run_checks(models, MODEL_CHECKS)
 
 
@@ -81,9 +83,9 @@ def audit_delivery_volumes(spark: SparkSession, data_dir: str, as_of: datetime =
     return arrivals.delivery_volumes(read_table(spark, data_dir, "raw_sales"), as_of.date())
 
 
-def audit_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_month_completeness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How complete each month's sales were 1, 7, 30 and 90 days after its end."""
-    return arrivals.month_completeness(read_table(spark, data_dir, "raw_sales"))
+    return arrivals.month_completeness(read_table(spark, data_dir, "raw_sales"), as_of.date())
 
 
 def reconcile_total_price(spark: SparkSession, data_dir: str) -> DataFrame:
