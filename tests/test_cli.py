@@ -1,11 +1,13 @@
 """The commands, in the order in which an operator would use them on a new warehouse."""
 
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from tests.support import clean_tables, csv_text, land, sale, sales_line, table, values_of, write_data_folder
 from tillhouse.cli import main
+from tillhouse.defaults import AS_OF, FORECAST_FROM, HOLD_OUT_FROM, INCREMENTS_FROM, dates_for
 from tillhouse.queries import named_queries
 from tillhouse.sources.schemas import SALES
 from tillhouse.storage.warehouse import MARTS
@@ -26,7 +28,10 @@ def test_from_history_and_a_faulty_delivery_to_reports(spark, warehouse, tmp_pat
 
     assert main(["build", *here]) == 0
     assert values_of(warehouse.read(MARTS, "fct_sales"), "sales_id") == [1, 2, 3, 3, 5]
-    assert main(["check", *here]) == 1
+    assert main(["check", *here]) == main(["refresh", *here, *landing, "--gated"]) == 1
+    assert main(["changes", *here, *landing]) == 0
+    assert main(["diff", *here, "--drop-copies", "--output", str(tmp_path / "diff")]) == 0
+    assert spark.read.parquet(str(tmp_path / "diff")).collect() == [("fct_sales", 3, "changed", 2, 1, "")]
     assert main(["gated-build", *here, "--drop-copies", "--as-of", "2026-06-04"]) == 0
     assert values_of(warehouse.read(MARTS, "fct_sales"), "sales_id") == [1, 2, 3, 5]
 
@@ -46,6 +51,17 @@ def test_from_history_and_a_faulty_delivery_to_reports(spark, warehouse, tmp_pat
     assert "T5" in capsys.readouterr().out
 
 
+def test_a_query_runs_as_of_now_unless_told_otherwise(spark, tmp_path):
+    yesterday = datetime.now() - timedelta(days=1)
+    data = write_data_folder(tmp_path / "data", {**clean_tables(), "raw_sales": [sale(1, sales_date=yesterday)]})
+    command = ["query", "customer_rfm_segments", "--data", data, "--output"]
+    assert main([*command, str(tmp_path / "now")]) == main([*command, str(tmp_path / "then"), "--as-of", "2020-01-01"])
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("now", "then")] == [1, 0]
+    assert list(dates_for(AS_OF).values()) == [AS_OF, HOLD_OUT_FROM, FORECAST_FROM, INCREMENTS_FROM]
+    with pytest.raises(SystemExit, match="no use for cutoff"):
+        main([*command, "unused", "--cutoff", "2026-01-01"])
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -11,20 +11,25 @@ from tests.support import (
     rows_of,
     sale,
     sales_line,
+    table,
     values_of,
     write_data_folder,
 )
 from tillhouse.defaults import AS_OF
 from tillhouse.loading.raw_table import copy_history
 from tillhouse.models.graph import MODELS
+from tillhouse.models.staging import Staging
+from tillhouse.operators.frames import literal_rows
 from tillhouse.plans.build import RUN_REPORT, build_models, build_with_gates
 from tillhouse.plans.certify import build_certified
+from tillhouse.plans.diff import differences
 from tillhouse.plans.queries import daily_refresh
-from tillhouse.plans.refresh import CHECK_RESULTS, refresh
+from tillhouse.plans.refresh import CHECK_RESULTS, GATED_RUNS, refresh, refresh_with_gates
+from tillhouse.sources.catalog import CatalogSources
 from tillhouse.sources.folder import attach_table, read_raw_tables
 from tillhouse.sources.schemas import CUSTOMERS, FEEDS, SALES
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import MARTS, QUALITY
+from tillhouse.storage.warehouse import MARTS, QUALITY, RAW, STAGING
 
 
 def use_raw_tables(warehouse, folder, **changed_tables) -> None:
@@ -130,3 +135,47 @@ def test_certified_marts_hold_back_the_sales_of_a_product_that_is_held_back(spar
     assert rows_of(warehouse.read(MARTS, "fct_sales"), "sales_id", "quantity") == [(1, 5), (2, 4)]
     reasons = [values_of(warehouse.read(QUALITY, f"held_back_{feed}"), "reasons") for feed in ("products", "sales")]
     assert reasons == [["not_null:category_id,non_negative:price"], ["relationships:product_id"]]
+
+
+def test_a_gated_run_keeps_the_marts_behind_a_failed_check_or_an_aborted_load(spark, warehouse, tmp_path):
+    copy_history(warehouse, read_raw_tables(spark, write_data_folder(tmp_path / "history", clean_tables())))
+    verdicts = []
+    for name, line in {"_sound": sales_line(3), "negative": sales_line(4, quantity=-1), "faulty": "5"}.items():
+        landing = land(tmp_path / "landing", {f"sales/{name}.csv": csv_text(SALES, line)})
+        verdicts.append(refresh_with_gates(warehouse, landing, AS_OF).passed)
+    assert verdicts == [True, False, False]
+    assert rows_of(warehouse.table(QUALITY, GATED_RUNS).read().where("step LIKE '%sales' AND run_number > 1")) == [
+        (2, "fct_sales", "skipped", None, 3, False),
+        (2, "sales", "loaded", None, 4, False),
+        (2, "stg_sales", "failed", 1, None, False),
+        (3, "fct_sales", "skipped", None, 3, False),
+        (3, "sales", "aborted", None, 4, False),
+        (3, "stg_sales", "skipped", None, None, False),
+    ]
+
+
+def test_a_build_reads_another_owners_tables_where_they_are(spark, warehouse):
+    sources = CatalogSources(f"{warehouse.target}_theirs", {"sales": "till_lines"})
+    spark.sql(f"CREATE DATABASE {sources.namespace}")
+    for feed in FEEDS:
+        table(spark, feed.table, clean_tables()[feed.table]).write.format("orc").saveAsTable(sources.identifier(feed))
+    build_models(warehouse, Staging(sources=sources))
+    table(spark, "raw_sales", [sale(3)]).write.insertInto(sources.identifier(SALES))
+    assert values_of(warehouse.read(STAGING, "stg_sales"), "sales_id") == [1, 2, 3]
+    assert values_of(warehouse.read(MARTS, "fct_sales"), "sales_id") == [1, 2]
+    assert sources.read(spark)["raw_sales"].count() == 3 and not warehouse.table(RAW, "raw_sales").exists
+
+
+def test_differences_count_repeats_and_tell_where_a_null_is(spark):
+    same = [(1, "a", "b"), (1, "c", None)]
+    old = [*same, (2, "x", None), (3, "a", "b"), (4, "a", "x"), (4, "b", "y"), (5, "", ""), (None, "a", "b")]
+    new = [*same, (2, None, "x"), *[(3, "a", "b")] * 2, (4, "a", "y"), (4, "b", "x"), (6, "", ""), (None, "a", "B")]
+    builds = (literal_rows(spark, rows, "id bigint, one string, two string") for rows in (old, new[::-1]))
+    assert rows_of(differences(*builds, "id")) == [
+        (None, "changed", 1, 1, "two"),
+        (2, "changed", 1, 1, "one,two"),
+        (3, "changed", 1, 2, ""),
+        (4, "changed", 2, 2, ""),
+        (5, "removed", 1, 0, None),
+        (6, "added", 0, 1, None),
+    ]

@@ -8,7 +8,9 @@ from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame
 
+from tillhouse.defaults import dates_for
 from tillhouse.history.sales import SalesByMonth
+from tillhouse.loading.changes import UNCHANGED, audit_loaded_files
 from tillhouse.loading.loads import LOADED, load_feed, validate_files
 from tillhouse.loading.quarantine import load_with_quarantine
 from tillhouse.loading.raw_table import copy_history, register_raw_tables
@@ -16,13 +18,16 @@ from tillhouse.models.enrichment import Dimensions
 from tillhouse.models.staging import Staging
 from tillhouse.plans.build import PASSED, build_models, build_with_gates, model_sizes, open_models
 from tillhouse.plans.certify import build_certified
-from tillhouse.plans.refresh import refresh, store_check_results
+from tillhouse.plans.diff import compare_builds
+from tillhouse.plans.refresh import refresh, refresh_with_gates, store_check_results
 from tillhouse.quality import all_passed
 from tillhouse.queries import named_queries
 from tillhouse.session import build_session, run_for_each
+from tillhouse.sources.catalog import CatalogSources
 from tillhouse.sources.csv_files import SOUND_FILE
-from tillhouse.sources.folder import read_raw_tables, read_table
+from tillhouse.sources.folder import attach_table, read_raw_tables, read_table
 from tillhouse.sources.schemas import FEEDS
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.intake import take_in_files
 from tillhouse.streaming.sales import CustomerTotals, DailyRevenue, DeliveryMonitor, FirstArrivals, WideSalesAppender
@@ -40,6 +45,8 @@ STREAMS = {
     ),
 }
 
+DAY = {"type": date.fromisoformat, "metavar": "DAY"}
+
 # A command takes the options that its function has parameters for.
 OPTIONS = {
     "warehouse": {"required": True, "metavar": "DIR", "help": "the warehouse's root folder"},
@@ -47,11 +54,16 @@ OPTIONS = {
     "landing": {"required": True, "metavar": "DIR", "help": "the landing area, with one folder per feed"},
     "data": {"required": True, "metavar": "DIR", "help": "a folder of <table>.parquet, or a warehouse's root"},
     "as_of": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "the time to take as now"},
-    "load_date": {"type": date.fromisoformat, "metavar": "DAY", "help": "the new rows' load day (default: today)"},
+    "load_date": {**DAY, "help": "the new rows' load day (default: today)"},
+    "cutoff": {**DAY, "help": "the first held-out day (default: the start of the month three before now)"},
+    "first_week": {**DAY, "help": "the Monday of the first forecast week (default: eight weeks before now)"},
+    "merge_from": {**DAY, "help": "the first load day that is merged in (default: the start of last month)"},
+    "gated": {"action": "store_true", "help": "build nothing downstream of a failed check, and exit with 1 then"},
+    "sources": {"type": CatalogSources, "metavar": "NAMESPACE", "help": "read Sales, Products and so on from here"},
     "drop_copies": {"action": "store_true", "help": "let staging keep just one of equal rows"},
     "resume": {"action": "store_true", "help": "take the models that passed in the last run as they are"},
     "feed": {"choices": list(FEEDS_BY_NAME), "default": "sales", "help": "the feed to load (default: sales)"},
-    "through": {"required": True, "type": date.fromisoformat, "metavar": "DAY", "help": "the last complete load day"},
+    "through": {**DAY, "help": "the last load day to merge (default: today)"},
     "job": {"required": True, "choices": list(STREAMS), "help": "the table to keep current"},
     "inbox": {"required": True, "metavar": "DIR", "help": "the folder in which raw sales arrive as Parquet"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch per interval such as '5 minutes'"},
@@ -60,8 +72,12 @@ OPTIONS = {
 }
 
 
-def run_refresh(warehouse: Warehouse, landing: str, as_of: datetime | None, drop_copies: bool) -> bool:
+def run_refresh(warehouse: Warehouse, landing: str, as_of: datetime | None, drop_copies: bool, gated: bool) -> bool:
     """The daily job: load the new files, rebuild the star schema and record its checks."""
+    if gated:
+        gated_run = refresh_with_gates(warehouse, landing, as_of, drop_copies)
+        _show(gated_run.report)
+        return gated_run.passed
     run = refresh(warehouse, landing, as_of, drop_copies)
     print(*run.loads, sep="\n")
     if run.check_results is None:
@@ -104,17 +120,33 @@ def run_backfill(warehouse: Warehouse, landing: str, feed: str, load_date: date
     return True
 
 
-def run_build(warehouse: Warehouse, as_of: datetime | None, drop_copies: bool) -> bool:
+def run_changes(warehouse: Warehouse, landing: str) -> bool:
+    """List the loaded files that have since changed or vanished, comparing their bytes."""
+    audit = audit_loaded_files(warehouse, landing)
+    changed = materialize(audit.where(audit.status != UNCHANGED))
+    _show(changed)
+    return changed.isEmpty()
+
+
+def run_build(warehouse: Warehouse, as_of: datetime | None, drop_copies: bool, sources: CatalogSources | None) -> bool:
     """Rebuild all models from the raw tables."""
-    register_raw_tables(warehouse)
-    _show(model_sizes(build_models(warehouse, Staging(as_of, drop_copies))))
+    _show(model_sizes(build_models(warehouse, _staging(warehouse, as_of, drop_copies, sources))))
+    return True
+
+
+def run_diff(warehouse: Warehouse, as_of: datetime | None, drop_copies: bool, output: str | None) -> bool:
+    """List the ids that a rebuild would add to, remove from or change in the marts, without replacing them."""
+    staging, trial = _staging(warehouse, as_of, drop_copies), Warehouse.scratch(warehouse.spark)
+    run_for_each(warehouse.spark, lambda feed: attach_table(trial, warehouse.root, feed.table), FEEDS)
+    _deliver(compare_builds(open_models(warehouse, staging), build_models(trial, staging)), output)
     return True
 
 
-def run_gated_build(warehouse: Warehouse, as_of: datetime | None, drop_copies: bool, resume: bool) -> bool:
+def run_gated_build(
+    warehouse: Warehouse, as_of: datetime | None, drop_copies: bool, sources: CatalogSources | None, resume: bool
+) -> bool:
     """Rebuild and check the models, building nothing downstream of a failed check."""
-    register_raw_tables(warehouse)
-    report = build_with_gates(warehouse, Staging(as_of, drop_copies), resume)
+    report = build_with_gates(warehouse, _staging(warehouse, as_of, drop_copies, sources), resume)
     _show(report)
     return report.where(report.status != PASSED).isEmpty()
 
@@ -125,9 +157,9 @@ def run_certify(warehouse: Warehouse, data: str, as_of: datetime | None) -> bool
     return True
 
 
-def run_merge(warehouse: Warehouse, through: date) -> bool:
+def run_merge(warehouse: Warehouse, through: date | None) -> bool:
     """Merge the newly loaded sales into the wide table of current sales, instead of rebuilding it."""
-    sales = read_table(warehouse.spark, warehouse.root, "raw_sales")
+    sales, through = read_table(warehouse.spark, warehouse.root, "raw_sales"), through or date.today()
     months = SalesByMonth.wide(warehouse, Dimensions.open(warehouse)).advance(sales, through)
     print(f"merged through {through}; {len(months)} stored months changed")
     return True
@@ -143,10 +175,9 @@ def run_stream(warehouse: Warehouse, job: str, inbox: str, every: str | None) ->
     return True
 
 
-def run_check(warehouse: Warehouse, as_of: datetime | None, drop_copies: bool) -> bool:
+def run_check(warehouse: Warehouse, as_of: datetime | None, drop_copies: bool, sources: CatalogSources | None) -> bool:
     """Run the declared checks on the models of the last build."""
-    register_raw_tables(warehouse)
-    results = store_check_results(warehouse, open_models(warehouse, Staging(as_of, drop_copies)))
+    results = store_check_results(warehouse, open_models(warehouse, _staging(warehouse, as_of, drop_copies, sources)))
     _show(results)
     return all_passed(results)
 
@@ -159,19 +190,27 @@ def run_list() -> bool:
 
 
 def run_query(
-    name: str, data: str, as_of: datetime | None, output: str | None, publish_to: str | None, target: str
+    name: str,
+    data: str,
+    as_of: datetime | None,
+    cutoff: date | None,
+    first_week: date | None,
+    merge_from: date | None,
+    output: str | None,
+    publish_to: str | None,
+    target: str,
 ) -> bool:
-    """Run a named query, and show the start of its result or store all of it."""
+    """Run a named query as of now, and show the start of its result or store all of it."""
     spark, query = build_session(), named_queries()[name]
-    offered = {"as_of": as_of, "warehouse": publish_to and Warehouse(spark, publish_to, target)}
+    dates = {"as_of": as_of, "cutoff": cutoff, "first_week": first_week, "merge_from": merge_from}
+    offered = {**dates, "warehouse": publish_to and Warehouse(spark, publish_to, target)}
     given = {parameter: value for parameter, value in offered.items() if value}
-    if unwanted := given.keys() - signature(query).parameters.keys():
+    wanted = signature(query).parameters.keys()
+    # The other dates are counted back from as_of, so any query with a date has a use for it.
+    if unwanted := given.keys() - wanted - ({"as_of"} if wanted & dates.keys() else set()):
         raise SystemExit(f"{name} has no use for {' or '.join(unwanted)}")
-    result = query(spark, data, **given)
-    if output:
-        result.write.parquet(output)
-    else:
-        _show(result)
+    arguments = {**dates_for(as_of or datetime.now()), **given}
+    _deliver(query(spark, data, **{key: value for key, value in arguments.items() if key in wanted}), output)
     return True
 
 
@@ -182,7 +221,9 @@ COMMANDS = {
     "load": run_load,
     "intake": run_intake,
     "backfill": run_backfill,
+    "changes": run_changes,
     "build": run_build,
+    "diff": run_diff,
     "gated-build": run_gated_build,
     "check": run_check,
     "certify": run_certify,
@@ -219,5 +260,21 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _staging(
+    warehouse: Warehouse, as_of: datetime | None, drop_copies: bool, sources: CatalogSources | None = None
+) -> Staging:
+    """The staging settings, with the tables that the views are to read made known to the session."""
+    if sources is None:
+        register_raw_tables(warehouse)
+    return Staging(as_of, drop_copies, sources)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=False)

@@ -1,6 +1,6 @@
 """The dates that the named queries use unless they are given others, so that their results repeat."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 AS_OF = datetime(2026, 6, 4)
 """What the queries take as "now"."""
@@ -16,3 +16,14 @@ HOLD_OUT_FROM = date(2026, 3, 1)
 
 FORECAST_FROM = date(2026, 4, 6)
 """The Monday of the first forecast week."""
+
+
+def dates_for(now: datetime) -> dict[str, date]:
+    """The queries' date parameters for a live warehouse, as far before ``now`` as those above are before ``AS_OF``."""
+
+    def month_start(months_ago: int) -> date:
+        year, month = divmod(now.year * 12 + now.month - 1 - months_ago, 12)
+        return date(year, month + 1, 1)
+
+    first_week = now.date() - timedelta(days=now.weekday(), weeks=8)
+    return {"as_of": now, "cutoff": month_start(3), "first_week": first_week, "merge_from": month_start(1)}

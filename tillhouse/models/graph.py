@@ -49,7 +49,8 @@ class StagingView(Model):
         return staging.apply(frames[self.feed.table], self.feed)
 
     def publish(self, warehouse: Warehouse, frames: Frames, staging: Staging) -> DataFrame:
-        query = staging.query(warehouse.identifier(RAW, self.feed.table), self.feed)
+        own_table = warehouse.identifier(RAW, self.feed.table)
+        query = staging.query(staging.sources.identifier(self.feed) if staging.sources else own_table, self.feed)
         return warehouse.publish_view(self.layer, self.name, query)
 
 

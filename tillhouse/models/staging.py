@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql_text import gender_name, null_if_future, time_literal, title_case
+from tillhouse.sources.catalog import CatalogSources
 from tillhouse.sources.schemas import Feed
 
 MISSING_SALES_DATE = datetime(1200, 1, 1)
@@ -32,11 +33,13 @@ class Staging:
     """How raw rows are cleaned. A column is cleaned alike in every feed that has it.
 
     Birth dates after ``as_of``, by default the current time, become null. No row is dropped, unless
-    ``drop_copies`` asks for just one of the rows that are equal after cleaning.
+    ``drop_copies`` asks for just one of the rows that are equal after cleaning. The staging views read the
+    warehouse's own raw tables, unless ``sources`` names others.
     """
 
     as_of: datetime | None = None
     drop_copies: bool = False
+    sources: CatalogSources | None = None
 
     def apply(self, raw: DataFrame, feed: Feed) -> DataFrame:
         """A feed's raw rows, cleaned."""

@@ -28,7 +28,15 @@ REPORT_SCHEMA = "feed string, raw_rows bigint, superseded_rows bigint, held_back
 
 
 def build_certified(warehouse: Warehouse, raw: Frames, staging: Staging = Staging()) -> DataFrame:
-    """Fill a warehouse of its own with the trusted rows of ``raw`` and their marts, and account for all rows.
+    """Fill a warehouse of its own with the trusted rows of ``raw`` and their marts, and account for all rows."""
+    report = publish_trusted_rows(warehouse, raw)
+    if failed := build_with_gates(warehouse, staging).where(F.col("status") != PASSED).collect():
+        raise ChecksFailed(f"the trusted rows still don't build {', '.join(row.model for row in failed)}")
+    return report
+
+
+def publish_trusted_rows(warehouse: Warehouse, raw: Frames) -> DataFrame:
+    """Publish the trusted rows of ``raw`` as a warehouse's raw tables, and account for all rows.
 
     Held-back rows are published with their reasons. A sale is also held back if its customer, product or
     sales person is.
@@ -44,8 +52,6 @@ def build_certified(warehouse: Warehouse, raw: Frames, staging: Staging = Stagin
         if link.child == SALES
     }
     report.append(_certify(warehouse, SALES, raw[SALES.table], parents))
-    if failed := build_with_gates(warehouse, staging).where(F.col("status") != PASSED).collect():
-        raise ChecksFailed(f"the trusted rows still don't build {', '.join(row.model for row in failed)}")
     return literal_rows(spark, report, REPORT_SCHEMA)
 
 

@@ -1,7 +1,8 @@
 """The results of whole runs as plain DuckDB SQL. The tests hold the Spark code to these statements."""
 
+from tillhouse.history.duckdb_sql import UPSERT_CUSTOMERS, UPSERT_SALES
 from tillhouse.loading.duckdb_sql import file_verdicts, strict_records
-from tillhouse.models.duckdb_sql import FCT_SALES, WITH_MODELS
+from tillhouse.models.duckdb_sql import FCT_SALES, MODEL_STATEMENTS, WITH_MODELS
 from tillhouse.models.graph import MODELS, lineage
 from tillhouse.quality.duckdb_sql import CHECK_SUITE, stacked
 from tillhouse.sources.schemas import FEEDS, Feed
@@ -63,3 +64,59 @@ CERTIFIED_BUILD = f"WITH {', '.join(map(_newest, FEEDS))}\n" + stacked(
         FROM newest_{feed.name}"""
     for feed in FEEDS
 )
+
+
+def _gated_run(number: int, *archives: str) -> str:
+    """The steps of one gated run, which loads the last of ``archives`` after earlier runs have had the others."""
+    tables, loads = [], []
+    for feed in FEEDS:
+        parts = [f"FROM newest_{feed.name} WHERE trusted", *(strict_records(archive, feed) for archive in archives)]
+        rows = stacked(f"SELECT {', '.join(feed.columns)} FROM ({part})" for part in parts)
+        tables.append(f"run_{feed.name} AS MATERIALIZED ({rows})")
+        loads.append(f"SELECT '{feed.name}' AS step, count(*) AS built_rows FROM run_{feed.name}")
+    verdicts = file_verdicts(archives[-1] if archives else "(FROM landing_files LIMIT 0)")
+    built = f"({GATED_BUILD}) JOIN ({BUILD_MARTS}) USING (model)".replace("FROM raw_", "FROM run_")
+    return f"""(
+    WITH {", ".join(tables)},
+    aborted AS (SELECT feed FROM ({verdicts}) WHERE NOT header_ok OR malformed_records > 0)
+    SELECT {number} AS run_number, step, IF(step IN (FROM aborted), 'aborted', 'loaded') AS status,
+           NULL::BIGINT AS failures, built_rows
+    FROM ({stacked(loads)})
+    UNION ALL
+    SELECT {number}, model, IF(stopped, 'skipped', status), IF(stopped, NULL, failures),
+           IF(stopped OR status = 'skipped' OR layer <> 'marts', NULL, row_count)
+    FROM {built}, (SELECT count(*) > 0 AS stopped FROM aborted))"""
+
+
+_RUNS = stacked([_gated_run(1), _gated_run(2, "landing_files"), _gated_run(3, "landing_files", "backfill_files")])
+
+GATED_REFRESH = f"""
+WITH {", ".join(map(_newest, FEEDS))}
+SELECT run_number, step, status, failures,
+       last_value(built_rows IGNORE NULLS) OVER (PARTITION BY step ORDER BY run_number) AS stored_rows,
+       bool_and(status IN ('loaded', 'passed')) OVER (PARTITION BY run_number) AS run_passed
+FROM ({_RUNS})"""
+
+
+def _both_builds(model: str) -> str:
+    old = MODEL_STATEMENTS[model]
+    new = old.replace("FROM raw_sales", f"FROM ({UPSERT_SALES})")
+    new = new.replace("FROM raw_customers", f"FROM ({UPSERT_CUSTOMERS})")
+    return stacked(
+        f"SELECT '{model}' AS model, #1 AS row_id, {is_new} AS is_new, to_json(whole) AS cells FROM ({rows}) whole"
+        for is_new, rows in ((False, old), (True, new))
+    )
+
+
+_VALUES = "list_sort(list_distinct([coalesce(json_extract(cells, name)::VARCHAR, 'null') FOR cells IN {}]))"
+
+DIFF_MARTS = f"""
+SELECT model, row_id, CASE WHEN olds ISNULL THEN 'added' WHEN news ISNULL THEN 'removed' ELSE 'changed' END AS change,
+       coalesce(len(olds), 0) AS old_rows, coalesce(len(news), 0) AS new_rows,
+       IF(change = 'changed', coalesce(array_to_string(
+           [name FOR name IN json_keys(olds[1]) IF {_VALUES.format("olds")} <> {_VALUES.format("news")}], ','), ''),
+          NULL) AS changed_columns
+FROM (SELECT model, row_id, list(cells ORDER BY cells) FILTER (NOT is_new) AS olds,
+             list(cells ORDER BY cells) FILTER (is_new) AS news
+      FROM ({stacked(_both_builds(name) for name, model in MODELS.items() if model.layer == "marts")}) GROUP BY ALL)
+WHERE olds IS DISTINCT FROM news"""

@@ -5,18 +5,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import AS_OF
+from tillhouse.history.queries import upsert_customers
+from tillhouse.history.sales import current_rows
 from tillhouse.loading.raw_table import copy_history
 from tillhouse.models.graph import define_models
 from tillhouse.models.marts import with_sales_times_as_text
 from tillhouse.models.staging import Staging
 from tillhouse.plans.build import build_models, build_with_gates, model_sizes
-from tillhouse.plans.certify import build_certified
-from tillhouse.plans.refresh import refresh
+from tillhouse.plans.certify import build_certified, publish_trusted_rows
+from tillhouse.plans.diff import compare_builds
+from tillhouse.plans.refresh import GATED_RUNS, refresh, refresh_with_gates
 from tillhouse.session import run_for_each, run_together
 from tillhouse.sources.archive import restored_landing
-from tillhouse.sources.folder import attach_table, read_raw_tables
-from tillhouse.sources.schemas import FEEDS
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.sources.folder import attach_table, read_raw_tables, read_table
+from tillhouse.sources.schemas import FEEDS, Feed
+from tillhouse.storage.scratch import scratch_path
+from tillhouse.storage.warehouse import QUALITY, RAW, Warehouse
 
 
 def build_marts(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF) -> DataFrame:
@@ -47,7 +51,45 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: datetime | None = A
     return with_sales_times_as_text(models["fct_sales"])
 
 
-def _warehouse_over(spark: SparkSession, data_dir: str) -> Warehouse:
+def gated_refresh(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF) -> DataFrame:
+    """The reports of three gated daily runs from the trusted raw rows: with no files, the new ones and the backfill."""
+    warehouse, trusted = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    new_files, backfill, _ = run_together(
+        spark,
+        lambda: restored_landing(spark, data_dir, "landing_files"),
+        lambda: restored_landing(spark, data_dir, "backfill_files"),
+        lambda: publish_trusted_rows(trusted, read_raw_tables(spark, data_dir)),
+    )
+    copy_history(warehouse, read_raw_tables(spark, trusted.root))
+    for landing in (scratch_path(spark, "no-files"), new_files, backfill):
+        refresh_with_gates(warehouse, landing, as_of)
+    return warehouse.table(QUALITY, GATED_RUNS).read()
+
+
+def diff_marts(spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF) -> DataFrame:
+    """Every id that a build from just the current customers and sales would add to, remove from or change in a mart."""
+
+    def with_current_rows() -> Warehouse:
+        sales = current_rows(read_table(spark, data_dir, "raw_sales"))
+        return _warehouse_over(spark, data_dir, raw_customers=upsert_customers(spark, data_dir), raw_sales=sales)
+
+    published, proposed = run_together(
+        spark,
+        lambda: build_models(_warehouse_over(spark, data_dir), Staging(as_of)),
+        lambda: build_models(with_current_rows(), Staging(as_of)),
+    )
+    return compare_builds(published, proposed)
+
+
+def _warehouse_over(spark: SparkSession, data_dir: str, **replaced: DataFrame) -> Warehouse:
+    """A scratch warehouse whose raw tables are those of a data folder, or the ``replaced`` ones."""
     warehouse = Warehouse.scratch(spark)
-    run_for_each(spark, lambda feed: attach_table(warehouse, data_dir, feed.table), FEEDS)
+
+    def provide(feed: Feed) -> None:
+        if feed.table in replaced:
+            warehouse.publish_table(RAW, feed.table, replaced[feed.table])
+        else:
+            attach_table(warehouse, data_dir, feed.table)
+
+    run_for_each(spark, provide, FEEDS)
     return warehouse

@@ -10,20 +10,24 @@ from pyspark.sql import DataFrame
 
 from tillhouse.loading.loads import LOADED, LoadResult, load_feed
 from tillhouse.loading.raw_table import RawTable
+from tillhouse.models.graph import MODELS
 from tillhouse.models.staging import Staging
-from tillhouse.operators.frames import Frames
-from tillhouse.plans.build import build_models
+from tillhouse.operators.frames import Frames, literal_rows
+from tillhouse.plans.build import PASSED, SKIPPED, Outcome, build_models, build_with_gates
 from tillhouse.quality import run_checks
 from tillhouse.quality.declared import MODEL_CHECKS
 from tillhouse.session import run_for_each
 from tillhouse.sources.schemas import FEEDS, Feed
-from tillhouse.storage.warehouse import QUALITY, Warehouse
+from tillhouse.storage.warehouse import MARTS, QUALITY, RAW, Warehouse
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
-CHECK_RESULTS = "check_results"
+CHECK_RESULTS, GATED_RUNS = "check_results", "gated_runs"
+GATED_RUNS_SCHEMA = (
+    "run_number int, step string, status string, failures bigint, stored_rows bigint, run_passed boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,46 @@ def refresh(warehouse: Warehouse, landing: str, as_of: datetime | None = None, d
     raises is tried once more, and a run that was stopped is resumed by starting it again. ``as_of`` and
     ``drop_copies`` are those of ``Staging``; the day of ``as_of`` is also the new rows' load day.
     """
+    loads = _load_all(warehouse, landing, as_of)
+    if any(result.status != LOADED for result in loads):
+        return Refresh(loads)
+    models = _twice(build_models, warehouse, Staging(as_of, drop_copies))
+    return Refresh(loads, models, _twice(store_check_results, warehouse, models))
+
+
+@dataclass(frozen=True)
+class GatedRefresh:
+    """Whether every step of a gated run was loaded or passed, and its ``report`` with one row per step."""
+
+    passed: bool
+    report: DataFrame
+
+
+def refresh_with_gates(
+    warehouse: Warehouse, landing: str, as_of: datetime | None = None, drop_copies: bool = False
+) -> GatedRefresh:
+    """Like ``refresh``, but a failed check stops everything downstream of its model, and an aborted load all models.
+
+    A skipped mart keeps its earlier table. Each run's report is added to the table ``GATED_RUNS``.
+    """
+    loads = _load_all(warehouse, landing, as_of)
+    outcomes = [Outcome(name, SKIPPED) for name in MODELS]
+    if all(load.status == LOADED for load in loads):
+        outcomes = _twice(build_with_gates, warehouse, Staging(as_of, drop_copies)).collect()
+    steps = [*((load.feed, load.status, None) for load in loads), *((o.model, o.status, o.failures) for o in outcomes)]
+    passed = all(status in (LOADED, PASSED) for _, status, _ in steps)
+
+    tables = {feed.name: warehouse.table(RAW, feed.table) for feed in FEEDS}
+    tables |= {name: warehouse.table(MARTS, name) for name, model in MODELS.items() if model.layer == MARTS}
+    counts = run_for_each(warehouse.spark, lambda table: table.read().count() if table.exists else 0, tables.values())
+    sizes, runs = dict(zip(tables, counts)), warehouse.table(QUALITY, GATED_RUNS)
+    rows = [(runs.version.number + 1, *step, sizes.get(step[0]), passed) for step in steps]
+    report = literal_rows(warehouse.spark, rows, GATED_RUNS_SCHEMA)
+    runs.append(report.coalesce(1))
+    return GatedRefresh(passed, report)
+
+
+def _load_all(warehouse: Warehouse, landing: str, as_of: datetime | None) -> list[LoadResult]:
     load_date = (as_of or datetime.now()).date()
 
     def load(feed: Feed) -> LoadResult:
@@ -49,11 +93,7 @@ def refresh(warehouse: Warehouse, landing: str, as_of: datetime | None = None, d
         RawTable(warehouse, feed).register()
         return result
 
-    loads = run_for_each(warehouse.spark, lambda feed: _twice(load, feed), FEEDS)
-    if any(result.status != LOADED for result in loads):
-        return Refresh(loads)
-    models = _twice(build_models, warehouse, Staging(as_of, drop_copies))
-    return Refresh(loads, models, _twice(store_check_results, warehouse, models))
+    return run_for_each(warehouse.spark, lambda feed: _twice(load, feed), FEEDS)
 
 
 def store_check_results(warehouse: Warehouse, models: Frames) -> DataFrame:
