@@ -25,9 +25,6 @@ from tillhouse.operators.ranking import running_totals
 SCREEN_MARGIN = Fraction(5, 3)
 """The screen counts this many times the share of shingles that two linked sets may differ in."""
 
-VISITORS_PER_BLOCK = 4
-"""A task searches a block for visitors of about this many times a block's shingles."""
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -44,7 +41,7 @@ class JaccardJoin:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    block_shingles: int = 1 << 18
+    block_shingles: int = 1 << 20
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
@@ -89,7 +86,7 @@ class JaccardJoin:
             degrees = forest.groupBy(F.col("node").alias("key")).agg(F.sum("links").alias("links"))
             linked = store(label_components(degrees, "key", forest, "root"))
             n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-            verdicts = with_notes(sets, linked).select(
+            verdicts = sets.join(linked, "key", "left").select(
                 "hash", "check", F.coalesce("root", "key").alias("first"), n_links.alias("n_links")
             )
             members = lookup(sketches.drop("screened"), store(verdicts.where("n_links > 0")), ["hash", "check"])
@@ -141,8 +138,8 @@ class JaccardJoin:
         return lookup(rarest, store(offers), "shingle", "inner", fitting).select("set_id", "size", "block").distinct()
 
     def _search(self, suspects: DataFrame, homes: DataFrame, visits: DataFrame) -> DataFrame:
-        """Bring each block and its visitors together. A block with many visitors is copied to several tasks."""
-        shifts = F.ceil(F.sum("size") / (VISITORS_PER_BLOCK * self.block_shingles))
+        """Bring each block and its visitors together. If they outweigh it, they come in shifts, each to a copy."""
+        shifts = F.ceil(F.sum("size") / self.block_shingles)
         crowds = visits.groupBy("block").agg(shifts.alias("shifts"))
         visitors = lookup(visits, crowds, "block", "inner").select(
             "set_id", "block", F.pmod(F.xxhash64("set_id"), "shifts").alias("shift"), F.lit(True).alias("visits")
@@ -150,9 +147,9 @@ class JaccardJoin:
         residents = homes.join(crowds, "block").select(
             "set_id", "block", F.explode(F.expr("sequence(0, shifts - 1)")).alias("shift"), F.lit(False).alias("visits")
         )
-        meetings = suspects.join(visitors.unionByName(residents), "set_id").groupBy("block", "shift")
+        meetings = suspects.join(visitors.unionByName(residents).hint("shuffle_hash"), "set_id")
         ratio, columns = self._ratio, f"node {KEY_TYPE}, neighbour {KEY_TYPE}, links bigint"
-        return meetings.applyInArrow(lambda meeting: link_block(meeting, ratio), columns)
+        return meetings.groupBy("block", "shift").applyInArrow(lambda meeting: link_block(meeting, ratio), columns)
 
 
 def _at_least(count: Column, share: Fraction) -> Column:
