@@ -42,7 +42,7 @@ class Packing:
     tokenizer_path: str
     end_id: int
     window: int = 2048
-    pool_bytes: int = 8 << 20
+    pool_bytes: int = 4 << 20
 
     def pieces(self, docs: DataFrame) -> DataFrame:
         """One row per piece, with ``PIECE_COLUMNS``. ``ids`` holds little-endian unsigned 32-bit numbers.
@@ -92,6 +92,7 @@ class PoolPacker:
                 pieces = self._pack_pool(held, encode, next_sequence)
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
+                pa.default_memory_pool().release_unused()
 
     def _pack_pool(self, pool: pa.RecordBatch, encode: Encoder, first_sequence: int) -> pa.RecordBatch:
         """The pool's pieces, in the order of sequence and offset."""

@@ -14,7 +14,7 @@ Span = tuple[int, int]
 
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
 
 SEPARATOR, IN_WORD, ALONE = range(3)
 
