@@ -61,13 +61,14 @@ def test_the_composed_machine_does_what_its_five_parts_do_in_turn(grammar):
         ("This will kill the process", [("threat", 0.95 * 0.3)]),
         ("Weeds kill the lawn", []),
         ("Du Dummkopf🙂", [("insult", 1.0)]),
-        ("you zorbling", [("insult", 0.9)]),
-        ("you grim grimace", [("insult", 0.8)]),
+        pytest.param("Fine. " * 100 + "You zorbling", [("insult", 0.9)], id="a stem in a long text"),
+        ("you zorbling", [("insult", 1.0)]),
+        ("you grim grimace", [("insult", (1 - 0.7**2) / 0.75)]),
         ("you grimace", []),
     ],
 )
 def test_a_clause_is_weighed_in_its_context(grammar, text, expected):
-    (clauses,) = ClauseFinder(grammar, {"zorb": 0.9, "grim ": 0.8})(pa.array([text])).to_pylist()
+    (clauses,) = ClauseFinder(grammar, {"zorb": 0.9, "grim ": 0.4})(pa.array([text])).to_pylist()
     assert [(clause["kind"], pytest.approx(clause["weight"])) for clause in clauses] == expected
 
 

@@ -33,15 +33,18 @@ Lexicon = Mapping[str, float]
 STEM_LENGTHS = range(3, 9)
 
 MIN_EVIDENCE = 9.0
-"""The log-likelihood ratio by which a stem's texts must be more toxic than the others."""
+"""The log-likelihood ratio by which a stem's uses must be more often toxic than usual."""
 
 MIN_CHANCE = 0.1
 """A stem that is less likely than this to make a text toxic is left out of the lexicon."""
 
-MANY_INSULTS = 30
-"""Beyond so many insults in a text, one more says nothing about any of them."""
+MANY_INSULTS = 32
+"""Higher counts of a text's insults are rounded down to a power of two, which keeps each stem's tally short."""
 
-STEMS = pa.list_(pa.string())
+SHORT_TEXT = 150
+"""In a text of up to so many words and marks a learned stem counts twice, since it is less likely an accident."""
+
+STRINGS = pa.list_(pa.string())
 CLAUSES = pa.list_(pa.struct([("kind", pa.string()), ("weight", pa.float64()), ("words", pa.string())]))
 
 WORDS_AND_MARKS = byte_roles(ASCII_NON_ALPHANUMERIC, alone=b'",;:.!?\n')
@@ -74,35 +77,52 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
 
     with workspace(docs.sparkSession) as store:
         examples = store(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-        matching = partial(_matches, pa.array(_telling_stems(examples, max_stems), pa.string()))
-        matched = examples.select("toxic", text_function(lambda: matching, STEMS, F.col("text")).alias("stems"))
-        insults = F.least(F.size("stems"), F.lit(MANY_INSULTS)).alias("insults")
-        occurrences = matched.select(F.explode("stems").alias("stem"), "toxic", insults)
-        by_stem = defaultdict(list)
-        for stem, *counted in sorted(occurrences.groupBy(*occurrences.columns).count().collect()):
-            by_stem[stem].append(counted)
-    chances = {stem: _likeliest_chance(*np.array(counted).T) for stem, counted in by_stem.items()}
+        stems = _telling_stems(examples, max_stems)
+        # Bystanders make their texts look full of insults, so the others are fitted once more without them.
+        first_fit = _chances(examples, stems)
+        chances = _chances(examples, [stem for stem in stems if first_fit.get(stem, 0) >= MIN_CHANCE / 3])
     return {stem: min(chance / UNAIMED_WEIGHTS[ABUSE], 1.0) for stem, chance in chances.items() if chance >= MIN_CHANCE}
 
 
 def _telling_stems(examples: DataFrame, max_stems: int) -> list[str]:
-    """The stems with most evidence first, and among equals the longest, which claims least about unseen words."""
-    toxic, texts = F.count_if("toxic"), F.count("*")
-    (usual,) = examples.agg((toxic + 1) / (texts + 2)).first()
-    share = toxic / (texts + 1)
-    evidence = toxic * F.log(share / usual) + (texts - toxic) * F.log((1 - share) / (1 - usual))
-    listed = examples.select("toxic", text_function(lambda: _stems, STEMS, F.col("text")).alias("stems"))
-    held = listed.select("toxic", F.explode("stems").alias("stem"))
-    judged = held.groupBy("stem").agg(share.alias("share"), evidence.alias("evidence"))
-    telling = judged.where((F.col("share") >= max(usual, 0.5)) & (F.col("evidence") >= MIN_EVIDENCE))
+    """The stems with most evidence first, and among equals the longest, which claims least about unseen words.
+
+    A stem is used once by each text for each different word that begins with it.
+    """
+    listed = examples.select("toxic", text_function(lambda: _distinct_words, STRINGS, F.col("text")).alias("words"))
+    words = listed.select("toxic", F.explode("words").alias("word")).groupBy("word")
+    beginnings = F.array(*(F.substring(F.concat("word", F.lit(" ")), 1, length) for length in STEM_LENGTHS))
+    stems = words.agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("uses"))
+    stems = stems.withColumn("stem", F.explode(F.array_distinct(beginnings))).groupBy("stem")
+
+    (usual,) = examples.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()
+    toxic, uses = F.sum("toxic"), F.sum("uses")
+    share = toxic / (uses + 1)
+    evidence = toxic * F.log(share / usual) + (uses - toxic) * F.log((1 - share) / (1 - usual))
+    judged = stems.agg(share.alias("share"), evidence.alias("evidence"))
+    telling = judged.where((F.col("share") >= (1 + usual) / 2) & (F.col("evidence") >= MIN_EVIDENCE))
     return [row.stem for row in telling.orderBy(F.desc("evidence"), F.length("stem").desc(), "stem").take(max_stems)]
 
 
+def _chances(examples: DataFrame, stems: list[str]) -> dict[str, float]:
+    """For each stem that is some word's first, the chance that one such word makes a text toxic."""
+    matching = partial(_matches, pa.array(stems, pa.string()))
+    matched = examples.select("toxic", text_function(lambda: matching, STRINGS, F.col("text")).alias("stems"))
+    count = F.size("stems")
+    insults = F.when(count < MANY_INSULTS, count).otherwise(2 ** F.floor(F.log2(count))).cast("bigint").alias("insults")
+    occurrences = matched.select(F.explode("stems").alias("stem"), "toxic", insults)
+    by_stem = defaultdict(list)
+    for stem, *counted in sorted(occurrences.groupBy(*occurrences.columns).count().collect()):
+        by_stem[stem].append(counted)
+    return {stem: _likeliest_chance(*np.array(counted).T) for stem, counted in by_stem.items()}
+
+
 def _likeliest_chance(toxic: np.ndarray, insults: np.ndarray, occurrences: np.ndarray) -> float:
     """From a stem's occurrences, by their text's label and number of insults, with one more in a clean text."""
-    harmless = np.arange(1, 100)[:, None] / 100
+    chances = np.arange(1, 100) / 100
+    harmless = 1 - chances[:, None]
     likelihood = np.where(toxic, np.log(1 - harmless**insults) / insults, np.log(harmless)) @ occurrences
-    return 1 - harmless[np.argmax(likelihood + np.log(harmless[:, 0]))].item()
+    return chances[np.argmax(likelihood + np.log(1 - chances))].item()
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame:
@@ -138,21 +158,23 @@ def _beginnings(distinct: pa.Array) -> list[pa.Array]:
     return [pc.utf8_slice_codeunits(ended, 0, length) for length in STEM_LENGTHS]
 
 
-def _stems(texts: pa.Array) -> pa.Array:
-    """The distinct stems of each text."""
+def _distinct_words(texts: pa.Array) -> pa.Array:
     words, distinct, codes = _tokens(texts)
-    stems = pa.concat_arrays(_beginnings(distinct)).dictionary_encode()
-    stem_codes = stems.indices.to_numpy().reshape(len(STEM_LENGTHS), len(distinct))
-    held = [pc.unique(stem_codes[:, codes[start:end]].ravel()) for start, end in pairwise(words.bounds)]
-    return pa.ListArray.from_arrays(offsets_of(list(map(len, held))), stems.dictionary.take(pa.concat_arrays(held)))
+    held = [pc.unique(codes[start:end]) for start, end in pairwise(words.bounds)]
+    return pa.ListArray.from_arrays(offsets_of(list(map(len, held))), distinct.take(pa.concat_arrays(held)))
 
 
 def _matches(stems: pa.Array, texts: pa.Array) -> pa.Array:
-    """For each text, the first of ``stems`` that each of its words begins with, if any."""
+    """For each text, the first of ``stems`` that each of its words begins with, if any; twice in a short text."""
     words, distinct, codes = _tokens(texts)
     first = pc.min_element_wise(*(pc.index_in(own, stems) for own in _beginnings(distinct))).take(codes)
     matching = np.flatnonzero(first.is_valid())
-    return pa.ListArray.from_arrays(np.searchsorted(matching, words.bounds), stems.take(first.drop_null()))
+    matching = np.repeat(matching, 1 + _in_short_text(words)[matching])
+    return pa.ListArray.from_arrays(np.searchsorted(matching, words.bounds), stems.take(first.take(matching)))
+
+
+def _in_short_text(words: Words) -> np.ndarray:
+    return np.repeat(words.counts <= SHORT_TEXT, words.counts)
 
 
 class ClauseFinder:
@@ -167,6 +189,9 @@ class ClauseFinder:
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, distinct, codes = _tokens(texts)
         symbols, strengths = (values[codes] for values in self._readings(distinct))
+        # The strength of one occurrence that is as likely to offend as either of two.
+        doubled = np.minimum(strengths * (2 - strengths * UNAIMED_WEIGHTS[ABUSE]), 1.0)
+        strengths = np.where(_in_short_text(words), doubled, strengths)
         line_feeds = np.flatnonzero(codes == distinct.index("\n").as_py())
         line_bounds = np.union1d(words.bounds, np.append(line_feeds, line_feeds + 1))
         lines = np.unique(np.searchsorted(line_bounds, np.flatnonzero(np.isin(symbols, PICKABLE)), "right") - 1)
