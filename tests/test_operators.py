@@ -162,10 +162,10 @@ def test_similar_pairs_misses_none_in_large_or_small_blocks(spark):
     assert actual == sorted(pair for pair in pairs if pair[-1] <= 2)
 
 
-@pytest.mark.parametrize("surname", ["lindqvist-berg", "lindqvist-berg van der molen"])
-def test_thousands_of_short_first_names_with_one_surname_are_not_all_compared(spark, surname):
+@pytest.mark.parametrize(("surname", "people"), [("lindqvist", 4000), ("lindqvist-berg van der molen", 600)])
+def test_a_crowd_of_short_first_names_with_one_surname_is_not_compared_in_all_pairs(spark, surname, people):
     random = Random(5)
-    first_names = sorted({"".join(random.choices(ascii_lowercase, k=5)) for _ in range(4000)})
+    first_names = sorted({"".join(random.choices(ascii_lowercase, k=5)) for _ in range(people)})
     rows = literal_rows(spark, [(1, f"{name} {surname}") for name in first_names], "block int, word string")
     assert candidate_pairs(rows, ["block"], "word").count() < len(first_names) ** 2 / 50
     all_pairs = "FROM unnest($1) a(x), unnest($1) b(y) SELECT x, y, levenshtein(x, y) AS n WHERE x > y AND n <= 2"

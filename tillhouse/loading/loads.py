@@ -68,7 +68,7 @@ def validate_files(spark: SparkSession, landing: str) -> DataFrame:
 
     def inspect(feed: Feed) -> tuple[DataFrame, DataFrame]:
         source = FeedFolder(spark, landing, feed)
-        listing = materialize(source.files())
+        listing = source.files()
         parsed = parse_lines(source.lines(listing), feed).drop(*feed.columns)
         return listing.select("file_path", F.lit(feed.name).alias("feed")), parsed
 

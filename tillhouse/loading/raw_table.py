@@ -59,12 +59,15 @@ class RawTable:
         return self.table.notes.get(source.folder.uri, [])
 
     def inventory(self, source: FeedFolder, files: DataFrame | None = None) -> DataFrame:
-        """A stored listing of the folder, or of its given ``files``, with the ``receipt`` of each that was taken.
+        """The folder's files, or a stored listing of them, with the ``receipt`` of each that was taken.
 
         A file that was taken and is gone is in it too, without a size.
         """
         taken = self.receipts(source).where("taken").select("file_path", F.struct("*").alias("receipt"))
-        return materialize((source.files() if files is None else files).join(taken, "file_path", "full"))
+        files = source.files() if files is None else files
+        if not self.receipt_folders(source):
+            return files.withColumn("receipt", F.lit(None).cast(taken.schema["receipt"].dataType))
+        return materialize(files.join(taken, "file_path", "full"))
 
 
 class Load:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import or_zero
 from tillhouse.functions.sql_text import quoted
+from tillhouse.operators.frames import spread
 from tillhouse.sources.file_tree import LINE_COLUMNS, LISTING_COLUMNS, FileTree
 from tillhouse.sources.schemas import CsvFormat, Feed, ddl
 from tillhouse.storage.folder import Folder
@@ -56,14 +57,18 @@ class FeedFolder:
         self._tree = FileTree(Folder(spark, landing).uri, feed.csv.file_pattern)
 
     def files(self) -> DataFrame:
-        """``file_path``, ``bytes`` and ``modified_ns`` of the files at any depth, listed anew each time it is read."""
+        """A stored listing of the files at any depth: ``file_path``, ``bytes`` and ``modified_ns``.
+
+        One task lists the first folders. If it leaves any, they are dealt out to all cores.
+        """
         tree, top = self._tree, [self.feed.name]
         start = self.spark.range(1, numPartitions=1)
-        begun = start.mapInArrow(lambda _: tree.walk(top, FOLDERS_LISTED_BY_ONE_TASK), LISTING_COLUMNS)
-        # The files found so far stay together, and the folders yet to be listed are dealt out.
-        left_folder = F.when(F.isnull("bytes"), F.col("file_path"))
-        dealt = begun.repartition(self.spark.sparkContext.defaultParallelism, left_folder)
-        return dealt.mapInArrow(tree.finish_walk, LISTING_COLUMNS)
+        begun = materialize(start.mapInArrow(lambda _: tree.walk(top, FOLDERS_LISTED_BY_ONE_TASK), LISTING_COLUMNS))
+        left_folders = begun.where(F.isnull("bytes"))
+        if left_folders.isEmpty():
+            return begun
+        further = materialize(spread(left_folders).mapInArrow(tree.walk_each, LISTING_COLUMNS))
+        return begun.where(F.isnotnull("bytes")).union(further)
 
     def lines(self, files: DataFrame | None = None) -> DataFrame:
         """Every line of some stored ``files``, by default of all, as ``text``.
@@ -71,7 +76,7 @@ class FeedFolder:
         Beside it stand ``file_path``, ``block_start``, the line's ``position`` in that block, and a ``checksum``
         of its bytes and place, whose exclusive or over a file is the file's.
         """
-        files = materialize(self.files()) if files is None else files
+        files = self.files() if files is None else files
         most_bytes = self.spark._jconf.filesMaxPartitionBytes()
         (cost,) = files.agg(or_zero(F.sum(F.col("bytes") + OPENING_COST_BYTES))).first()
         cores_used = min(self.spark.sparkContext.defaultParallelism, cost // MIN_TASK_BYTES + 1)

@@ -61,12 +61,10 @@ class FileTree:
             yield from _batches(found)
         yield from _batches([(folder, None, None) for folder in waiting])
 
-    def finish_walk(self, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The files of an unfinished ``walk``, and those in the folders that it left."""
-        for listing in listings:
-            is_file = listing["bytes"].is_valid()
-            yield listing.filter(is_file)
-            yield from self.walk(listing["file_path"].filter(pc.invert(is_file)).to_pylist())
+    def walk_each(self, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``walk`` for the folders that another walk has left."""
+        for batch in folders:
+            yield from self.walk(batch["file_path"].to_pylist())
 
     def lines(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From ``file_path``, ``bytes`` and a range of the file to the ``LINE_COLUMNS`` of the lines that start in it.
