@@ -66,6 +66,15 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, warehouse):
     assert reopened.notes == {"step": 2}
 
 
+def test_many_small_appends_leave_few_folders(spark, warehouse):
+    table, folders = warehouse.table(MARTS, "t", partition_by="month"), []
+    for number in range(10):
+        table.append_merging(by_month(spark, (JANUARY if number % 2 else None, number)), every=3)
+        folders.append(len(table.version.folders))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert values_of(table.read(), "id") == list(range(10))
+
+
 def test_the_later_of_two_writers_fails(spark, warehouse):
     first, second = warehouse.table(MARTS, "t"), warehouse.table(MARTS, "t")
     first.append(spark.range(1))

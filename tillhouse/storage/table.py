@@ -14,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.frames import clustered
 from tillhouse.sources.schemas import ddl
 from tillhouse.storage.folder import Folder
 
@@ -64,8 +65,10 @@ class Table:
         """The table's rows, or only those with the given values of the partition column."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.root.uri}")
+        return self._read_folders(self.version.folders if partitions is None else self._split(partitions)[0])
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         columns = self.version.columns
-        folders = self.version.folders if partitions is None else self._split(partitions)[0]
         paths = [f"{self.data_uri}/{folder}" for folder in folders]
         if not self.version.partition_by:
             return self.spark.read.schema(ddl(columns)).parquet(*paths)
@@ -81,6 +84,20 @@ class Table:
         """Add ``rows``, creating the table if need be."""
         self._write(rows, self.version.folders, notes)
 
+    def append_merging(self, rows: DataFrame, notes: Notes | None = None, every: int = 32) -> None:
+        """``append`` for a partitioned table that gets only these, such as a stream's batches.
+
+        Every 32nd write takes the 31 before it along, every 1,024th also the 31 merged ones before those, and so
+        on. The folders, and the times that a row is copied, thus grow only as the logarithm of the writes.
+        """
+        writes, folders = self.version.number + 1, self.version.folders
+        kept = len(folders)
+        while writes % every == 0:
+            writes, kept = writes // every, max(kept - every + 1, 0)
+        if folders[kept:]:
+            rows = clustered(rows.unionByName(self._read_folders(folders[kept:])), self.partition_by)
+        self._write(rows, folders[:kept], notes)
+
     def replace_partitions(self, partitions: Collection, rows: DataFrame, notes: Notes | None = None) -> None:
         """Put ``rows`` in place of the given partitions, also of those that ``rows`` leaves empty."""
         self._write(rows, self._split(partitions)[1], notes)

@@ -67,7 +67,7 @@ class WideSalesAppender(SalesJob):
         self.dimensions = dimensions
 
     def apply(self, batch: DataFrame, notes: Notes) -> None:
-        self.table.append(self.dimensions.enrich(batch), notes)
+        self.table.append_merging(self.dimensions.enrich(batch), notes)
 
 
 class FirstArrivals(SalesJob):
