@@ -47,7 +47,7 @@ def test_a_passage_is_never_less_alike_than_it_claims():
         text = edited(random, source, random.randrange(25))
         seeds = {tuple(source[at : at + 3]): at for at in range(len(source) - 2)}
         anchors = [(at, seeds[seed]) for at in range(len(text)) if (seed := tuple(text[at : at + 3])) in seeds]
-        for passage in Aligner(text, source, 0.8).passages(anchors)[0]:
+        for passage in Aligner(text, source, 0.8).passages(anchors):
             ours, theirs = text[passage.start : passage.end], source[passage.source_start : passage.source_end]
             assert edit_distance(ours, theirs) <= passage.edits <= 0.1 * (len(ours) + len(theirs))
 

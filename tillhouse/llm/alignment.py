@@ -1,5 +1,6 @@
 """Seed, chain and extend: finding the passages in which two sequences of words nearly agree."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -80,16 +81,22 @@ class Aligner:
         self._text, self._source = text, source
         self._edits_per_word = (1 - min_identity) / 2
 
-    def passages(self, anchors: list[Anchor]) -> tuple[list[Match], list[Match]]:
-        """The passages along the anchors' chains, of any length, and the exact runs that they were built on."""
-        aligned, passages, runs = bytearray(len(self._text)), [], []
+    def passages(self, anchors: list[Anchor]) -> Iterator[Match]:
+        """The passages along the anchors' chains, of any length. A chain skips what a better one has aligned."""
+        aligned = bytearray(len(self._text))
         for chain in collinear_chains(anchors):
-            exact = self._exact_runs([anchor for anchor in chain if not aligned[anchor[0]]])
-            runs += exact
-            for passage in map(self._extended, self._bridged(exact)):
+            runs = self._exact_runs([anchor for anchor in chain if not aligned[anchor[0]]])
+            for passage in map(self._extended, self._bridged(runs)):
                 aligned[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
-                passages.append(passage)
-        return passages, runs
+                yield passage
+
+    def exact_matches(self, anchors: list[Anchor]) -> Iterator[Match]:
+        """The longest exact match around each anchor, whichever chain it is in."""
+        diagonals = defaultdict(list)
+        for here, there in anchors:
+            diagonals[there - here].append((here, there))
+        for in_line in diagonals.values():
+            yield from self._exact_runs(in_line)
 
     def _exact_runs(self, chain: list[Anchor]) -> list[Match]:
         """Grow each anchor both ways while the words agree, but not into the run before it."""

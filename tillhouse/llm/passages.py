@@ -6,10 +6,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.alignment import Aligner
+from tillhouse.llm.alignment import Aligner, Match
 from tillhouse.llm.words import (
     BETWEEN_SPACES,
     SPANS,
+    Span,
     Words,
     cut_at,
     gram_hashes,
@@ -69,30 +70,41 @@ class PassageRule:
             for offset, excerpt, source_excerpt, here, there in zip(*columns, strict=True):
                 ours, theirs = (np.frombuffer(codes.as_py(), WORD_CODE).tolist() for codes in (excerpt, source_excerpt))
                 anchors = list(zip(here.values.to_numpy().tolist(), there.values.to_numpy().tolist(), strict=True))
-                found, shift = Aligner(ours, theirs, self.min_identity).passages(anchors), offset.as_py()
-                for column, matches in zip((spans, exact), found, strict=True):
-                    long_enough = (match for match in matches if match.end - match.start >= self.min_words)
-                    column.append([(shift + match.start, shift + match.end) for match in long_enough])
+                aligner, shift = Aligner(ours, theirs, self.min_identity), offset.as_py()
+                exact.append(self._long_enough(aligner.exact_matches(anchors), shift))
+                spans.append(merged([*self._long_enough(aligner.passages(anchors), shift), *exact[-1]]))
             results = [batch["key"], batch["source"], pa.array(spans, SPANS), pa.array(exact, SPANS)]
             yield pa.record_batch(results, ["key", "source", "spans", "exact"]).filter(list(map(bool, spans)))
 
+    def _long_enough(self, matches: Iterator[Match], shift: int) -> list[Span]:
+        return [(shift + start, shift + end) for start, end, *_ in matches if end - start >= self.min_words]
+
     def open_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The ``hash`` and ``positions`` of each run of ``min_words`` in a stretch but in no ``exact`` span."""
+        """The ``hash`` and ``positions`` of each run of ``min_words`` that may have been missed.
+
+        It has a ``doubtful`` seed in each of its windows, and lies in no ``exact`` span.
+        """
         for whole in batches:
             for batch in (whole[portion] for portion in portions(whole["codes"])):
                 data, offsets = laid_end_to_end(batch["codes"])
                 codes, bounds = np.frombuffer(data, WORD_CODE), offsets // WORD_CODE.itemsize
                 is_open = np.zeros(len(codes), bool)
-                for column, value in (("stretches", True), ("exact", False)):
-                    for text, spans in enumerate(span_lists(batch[column])):
-                        own = is_open[bounds[text] : bounds[text + 1]]
+                for text, (doubtful, exact) in enumerate(zip(batch["doubtful"], span_lists(batch["exact"]))):
+                    own = is_open[bounds[text] : bounds[text + 1]]
+                    for spans, value in ((self._fully_seeded(doubtful.values.to_numpy()), True), (exact, False)):
                         for start, end in spans:
-                            own[start : max(min(end, len(own)) - self.min_words + 1, 0)] = value
+                            own[max(start, 0) : max(min(end, len(own)) - self.min_words + 1, 0)] = value
                 starts = np.flatnonzero(is_open)
                 text = np.searchsorted(bounds, starts, "right") - 1
                 hashes = gram_hashes(mixed(codes.astype(np.uint64)), self.min_words)[starts]
                 yield _occurrences(batch["key"], text, hashes, starts - bounds[text])
 
+    def _fully_seeded(self, seeds: np.ndarray) -> list[Span]:
+        """The spans in which every window holds one of these ascending positions."""
+        runs = np.split(seeds, np.flatnonzero(np.diff(seeds) > self.seed_window) + 1)
+        margin = self.seed_window - 1
+        return [(run[0] - margin, run[-1] + self.seed_words + margin) for run in runs if len(run)]
+
 
 def _occurrences(keys: pa.Array, texts: np.ndarray, hashes: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
     """One row for each text and hash, with its ascending ``positions``."""

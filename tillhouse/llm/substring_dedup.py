@@ -38,10 +38,10 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     with workspace(docs.sparkSession) as store:
         seeds = store(texts.mapInArrow(rule.seeds, OCCURRENCE_COLUMNS))
         clusters = store(_clusters(_with_first_occurrence(seeds, store), rule))
-        stretches = store(clusters.groupBy("key").agg(F.collect_set("stretch").alias("stretches")))
+        doubts = store(clusters.groupBy("key").agg(F.sort_array(_all_of("doubtful")).alias("doubtful")))
         codes = text_function(lambda: word_codes, pa.binary(), F.col("text"))
-        involved = with_notes(texts, stretches, "inner").dropDuplicates(["key"])
-        involved = store(involved.select("key", "stretches", codes.alias("codes")))
+        involved = with_notes(texts, doubts, "inner").dropDuplicates(["key"])
+        involved = store(involved.select("key", "doubtful", codes.alias("codes")))
         aligned = store(_with_excerpts(clusters, involved).mapInArrow(rule.aligned, ALIGNED_COLUMNS))
 
         found = aligned.drop("exact").unionByName(_exact_repeats(involved, aligned, rule, store))
@@ -63,15 +63,18 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 def _clusters(shared: DataFrame, rule: PassageRule) -> DataFrame:
     """A text's nearby ``anchors`` in one ``source``, with the words to align on either side.
 
-    A ``stretch`` is a run of shared seeds, widened by what may lie between a passage's end and its last seed.
-    One too short to hold a passage, such as a line of boilerplate, is dropped before any text is fetched.
+    A stretch is a run of shared seeds, widened by what may lie between a passage's end and its last seed. One
+    too short to hold a passage, such as a line of boilerplate, is dropped before any text is fetched. A seed is
+    ``doubtful`` unless the anchors of all later texts are sure to point right at it.
     """
-    anchors = shared.select("key", "source", "source_position", F.explode("positions").alias("position"))
+    is_doubtful = ((F.col("source") < F.col("key")) | (F.size("positions") > 1)).alias("is_doubtful")
+    anchors = shared.select("key", "source", "source_position", is_doubtful, F.explode("positions").alias("position"))
     in_text = Window.partitionBy("key").orderBy("position")
     far = F.col("position") - F.lag("position").over(in_text) > rule.min_words
     numbered = anchors.withColumn("far", far).withColumn("run", F.count_if("far").over(in_text))
     clusters = numbered.groupBy("key", "run", "source", F.expr(f"position div {TILE_WORDS}")).agg(
-        F.sort_array(F.collect_set(F.struct("position", "source_position"))).alias("anchors")
+        F.sort_array(F.collect_set(F.struct("position", "source_position"))).alias("anchors"),
+        F.collect_set(F.when(F.col("is_doubtful"), F.col("position"))).alias("doubtful"),
     )
 
     def around(first: Column, last: Column, margin: int) -> Column:
@@ -87,6 +90,7 @@ def _clusters(shared: DataFrame, rule: PassageRule) -> DataFrame:
         "key",
         "source",
         "anchors",
+        "doubtful",
         around(first, last, rule.seed_window - 1).alias("stretch"),
         reach("anchors.position").alias("ours"),
         reach("anchors.source_position").alias("theirs"),
@@ -96,7 +100,7 @@ def _clusters(shared: DataFrame, rule: PassageRule) -> DataFrame:
 def _exact_repeats(involved: DataFrame, aligned: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
     """The exact repeats that no anchor led to, by comparing whole runs of ``min_words`` words.
 
-    Such a run lies in a stretch, in each document that holds it. Runs that are known to repeat an earlier
+    Such a run has only doubtful seeds, in each document that holds it. Runs that are known to repeat an earlier
     text exactly can be left out: they are removed already, and are not the first of their kind.
     """
     settled = aligned.groupBy("key").agg(_all_of("exact"))
@@ -126,7 +130,7 @@ def _with_excerpts(clusters: DataFrame, involved: DataFrame) -> DataFrame:
     def within(span: str, positions: str) -> Column:
         return F.transform(f"anchors.{positions}", lambda position: position - F.col(f"{span}.start"))
 
-    borrowed = clusters.where("source < key")
+    borrowed = clusters.where("source < key").drop("doubtful")
     ours = borrowed.join(involved, "key").select(*borrowed.columns, excerpt("ours").alias("excerpt"))
     sources = involved.select(F.col("key").alias("source"), "codes")
     return lookup(ours, sources, "source", "inner", keys_like=borrowed).select(
