@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import text_function, unwrapped, whole_text, wrapped
@@ -95,10 +95,18 @@ def _telling_stems(examples: DataFrame, max_stems: int) -> list[str]:
     stems = words.agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("uses"))
     stems = stems.withColumn("stem", F.explode(F.array_distinct(beginnings))).groupBy("stem")
 
-    (usual,) = examples.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()
-    toxic, uses = F.sum("toxic"), F.sum("uses")
-    share = toxic / (uses + 1)
-    evidence = toxic * F.log(share / usual) + (uses - toxic) * F.log((1 - share) / (1 - usual))
+    all_toxic, all_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    usual = (all_toxic + 1) / (all_toxic + all_clean + 2)
+
+    def surprise(toxic: Column, clean: Column, share: Column) -> Column:
+        return toxic * F.log(share / usual) + clean * F.log((1 - share) / (1 - usual))
+
+    toxic, clean = F.sum("toxic"), F.sum("uses") - F.sum("toxic")
+    share = toxic / (toxic + clean + 1)
+    # Where toxic examples are many, most of the evidence lies in the texts without the stem being clean.
+    other_toxic, other_clean = F.greatest(all_toxic - toxic, F.lit(0)), F.greatest(all_clean - clean, F.lit(0))
+    other_share = (other_toxic + usual) / (other_toxic + other_clean + 1)
+    evidence = surprise(toxic, clean, share) + surprise(other_toxic, other_clean, other_share)
     judged = stems.agg(share.alias("share"), evidence.alias("evidence"))
     telling = judged.where((F.col("share") >= (1 + usual) / 2) & (F.col("evidence") >= MIN_EVIDENCE))
     return [row.stem for row in telling.orderBy(F.desc("evidence"), F.length("stem").desc(), "stem").take(max_stems)]
