@@ -64,6 +64,31 @@ def test_groups_and_links_are_those_of_comparing_all_pairs(spark, join, broadcas
         assert rows_of(join.groups(documents(spark, corpus()))) == in_order(compared(corpus(), join))
 
 
+@pytest.mark.parametrize(
+    ("join", "broadcast_bytes"),
+    [(JaccardJoin(block_shingles=100), "10m"), (JaccardJoin(4, 0.85, block_shingles=200), "-1")],
+)
+def test_a_second_round_finds_the_links_that_crowded_shingles_put_off(spark, monkeypatch, join, broadcast_bytes):
+    monkeypatch.setattr("tillhouse.llm.jaccard.FEW_BLOCKS", 1)
+    expected = in_order(row[:3] for row in compared(corpus(), join))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_bytes):
+        assert rows_of(join.groups(documents(spark, corpus()), count_links=False)) == expected
+
+
+def test_near_copies_that_fill_a_hundred_blocks_visit_only_a_few_each(spark, monkeypatch):
+    random, search, visits_made = Random(17), JaccardJoin._search, []
+
+    def counting(join, suspects, homes, visits):
+        visits_made.append(visits.count())
+        return search(join, suspects, homes, visits)
+
+    monkeypatch.setattr(JaccardJoin, "_search", counting)
+    original = made_up_words(random, 150)
+    family = [(n, " ".join(edited(random, original, 1) + made_up_words(random, 1))) for n in range(1000)]
+    assert values_of(JaccardJoin(block_shingles=1500).deduplicated(documents(spark, family)), "doc_id") == [0]
+    assert sum(visits_made) < 8 * len(family)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_its_first_document_stays(spark):
     rows = [(2, "a b c d e"), (1, "a b c d"), (3, "f g h i j"), (4, "f g h i k"), (5, ""), (6, ""), (None, "A B C D")]
     kept = JaccardJoin(shingle_words=1, threshold=0.8).deduplicated(documents(spark, rows))

@@ -7,6 +7,7 @@
 5. There, DivideSkip finds the sets that reach the required overlap.
 
 Each task returns a spanning forest and a count of the links it found, so no group's pairs are ever listed.
+Unless the links are to be counted, sets that are known to be connected don't visit each other's blocks.
 """
 
 from dataclasses import dataclass
@@ -25,6 +26,9 @@ from tillhouse.operators.ranking import running_totals
 SCREEN_MARGIN = Fraction(5, 3)
 """The screen counts this many times the share of shingles that two linked sets may differ in."""
 
+FEW_BLOCKS = 4
+"""A shingle that leads to more blocks than this is crowded. That changes the order of the search, not its result."""
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -47,27 +51,31 @@ class JaccardJoin:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("a shingle needs at least one word, and the threshold must be above 0 and at most 1")
 
-    def groups(self, docs: DataFrame) -> DataFrame:
+    def groups(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``. Other columns are ignored.
 
         ``component_id`` is the smallest id reachable over links, the row's own included. ``n_links`` counts
         the other rows that it is linked with directly, exact copies and repeated rows included.
+
+        To count them, each of a family of near copies must visit every block that the family fills. Without
+        ``count_links`` that column is left out, the groups are the same, and a close family costs by its size.
         """
-        return self._members(docs).select(
+        groups = self._members(docs, count_links).select(
             doc_id_of("key").alias("doc_id"), "n_shingles", doc_id_of("first").alias("component_id"), "n_links"
         )
+        return groups if count_links else groups.drop("n_links")
 
     def deduplicated(self, docs: DataFrame) -> DataFrame:
         """The first document of each group, with all its columns. Rows equal in id and text stay or go together."""
-        later = self._members(docs).where("key > first").select("key").distinct()
+        later = self._members(docs, count_links=False).where("key > first").select("key").distinct()
         return unwrapped(with_notes(wrapped(docs).drop("text"), keep(later), "left_anti"))
 
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def _members(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``key``, ``n_shingles``, the key of its group's ``first`` document, and ``n_links``."""
+    def _members(self, docs: DataFrame, count_links: bool) -> DataFrame:
+        """Per row: ``key``, ``n_shingles``, the key of its group's ``first`` document, and ``n_links`` found."""
         texts = wrapped(docs).drop("row")
         shingler = Shingler(self.shingle_words, SCREEN_MARGIN * (1 - self._ratio))
         with workspace(docs.sparkSession) as store:
@@ -80,8 +88,7 @@ class JaccardJoin:
             shingles = text_function(lambda: shingler.lists, SHINGLES, F.col("text"))
             suspects = suspects.select("key", "size", "copies", shingles.alias("shingles"))
             suspects = store(suspects.withColumn("set_id", F.monotonically_increasing_id()))
-            homes = store(self._homes(suspects))
-            forest = store(self._search(suspects, homes, store(self._visits(suspects, homes, store))))
+            forest = self._forest(suspects, count_links, store)
 
             degrees = forest.groupBy(F.col("node").alias("key")).agg(F.sum("links").alias("links"))
             linked = store(label_components(degrees, "key", forest, "root"))
@@ -113,14 +120,40 @@ class JaccardJoin:
         open_sets = counted.where(_at_least(may_share, self._ratio) | (F.col("namesakes") > 1))
         return open_sets.select("key", "size", "copies")
 
+    def _forest(self, suspects: DataFrame, count_links: bool, store: Store) -> DataFrame:
+        """Links that connect every group, in one round of visits or, where that saves work, in two.
+
+        In the first, a crowded shingle leads only to the block of its smallest set. The second makes up for all
+        visits that this has left out, except those between two sets of the shingle's largest group so far.
+        """
+        homes, rarest = store(self._homes(suspects)), store(self._rarest(suspects, store))
+        offers = store(self._offers(rarest, homes))
+
+        def searched(visits: DataFrame) -> DataFrame:
+            return store(self._search(suspects, homes, store(visits.distinct())))
+
+        if count_links or (crowded := store(_first_of_crowded(offers))).isEmpty():
+            return searched(self._visits(rarest, offers))
+        first_offers = lookup(offers, crowded.select("shingle"), "shingle", "left_anti").unionByName(crowded)
+        forest = searched(self._visits(rarest, store(first_offers)))
+
+        groups = label_components(suspects.select("set_id", "key"), "key", forest, "group").drop("key")
+        held = store(lookup(rarest, crowded.select("shingle"), "shingle", "left_semi").join(groups, "set_id"))
+        largest = F.max(F.struct("count", "group"))["group"].alias("largest")
+        leaders = store(held.groupBy("shingle", "group").count().groupBy("shingle").agg(largest))
+        sided, in_largest = lookup(held, leaders, "shingle", "inner"), F.col("group") == F.col("largest")
+        insiders, outsiders = sided.where(in_largest), store(sided.where(~in_largest))
+        to_outsiders = self._visits(insiders, store(self._offers(outsiders, homes)))
+        return forest.union(searched(self._visits(outsiders, offers).union(to_outsiders)))
+
     def _homes(self, suspects: DataFrame) -> DataFrame:
         """The ``block`` that indexes each set. Sets are ordered by their smallest hash, which near copies share."""
         ordered = suspects.select("set_id", "size", F.col("shingles")[0].alias("smallest"))
         placed = running_totals(ordered, [], ["smallest", "set_id"], size=F.col("size"))
         return placed.select("set_id", F.expr(f"size_before div {self.block_shingles}").alias("block"))
 
-    def _visits(self, suspects: DataFrame, homes: DataFrame, store: Store) -> DataFrame:
-        """The blocks in which each set must look for smaller partners, by the prefix filter of Xiao et al. (2008).
+    def _rarest(self, suspects: DataFrame, store: Store) -> DataFrame:
+        """The shingles by which each set must look for partners, by the prefix filter of Xiao et al. (2008).
 
         If two sets overlap in n shingles, the rarest of those is in neither's n - 1 most frequent ones.
         """
@@ -128,14 +161,19 @@ class JaccardJoin:
         shared = store(held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
         rank = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("holders"), "shingle"))
         ranked = lookup(held, shared, "shingle", "inner").select("set_id", "size", "shingle", rank.alias("rank"))
-        rarest = store(ranked.where(_at_least(F.col("rank"), self._ratio)))
+        return ranked.where(_at_least(F.col("rank"), self._ratio))
 
+    def _offers(self, rarest: DataFrame, homes: DataFrame) -> DataFrame:
+        """The blocks that each shingle leads to, with the ``least`` of its sets there and the size of the ``most``."""
         # The smaller of two linked sets has more of its shingles in the overlap, and so needs fewer here.
         offered = rarest.where(_at_least(F.col("rank"), 2 * self._ratio / (1 + self._ratio))).join(homes, "set_id")
-        by_size = F.struct("size", "set_id")
-        offers = offered.groupBy("shingle", "block").agg(F.min(by_size).alias("least"), F.max("size").alias("most"))
-        fitting = (F.col("least") < by_size) & _at_least(F.col("most"), self._ratio)
-        return lookup(rarest, store(offers), "shingle", "inner", fitting).select("set_id", "size", "block").distinct()
+        least = F.min(F.struct("size", "set_id"))
+        return offered.groupBy("shingle", "block").agg(least.alias("least"), F.max("size").alias("most"))
+
+    def _visits(self, rarest: DataFrame, offers: DataFrame) -> DataFrame:
+        """The blocks in which each set may find a smaller partner, once for every shingle that leads there."""
+        fitting = (F.col("least") < F.struct("size", "set_id")) & _at_least(F.col("most"), self._ratio)
+        return lookup(rarest, offers, "shingle", "inner", fitting).select("set_id", "size", "block")
 
     def _search(self, suspects: DataFrame, homes: DataFrame, visits: DataFrame) -> DataFrame:
         """Bring each block and its visitors together. If they outweigh it, they come in shifts, each to a copy."""
@@ -152,6 +190,13 @@ class JaccardJoin:
         return meetings.groupBy("block", "shift").applyInArrow(lambda meeting: link_block(meeting, ratio), columns)
 
 
+def _first_of_crowded(offers: DataFrame) -> DataFrame:
+    """For each shingle that leads to more than ``FEW_BLOCKS``, the offer with its smallest set."""
+    first = F.min(F.struct("least", "most", "block"))
+    shingles = offers.groupBy("shingle").agg(F.count("*").alias("blocks"), first.alias("first"))
+    return shingles.where(F.col("blocks") > FEW_BLOCKS).select("shingle", "first.*")
+
+
 def _at_least(count: Column, share: Fraction) -> Column:
     """Whether ``count`` is that share of the column ``size`` or more, in whole numbers."""
     return count.cast("bigint") * share.denominator >= F.col("size") * share.numerator
