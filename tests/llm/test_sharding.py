@@ -42,6 +42,17 @@ def test_every_odd_row_gets_a_slot_of_its_own_without_python(spark):
     assert "Python" not in plan_of(sharded)
 
 
+def test_a_third_of_the_rows_without_an_id_are_spread_over_tasks_and_placed_alike(spark):
+    docs = documents(spark, [(n if n % 3 else None, f"text {n}") for n in range(3000)])
+    with setting(spark, "spark.sql.shuffle.partitions", "1"):
+        in_one_task = rows_of(assign_shards(docs, 7), "text", "shard", "slot")
+    with setting(spark, "spark.sql.shuffle.partitions", "30"):
+        sharded = assign_shards(docs, 7).withColumn("task", F.spark_partition_id())
+        spread = rows_of(sharded, "text", "shard", "slot", "task")
+    assert [row[:3] for row in spread] == in_one_task
+    assert max(Counter(row[3] for row in spread).values()) < 250
+
+
 def test_the_files_hold_the_documents_in_order(spark, tmp_path):
     write_shards(documents(spark, corpus()).select("doc_id", "text"), str(tmp_path / "shards"), 3)
     files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))

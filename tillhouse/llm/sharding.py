@@ -1,16 +1,19 @@
 """Contiguous shards of even size, cut from a global prefix sum of bytes."""
 
+from collections import Counter
+from collections.abc import Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import unwrapped, wrapped
+from tillhouse.llm.documents import KEY_TYPE, unwrapped, wrapped
 from tillhouse.llm.workspace import workspace
 from tillhouse.operators.frames import literal_rows
 from tillhouse.session import shuffle_partitions
 
 QUANTILE_ACCURACY_PER_PARTITION = 20
+DIGESTS, HIGHEST_DIGEST = 2**64, 2**63 - 1
 
 
 def assign_shards(docs: DataFrame, shards: int, record_bytes: int = 16) -> DataFrame:
@@ -22,6 +25,7 @@ def assign_shards(docs: DataFrame, shards: int, record_bytes: int = 16) -> DataF
 
     The ids are cut into one range per shuffle partition. Each range sums on its own and adds the totals of the
     ranges before it, so the rows are shuffled once, with only the columns that the caller goes on to use.
+    An id that many texts share, as the null id may, is cut further by the hash of the text.
 
     A null or empty text has only the ``record_bytes``. Null ids come last, and repeated rows take a slot each.
     Shards stay empty if there are too few rows, or if one row is longer than a target. Columns named like the
@@ -36,7 +40,7 @@ def assign_shards(docs: DataFrame, shards: int, record_bytes: int = 16) -> DataF
     with workspace(spark) as store:
         sizes = store(rows.drop("row"))
         cuts = _even_cuts(sizes, shuffle_partitions(spark))
-        partition = _cuts_below(F.col("key.id"), cuts)
+        partition = _cuts_below(F.col("key"), cuts)
         totals = sorted(sizes.groupBy(partition).agg(F.sum("size"), F.count("*")).collect())
         bytes_before = list(accumulate((size for _, size, _ in totals), initial=0))
         rows_before = list(accumulate((count for _, _, count in totals), initial=0))
@@ -58,21 +62,27 @@ def write_shards(docs: DataFrame, path: str, shards: int) -> None:
     assign_shards(docs, shards).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _array_of(numbers: list[float], element_type: str) -> Column:
+def _array_of(literals: Iterable[float | str], element_type: str) -> Column:
     """A literal array that reaches the JVM in one call, however long it is."""
-    return F.expr(f"array({', '.join(map(str, numbers))})").cast(f"array<{element_type}>")
+    return F.expr(f"array({', '.join(map(str, literals))})").cast(f"array<{element_type}>")
 
 
-def _even_cuts(sizes: DataFrame, partitions: int) -> list[int]:
-    """Ids that cut the rows into about even ranges. They steer only where a row is summed, not its shard."""
+def _even_cuts(sizes: DataFrame, partitions: int) -> list[tuple[int, int]]:
+    """Keys that cut the rows into about even ranges. They steer only where a row is summed, not its shard."""
     shares = _array_of([n / partitions for n in range(1, partitions + 1)], "double")
     quantiles = F.percentile_approx("key.id", shares, QUANTILE_ACCURACY_PER_PARTITION * partitions)
-    return sorted(set((sizes.agg(quantiles).first()[0] or [])[:-1]))
+    ranges_filled = Counter(sizes.agg(quantiles).first()[0])
+    ends = [
+        (doc_id, HIGHEST_DIGEST - n * DIGESTS // ranges)
+        for doc_id, ranges in ranges_filled.items()
+        for n in range(ranges)
+    ]
+    return sorted(ends)[:-1]
 
 
-def _cuts_below(value: Column, cuts: list[int]) -> Column:
+def _cuts_below(value: Column, cuts: list[tuple[int, int]]) -> Column:
     """How many of the sorted ``cuts`` are smaller than ``value``, by binary search."""
-    ladder = _array_of(cuts, "bigint")
+    ladder = _array_of((f"struct({doc_id}L, {digest}L)" for doc_id, digest in cuts), KEY_TYPE)
     steps = _array_of([1 << power for power in range(len(cuts).bit_length(), -1, -1)], "int")
 
     def climb(below: Column, step: Column) -> Column:
