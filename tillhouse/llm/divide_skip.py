@@ -22,12 +22,14 @@ class InvertedIndex:
 
     def __init__(self, tokens: np.ndarray, sizes: np.ndarray):
         """``tokens`` holds the distinct tokens of one record after another, ``sizes`` how many each has."""
-        records = np.repeat(np.arange(len(sizes)), sizes)
         self._n_pages = len(sizes) // PAGE_RECORDS + 1
-        self._tokens, lists, self._lengths = np.unique(tokens, return_inverse=True, return_counts=True)
-        self._entries, entry_of = np.unique(lists * self._n_pages + records // PAGE_RECORDS, return_inverse=True)
-        self._bits = np.zeros(len(self._entries), "<u8")
-        np.add.at(self._bits, entry_of, np.uint64(1) << (records % PAGE_RECORDS).astype(np.uint64))
+        self._tokens, self._lengths = np.unique(tokens, return_counts=True)
+        records = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)[np.argsort(tokens, kind="stable")]
+        entries = np.repeat(np.arange(len(self._tokens)) * self._n_pages, self._lengths)
+        entries += records // PAGE_RECORDS
+        firsts = np.flatnonzero(np.append(True, entries[1:] != entries[:-1]))
+        self._entries = entries = entries[firsts]
+        self._bits = np.bitwise_or.reduceat(np.uint64(1) << records % PAGE_RECORDS, firsts).astype("<u8", copy=False)
         self._starts = np.searchsorted(self._entries, np.arange(len(self._tokens) + 1) * self._n_pages)
         self._pages = (self._entries % self._n_pages).tolist()
 

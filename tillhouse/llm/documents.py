@@ -3,10 +3,11 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tillhouse.llm.memory import limit_batches, releasing
 from tillhouse.llm.words import portions
 
 LAST_ID = 2**63 - 1
@@ -70,15 +71,19 @@ def text_function(
 
     ``prepare`` runs once in each task that has rows, and gives the function of those arrays.
     """
+    limit_batches(SparkSession.active())
 
-    @F.arrow_udf(from_arrow_type(returns))
-    def over_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for batch in batches:
             function = function or prepare()
             for portion in portions(batch.field("text")):
                 yield function(*batch[portion].flatten())
 
+    @F.arrow_udf(from_arrow_type(returns))
+    def over_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return releasing(results(batches))
+
     inputs = F.struct(text.alias("text"), *(other.alias(f"input_{n}") for n, other in enumerate(others)))
     # The mark keeps Spark from running the function a second time inside a filter on its result.
     return over_portions.asNondeterministic()(inputs)

@@ -13,10 +13,12 @@ Unless the links are to be counted, sets that are known to be connected don't vi
 from dataclasses import dataclass
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import KEY_TYPE, doc_id_of, text_function, unwrapped, with_notes, wrapped
+from tillhouse.llm.memory import release_memory
 from tillhouse.llm.shingles import SHINGLES, SKETCH, Shingler, link_block
 from tillhouse.llm.workspace import Store, keep, workspace
 from tillhouse.operators.components import label_components
@@ -187,7 +189,13 @@ class JaccardJoin:
         )
         meetings = suspects.join(visitors.unionByName(residents).hint("shuffle_hash"), "set_id")
         ratio, columns = self._ratio, f"node {KEY_TYPE}, neighbour {KEY_TYPE}, links bigint"
-        return meetings.groupBy("block", "shift").applyInArrow(lambda meeting: link_block(meeting, ratio), columns)
+
+        def linked(meeting: pa.Table) -> pa.Table:
+            links = link_block(meeting, ratio)
+            release_memory()
+            return links
+
+        return meetings.groupBy("block", "shift").applyInArrow(linked, columns)
 
 
 def _first_of_crowded(offers: DataFrame) -> DataFrame:

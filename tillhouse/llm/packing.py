@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import document_key, whole_text
+from tillhouse.llm.memory import limit_batches, release_memory, releasing
 from tillhouse.llm.vocabulary import ID_TYPE, Encoder, Vocabulary
 from tillhouse.llm.words import cut_at, laid_end_to_end, offsets_of, portions, runs_of_equal
 from tillhouse.session import shuffle_partitions
@@ -58,6 +59,7 @@ class Packing:
     def _packed(self, docs: DataFrame, finish: Callable[[pa.RecordBatch], pa.RecordBatch], columns: str) -> DataFrame:
         if self.window < 1:
             raise ValueError("a sequence must hold at least one token")
+        limit_batches(docs.sparkSession)
         vocabulary = Vocabulary.read(self.tokenizer_path)
         total_bytes = docs.agg(F.sum(F.octet_length(whole_text()).cast("bigint") + 1)).first()[0] or 0
         n_pools = max(round(total_bytes / self.pool_bytes), 1)
@@ -70,7 +72,7 @@ class Packing:
         pools = rows.repartitionById(min(n_pools, shuffle_partitions(docs.sparkSession)), "pool")
         in_order = pools.sortWithinPartitions("pool", "key").drop("key")
         packer = PoolPacker(vocabulary, self.end_id, self.window, 2 * self.pool_bytes)
-        return in_order.mapInArrow(lambda batches: map(finish, packer.pieces(batches)), columns)
+        return in_order.mapInArrow(lambda batches: map(finish, releasing(packer.pieces(batches))), columns)
 
 
 @dataclass(frozen=True)
@@ -85,6 +87,7 @@ class PoolPacker:
     def pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From ``pool``, ``doc_id`` and ``text``, sorted by pool, to batches of the pieces of whole sequences."""
         encode = Encoder(self.vocabulary)
+        release_memory()
         parts = (batch[run] for batch in batches for run in runs_of_equal(batch["pool"].to_numpy()))
         for pool, own_parts in groupby(parts, lambda part: part["pool"][0].as_py()):
             next_sequence = pool << SEQUENCE_BITS
@@ -92,7 +95,7 @@ class PoolPacker:
                 pieces = self._pack_pool(held, encode, next_sequence)
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
-                pa.default_memory_pool().release_unused()
+                release_memory()
 
     def _pack_pool(self, pool: pa.RecordBatch, encode: Encoder, first_sequence: int) -> pa.RecordBatch:
         """The pool's pieces, in the order of sequence and offset."""

@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillhouse.llm.words import cut_at, laid_end_to_end, offsets_of
@@ -28,9 +29,7 @@ SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "
 # In UTF-8, every white-space character starts with a byte up to the space, or with one of these four.
 MAY_START_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 
-MEMO_BYTES = 96 << 20
-MEMO_BYTES_PER_ENTRY = 120
-MEMO_BYTES_PER_CHUNK_BYTE = 3
+MEMO_BYTES = 24 << 20
 CHUNKS_PER_CALL = 256
 
 ID_TYPE = np.dtype("<u4")
@@ -79,6 +78,8 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # The library's cache of words outlives its tokenizer, so a worker would gain one with every task.
+        tokenizer.model._resize_cache(0)
         return tokenizer
 
     def safe_cuts(self, data: bytes) -> np.ndarray:
@@ -119,22 +120,33 @@ def _word_pattern(steps: list[dict]) -> str | None:
 
 
 class ChunkMemo:
-    """Applies a function of many chunks only to those it hasn't seen. It forgets all when it grows too large."""
+    """Applies a function of many chunks only to those it hasn't seen. It forgets all when it grows too large.
+
+    Chunks and values lie in two Arrow arrays, which take a quarter of the memory of a dictionary.
+    """
 
     def __init__(self, compute: Callable[[list[bytes]], list], value_type: pa.DataType):
         self._compute, self._value_type = compute, value_type
-        self._known: dict[bytes, object] = {}
-        self._bytes = 0
+        self._forget()
 
     def __call__(self, chunks: pa.Array) -> pa.Array:
-        if self._bytes > MEMO_BYTES:
-            self._known, self._bytes = {}, 0
+        if self._chunks.nbytes + self._values.nbytes > MEMO_BYTES:
+            self._forget()
         coded = chunks.dictionary_encode()
-        distinct, known = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), self._known
-        if unseen := [chunk for chunk in distinct if chunk not in known]:
-            known.update(zip(unseen, self._compute(unseen), strict=True))
-            self._bytes += MEMO_BYTES_PER_ENTRY * len(unseen) + MEMO_BYTES_PER_CHUNK_BYTE * sum(map(len, unseen))
-        return pa.array(list(map(known.get, distinct)), self._value_type).take(coded.indices)
+        asked = pc.index_in(self._chunks, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        if len(unseen := np.flatnonzero(places < 0)):
+            places[unseen] = len(self._chunks) + np.arange(len(unseen))
+            self._learn(coded.dictionary.take(unseen))
+        return self._values.take(places).take(coded.indices)
+
+    def _learn(self, chunks: pa.Array) -> None:
+        values = pa.array(self._compute(chunks.to_numpy(zero_copy_only=False).tolist()), self._value_type)
+        self._chunks, self._values = pa.concat_arrays([self._chunks, chunks]), pa.concat_arrays([self._values, values])
+
+    def _forget(self) -> None:
+        self._chunks, self._values = pa.array([], pa.large_binary()), pa.array([], self._value_type)
 
 
 class Encoder:
