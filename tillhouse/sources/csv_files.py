@@ -145,20 +145,20 @@ def with_verdicts(files: DataFrame, parsed: DataFrame) -> DataFrame:
 
     The first line with text stands in the header's place, whatever it is. Every later one counts as a record.
     """
-    kind, lines = F.col("kind"), F.col("lines")
-    first_kind = F.min_by(kind, F.struct(kind == EMPTY, "block_start", "position"))
-    records = F.greatest(F.sum(F.when(kind != EMPTY, lines)) - 1, F.lit(0))
-    sound_records = or_zero(F.sum(F.when(kind == RECORD, lines))) - (first_kind == RECORD).cast("int")
-    verdicts = (
-        parsed.groupBy("file_path", "block_start", "kind")
-        .agg(F.count("*").alias("lines"), F.min("position").alias("position"), F.bit_xor("checksum").alias("checksum"))
-        .groupBy("file_path")
-        .agg(
-            first_kind.isin(HEADER, EMPTY).alias("header_ok"),
-            records.alias("records"),
-            (records - sound_records).alias("malformed_records"),
-            F.bit_xor("checksum").alias("checksum"),
-        )
+    kind = F.col("kind")
+
+    def first_line(condition: Column) -> Column:
+        # A block has no more lines than bytes, so this sum orders the lines of the whole file.
+        return F.min(F.when(condition, F.col("block_start") + F.col("position")))
+
+    records = F.greatest(F.count_if(kind != EMPTY) - 1, F.lit(0))
+    opens_with_record = first_line(kind == RECORD) == first_line(kind != EMPTY)
+    sound_records = F.count_if(kind == RECORD) - or_zero(opens_with_record.cast("int"))
+    verdicts = parsed.groupBy("file_path").agg(
+        first_line(kind == HEADER).eqNullSafe(first_line(kind != EMPTY)).alias("header_ok"),
+        records.alias("records"),
+        (records - sound_records).alias("malformed_records"),
+        F.bit_xor("checksum").alias("checksum"),
     )
     if_empty = {"header_ok": True, "records": 0, "malformed_records": 0, "checksum": 0}
     return files.join(verdicts, "file_path", "left").fillna(if_empty)
