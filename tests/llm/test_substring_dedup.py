@@ -11,6 +11,7 @@ from tests.support import rows_of
 from tillhouse.llm.alignment import ANCHOR_WORTH, Aligner, collinear_chains
 from tillhouse.llm.passages import PassageRule
 from tillhouse.llm.substring_dedup import remove_repeated_passages
+from tillhouse.session import setting
 
 
 def edit_distance(one, other):
@@ -22,6 +23,10 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def changed(random, words, places):
+    return [f"new{random.randrange(10**9)}" if at in places else word for at, word in enumerate(words)]
+
+
 def cleaned(spark, texts, rule=PassageRule()):
     rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
     return sorted(remove_repeated_passages(documents(spark, rows), rule).collect())
@@ -64,6 +69,34 @@ def test_exact_and_edited_passages_go_and_short_ones_stay(spark):
     assert rows[2].removed_spans == [(30, 230)] and rows[2].text == " ".join(frames[2][0] + frames[2][1])
 
 
+def test_short_passages_go_wherever_their_edits_lie(spark):
+    random, texts, expected = Random(8), [], []
+    cases = [(50, range(3, 49, 5)), (50, range(20, 30)), (50, [1, 48]), (60, range(7, 59, 8)), (100, range(3, 99, 5))]
+    cases += [(n, random.sample(range(3, n - 3), n * share // 100)) for n in (50, 60, 100) for share in (5, 10, 20)]
+    for length, places in [*cases, (50, range(4, 48, 4))]:
+        passage = made_up_words(random, length)
+        for middle in (passage, changed(random, passage, places)):
+            texts.append(made_up_words(random, 70) + middle + made_up_words(random, 70))
+        expected += [[], [(70, 70 + length)] if 5 * len(places) <= length else []]
+    assert [row.removed_spans for row in cleaned(spark, texts)] == expected
+
+
+def test_a_lone_seed_leads_to_its_passage(spark):
+    random = Random(9)
+    passage = made_up_words(random, 50)
+    copy = changed(random, passage, [6, 13, 20, 29, 36, 43])
+    assert [row.n_removed_words for row in cleaned(spark, [passage, copy], PassageRule(seed_words=8))] == [0, 50]
+
+
+def test_passages_are_found_across_chunks_and_passes(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.substring_dedup.MIN_CHUNKS_PER_PASS", 1)
+    random = Random(10)
+    passages = [made_up_words(random, 60) for _ in range(20)]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        rows = cleaned(spark, passages + [changed(random, passage, range(4, 59, 5)) for passage in passages])
+    assert [(row.n_removed_words, row.source_ids) for row in rows] == [(0, [])] * 20 + [(60, [n]) for n in range(20)]
+
+
 def test_exactly_the_repeated_runs_go_however_their_seeds_are_shared(spark, no_broadcast):
     random, rule = Random(5), PassageRule(min_words=12, min_identity=1, seed_words=3, seed_window=4)
     phrases = [made_up_words(random, random.randrange(2, 12)) for _ in range(9)] + [["ha"] * 7, ["tick", "tock"] * 4]

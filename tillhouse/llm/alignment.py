@@ -13,6 +13,12 @@ ANCHOR_WORTH = 80
 GIVE_UP_AFTER_EDITS = 6
 """An alignment is abandoned once it is this many edits worse than it has been."""
 
+LOOSE_END_EDITS = 2
+"""How many more edits than agreeing words a passage may end with. Beyond that, a word agrees only by chance."""
+
+ROUNDING = 1e-9
+"""Keeps a passage with exactly the allowed share of edits from failing on a float's last digit."""
+
 
 class Match(NamedTuple):
     """Words ``start`` to ``end`` of a text are ``edits`` away from a span of its source."""
@@ -79,7 +85,7 @@ class Aligner:
 
     def __init__(self, text: list[int], source: list[int], min_identity: float):
         self._text, self._source = text, source
-        self._edits_per_word = (1 - min_identity) / 2
+        self._edits_per_word = (1 - min_identity) / 2 + ROUNDING
 
     def passages(self, anchors: list[Anchor]) -> Iterator[Match]:
         """The passages along the anchors' chains, of any length. A chain skips what a better one has aligned."""
@@ -90,6 +96,15 @@ class Aligner:
                 aligned[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
                 yield passage
 
+    def long_passages(self, anchors: list[Anchor], min_words: int) -> Iterator[Match]:
+        """The passages of ``min_words`` or more, each with the edited ends that its share of edits allows."""
+        done = bytearray(len(self._text))
+        long = [passage for passage in self.passages(anchors) if passage.end - passage.start >= min_words]
+        for core in (*long, *self.exact_matches(anchors)):
+            if not all(done[core.start : core.end]) and (passage := self._stretched(core, min_words)):
+                done[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
+                yield passage
+
     def exact_matches(self, anchors: list[Anchor]) -> Iterator[Match]:
         """The longest exact match around each anchor, whichever chain it is in."""
         diagonals = defaultdict(list)
@@ -132,6 +147,28 @@ class Aligner:
         on = self._best_prefixes(self._text[end:], self._source[source_end:])
         return Match(start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits + back[2] + on[2])
 
+    def _stretched(self, core: Match, min_words: int) -> Match | None:
+        """The longest passage around a match, if it has ``min_words``.
+
+        One of twice that length has a half that is as alike, so no more edits than it allows are needed. A verbatim
+        copy that is long enough ends where it ends.
+        """
+        start, end, source_start, source_end, spent = core
+        if not spent and end - start >= min_words:
+            return core
+        words = min(len(self._text), 2 * min_words)
+        most = int(2 * words * self._edits_per_word / (1 - self._edits_per_word))
+        backs = _firm_ends(self._text[:start][::-1], self._source[:source_start][::-1], most)
+        ons = _firm_ends(self._text[end:], self._source[source_end:], most)
+        passages = (
+            Match(start - i, end + k, source_start - j, source_end + m, spent + edits + more)
+            for i, j, edits in backs
+            for k, m, more in ons
+            if end - start + i + k >= min_words
+            and self._slack(end - start + i + k, source_end - source_start + j + m, spent + edits + more) >= 0
+        )
+        return max(passages, key=lambda passage: passage.end - passage.start, default=None)
+
     def _best_prefixes(self, ours: list[int], theirs: list[int]) -> tuple[int, int, int]:
         return max(self._wavefronts(ours, theirs), key=lambda reach: self._slack(*reach))
 
@@ -155,6 +192,25 @@ class Aligner:
             starts, edits = following, edits + 1
 
 
+def _firm_ends(ours: list[int], theirs: list[int], most_edits: int) -> list[tuple[int, int, int]]:
+    """The lengths and edits of the prefixes with which a passage may end, the empty ones included."""
+    ends, starts, best = [(0, 0, 0)], {0: 0}, 0
+    # A firm end has hardly more edits than agreeing words, and those all stand in both texts.
+    shared = sum(map(set(theirs).__contains__, ours))
+    for edits in range(min(most_edits, shared + LOOSE_END_EDITS) + 1):
+        following: dict[int, int] = {}
+        for diagonal, start in starts.items():
+            reach = _first_difference(ours, theirs, start, start + diagonal)
+            if reach > start and (score := reach + max(diagonal, 0) - 2 * edits) >= best - LOOSE_END_EDITS:
+                ends.append((reach, reach + diagonal, edits))
+                best = max(best, score)
+            for neighbour, after in ((diagonal - 1, reach + 1), (diagonal, reach + 1), (diagonal + 1, reach)):
+                if following.get(neighbour, -1) < after <= min(len(ours), len(theirs) - neighbour):
+                    following[neighbour] = after
+        starts = following
+    return ends
+
+
 def _first_difference(ours: list[int], theirs: list[int], here: int, there: int) -> int:
     """The first position in ``ours``, from ``here`` on, where it departs from ``theirs`` or either ends."""
     shift = there - here

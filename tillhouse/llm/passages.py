@@ -1,4 +1,4 @@
-"""What the tasks of substring deduplication do: choose seeds, align excerpts and cut texts."""
+"""What the tasks of substring deduplication do: align excerpts, hash whole runs and cut texts."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -6,7 +6,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.alignment import Aligner, Match
+from tillhouse.llm.alignment import ROUNDING, Aligner, Anchor, Match
+from tillhouse.llm.memory import releasing
 from tillhouse.llm.words import (
     BETWEEN_SPACES,
     SPANS,
@@ -25,6 +26,11 @@ CUT = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("spans", S
 
 WORD_CODE = np.dtype("<u4")
 
+ANCHOR_SPACING = 16
+"""Within an exact match, which is grown to its ends anyway, anchors so many words apart hold a chain together."""
+
+SIEVE_SLOTS_PER_WORD = 32
+
 
 @dataclass(frozen=True)
 class PassageRule:
@@ -32,49 +38,79 @@ class PassageRule:
 
     Words lie between ASCII white space, with A to Z in lower case, and are compared by hashes. Every exact
     repeat of ``min_words`` is found. An inexact one may have ``1 - min_identity`` of its words changed, added
-    or dropped, and is found if its edits have spared some of its seeds of ``seed_words``; a shorter
-    ``seed_window`` takes more seeds, and so finds more heavily edited passages.
+    or dropped, between ends that agree. It is traced through the seeds that its edits have spared: of every
+    ``seed_window`` consecutive runs of ``seed_words``, the one with the smallest hash.
+
+    By default every run of four words is a seed, and edits to a fifth of the words cannot break them all.
+    Longer or sparser seeds cost less and miss edited passages; a lower identity needs shorter ones.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    seed_window: int = 16
+    seed_words: int = 4
+    seed_window: int = 1
 
     def __post_init__(self):
         if min(self.seed_words, self.seed_window) < 1 or self.seed_words + self.seed_window - 1 > self.min_words:
             raise ValueError("a window of seeds must be neither empty nor longer than the shortest passage")
 
-    def seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From ``key`` and ``text`` to the ``hash`` and ``positions`` of each of the text's seeds."""
-        for batch in batches:
-            for portion in portions(batch["text"]):
-                words = Words.split(batch["text"][portion], BETWEEN_SPACES)
-                grams = gram_hashes(words.hashes(), self.seed_words)
-                # With the position in the low half, a minimum tells where it lies and prefers the leftmost.
-                ranked = (grams >> 32 << 32) | np.arange(len(grams))
-                smallest = ranked[: max(len(ranked) - self.seed_window + 1, 0)].copy()
-                for offset in range(1, self.seed_window):
-                    np.minimum(smallest, ranked[offset : offset + len(smallest)], out=smallest)
-                words_left = np.repeat(words.bounds[1:], words.counts)[: len(smallest)] - np.arange(len(smallest))
-                chosen = smallest[words_left >= self.seed_words + self.seed_window - 1] & 0xFFFFFFFF
-                chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-                text = words.text_of(chosen)
-                yield _occurrences(batch["key"][portion], text, grams[chosen], chosen - words.bounds[text])
-
     def aligned(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From pairs of excerpts and their anchors to the ``spans`` of passages, and of the ``exact`` ones."""
-        for batch in batches:
+        """From pairs of excerpts to the ``spans`` of passages, and of the ``exact`` ones."""
+        for batch in (whole[portion] for whole in releasing(batches) for portion in portions(whole["source_excerpt"])):
+            codes, bounds = codes_and_bounds(batch["excerpt"])
+            source_codes, source_bounds = codes_and_bounds(batch["source_excerpt"])
+            rows, starts, ends = self._alike_spans(codes, bounds, source_codes, source_bounds)
+            shifts = batch["offset"].to_numpy()[rows] + starts - bounds[rows]
             spans, exact = [], []
-            columns = (batch[name] for name in ("offset", "excerpt", "source_excerpt", "here", "there"))
-            for offset, excerpt, source_excerpt, here, there in zip(*columns, strict=True):
-                ours, theirs = (np.frombuffer(codes.as_py(), WORD_CODE).tolist() for codes in (excerpt, source_excerpt))
-                anchors = list(zip(here.values.to_numpy().tolist(), there.values.to_numpy().tolist(), strict=True))
-                aligner, shift = Aligner(ours, theirs, self.min_identity), offset.as_py()
+            for row, start, end, shift in zip(rows, starts, ends, shifts.tolist(), strict=True):
+                ours = codes[start:end].tolist()
+                theirs = source_codes[source_bounds[row] : source_bounds[row + 1]].tolist()
+                aligner, anchors = Aligner(ours, theirs, self.min_identity), self._anchors(ours, theirs)
                 exact.append(self._long_enough(aligner.exact_matches(anchors), shift))
-                spans.append(merged([*self._long_enough(aligner.passages(anchors), shift), *exact[-1]]))
-            results = [batch["key"], batch["source"], pa.array(spans, SPANS), pa.array(exact, SPANS)]
-            yield pa.record_batch(results, ["key", "source", "spans", "exact"]).filter(list(map(bool, spans)))
+                passages = self._long_enough(aligner.long_passages(anchors, self.min_words), shift)
+                spans.append(merged([*passages, *exact[-1]]))
+            results = [*batch.select(["number", "source"]).take(rows), pa.array(spans, SPANS), pa.array(exact, SPANS)]
+            found = pa.array(map(bool, spans), pa.bool_())
+            yield pa.record_batch(results, ["number", "source", "spans", "exact"]).filter(found)
+
+    def _alike_spans(
+        self, codes: np.ndarray, bounds: np.ndarray, source_codes: np.ndarray, source_bounds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The excerpts that can hold a passage, and between which of the ``codes``.
+
+        A passage has ``min_identity`` of its words somewhere in the source. That is counted for all excerpts at
+        once, with a sieve whose collisions only let more pass.
+        """
+
+        def slots(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            edges = source_bounds * SIEVE_SLOTS_PER_WORD
+            return np.repeat(edges[:-1], counts) + (words * np.repeat(np.diff(edges), counts) >> 32)
+
+        sieve = np.zeros(len(source_codes) * SIEVE_SLOTS_PER_WORD, bool)
+        sieve[slots(source_codes, np.diff(source_bounds))] = True
+        # Whole numbers keep the sums exact, and the drop between excerpts keeps a span from crossing into the next.
+        scale, row = 1000, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        gain = sieve[slots(codes, np.diff(bounds))] * scale - int(self.min_identity * scale + ROUNDING)
+        after = np.cumsum(gain) - row * (scale * (len(codes) + 1))
+        before, after = (after - gain)[: max(len(codes) - self.min_words + 1, 0)], after[self.min_words - 1 :]
+        starts = np.flatnonzero(np.maximum.accumulate(after[::-1])[::-1] >= before)
+        ends = np.flatnonzero(after >= np.minimum.accumulate(before)) + self.min_words
+        rows, firsts = np.unique(row[starts], return_index=True)
+        return rows, starts[firsts], ends[np.searchsorted(ends, bounds[rows + 1], "right") - 1]
+
+    def _anchors(self, ours: list[int], theirs: list[int]) -> list[Anchor]:
+        """Where two excerpts share runs of ``seed_words``, whichever text holds them first."""
+
+        def runs(words: list[int]) -> Iterator[tuple[int, ...]]:
+            return zip(*(words[offset:] for offset in range(self.seed_words)))
+
+        places = dict(zip(reversed(list(runs(theirs))), range(len(theirs) - self.seed_words, -1, -1)))
+        found = list(map(places.get, runs(ours)))
+        return [
+            (here, there)
+            for here, there in enumerate(found)
+            if there is not None and (here % ANCHOR_SPACING == 0 or found[here - 1] != there - 1)
+        ]
 
     def _long_enough(self, matches: Iterator[Match], shift: int) -> list[Span]:
         return [(shift + start, shift + end) for start, end, *_ in matches if end - start >= self.min_words]
@@ -82,37 +118,31 @@ class PassageRule:
     def open_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ``hash`` and ``positions`` of each run of ``min_words`` that may have been missed.
 
-        It has a ``doubtful`` seed in each of its windows, and lies in no ``exact`` span.
+        It lies in a ``doubtful`` span, and in no ``exact`` one.
         """
-        for whole in batches:
+        for whole in releasing(batches):
             for batch in (whole[portion] for portion in portions(whole["codes"])):
-                data, offsets = laid_end_to_end(batch["codes"])
-                codes, bounds = np.frombuffer(data, WORD_CODE), offsets // WORD_CODE.itemsize
+                codes, bounds = codes_and_bounds(batch["codes"])
                 is_open = np.zeros(len(codes), bool)
-                for text, (doubtful, exact) in enumerate(zip(batch["doubtful"], span_lists(batch["exact"]))):
+                doubts = zip(span_lists(batch["doubtful"]), span_lists(batch["exact"]), strict=True)
+                for text, (doubtful, exact) in enumerate(doubts):
                     own = is_open[bounds[text] : bounds[text + 1]]
-                    for spans, value in ((self._fully_seeded(doubtful.values.to_numpy()), True), (exact, False)):
+                    for spans, value in ((doubtful, True), (exact, False)):
                         for start, end in spans:
                             own[max(start, 0) : max(min(end, len(own)) - self.min_words + 1, 0)] = value
                 starts = np.flatnonzero(is_open)
                 text = np.searchsorted(bounds, starts, "right") - 1
                 hashes = gram_hashes(mixed(codes.astype(np.uint64)), self.min_words)[starts]
-                yield _occurrences(batch["key"], text, hashes, starts - bounds[text])
-
-    def _fully_seeded(self, seeds: np.ndarray) -> list[Span]:
-        """The spans in which every window holds one of these ascending positions."""
-        runs = np.split(seeds, np.flatnonzero(np.diff(seeds) > self.seed_window) + 1)
-        margin = self.seed_window - 1
-        return [(run[0] - margin, run[-1] + self.seed_words + margin) for run in runs if len(run)]
+                yield _occurrences(batch["number"], text, hashes, starts - bounds[text])
 
 
-def _occurrences(keys: pa.Array, texts: np.ndarray, hashes: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
+def _occurrences(numbers: pa.Array, texts: np.ndarray, hashes: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
     """One row for each text and hash, with its ascending ``positions``."""
     order = np.lexsort((hashes, texts))
     texts, hashes = texts[order], hashes[order]
     firsts = np.flatnonzero((np.diff(texts, prepend=-1) != 0) | (np.diff(hashes, prepend=0) != 0))
     lists = pa.ListArray.from_arrays(np.append(firsts, len(order)), positions[order].astype(np.int32))
-    return pa.record_batch({"key": keys.take(texts[firsts]), "hash": hashes[firsts], "positions": lists})
+    return pa.record_batch({"number": numbers.take(texts[firsts]), "hash": hashes[firsts], "positions": lists})
 
 
 def word_codes(texts: pa.Array) -> pa.Array:
@@ -121,6 +151,12 @@ def word_codes(texts: pa.Array) -> pa.Array:
     return cut_at(words.hashes().astype(WORD_CODE), words.bounds * WORD_CODE.itemsize).cast(pa.binary())
 
 
+def codes_and_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ``word_codes`` of several texts in one array, where each text starts in it, and where the last ends."""
+    data, offsets = laid_end_to_end(texts)
+    return np.frombuffer(data, WORD_CODE), offsets // WORD_CODE.itemsize
+
+
 def cut_spans(texts: pa.Array, found: pa.Array) -> pa.Array:
     """The ``CUT`` of each text. Its remainder is null if nothing was found in it."""
     words, results = Words.split(texts, BETWEEN_SPACES), []

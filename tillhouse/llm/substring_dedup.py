@@ -1,25 +1,37 @@
 """Substring deduplication by collinear chaining, as aligners of long reads do it (Li, 2018).
 
-1. Each text is reduced to seeds: of every ``seed_window`` consecutive k-mers, the one with the smallest hash.
+1. Each text is reduced to seeds, by default all its runs of four words, of which every passage keeps some.
 2. Each shared seed is joined to its first occurrence, so a seed in n documents makes n anchors, not n² pairs.
-3. A text's anchors in one source are chained, and the chains are aligned word by word.
+3. Around every anchor, a lone one too, text and source are compared, chained and aligned word by word.
 4. An exact check follows, for the passage whose seeds all occur earlier still, in other surroundings.
 """
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import KEY_TYPE, SPANS_TYPE, doc_id_of, text_function, unwrapped, with_notes, wrapped
-from tillhouse.llm.passages import CUT, WORD_CODE, PassageRule, cut_spans, word_codes
+from tillhouse.llm.memory import limit_batches
+from tillhouse.llm.passages import CUT, WORD_CODE, PassageRule, cut_spans
+from tillhouse.llm.seeds import Seeding, chunked, earlier_occurrences
 from tillhouse.llm.workspace import Store, keep, workspace
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 
-OCCURRENCE_COLUMNS = f"key {KEY_TYPE}, hash bigint, positions array<int>"
-ALIGNED_COLUMNS = f"key {KEY_TYPE}, source {KEY_TYPE}, spans {SPANS_TYPE}, exact {SPANS_TYPE}"
+MATCHES_TYPE = "array<struct<source: bigint, start: int, end: int, source_start: int, source_end: int>>"
+
+CHUNK_COLUMNS = f"chunk bigint, key array<{KEY_TYPE}>, number array<bigint>, codes array<binary>"
+SEED_COLUMNS = "chunk bigint, bucket bigint, hash array<bigint>, offset array<int>, position array<int>"
+EARLIER_COLUMNS = "chunk bigint, offset array<int>, source array<bigint>, source_position array<int>"
+TRACED_COLUMNS = f"number bigint, clusters {MATCHES_TYPE}, doubtful {SPANS_TYPE}"
+OCCURRENCE_COLUMNS = "number bigint, hash bigint, positions array<int>"
+ALIGNED_COLUMNS = f"number bigint, source bigint, spans {SPANS_TYPE}, exact {SPANS_TYPE}"
 
-TILE_WORDS = 2000
-"""A long text is aligned in overlapping pieces of about this many words."""
+CHUNKS_PER_BUCKET = 4
+MIN_CHUNKS_PER_PASS = 100
+MAX_PASSES = 4
+"""Seeds and excerpts outweigh the texts. They are shuffled a share at a time, so that only one share is on disk."""
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -34,19 +46,21 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     empty table gives no rows.
     """
     rows = wrapped(docs)
-    texts = rows.drop("row")
+    limit_batches(docs.sparkSession)
     with workspace(docs.sparkSession) as store:
-        seeds = store(texts.mapInArrow(rule.seeds, OCCURRENCE_COLUMNS))
-        clusters = store(_clusters(_with_first_occurrence(seeds, store), rule))
-        doubts = store(clusters.groupBy("key").agg(F.sort_array(_all_of("doubtful")).alias("doubtful")))
-        codes = text_function(lambda: word_codes, pa.binary(), F.col("text"))
-        involved = with_notes(texts, doubts, "inner").dropDuplicates(["key"])
-        involved = store(involved.select("key", "doubtful", codes.alias("codes")))
-        aligned = store(_with_excerpts(clusters, involved).mapInArrow(rule.aligned, ALIGNED_COLUMNS))
-
-        found = aligned.drop("exact").unionByName(_exact_repeats(involved, aligned, rule, store))
-        sources = F.sort_array(F.collect_set(doc_id_of("source")))
-        notes = keep(found.groupBy("key").agg(_all_of("spans"), sources.alias("source_ids")))
+        in_order = rows.drop("row").repartitionByRange("key").dropDuplicates(["key"]).orderBy("key")
+        chunks = store(in_order.mapInArrow(chunked, CHUNK_COLUMNS))
+        texts, keys = (chunks.select(F.inline(F.arrays_zip("number", name))) for name in ("codes", "key"))
+        passes = min(chunks.count() // MIN_CHUNKS_PER_PASS + 1, MAX_PASSES)
+        traced = _traced(chunks, rule, passes, store)
+        aligned = _aligned(traced.select("number", F.inline("clusters")), texts, rule, passes, store)
+
+        doubts = traced.where("size(doubtful) > 0").select("number", "doubtful").join(texts, "number")
+        found = store(aligned.drop("exact").unionByName(_exact_repeats(doubts, aligned, rule, store)))
+        ids = keys.select(F.col("number").alias("source"), doc_id_of("key").alias("source_id"))
+        sources = F.sort_array(F.collect_set("source_id")).alias("source_ids")
+        per_text = lookup(found, ids, "source", "inner").groupBy("number").agg(_all_of("spans"), sources)
+        notes = keep(per_text.join(keys, "number").drop("number"))
 
     text = F.col("row.text").cast("string")
     cut = text_function(lambda: cut_spans, CUT, text, F.col("spans"))
@@ -60,53 +74,50 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     )
 
 
-def _clusters(shared: DataFrame, rule: PassageRule) -> DataFrame:
-    """A text's nearby ``anchors`` in one ``source``, with the words to align on either side.
-
-    A stretch is a run of shared seeds, widened by what may lie between a passage's end and its last seed. One
-    too short to hold a passage, such as a line of boilerplate, is dropped before any text is fetched. A seed is
-    ``doubtful`` unless the anchors of all later texts are sure to point right at it.
-    """
-    is_doubtful = ((F.col("source") < F.col("key")) | (F.size("positions") > 1)).alias("is_doubtful")
-    anchors = shared.select("key", "source", "source_position", is_doubtful, F.explode("positions").alias("position"))
-    in_text = Window.partitionBy("key").orderBy("position")
-    far = F.col("position") - F.lag("position").over(in_text) > rule.min_words
-    numbered = anchors.withColumn("far", far).withColumn("run", F.count_if("far").over(in_text))
-    clusters = numbered.groupBy("key", "run", "source", F.expr(f"position div {TILE_WORDS}")).agg(
-        F.sort_array(F.collect_set(F.struct("position", "source_position"))).alias("anchors"),
-        F.collect_set(F.when(F.col("is_doubtful"), F.col("position"))).alias("doubtful"),
-    )
-
-    def around(first: Column, last: Column, margin: int) -> Column:
-        start = F.greatest(first - margin, F.lit(0))
-        return F.struct(start.alias("start"), (last + rule.seed_words + margin).alias("end"))
-
-    def reach(positions: str) -> Column:
-        return around(F.array_min(positions), F.array_max(positions), rule.min_words)
-
-    run = Window.partitionBy("key", "run")
-    first, last = F.min(F.array_min("anchors.position")).over(run), F.max(F.array_max("anchors.position")).over(run)
-    return clusters.select(
-        "key",
-        "source",
-        "anchors",
-        "doubtful",
-        around(first, last, rule.seed_window - 1).alias("stretch"),
-        reach("anchors.position").alias("ours"),
-        reach("anchors.source_position").alias("theirs"),
-    ).where(F.col("stretch.end") - F.col("stretch.start") >= rule.min_words)
-
-
-def _exact_repeats(involved: DataFrame, aligned: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
+def _traced(chunks: DataFrame, rule: PassageRule, passes: int, store: Store) -> DataFrame:
+    """Each text's ``number``, with what ``Seeding.traced`` makes of the first occurrences of its seeds."""
+    per_pass = chunks.count() // (CHUNKS_PER_BUCKET * passes) + 1
+    seeding, earlier = Seeding(rule, per_pass * passes), []
+    with workspace(chunks.sparkSession) as briefly:
+        for first in range(0, seeding.buckets, per_pass):
+            deal = partial(seeding.dealt, range(first, first + per_pass))
+            seeds = chunks.select("chunk", "codes").mapInArrow(deal, SEED_COLUMNS)
+            earlier.append(briefly(seeds.groupBy("bucket").applyInArrow(earlier_occurrences, EARLIER_COLUMNS)))
+        together = chunks.drop("key").groupBy("chunk").cogroup(union_all(earlier).groupBy("chunk"))
+        return store(together.applyInArrow(lambda chunk, known: seeding.traced(chunk, known), TRACED_COLUMNS))
+
+
+def _aligned(clusters: DataFrame, texts: DataFrame, rule: PassageRule, passes: int, store: Store) -> DataFrame:
+    """The passages around all clusters. A source gets the wider margin, since the text may have dropped words."""
+
+    def excerpt(start: str, end: str, margin: int) -> tuple[Column, Column]:
+        first, size = F.greatest(F.col(start) - margin, F.lit(0)), WORD_CODE.itemsize
+        return first, F.substring("codes", first * size + 1, (F.col(end) + margin - first) * size)
+
+    offset, ours = excerpt("start", "end", rule.min_words)
+    _, theirs = excerpt("source_start", "source_end", round(rule.min_words * (2 - rule.min_identity)))
+    sources, results = texts.withColumnRenamed("number", "source"), []
+    for share in range(passes):
+        in_share = F.pmod(F.xxhash64("source"), F.lit(passes)) == share
+        due = clusters.where(in_share)
+        cut = due.join(texts, "number").select(*due.columns, offset.alias("offset"), ours.alias("excerpt"))
+        pairs = lookup(cut, sources.where(in_share), "source", "inner", keys_like=due)
+        pairs = pairs.select("number", "source", "offset", "excerpt", theirs.alias("source_excerpt"))
+        results.append(store(pairs.mapInArrow(rule.aligned, ALIGNED_COLUMNS)))
+    return union_all(results)
+
+
+def _exact_repeats(doubts: DataFrame, aligned: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
     """The exact repeats that no anchor led to, by comparing whole runs of ``min_words`` words.
 
     Such a run has only doubtful seeds, in each document that holds it. Runs that are known to repeat an earlier
     text exactly can be left out: they are removed already, and are not the first of their kind.
     """
-    settled = aligned.groupBy("key").agg(_all_of("exact"))
-    runs = store(involved.join(settled, "key", "left").mapInArrow(rule.open_runs, OCCURRENCE_COLUMNS))
+    settled = aligned.groupBy("number").agg(_all_of("exact"))
+    runs = store(doubts.join(settled, "number", "left").mapInArrow(rule.open_runs, OCCURRENCE_COLUMNS))
     spans = F.transform("positions", lambda at: F.struct(at.alias("start"), (at + rule.min_words).alias("end")))
-    return _with_first_occurrence(runs, store).where("source < key").select("key", "source", spans.alias("spans"))
+    repeats = _with_first_occurrence(runs, store).where("source < number")
+    return repeats.select("number", "source", spans.alias("spans"))
 
 
 def _all_of(spans: str) -> Column:
@@ -115,30 +126,6 @@ def _all_of(spans: str) -> Column:
 
 def _with_first_occurrence(occurrences: DataFrame, store: Store) -> DataFrame:
     """The occurrences of hashes that several documents hold, with the ``source`` and position of the first."""
-    place = F.struct(F.col("key").alias("source"), F.col("positions")[0].alias("source_position"))
-    seen = occurrences.groupBy("hash").agg(F.min(place).alias("first"), F.max("key").alias("last"))
+    place = F.struct(F.col("number").alias("source"), F.col("positions")[0].alias("source_position"))
+    seen = occurrences.groupBy("hash").agg(F.min(place).alias("first"), F.max("number").alias("last"))
     return lookup(occurrences, store(seen.where("first.source < last").select("hash", "first.*")), "hash", "inner")
-
-
-def _with_excerpts(clusters: DataFrame, involved: DataFrame) -> DataFrame:
-    """Each cluster with the words around it in its text and its source, and its anchors within those."""
-
-    def excerpt(span: str) -> Column:
-        start, end = (F.col(f"{span}.{edge}") * WORD_CODE.itemsize for edge in ("start", "end"))
-        return F.substring("codes", start + 1, end - start)
-
-    def within(span: str, positions: str) -> Column:
-        return F.transform(f"anchors.{positions}", lambda position: position - F.col(f"{span}.start"))
-
-    borrowed = clusters.where("source < key").drop("doubtful")
-    ours = borrowed.join(involved, "key").select(*borrowed.columns, excerpt("ours").alias("excerpt"))
-    sources = involved.select(F.col("key").alias("source"), "codes")
-    return lookup(ours, sources, "source", "inner", keys_like=borrowed).select(
-        "key",
-        "source",
-        F.col("ours.start").alias("offset"),
-        "excerpt",
-        excerpt("theirs").alias("source_excerpt"),
-        within("ours", "position").alias("here"),
-        within("theirs", "source_position").alias("there"),
-    )
