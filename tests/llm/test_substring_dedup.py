@@ -1,6 +1,6 @@
 """Repeated passages are cut from later documents. All texts here are made up for the tests."""
 
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 from hypothesis import given, settings
@@ -88,6 +88,17 @@ def test_a_lone_seed_leads_to_its_passage(spark):
     assert [row.n_removed_words for row in cleaned(spark, [passage, copy], PassageRule(seed_words=8))] == [0, 50]
 
 
+def test_an_edited_passage_goes_though_its_lines_occur_apart_before(spark, no_broadcast):
+    random, texts, expected = Random(11), [], []
+    for n_lines, length, together in [(3, 30, [1]), (3, 20, [1, 2]), (5, 11, [1, 2, 3])] * 3:
+        lines = [made_up_words(random, length) for _ in range(n_lines)]
+        apart = [sum(some, []) for count in together for some in combinations(lines, count)]
+        passage = sum(lines, [])
+        texts += [*apart, passage, changed(random, passage, range(length - 1, len(passage) - 1, length))]
+        expected += [(0, [])] * (len(apart) + 1) + [(len(passage), [len(texts) - 2])]
+    assert [(row.n_removed_words, row.source_ids) for row in cleaned(spark, texts)] == expected
+
+
 def test_passages_are_found_across_chunks_and_passes(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr("tillhouse.llm.substring_dedup.MIN_CHUNKS_PER_PASS", 1)
     random = Random(10)

@@ -195,9 +195,8 @@ class Aligner:
 def _firm_ends(ours: list[int], theirs: list[int], most_edits: int) -> list[tuple[int, int, int]]:
     """The lengths and edits of the prefixes with which a passage may end, the empty ones included."""
     ends, starts, best = [(0, 0, 0)], {0: 0}, 0
-    # A firm end has hardly more edits than agreeing words, and those all stand in both texts.
-    shared = sum(map(set(theirs).__contains__, ours))
-    for edits in range(min(most_edits, shared + LOOSE_END_EDITS) + 1):
+    # A firm end has hardly more edits than agreeing words.
+    for edits in range(min(most_edits, _common_words(ours, theirs) + LOOSE_END_EDITS) + 1):
         following: dict[int, int] = {}
         for diagonal, start in starts.items():
             reach = _first_difference(ours, theirs, start, start + diagonal)
@@ -211,6 +210,18 @@ def _firm_ends(ours: list[int], theirs: list[int], most_edits: int) -> list[tupl
     return ends
 
 
+def _common_words(ours: list[int], theirs: list[int]) -> int:
+    """The length of the longest common subsequence, with a bit for each of our words, after Hyyrö (2004)."""
+    places: dict[int, int] = {}
+    for at, word in enumerate(ours):
+        places[word] = places.get(word, 0) | 1 << at
+    unmatched = every = (1 << len(ours)) - 1
+    for bits in filter(None, map(places.get, theirs)):
+        matched = unmatched & bits
+        unmatched = ((unmatched + matched) | (unmatched - matched)) & every
+    return len(ours) - unmatched.bit_count()
+
+
 def _first_difference(ours: list[int], theirs: list[int], here: int, there: int) -> int:
     """The first position in ``ours``, from ``here`` on, where it departs from ``theirs`` or either ends."""
     shift = there - here

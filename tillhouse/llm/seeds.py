@@ -8,6 +8,7 @@ A word's place is a number that ascends through the corpus. Texts and chunks are
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,19 @@ from pyspark import TaskContext
 
 from tillhouse.llm.memory import releasing
 from tillhouse.llm.passages import WORD_CODE, PassageRule, codes_and_bounds, word_codes
-from tillhouse.llm.words import gram_hashes, mixed, offsets_of, portions
+from tillhouse.llm.words import GOLDEN, gram_hashes, mixed, offsets_of, portions
+
+Combinations = tuple[np.ndarray, np.ndarray, np.ndarray]
+"""Hashes of several seeds together, with the start and end of the words that they span."""
 
 PLACES_PER_PARTITION = 1 << 40
 
 TILE_WORDS = 2000
 """A long text is aligned in overlapping pieces of about this many words."""
 
+ORIGIN_WORDS = 32
+"""Neighbouring seeds that first occur within the same so many words are combined with others as one piece."""
+
 
 def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``key`` and ``text``, sorted, to a row per ``chunk`` with its texts' ``key``, ``number`` and ``codes``."""
@@ -72,7 +79,7 @@ class Seeding:
             yield pa.record_batch({"chunk": pa.repeat(chunk, len(rows["bucket"])), **rows})
 
     def traced(self, chunk: pa.Table, earlier: pa.Table) -> pa.Table:
-        """From a chunk and its ``earlier_occurrences`` to each text's ``clusters`` and ``doubtful`` spans.
+        """From a chunk and its ``earlier_occurrences`` to each text's ``clusters``, ``pieces`` and ``doubtful`` spans.
 
         A seed is doubtful unless the anchors of all later texts are sure to point right at it.
         """
@@ -94,10 +101,70 @@ class Seeding:
         columns = {
             "number": numbers,
             "clusters": self._clusters(len(numbers), *(values[borrowed] for values in anchors)),
+            "pieces": self._pieces(len(numbers), *(values[repeated] for values in anchors)),
             "doubtful": self._fully_seeded(len(numbers), text[doubtful], position[doubtful]),
         }
         return pa.table(columns)
 
+    def combined(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From a text's ``pieces`` to the ``hash``, ``start`` and ``end`` of each combination of nearby ones.
+
+        One ``is_open`` unless the ``spans`` found so far cover it. Those in ``exact`` spans are left out, since an
+        earlier text holds them too.
+        """
+        for batch in releasing(batches):
+            pieces = _fields(batch["pieces"])
+            passages, copies = _fields(batch["spans"]), _fields(batch["exact"])
+            for hashes, start, end in chain(self._pairs(**pieces), self._sequences(pieces)):
+                columns = {
+                    "number": batch["number"].take(start >> 32),
+                    "hash": hashes.view(np.int64),
+                    "start": start.astype(np.int32),
+                    "end": end.astype(np.int32),
+                    "is_open": ~_within(passages, start, end),
+                }
+                yield pa.record_batch(columns).filter(~_within(copies, start, end))
+
+    def _pairs(
+        self, source: np.ndarray, start: np.ndarray, end: np.ndarray, source_start: np.ndarray, source_end: np.ndarray
+    ) -> Iterator[Combinations]:
+        """Every two pieces within ``min_words``, hashed without their distance, which edits may change, and with it.
+
+        Two that continue each other in one source are skipped: they have led to it already.
+        """
+        origin, left = _joined(source, source_start // ORIGIN_WORDS), np.arange(len(start))
+        for step in range(1, len(start)):
+            left = left[left + step < len(start)]
+            left = left[start[left + step] - end[left] < self.rule.min_words]
+            if not len(left):
+                return
+            drift = (start[left + step] - end[left]) - (source_start[left + step] - source_end[left])
+            apart = (source[left] != source[left + step]) | (drift != 0)
+            one, other = left[apart], left[apart] + step
+            hashes = _joined(origin[one], origin[other])
+            yield hashes, start[one], end[other]
+            yield _joined(hashes, drift[apart]), start[one], end[other]
+
+    def _sequences(self, pieces: dict[str, np.ndarray]) -> Iterator[Combinations]:
+        """Three or more lines in a row, as far as ``min_words`` reach, for where every two of them are common.
+
+        A line is what pieces from one source span, if that is more than the seeds across the joint of two lines.
+        """
+        source, start, end = pieces["source"], pieces["start"], pieces["end"]
+        firsts = np.flatnonzero(_changes(source) | (start - np.roll(end, 1) >= self.rule.min_words))
+        source, start, end = source[firsts], start[firsts], np.maximum.reduceat(end, firsts)
+        is_line = end - start > 2 * (self.rule.seed_words - 1)
+        source, start, end = source[is_line], start[is_line], end[is_line]
+        hashes, left = source.astype(np.uint64), np.arange(len(start))
+        for step in range(1, len(start)):
+            left = left[left + step < len(start)]
+            left = left[start[left + step] - end[left] < self.rule.min_words]
+            if not len(left):
+                return
+            hashes[left] = _joined(hashes[left], source[left + step])
+            if step > 1:
+                yield hashes[left], start[left], end[left + step]
+
     def _seeds(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hash of each seed, its offset in ``codes`` and its position in its text."""
         length, window = self.rule.seed_words, self.rule.seed_window
@@ -117,6 +184,13 @@ class Seeding:
         firsts = np.flatnonzero(_changes(text, source, here // TILE_WORDS) | far)
         return self._spanned(texts, firsts, text, here, source, there)
 
+    def _pieces(self, texts: int, *anchors: np.ndarray) -> pa.Array:
+        """Each text's stretches of repeated seeds, cut wherever their origin changes."""
+        text, here, source, there = anchors
+        far = np.diff(here, prepend=0) > ORIGIN_WORDS
+        firsts = np.flatnonzero(_changes(text, source, there // ORIGIN_WORDS, here // TILE_WORDS) | far)
+        return self._spanned(texts, firsts, *anchors)
+
     def _spanned(self, texts: int, firsts: np.ndarray, *anchors: np.ndarray) -> pa.Array:
         text, here, source, there = anchors
         return _per_text(
@@ -143,6 +217,25 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
+def _fields(spans: pa.Array) -> dict[str, np.ndarray]:
+    """The fields of each text's spans, with the text's row in the upper half of ``start`` and ``end``."""
+    flat, counts = pc.list_flatten(spans), pc.list_value_length(spans).fill_null(0).to_numpy()
+    fields = {field.name: flat.field(field.name).to_numpy() for field in flat.type}
+    return fields | {edge: (np.repeat(np.arange(len(spans)), counts) << 32) + fields[edge] for edge in ("start", "end")}
+
+
+def _within(spans: dict[str, np.ndarray], start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether one of the ``spans`` holds all from each ``start`` to its ``end``."""
+    order = np.argsort(spans["start"])
+    reached = np.maximum.accumulate(np.append(0, spans["end"][order]))
+    return reached[np.searchsorted(spans["start"][order], start, "right")] >= end
+
+
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash of each two numbers, in their order."""
+    return mixed(mixed(first.astype(np.uint64) + GOLDEN) + second.astype(np.uint64))
+
+
 def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct hash stands first, and for every hash which of these it is."""
     kind = pa.array(hashes).dictionary_encode().indices.to_numpy()

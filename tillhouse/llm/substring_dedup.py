@@ -3,7 +3,9 @@
 1. Each text is reduced to seeds, by default all its runs of four words, of which every passage keeps some.
 2. Each shared seed is joined to its first occurrence, so a seed in n documents makes n anchors, not n² pairs.
 3. Around every anchor, a lone one too, text and source are compared, chained and aligned word by word.
-4. An exact check follows, for the passage whose seeds all occur earlier still, in other surroundings.
+4. A passage's seeds may all occur earlier still, in other surroundings, as the lines of a template do. So what no
+   passage covers yet is aligned again, with the first text that holds several of its seeds together.
+5. An exact check follows, so that no verbatim repeat depends on where its seeds occur first.
 """
 
 from functools import partial
@@ -24,7 +26,8 @@ MATCHES_TYPE = "array<struct<source: bigint, start: int, end: int, source_start:
 CHUNK_COLUMNS = f"chunk bigint, key array<{KEY_TYPE}>, number array<bigint>, codes array<binary>"
 SEED_COLUMNS = "chunk bigint, bucket bigint, hash array<bigint>, offset array<int>, position array<int>"
 EARLIER_COLUMNS = "chunk bigint, offset array<int>, source array<bigint>, source_position array<int>"
-TRACED_COLUMNS = f"number bigint, clusters {MATCHES_TYPE}, doubtful {SPANS_TYPE}"
+TRACED_COLUMNS = f"number bigint, clusters {MATCHES_TYPE}, pieces {MATCHES_TYPE}, doubtful {SPANS_TYPE}"
+COMBINED_COLUMNS = "number bigint, hash bigint, start int, end int, is_open boolean"
 OCCURRENCE_COLUMNS = "number bigint, hash bigint, positions array<int>"
 ALIGNED_COLUMNS = f"number bigint, source bigint, spans {SPANS_TYPE}, exact {SPANS_TYPE}"
 
@@ -52,8 +55,11 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
         chunks = store(in_order.mapInArrow(chunked, CHUNK_COLUMNS))
         texts, keys = (chunks.select(F.inline(F.arrays_zip("number", name))) for name in ("codes", "key"))
         passes = min(chunks.count() // MIN_CHUNKS_PER_PASS + 1, MAX_PASSES)
-        traced = _traced(chunks, rule, passes, store)
+        seeding = Seeding(rule, passes * (chunks.count() // (CHUNKS_PER_BUCKET * passes) + 1))
+        traced = _traced(chunks, seeding, passes, store)
         aligned = _aligned(traced.select("number", F.inline("clusters")), texts, rule, passes, store)
+        further = _clusters_by_several_seeds(traced, aligned, seeding, store)
+        aligned = aligned.unionByName(_aligned(further, texts, rule, passes, store))
 
         doubts = traced.where("size(doubtful) > 0").select("number", "doubtful").join(texts, "number")
         found = store(aligned.drop("exact").unionByName(_exact_repeats(doubts, aligned, rule, store)))
@@ -74,10 +80,9 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     )
 
 
-def _traced(chunks: DataFrame, rule: PassageRule, passes: int, store: Store) -> DataFrame:
+def _traced(chunks: DataFrame, seeding: Seeding, passes: int, store: Store) -> DataFrame:
     """Each text's ``number``, with what ``Seeding.traced`` makes of the first occurrences of its seeds."""
-    per_pass = chunks.count() // (CHUNKS_PER_BUCKET * passes) + 1
-    seeding, earlier = Seeding(rule, per_pass * passes), []
+    per_pass, earlier = seeding.buckets // passes, []
     with workspace(chunks.sparkSession) as briefly:
         for first in range(0, seeding.buckets, per_pass):
             deal = partial(seeding.dealt, range(first, first + per_pass))
@@ -87,6 +92,24 @@ def _traced(chunks: DataFrame, rule: PassageRule, passes: int, store: Store) ->
         return store(together.applyInArrow(lambda chunk, known: seeding.traced(chunk, known), TRACED_COLUMNS))
 
 
+def _clusters_by_several_seeds(traced: DataFrame, aligned: DataFrame, seeding: Seeding, store: Store) -> DataFrame:
+    """Clusters that lead from each uncovered combination of seeds to the first text that holds it."""
+    found = aligned.groupBy("number").agg(_all_of("spans"), _all_of("exact"))
+    pieces = traced.where("size(pieces) > 1").select("number", "pieces").join(found, "number", "left")
+    edges = (F.col(edge).alias(f"source_{edge}") for edge in ("start", "end"))
+    first = F.min(F.struct(F.col("number").alias("source"), *edges)).alias("first")
+    with workspace(traced.sparkSession) as briefly:
+        combined = briefly(pieces.mapInArrow(seeding.combined, COMBINED_COLUMNS))
+        seen = combined.groupBy("hash").agg(first, F.expr("max(IF(is_open, number, NULL)) AS last"))
+        firsts = briefly(seen.where("first.source < last").select("hash", "first.*"))
+        anchors = lookup(combined.where("is_open"), firsts, "hash", "inner").where("source < number")
+        nearby = (F.expr(f"{edge} div {4 * seeding.rule.min_words}") for edge in ("start", "source_start"))
+        starts = (F.min(edge).alias(edge) for edge in ("start", "source_start"))
+        ends = (F.max(edge).alias(edge) for edge in ("end", "source_end"))
+        clusters = anchors.groupBy("number", "source", *nearby).agg(*starts, *ends)
+        return store(clusters.select("number", "source", "start", "end", "source_start", "source_end"))
+
+
 def _aligned(clusters: DataFrame, texts: DataFrame, rule: PassageRule, passes: int, store: Store) -> DataFrame:
     """The passages around all clusters. A source gets the wider margin, since the text may have dropped words."""
 
