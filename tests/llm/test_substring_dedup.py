@@ -3,13 +3,15 @@
 from itertools import combinations, pairwise
 from random import Random
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_DOCUMENTS, assert_other_columns_kept, documents, edited, in_order, made_up_words
 from tests.support import rows_of
 from tillhouse.llm.alignment import ANCHOR_WORTH, Aligner, collinear_chains
-from tillhouse.llm.passages import PassageRule
+from tillhouse.llm.passages import PassageRule, word_codes
+from tillhouse.llm.seeds import Seeding
 from tillhouse.llm.substring_dedup import remove_repeated_passages
 from tillhouse.session import setting
 
@@ -88,6 +90,28 @@ def test_a_lone_seed_leads_to_its_passage(spark):
     assert [row.n_removed_words for row in cleaned(spark, [passage, copy], PassageRule(seed_words=8))] == [0, 50]
 
 
+def test_a_source_is_fetched_only_where_enough_seeds_repeat_for_a_passage():
+    random = Random(12)
+    source = made_up_words(random, 150)
+    middles = [source[50:54], source[50:59], changed(random, source[50:100], range(3, 40, 4))]
+    texts = [source] + [(made_up_words(random, 50) + middle + made_up_words(random, 100))[:150] for middle in middles]
+    codes = word_codes(pa.array(map(" ".join, texts))).to_pylist()
+    chunk = pa.table({"key": [[0, 1, 2, 3]], "number": [[0, 150, 300, 450]], "codes": [codes]})
+    no_earlier = pa.table(dict.fromkeys(["offset", "source", "source_position"], pa.array([], pa.list_(pa.int32()))))
+    traced = Seeding(PassageRule(), 1).traced(chunk, no_earlier).to_pylist()
+    assert [(len(text["clusters"]), bool(text["pieces"])) for text in traced] == [(0, False)] * 3 + [(1, True)]
+
+
+def test_passages_go_whose_edits_spare_the_fewest_seeds(spark):
+    random, texts = Random(13), []
+    for places in (range(3, 40, 4), range(10, 47, 4)):
+        for before, after in ((0, 0), (0, 70), (70, 0), (70, 70)):
+            passage = made_up_words(random, 50)
+            copy = changed(random, passage, places)
+            texts += [passage, made_up_words(random, before) + copy + made_up_words(random, after)]
+    assert [row.n_removed_words for row in cleaned(spark, texts)] == [0, 50] * 8
+
+
 def test_an_edited_passage_goes_though_its_lines_occur_apart_before(spark, no_broadcast):
     random, texts, expected = Random(11), [], []
     for n_lines, length, together in [(3, 30, [1]), (3, 20, [1, 2]), (5, 11, [1, 2, 3])] * 3:

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tillhouse.llm.alignment import ROUNDING, Aligner, Anchor, Match
+from tillhouse.llm.alignment import ROUNDING
+from tillhouse.llm.excerpts import ExcerptPairs
 from tillhouse.llm.memory import releasing
 from tillhouse.llm.words import (
     BETWEEN_SPACES,
     SPANS,
-    Span,
     Words,
     cut_at,
     gram_hashes,
@@ -26,9 +27,6 @@ CUT = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("spans", S
 
 WORD_CODE = np.dtype("<u4")
 
-ANCHOR_SPACING = 16
-"""Within an exact match, which is grown to its ends anyway, anchors so many words apart hold a chain together."""
-
 SIEVE_SLOTS_PER_WORD = 32
 
 
@@ -54,24 +52,27 @@ class PassageRule:
         if min(self.seed_words, self.seed_window) < 1 or self.seed_words + self.seed_window - 1 > self.min_words:
             raise ValueError("a window of seeds must be neither empty nor longer than the shortest passage")
 
+    def spared_seeds(self, words: int | np.ndarray) -> float | np.ndarray:
+        """How many seeds a passage of so many words shares with its source at least, wherever its edits lie.
+
+        An edit breaks only the windows of seeds that it lies in (Jokinen and Ukkonen, 1991).
+        """
+        span = self.seed_words + self.seed_window - 1
+        return (words * max(1 - span * (1 - self.min_identity), 0) - (span - 1)) / self.seed_window
+
     def aligned(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From pairs of excerpts to the ``spans`` of passages, and of the ``exact`` ones."""
         for batch in (whole[portion] for whole in releasing(batches) for portion in portions(whole["source_excerpt"])):
             codes, bounds = codes_and_bounds(batch["excerpt"])
             source_codes, source_bounds = codes_and_bounds(batch["source_excerpt"])
             rows, starts, ends = self._alike_spans(codes, bounds, source_codes, source_bounds)
-            shifts = batch["offset"].to_numpy()[rows] + starts - bounds[rows]
-            spans, exact = [], []
-            for row, start, end, shift in zip(rows, starts, ends, shifts.tolist(), strict=True):
-                ours = codes[start:end].tolist()
-                theirs = source_codes[source_bounds[row] : source_bounds[row + 1]].tolist()
-                aligner, anchors = Aligner(ours, theirs, self.min_identity), self._anchors(ours, theirs)
-                exact.append(self._long_enough(aligner.exact_matches(anchors), shift))
-                passages = self._long_enough(aligner.long_passages(anchors, self.min_words), shift)
-                spans.append(merged([*passages, *exact[-1]]))
-            results = [*batch.select(["number", "source"]).take(rows), pa.array(spans, SPANS), pa.array(exact, SPANS)]
-            found = pa.array(map(bool, spans), pa.bool_())
-            yield pa.record_batch(results, ["number", "source", "spans", "exact"]).filter(found)
+            if len(rows):
+                theirs = source_codes, source_bounds[rows], source_bounds[rows + 1]
+                pairs = ExcerptPairs((codes, starts, ends), theirs, self.min_words, self.min_identity, self.seed_words)
+                spans, exact = pairs.passages(batch["offset"].to_numpy()[rows] + starts - bounds[rows])
+                results = [*batch.select(["number", "source"]).take(rows), spans, exact]
+                found = pc.greater(pc.list_value_length(spans), 0)
+                yield pa.record_batch(results, ["number", "source", "spans", "exact"]).filter(found)
 
     def _alike_spans(
         self, codes: np.ndarray, bounds: np.ndarray, source_codes: np.ndarray, source_bounds: np.ndarray
@@ -98,23 +99,6 @@ class PassageRule:
         rows, firsts = np.unique(row[starts], return_index=True)
         return rows, starts[firsts], ends[np.searchsorted(ends, bounds[rows + 1], "right") - 1]
 
-    def _anchors(self, ours: list[int], theirs: list[int]) -> list[Anchor]:
-        """Where two excerpts share runs of ``seed_words``, whichever text holds them first."""
-
-        def runs(words: list[int]) -> Iterator[tuple[int, ...]]:
-            return zip(*(words[offset:] for offset in range(self.seed_words)))
-
-        places = dict(zip(reversed(list(runs(theirs))), range(len(theirs) - self.seed_words, -1, -1)))
-        found = list(map(places.get, runs(ours)))
-        return [
-            (here, there)
-            for here, there in enumerate(found)
-            if there is not None and (here % ANCHOR_SPACING == 0 or found[here - 1] != there - 1)
-        ]
-
-    def _long_enough(self, matches: Iterator[Match], shift: int) -> list[Span]:
-        return [(shift + start, shift + end) for start, end, *_ in matches if end - start >= self.min_words]
-
     def open_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ``hash`` and ``positions`` of each run of ``min_words`` that may have been missed.
 

@@ -30,6 +30,9 @@ TILE_WORDS = 2000
 ORIGIN_WORDS = 32
 """Neighbouring seeds that first occur within the same so many words are combined with others as one piece."""
 
+SEED_TOLERANCE = 1e-3
+"""The part of a seed by which a count may fall short through rounding."""
+
 
 def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``key`` and ``text``, sorted, to a row per ``chunk`` with its texts' ``key``, ``number`` and ``codes``."""
@@ -62,7 +65,7 @@ class Seeding:
     """The seeds of a ``rule``, dealt into so many ``buckets``."""
 
     rule: PassageRule
-    buckets: int
+    buckets: int = 1
 
     def dealt(self, share: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From chunks to their distinct seeds in a ``share`` of the buckets.
@@ -79,9 +82,10 @@ class Seeding:
             yield pa.record_batch({"chunk": pa.repeat(chunk, len(rows["bucket"])), **rows})
 
     def traced(self, chunk: pa.Table, earlier: pa.Table) -> pa.Table:
-        """From a chunk and its ``earlier_occurrences`` to each text's ``clusters``, ``pieces`` and ``doubtful`` spans.
+        """From a chunk and its ``earlier_occurrences`` to its texts, with ``clusters``, ``pieces`` and ``doubtful``.
 
-        A seed is doubtful unless the anchors of all later texts are sure to point right at it.
+        A seed is doubtful unless the anchors of all later texts are sure to point right at it. Clusters and pieces
+        are made only where repeated seeds lie as close together as they must in any passage.
         """
         numbers, (codes, bounds) = _flat(chunk["number"]), codes_and_bounds(chunk["codes"][0].values)
         hashes, offset, position = self._seeds(codes, bounds)
@@ -98,10 +102,11 @@ class Seeding:
         doubtful = repeated.copy()
         doubtful[firsts[kind[repeated & ~borrowed]]] = True
         anchors = text, position, source, there
+        openings = self._openings(bounds, offset[repeated])
         columns = {
-            "number": numbers,
-            "clusters": self._clusters(len(numbers), *(values[borrowed] for values in anchors)),
-            "pieces": self._pieces(len(numbers), *(values[repeated] for values in anchors)),
+            **{name: pc.list_flatten(chunk[name]) for name in ("key", "number", "codes")},
+            "clusters": self._near(openings, bounds, **self._clusters(*(values[borrowed] for values in anchors))),
+            "pieces": self._near(openings, bounds, **self._pieces(*(values[repeated] for values in anchors))),
             "doubtful": self._fully_seeded(len(numbers), text[doubtful], position[doubtful]),
         }
         return pa.table(columns)
@@ -176,32 +181,56 @@ class Seeding:
         position = chosen - np.repeat(bounds[:-1], counts)[chosen]
         return grams[chosen], chosen.astype(np.int32), position.astype(np.int32)
 
-    def _clusters(self, texts: int, *anchors: np.ndarray) -> pa.Array:
+    def _openings(self, bounds: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+        """The offsets from which enough of the ``repeated`` seeds follow in the same text to make a passage.
+
+        One of twice ``min_words`` has a half that is as alike, so only shorter ones are tried.
+        """
+        rule, counts, offsets = self.rule, np.diff(bounds), np.arange(bounds[-1])
+        is_repeated = np.bincount(repeated, minlength=len(offsets))
+        # The drop between texts keeps a passage from crossing into the next.
+        drops = np.repeat(np.arange(len(counts)) * 4 * rule.min_words, counts)
+        surplus = np.cumsum(is_repeated) - drops - rule.spared_seeds(offsets)
+        highest, tried = surplus[rule.min_words - rule.seed_words :].copy(), 1
+        while tried < rule.min_words:
+            further = min(tried, rule.min_words - tried)
+            highest[:-further] = np.maximum(highest[:-further], highest[further:])
+            tried += further
+        needed = (surplus - is_repeated)[: len(highest)] + rule.spared_seeds(rule.seed_words)
+        return np.flatnonzero(highest >= needed - SEED_TOLERANCE)
+
+    def _near(self, openings: np.ndarray, bounds: np.ndarray, text: np.ndarray, **fields: np.ndarray) -> pa.Array:
+        """Each text's spans that, with a margin of ``min_words``, have room for a passage from one of ``openings``."""
+        first = bounds[text] + np.maximum(fields["start"] - self.rule.min_words, 0)
+        last = np.minimum(bounds[text] + fields["end"], bounds[text + 1] - self.rule.min_words)
+        near = np.searchsorted(openings, last, "right") > np.searchsorted(openings, first)
+        return _per_text(len(bounds) - 1, text[near], **{name: values[near] for name, values in fields.items()})
+
+    def _clusters(self, *anchors: np.ndarray) -> dict[str, np.ndarray]:
         """The words that each text's nearby anchors in one ``source`` span, in the text and in the source."""
         order = np.lexsort((anchors[2], anchors[0]))
         text, here, source, there = (values[order] for values in anchors)
         far = np.diff(here, prepend=0) > self.rule.min_words
         firsts = np.flatnonzero(_changes(text, source, here // TILE_WORDS) | far)
-        return self._spanned(texts, firsts, text, here, source, there)
+        return self._spanned(firsts, text, here, source, there)
 
-    def _pieces(self, texts: int, *anchors: np.ndarray) -> pa.Array:
+    def _pieces(self, *anchors: np.ndarray) -> dict[str, np.ndarray]:
         """Each text's stretches of repeated seeds, cut wherever their origin changes."""
         text, here, source, there = anchors
         far = np.diff(here, prepend=0) > ORIGIN_WORDS
         firsts = np.flatnonzero(_changes(text, source, there // ORIGIN_WORDS, here // TILE_WORDS) | far)
-        return self._spanned(texts, firsts, *anchors)
+        return self._spanned(firsts, *anchors)
 
-    def _spanned(self, texts: int, firsts: np.ndarray, *anchors: np.ndarray) -> pa.Array:
+    def _spanned(self, firsts: np.ndarray, *anchors: np.ndarray) -> dict[str, np.ndarray]:
         text, here, source, there = anchors
-        return _per_text(
-            texts,
-            text[firsts],
-            source=source[firsts],
-            start=here[firsts],
-            end=np.maximum.reduceat(here, firsts) + self.rule.seed_words,
-            source_start=np.minimum.reduceat(there, firsts),
-            source_end=np.maximum.reduceat(there, firsts) + self.rule.seed_words,
-        )
+        return {
+            "text": text[firsts],
+            "source": source[firsts],
+            "start": here[firsts],
+            "end": np.maximum.reduceat(here, firsts) + self.rule.seed_words,
+            "source_start": np.minimum.reduceat(there, firsts),
+            "source_end": np.maximum.reduceat(there, firsts) + self.rule.seed_words,
+        }
 
     def _fully_seeded(self, texts: int, text: np.ndarray, position: np.ndarray) -> pa.Array:
         """Each text's spans of ``min_words`` or more in which every window holds one of these seeds."""

@@ -2,7 +2,8 @@
 
 1. Each text is reduced to seeds, by default all its runs of four words, of which every passage keeps some.
 2. Each shared seed is joined to its first occurrence, so a seed in n documents makes n anchors, not n² pairs.
-3. Around every anchor, a lone one too, text and source are compared, chained and aligned word by word.
+3. Around every anchor, a lone one too, text and source are compared, chained and aligned word by word. Only
+   where too few seeds repeat for any passage, as around a phrase shared by chance, no source is fetched.
 4. A passage's seeds may all occur earlier still, in other surroundings, as the lines of a template do. So what no
    passage covers yet is aligned again, with the first text that holds several of its seeds together.
 5. An exact check follows, so that no verbatim repeat depends on where its seeds occur first.
@@ -26,7 +27,8 @@ MATCHES_TYPE = "array<struct<source: bigint, start: int, end: int, source_start:
 CHUNK_COLUMNS = f"chunk bigint, key array<{KEY_TYPE}>, number array<bigint>, codes array<binary>"
 SEED_COLUMNS = "chunk bigint, bucket bigint, hash array<bigint>, offset array<int>, position array<int>"
 EARLIER_COLUMNS = "chunk bigint, offset array<int>, source array<bigint>, source_position array<int>"
-TRACED_COLUMNS = f"number bigint, clusters {MATCHES_TYPE}, pieces {MATCHES_TYPE}, doubtful {SPANS_TYPE}"
+TEXT_COLUMNS = f"key {KEY_TYPE}, number bigint, codes binary"
+TRACED_COLUMNS = f"{TEXT_COLUMNS}, clusters {MATCHES_TYPE}, pieces {MATCHES_TYPE}, doubtful {SPANS_TYPE}"
 COMBINED_COLUMNS = "number bigint, hash bigint, start int, end int, is_open boolean"
 OCCURRENCE_COLUMNS = "number bigint, hash bigint, positions array<int>"
 ALIGNED_COLUMNS = f"number bigint, source bigint, spans {SPANS_TYPE}, exact {SPANS_TYPE}"
@@ -51,17 +53,14 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     rows = wrapped(docs)
     limit_batches(docs.sparkSession)
     with workspace(docs.sparkSession) as store:
-        in_order = rows.drop("row").repartitionByRange("key").dropDuplicates(["key"]).orderBy("key")
-        chunks = store(in_order.mapInArrow(chunked, CHUNK_COLUMNS))
-        texts, keys = (chunks.select(F.inline(F.arrays_zip("number", name))) for name in ("codes", "key"))
-        passes = min(chunks.count() // MIN_CHUNKS_PER_PASS + 1, MAX_PASSES)
-        seeding = Seeding(rule, passes * (chunks.count() // (CHUNKS_PER_BUCKET * passes) + 1))
-        traced = _traced(chunks, seeding, passes, store)
-        aligned = _aligned(traced.select("number", F.inline("clusters")), texts, rule, passes, store)
-        further = _clusters_by_several_seeds(traced, aligned, seeding, store)
-        aligned = aligned.unionByName(_aligned(further, texts, rule, passes, store))
-
-        doubts = traced.where("size(doubtful) > 0").select("number", "doubtful").join(texts, "number")
+        traced, passes = _traced(rows.drop("row"), rule, store)
+        texts, keys = (traced.select("number", name) for name in ("codes", "key"))
+        aligned = _aligned(traced, texts, rule, passes, store)
+        pieced = traced.where("size(pieces) > 1")
+        further = _clusters_by_several_seeds(pieced, aligned, Seeding(rule), store)
+        aligned = aligned.unionByName(_aligned(further, pieced.select("number", "codes"), rule, passes, store))
+
+        doubts = traced.where("size(doubtful) > 0").select("number", "doubtful", "codes")
         found = store(aligned.drop("exact").unionByName(_exact_repeats(doubts, aligned, rule, store)))
         ids = keys.select(F.col("number").alias("source"), doc_id_of("key").alias("source_id"))
         sources = F.sort_array(F.collect_set("source_id")).alias("source_ids")
@@ -80,22 +79,34 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     )
 
 
-def _traced(chunks: DataFrame, seeding: Seeding, passes: int, store: Store) -> DataFrame:
-    """Each text's ``number``, with what ``Seeding.traced`` makes of the first occurrences of its seeds."""
-    per_pass, earlier = seeding.buckets // passes, []
-    with workspace(chunks.sparkSession) as briefly:
+def _traced(texts: DataFrame, rule: PassageRule, store: Store) -> tuple[DataFrame, int]:
+    """What ``Seeding.traced`` makes of the distinct texts, and in how many passes so much text is shuffled."""
+    in_order = texts.repartitionByRange("key").dropDuplicates(["key"]).orderBy("key")
+    with workspace(texts.sparkSession) as briefly:
+        chunks = briefly(in_order.mapInArrow(chunked, CHUNK_COLUMNS))
+        n_chunks = chunks.count()
+        passes = min(n_chunks // MIN_CHUNKS_PER_PASS + 1, MAX_PASSES)
+        per_pass = n_chunks // (CHUNKS_PER_BUCKET * passes) + 1
+        seeding, earlier, traced = Seeding(rule, passes * per_pass), [], []
         for first in range(0, seeding.buckets, per_pass):
             deal = partial(seeding.dealt, range(first, first + per_pass))
             seeds = chunks.select("chunk", "codes").mapInArrow(deal, SEED_COLUMNS)
             earlier.append(briefly(seeds.groupBy("bucket").applyInArrow(earlier_occurrences, EARLIER_COLUMNS)))
-        together = chunks.drop("key").groupBy("chunk").cogroup(union_all(earlier).groupBy("chunk"))
-        return store(together.applyInArrow(lambda chunk, known: seeding.traced(chunk, known), TRACED_COLUMNS))
+        for in_share in _shares("chunk", passes):
+            due, theirs = (rows.where(in_share).groupBy("chunk") for rows in (chunks, union_all(earlier)))
+            share = due.cogroup(theirs).applyInArrow(lambda chunk, known: seeding.traced(chunk, known), TRACED_COLUMNS)
+            traced.append(store(share))
+        return union_all(traced), passes
+
+
+def _shares(column: str, passes: int) -> list[Column]:
+    return [F.pmod(F.xxhash64(column), F.lit(passes)) == share for share in range(passes)]
 
 
 def _clusters_by_several_seeds(traced: DataFrame, aligned: DataFrame, seeding: Seeding, store: Store) -> DataFrame:
-    """Clusters that lead from each uncovered combination of seeds to the first text that holds it."""
+    """Texts with ``clusters`` that lead from each uncovered combination of seeds to the first text that holds it."""
     found = aligned.groupBy("number").agg(_all_of("spans"), _all_of("exact"))
-    pieces = traced.where("size(pieces) > 1").select("number", "pieces").join(found, "number", "left")
+    pieces = traced.select("number", "pieces").join(found, "number", "left")
     edges = (F.col(edge).alias(f"source_{edge}") for edge in ("start", "end"))
     first = F.min(F.struct(F.col("number").alias("source"), *edges)).alias("first")
     with workspace(traced.sparkSession) as briefly:
@@ -107,11 +118,13 @@ def _clusters_by_several_seeds(traced: DataFrame, aligned: DataFrame, seeding: S
         starts = (F.min(edge).alias(edge) for edge in ("start", "source_start"))
         ends = (F.max(edge).alias(edge) for edge in ("end", "source_end"))
         clusters = anchors.groupBy("number", "source", *nearby).agg(*starts, *ends)
-        return store(clusters.select("number", "source", "start", "end", "source_start", "source_end"))
+        cluster = F.struct("source", "start", "end", "source_start", "source_end")
+        per_text = clusters.groupBy("number").agg(F.collect_list(cluster).alias("clusters"))
+        return store(per_text.join(traced.select("number", "codes"), "number"))
 
 
-def _aligned(clusters: DataFrame, texts: DataFrame, rule: PassageRule, passes: int, store: Store) -> DataFrame:
-    """The passages around all clusters. A source gets the wider margin, since the text may have dropped words."""
+def _aligned(texts: DataFrame, sources: DataFrame, rule: PassageRule, passes: int, store: Store) -> DataFrame:
+    """The passages around the texts' ``clusters``. A source gets the wider margin, as a text may have dropped words."""
 
     def excerpt(start: str, end: str, margin: int) -> tuple[Column, Column]:
         first, size = F.greatest(F.col(start) - margin, F.lit(0)), WORD_CODE.itemsize
@@ -119,11 +132,11 @@ def _aligned(clusters: DataFrame, texts: DataFrame, rule: PassageRule, passes: i
 
     offset, ours = excerpt("start", "end", rule.min_words)
     _, theirs = excerpt("source_start", "source_end", round(rule.min_words * (2 - rule.min_identity)))
-    sources, results = texts.withColumnRenamed("number", "source"), []
-    for share in range(passes):
-        in_share = F.pmod(F.xxhash64("source"), F.lit(passes)) == share
+    clusters = texts.select("number", "codes", F.inline("clusters"))
+    sources, results = sources.withColumnRenamed("number", "source"), []
+    for in_share in _shares("source", passes):
         due = clusters.where(in_share)
-        cut = due.join(texts, "number").select(*due.columns, offset.alias("offset"), ours.alias("excerpt"))
+        cut = due.withColumns({"offset": offset, "excerpt": ours}).drop("codes")
         pairs = lookup(cut, sources.where(in_share), "source", "inner", keys_like=due)
         pairs = pairs.select("number", "source", "offset", "excerpt", theirs.alias("source_excerpt"))
         results.append(store(pairs.mapInArrow(rule.aligned, ALIGNED_COLUMNS)))
