@@ -8,6 +8,7 @@ from tests.support import (
     customer,
     failing_midway,
     land,
+    plan_of,
     rows_of,
     sale,
     sales_line,
@@ -29,6 +30,7 @@ from tillhouse.sources.catalog import CatalogSources
 from tillhouse.sources.folder import attach_table, read_raw_tables
 from tillhouse.sources.schemas import CUSTOMERS, FEEDS, SALES
 from tillhouse.storage.table import Table
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import MARTS, QUALITY, RAW, STAGING
 
 
@@ -179,3 +181,17 @@ def test_differences_count_repeats_and_tell_where_a_null_is(spark):
         (5, "removed", 1, 0, None),
         (6, "added", 0, 1, None),
     ]
+
+
+def test_ids_with_one_row_in_each_build_are_compared_only_in_columns_that_differ(spark):
+    old = spark.range(-300, 300).selectExpr("id", "string(id) AS one", "sha1(string(id)) AS wide", "id % 3 AS two")
+    new = old.selectExpr("id", "IF(id IN (-7, 9), NULL, one) AS one", "wide", "IF(id IN (9, 299), 5, two) AS two")
+    found = differences(materialize(old), materialize(new.where("id <> 0")), "id")
+    assert "ReadSchema: struct<id:bigint,one:string,two:bigint>" in plan_of(found, "formatted")
+    assert rows_of(found) == [
+        (-7, "changed", 1, 1, "one"),
+        (0, "removed", 1, 0, None),
+        (9, "changed", 1, 1, "one,two"),
+        (299, "changed", 1, 1, "two"),
+    ]
+    assert rows_of(differences(old, old, "id")) == []

@@ -9,13 +9,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm.memory import limit_batches, releasing
 from tillhouse.llm.words import portions
+from tillhouse.operators.sieve import MAX_SIEVE_WORDS, sieved
 
 LAST_ID = 2**63 - 1
 KEY_TYPE = "struct<id: bigint, digest: bigint>"
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 
-MAX_SIEVE_WORDS = 1 << 20
-
 
 def whole_text() -> Column:
     """The ``text`` column, empty where it is null."""
@@ -52,16 +51,11 @@ def with_notes(rows: DataFrame, notes: DataFrame, how: str = "left") -> DataFram
     key lets them pass by. The sieve is broadcast, so it never has more than ``MAX_SIEVE_WORDS`` 64-bit words.
     Many more notes than that fill it up, which only sends more documents through the join.
     """
-    n_words = min(notes.count() + 1, MAX_SIEVE_WORDS)
-    word, bit = F.pmod(F.shiftright(F.xxhash64("key"), 6), F.lit(n_words)), F.expr("int(xxhash64(key) & 63)")
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    sieve = F.broadcast(notes.groupBy(word.alias("sieve_word")).agg(bits.alias("sieve_bits")))
-    is_caught = F.getbit("sieve_bits", bit).eqNullSafe(1)
-    sieved = rows.join(sieve, word == F.col("sieve_word"), "left")
-    joined = sieved.where(is_caught).select(*rows.columns).join(notes.hint("shuffle_hash"), "key", how)
+    caught, unnoted = sieved(rows, notes, ["key"], MAX_SIEVE_WORDS)
+    joined = caught.join(notes.hint("shuffle_hash"), "key", how)
     if how == "inner":
         return joined
-    return joined.unionByName(sieved.where(~is_caught).select(*rows.columns), allowMissingColumns=True)
+    return joined.unionByName(unnoted, allowMissingColumns=True)
 
 
 def text_function(
