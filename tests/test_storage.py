@@ -110,3 +110,11 @@ def test_jobs_run_to_their_end_even_if_one_of_them_fails(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_a_partitioned_write_does_not_sort_its_rows_first(spark, warehouse):
+    rows = spark.range(400, numPartitions=1).selectExpr("id", "int(id % 40) AS part")
+    assert rows_of(warehouse.publish_table(MARTS, "parted", rows, partition_by="part")) == rows_of(rows)
+    name = warehouse.identifier(MARTS, "parted")
+    (plan,) = spark.sql(f"EXPLAIN INSERT INTO {name} SELECT id, int(id % 40) FROM range(400)").first()
+    assert "WriteFiles" in plan and "Sort " not in plan
