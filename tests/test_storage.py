@@ -10,6 +10,7 @@ from tests.support import failing_midway, rows_of, values_of
 from tillhouse.operators.frames import literal_rows
 from tillhouse.session import run_together
 from tillhouse.storage.scratch import SHARED_FOLDER_SETTING, shared_folder
+from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import MARTS, Warehouse
 
 JANUARY, FEBRUARY = date(2026, 1, 1), date(2026, 2, 1)
@@ -118,3 +119,14 @@ def test_a_partitioned_write_does_not_sort_its_rows_first(spark, warehouse):
     name = warehouse.identifier(MARTS, "parted")
     (plan,) = spark.sql(f"EXPLAIN INSERT INTO {name} SELECT id, int(id % 40) FROM range(400)").first()
     assert "WriteFiles" in plan and "Sort " not in plan
+
+
+def test_tables_are_compressed_with_zstd_unless_the_session_names_a_codec(spark, tmp_path):
+    session = spark.newSession()
+    numbers = Table(session, str(tmp_path))
+    numbers.replace(session.range(10))
+    assert {name.split(".")[-2] for name in numbers.read().inputFiles()} == {"zstd"}
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    numbers.append(session.range(10))
+    assert {name.split(".")[-2] for name in numbers.read().inputFiles()} == {"zstd", "snappy"}
+    assert numbers.read().count() == 20
