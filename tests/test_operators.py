@@ -180,6 +180,16 @@ def test_winners_are_whole_rows_with_nulls_lowest(spark):
     assert rows_of(least_row(rows, ["key"])) == [(None, "b", None), (1, None, 2)]
 
 
+@pytest.mark.parametrize(("choose", "extreme"), [(greatest_row, F.max), (least_row, F.min)])
+def test_rows_of_a_large_table_that_have_no_rival_are_not_shuffled(spark, no_broadcast, choose, extreme):
+    key = F.expr("CASE id % 100 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN id + 501 ELSE id END")
+    rows = spark.range(4000, numPartitions=4).select(key.alias("key"), "id")
+    chosen = choose(rows, ["key"])
+    assert rows_of(chosen) == rows_of(rows.groupBy("key").agg(extreme("id")))
+    places = rows_of(chosen, "id DIV 1000", "spark_partition_id()")
+    assert sum(before == after for before, after in places) > 3600
+
+
 @pytest.mark.parametrize("members", [7, 131])
 def test_distinct_counts_are_those_of_a_plain_cube(spark, members):
     rows = skewed(spark, 4000).selectExpr(
