@@ -22,7 +22,7 @@ from tillhouse.models.graph import MODELS
 from tillhouse.models.staging import Staging
 from tillhouse.operators.frames import literal_rows
 from tillhouse.plans.build import RUN_REPORT, build_models, build_with_gates
-from tillhouse.plans.certify import build_certified
+from tillhouse.plans.certify import build_certified, publish_trusted_rows
 from tillhouse.plans.diff import differences
 from tillhouse.plans.queries import daily_refresh
 from tillhouse.plans.refresh import CHECK_RESULTS, GATED_RUNS, refresh, refresh_with_gates
@@ -195,3 +195,11 @@ def test_ids_with_one_row_in_each_build_are_compared_only_in_columns_that_differ
         (299, "changed", 1, 1, "two"),
     ]
     assert rows_of(differences(old, old, "id")) == []
+
+
+def test_many_sales_without_rivals_are_trusted_without_being_sorted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.winners.looks_small", lambda rows: False)
+    ids = list(range(60, 0, -1))
+    tables = clean_tables() | {"raw_sales": [sale(sales_id) for sales_id in ids]}
+    publish_trusted_rows(warehouse, {name: table(spark, name, rows).coalesce(1) for name, rows in tables.items()})
+    assert [row.sales_id for row in warehouse.read(RAW, "raw_sales").collect()] == ids
