@@ -10,6 +10,7 @@ from tillhouse.functions.columns import present
 from tillhouse.functions.times import day_of
 from tillhouse.operators.frames import Frames, union_all
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.repeats import repeated_keys
 from tillhouse.quality.checks import Check, jointly, row_check, table_check
 
 
@@ -46,7 +47,7 @@ def by_day_of(value: Column, other: str) -> Column:
 @table_check
 def unique(rows: DataFrame, column: str, tables: Frames) -> DataFrame:
     """Values on more than one row, with their ``occurrences``."""
-    return rows.where(present(column)).groupBy(column).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+    return repeated_keys(rows.where(present(column)), [column], count_as="occurrences")
 
 
 @table_check
@@ -61,7 +62,7 @@ def repeated_values(tables: Frames, checks: Mapping[int, Check]) -> DataFrame:
     """One failure for each repeated value of each check, from one shuffle for all columns of a type."""
     columns = {number: (check.table, check.column) for number, check in checks.items()}
     stacks = (_values(tables, columns, numbers) for numbers in _alike(tables, columns))
-    repeated = (values.groupBy("number", "value").count().where("count > 1").select("number") for values in stacks)
+    repeated = (repeated_keys(values, ["number", "value"]).select("number") for values in stacks)
     return union_all(repeated).withColumn("failures", F.lit(1))
 
 
