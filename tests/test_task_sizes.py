@@ -6,10 +6,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of
+from tests.support import clean_tables, csv_text, land, plan_of, rows_of, sale, sales_line, table
+from tillhouse.defaults import AS_OF
+from tillhouse.loading.raw_table import copy_history
 from tillhouse.operators.lookup import star_join
 from tillhouse.operators.winners import greatest_row
+from tillhouse.plans.refresh import refresh_with_gates
+from tillhouse.quality import run_checks
 from tillhouse.quality.kinds import unique
+from tillhouse.sources.schemas import SALES
 from tillhouse.storage.scratch import materialize
 
 TASK_ROWS = 1000
@@ -63,3 +68,25 @@ def test_facts_are_joined_to_a_large_dimension_in_small_tasks(spark, many, key):
     joined = star_join(facts, {"key": dimension})
     assert largest_task(joined) < many / 6
     assert rows_of(joined) == rows_of(facts.join(dimension, "key", "left"))
+
+
+def test_the_gate_of_a_daily_run_finds_one_repeated_id_among_many_in_small_tasks(
+    spark, warehouse, many, monkeypatch, tmp_path
+):
+    gates = {}
+
+    def remembered(frames, checks):
+        return gates.setdefault(checks[0].table, run_checks(frames, checks))
+
+    monkeypatch.setattr("tillhouse.plans.build.run_checks", remembered)
+    history = clean_tables() | {"raw_sales": [sale(sales_id) for sales_id in range(many)]}
+    copy_history(warehouse, {name: table(spark, name, rows) for name, rows in history.items()})
+    landing = land(tmp_path / "landing", {"sales/again.csv": csv_text(SALES, sales_line(7))})
+    report = refresh_with_gates(warehouse, landing, AS_OF).report
+    assert rows_of(report.where("step LIKE '%sales'"), "step", "status", "failures", "stored_rows") == [
+        ("fct_sales", "skipped", None, 0),
+        ("sales", "loaded", None, many + 1),
+        ("stg_sales", "failed", 1, None),
+    ]
+    tasks = re.findall(r"hashpartitioning\(number#\d+, value#\d+L, (\d+)\), REPARTITION", plan_of(gates["stg_sales"]))
+    assert tasks and many / int(tasks[0]) < 1.5 * TASK_ROWS
