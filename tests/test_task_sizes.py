@@ -10,6 +10,7 @@ from tests.support import clean_tables, csv_text, land, plan_of, rows_of, sale,
 from tillhouse.defaults import AS_OF
 from tillhouse.loading.raw_table import copy_history
 from tillhouse.operators.lookup import star_join
+from tillhouse.operators.sizing import key_spread
 from tillhouse.operators.winners import greatest_row
 from tillhouse.plans.refresh import refresh_with_gates
 from tillhouse.quality import run_checks
@@ -18,6 +19,7 @@ from tillhouse.sources.schemas import SALES
 from tillhouse.storage.scratch import materialize
 
 TASK_ROWS = 1000
+UNSORTED_TASKS = 200
 
 
 @pytest.fixture
@@ -90,3 +92,32 @@ def test_the_gate_of_a_daily_run_finds_one_repeated_id_among_many_in_small_tasks
     ]
     tasks = re.findall(r"hashpartitioning\(number#\d+, value#\d+L, (\d+)\), REPARTITION", plan_of(gates["stg_sales"]))
     assert tasks and many / int(tasks[0]) < 1.5 * TASK_ROWS
+
+
+@pytest.fixture
+def very_many(many, monkeypatch) -> int:
+    """A number of rows that fills more tasks than Spark shuffles into without a sort."""
+    monkeypatch.setattr("tillhouse.operators.sizing.ROWS_PER_SENDER", TASK_ROWS, raising=False)
+    return many + UNSORTED_TASKS * TASK_ROWS
+
+
+def receiving_tasks(frame: DataFrame) -> list[int]:
+    return [int(tasks) for tasks in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(frame))]
+
+
+def test_a_few_large_splits_pass_their_ids_on_without_holding_them(spark, very_many):
+    repeated = unique(spark.range(very_many, numPartitions=2).selectExpr("IF(id = 8, 9, id) AS key"), "key", {})
+    assert receiving_tasks(repeated) == [UNSORTED_TASKS]
+    assert rows_of(repeated) == [(9, 2)]
+
+
+def test_a_few_large_splits_pass_their_facts_on_without_holding_them(spark, very_many):
+    facts = spark.range(very_many, numPartitions=2).selectExpr("IF(id % 9 = 0, 7, nullif(id DIV 2, 3)) AS key", "id")
+    dimension = spark.range(very_many // 4).selectExpr("IF(id = 8, 9, id) AS key", "-id AS tag")
+    joined = star_join(facts, {"key": dimension})
+    assert receiving_tasks(joined) == [UNSORTED_TASKS]
+    assert rows_of(joined) == rows_of(facts.join(dimension, "key", "left"))
+
+
+def test_many_splits_still_get_as_many_tasks_as_their_rows_fill(spark, very_many):
+    assert key_spread(spark.range(2 * very_many, numPartitions=150), ["id"]).tasks > 2 * UNSORTED_TASKS
