@@ -2,8 +2,10 @@
 
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -11,8 +13,8 @@ from tests.llm.support import ODD_DOCUMENTS, assert_other_columns_kept, document
 from tests.support import rows_of
 from tillhouse.llm.alignment import ANCHOR_WORTH, Aligner, collinear_chains
 from tillhouse.llm.passages import PassageRule, word_codes
-from tillhouse.llm.seeds import Seeding
-from tillhouse.llm.substring_dedup import remove_repeated_passages
+from tillhouse.llm.seeds import Seeding, earlier_occurrences
+from tillhouse.llm.substring_dedup import _shares, remove_repeated_passages
 from tillhouse.session import setting
 
 
@@ -132,6 +134,51 @@ def test_passages_are_found_across_chunks_and_passes(spark, no_broadcast, monkey
     assert [(row.n_removed_words, row.source_ids) for row in rows] == [(0, [])] * 20 + [(60, [n]) for n in range(20)]
 
 
+@pytest.mark.parametrize(("excerpts_per_chunk", "passes"), [(1000, 1), (1, 4)])
+def test_texts_are_read_in_several_passes_only_for_many_excerpts(spark, monkeypatch, excerpts_per_chunk, passes):
+    monkeypatch.setattr("tillhouse.llm.substring_dedup.MIN_CHUNKS_PER_PASS", 1)
+    monkeypatch.setattr("tillhouse.llm.substring_dedup.EXCERPTS_PER_CHUNK", excerpts_per_chunk, raising=False)
+    random = Random(14)
+    passages = [made_up_words(random, 60) for _ in range(40)]
+    with (
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        patch("tillhouse.llm.substring_dedup._shares", wraps=_shares) as shares,
+    ):
+        rows = cleaned(spark, passages + [changed(random, passage, range(4, 59, 5)) for passage in passages])
+    assert [(row.n_removed_words, row.source_ids) for row in rows] == [(0, [])] * 40 + [(60, [n]) for n in range(40)]
+    # The second alignment has nothing left to do, and takes one pass.
+    assert [call.args[1] for call in shares.call_args_list if call.args[0] == "source"] == [passes, 1]
+
+
+def test_seeds_travel_packed_and_lead_to_their_first_occurrence():
+    random, seeding = Random(15), Seeding(PassageRule(), 3)
+    passage = made_up_words(random, 60)
+    texts = [made_up_words(random, 7) + passage, made_up_words(random, 20) + passage]
+    codes, numbers = word_codes(pa.array(map(" ".join, texts))).to_pylist(), [2**40, 2**41]
+    lists = {"key": [[0], [1]], "number": [[number] for number in numbers], "codes": [[text] for text in codes]}
+    chunks = pa.table({"chunk": numbers, **lists})
+    seeds = pa.Table.from_batches(seeding.dealt(range(3), chunks.to_batches()))
+    buckets = (seeds.filter(seeds["bucket"].to_numpy() == bucket) for bucket in range(3))
+    earlier = pa.concat_tables(map(earlier_occurrences, buckets))
+    assert not any(map(pa.types.is_nested, seeds.schema.types + earlier.schema.types))
+    cluster = {"source": 2**40, "start": 20, "end": 80, "source_start": 7, "source_end": 67}
+    assert seeding.traced(chunks[1:], earlier)["clusters"].to_pylist() == [[cluster]]
+
+
+def test_neither_a_whole_copy_nor_a_source_too_short_for_a_passage_is_aligned_word_by_word():
+    random = Random(16)
+    passage, shortest = made_up_words(random, 80), made_up_words(random, 41)
+    lengthened = shortest[:20] + made_up_words(random, 4) + shortest[20:30] + made_up_words(random, 5) + shortest[30:]
+    texts = [passage, ["ha"] * 200, lengthened]
+    sources = [passage, made_up_words(random, 50) + ["ha"] * 20 + made_up_words(random, 50), shortest]
+    ours, theirs = (word_codes(pa.array(map(" ".join, side))) for side in (texts, sources))
+    pairs = {"number": [0, 1, 2], "source": [0] * 3, "offset": [0] * 3, "excerpt": ours, "source_excerpt": theirs}
+    with patch("tillhouse.llm.excerpts.Aligner", wraps=Aligner) as aligner:
+        found = pa.Table.from_batches(PassageRule().aligned([pa.record_batch(pairs)])).to_pydict()
+    assert found["number"] == [0, 2] and found["spans"] == [[{"start": 0, "end": 80}], [{"start": 0, "end": 50}]]
+    assert aligner.call_count == 1
+
+
 def test_exactly_the_repeated_runs_go_however_their_seeds_are_shared(spark, no_broadcast):
     random, rule = Random(5), PassageRule(min_words=12, min_identity=1, seed_words=3, seed_window=4)
     phrases = [made_up_words(random, random.randrange(2, 12)) for _ in range(9)] + [["ha"] * 7, ["tick", "tock"] * 4]

@@ -3,11 +3,12 @@
 import re
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tillhouse.llm.words import ALPHANUMERIC, BETWEEN_SPACES, PORTION_BYTES, Words, merged, portions
+from tillhouse.llm.words import ALPHANUMERIC, BETWEEN_SPACES, GOLDEN, PORTION_BYTES, Words, first_of, merged, portions
 
 PATTERNS = {BETWEEN_SPACES: rb"[^\x20\x09-\x0D]+", ALPHANUMERIC: rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"}
 
@@ -36,3 +37,14 @@ def test_cutting_words_keeps_the_rest_as_it_was_written():
 def test_portions_cover_all_texts_and_stay_bounded():
     texts = pa.array([None, "", "x" * (3 * PORTION_BYTES), "y", "z" * PORTION_BYTES, "w"])
     assert list(portions(texts)) == [slice(0, 3), slice(3, 5), slice(5, 6)]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(-3, 3) | st.integers(-(2**63), 2**63 - 1)))
+def test_every_hash_leads_to_where_it_stands_first(hashes):
+    assert first_of(np.array(hashes, np.int64)).tolist() == [hashes.index(value) for value in hashes]
+
+
+def test_hashes_that_sort_alike_are_told_apart():
+    hashes = np.array([1, 2, 1, 3, 2], np.uint64) * np.uint64(pow(int(GOLDEN), -1, 2**64))
+    assert first_of(hashes.view(np.int64)).tolist() == [0, 1, 0, 3, 1]

@@ -46,7 +46,8 @@ class PrefixMaxima:
         """The highest value at a smaller position."""
         best = self.NOTHING
         while position:
-            best = max(best, self._best[position])
+            if self._best[position] > best:
+                best = self._best[position]
             position &= position - 1
         return best
 
@@ -96,10 +97,10 @@ class Aligner:
         """The passages along the anchors' chains, of any length. A chain skips what a better one has aligned."""
         aligned = bytearray(len(self._text))
         for chain in collinear_chains(anchors):
-            runs = self._exact_runs([anchor for anchor in chain if not aligned[anchor[0]]])
-            for passage in map(self._extended, self._bridged(runs)):
-                aligned[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
-                yield passage
+            if unaligned := [anchor for anchor in chain if not aligned[anchor[0]]]:
+                for passage in map(self._extended, self._bridged(self._exact_runs(unaligned))):
+                    aligned[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
+                    yield passage
 
     def _exact_runs(self, chain: list[Anchor]) -> list[Match]:
         """Grow each anchor both ways while the words agree, but not into the run before it."""
@@ -120,8 +121,7 @@ class Aligner:
         for run in runs[1:]:
             last = passages[-1]
             ours, theirs = self._text[last.end : run.start], self._source[last.source_end : run.source_start]
-            across = (n for i, j, n in self._wavefronts(ours, theirs) if (i, j) == (len(ours), len(theirs)))
-            edits = last.edits + next(across, float("inf"))
+            edits = last.edits + self._walked(ours, theirs, to_the_ends=True)[2]
             if self._slack(run.end - last.start, run.source_end - last.source_start, edits) >= 0:
                 passages[-1] = Match(last.start, run.end, last.source_start, run.source_end, edits)
             else:
@@ -138,7 +138,7 @@ class Aligner:
     def _best_prefixes(self, ours: list[int], theirs: list[int]) -> tuple[int, int, int]:
         if ours[:1] != theirs[:1] and not self._may_repay_an_edit(ours, set(theirs)):
             return 0, 0, 0
-        return max(self._wavefronts(ours, theirs), key=lambda reach: self._slack(*reach))
+        return self._walked(ours, theirs, to_the_ends=False)
 
     def _may_repay_an_edit(self, ours: list[int], known: set[int]) -> bool:
         """Whether a prefix with an edit could have any to spare before it is given up. An unknown word is one."""
@@ -153,11 +153,16 @@ class Aligner:
     def _slack(self, words: int, source_words: int, edits: float) -> float:
         return self._edits_per_word * (words + source_words) - edits
 
-    def _wavefronts(self, ours: list[int], theirs: list[int]) -> Iterator[tuple[int, int, int]]:
-        """The longest prefixes that are 0, 1, 2 ... edits apart, diagonal by diagonal, after Ukkonen (1985)."""
-        starts, edits, best = {0: 0}, 0, 0.0
+    def _walked(self, ours: list[int], theirs: list[int], to_the_ends: bool) -> tuple[int, int, float]:
+        """The words of both and the edits between them: of the wholes, or of the prefixes with the most to spare.
+
+        The longest prefixes that are 0, 1, 2 ... edits apart are found diagonal by diagonal, after Ukkonen (1985).
+        Wholes that are given up are infinitely many edits apart.
+        """
+        starts, edits, best, prefixes = {0: 0}, 0, 0.0, (0, 0, 0)
         words, source_words, per_word = len(ours), len(theirs), self._edits_per_word
-        while starts:
+        # Each word by which one prefix is longer than the other takes an edit.
+        while starts and (to_the_ends or per_word * (2 * min(words, source_words) + edits) - edits > best):
             following: dict[int, int] = {}
             for diagonal, here in starts.items():
                 there = here + diagonal
@@ -165,9 +170,10 @@ class Aligner:
                     here, there = here + 1, there + 1
                 slack = per_word * (here + there) - edits
                 if slack > best:
-                    best = slack
+                    best, prefixes = slack, (here, there, edits)
                 if slack >= best - GIVE_UP_AFTER_EDITS:
-                    yield here, there, edits
+                    if to_the_ends and here == words and there == source_words:
+                        return here, there, edits
                     if here < words and following.get(diagonal - 1, -1) <= here:
                         following[diagonal - 1] = here + 1
                     if here < words and there < source_words and following.get(diagonal, -1) <= here:
@@ -175,6 +181,7 @@ class Aligner:
                     if there < source_words and following.get(diagonal + 1, -1) < here:
                         following[diagonal + 1] = here
             starts, edits = following, edits + 1
+        return (words, source_words, float("inf")) if to_the_ends else prefixes
 
 
 def _first_difference(ours: list[int], theirs: list[int], here: int, there: int) -> int:

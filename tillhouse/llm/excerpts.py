@@ -9,14 +9,16 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tillhouse.llm.alignment import Aligner, Match, edits_per_word
-from tillhouse.llm.words import SPANS, Span, gram_hashes, mixed, offsets_of, runs_of_equal
+from tillhouse.llm.alignment import ROUNDING, Aligner, Match, edits_per_word
+from tillhouse.llm.words import SPANS, Span, first_of, gram_hashes, mixed, offsets_of, runs_of_equal
 
 Excerpts = tuple[np.ndarray, np.ndarray, np.ndarray]
 """Word codes, and where each excerpt starts and ends in them."""
 
+Rooms = tuple[np.ndarray, np.ndarray]
+"""How many words lie beyond one end of each match, in the text's excerpt and in the source's."""
+
 ANCHOR_SPACING = 16
 """Within an exact match, which is grown to its ends anyway, anchors so many words apart hold a chain together."""
 
@@ -26,49 +28,62 @@ LOOSE_END_EDITS = 2
 MATCHES_AT_ONCE = 1024
 LONGEST_STRIDE = 32
 UNREACHED = -(2**30)
+FENCE, SOURCE_FENCE = -1, -2
 
 
 class ExcerptPairs:
     """Excerpts of texts, each with one of its source. An anchor leads from a seed to where that holds it first."""
 
     def __init__(self, ours: Excerpts, theirs: Excerpts, min_words: int, min_identity: float, seed_words: int):
-        self._text, self._pair, self._bounds = _fenced(*ours, fence=-1)
-        self._source, _, self._source_bounds = _fenced(*theirs, fence=-2)
+        self._text, self._pair, self._bounds = _fenced(*ours, FENCE)
+        self._source, _, self._source_bounds = _fenced(*theirs, SOURCE_FENCE)
         self._min_words, self._min_identity = min_words, min_identity
         self._edits_per_word = edits_per_word(min_identity)
-        seeds = (gram_hashes(mixed(words.view(np.uint64)), seed_words) for words in (self._text, self._source))
-        places = _first_places(*seeds)
-        self._here = np.flatnonzero(places >= 0)
+        seeds = gram_hashes(mixed(np.append(self._source, self._text).view(np.uint64)), seed_words)
+        places = first_of(seeds)[len(self._source) :]
+        self._here = np.flatnonzero(places < len(self._source))
         self._there = places[self._here]
         self._opens_match = (np.diff(self._here, prepend=-1) != 1) | (np.diff(self._there, prepend=-1) != 1)
 
     def passages(self, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """The ``SPANS`` that passages cover in each excerpt, and the exact passages, counted from its offset."""
         matches, covered = self._exact_matches(), np.zeros(len(self._text), bool)
-        for cores in (self._chained(), matches):
-            uncovered = offsets_of(~covered)
-            cores = cores[uncovered[cores[:, 1]] > uncovered[cores[:, 0]]]
-            for first in range(0, len(cores), MATCHES_AT_ONCE):
-                for core, backs, ons in self._with_firm_ends(cores[first : first + MATCHES_AT_ONCE]):
-                    if not covered[core.start : core.end].all():
-                        covered[slice(*self._stretched(core, backs, ons))] = True
-        edges = np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2)
         exact = matches[matches[:, 1] - matches[:, 0] >= self._min_words, :2]
+        whole_copies = exact[(self._text[exact[:, 0] - 1] == FENCE) & (self._text[exact[:, 1]] == FENCE)]
+        for start, end in whole_copies.tolist():
+            covered[start:end] = True
+        for cores in (self._chained(~covered), matches):
+            self._cover(covered, cores)
+        edges = np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2)
         return self._per_pair(edges, offsets), self._per_pair(exact, offsets)
 
+    def _cover(self, covered: np.ndarray, cores: np.ndarray) -> None:
+        """Mark the passage around each of the ``cores`` that those before it in its pair have left uncovered.
+
+        The pairs take turns, so that most matches of a pair with many are covered before they are tried.
+        """
+        pair = self._pair[cores[:, 0]]
+        cores = cores[np.argsort(np.arange(len(pair)) - np.searchsorted(pair, pair), kind="stable")]
+        while len(cores):
+            uncovered = offsets_of(~covered)
+            due, cores = np.split(cores[uncovered[cores[:, 1]] > uncovered[cores[:, 0]]], [MATCHES_AT_ONCE])
+            for core, backs, ons in self._with_firm_ends(due) if len(due) else ():
+                if not covered[core.start : core.end].all():
+                    covered[slice(*self._stretched(core, backs, ons))] = True
+
     def _exact_matches(self) -> np.ndarray:
         """The longest exact ``Match`` around each anchor, whichever chain it is in, diagonal by diagonal."""
         here, there = self._here[self._opens_match], self._there[self._opens_match]
         start, end = here - self._agreeing(here - 1, there - 1, -1), here + self._agreeing(here, there, 1)
         diagonal = (self._pair[here] << 32) + there - here
-        _, distinct = np.unique((_first_places(diagonal, diagonal) << 32) + start, return_index=True)
+        _, distinct = np.unique((first_of(diagonal) << 32) + start, return_index=True)
         return np.column_stack([start, end, start + there - here, end + there - here, np.zeros_like(here)])[distinct]
 
-    def _chained(self) -> np.ndarray:
-        """Every ``Match`` of ``min_words`` or more along a chain of anchors."""
+    def _chained(self, is_open: np.ndarray) -> np.ndarray:
+        """Every ``Match`` of ``min_words`` or more along a chain of the anchors at open words."""
         pair, found = self._pair[self._here], []
         here, there = self._here - self._bounds[pair], self._there - self._source_bounds[pair]
-        kept = self._opens_match | (here % ANCHOR_SPACING == 0)
+        kept = (self._opens_match | (here % ANCHOR_SPACING == 0)) & is_open[self._here]
         pair, anchors = pair[kept], list(zip(here[kept].tolist(), there[kept].tolist(), strict=True))
         bounds, source_bounds = self._bounds.tolist(), self._source_bounds.tolist()
         for own in runs_of_equal(pair):
@@ -85,20 +100,31 @@ class ExcerptPairs:
         """The matches whose ``_firm_ends`` lie ``min_words`` apart, with those before and after them.
 
         A passage of twice that length has a half that is as alike, so no more edits than it allows are needed. A
-        verbatim copy that is long enough ends where it ends.
+        verbatim copy that is long enough ends where it ends. Nor are more edits tried than the words that are left
+        could repay if they all agreed.
         """
         start, end, source_start, source_end, spent = cores.T
         pair = self._pair[start]
         words = np.minimum(np.diff(self._bounds)[pair] - 1, 2 * self._min_words)
         most = (2 * words * self._edits_per_word / (1 - self._edits_per_word)).astype(int)
         most[(spent == 0) & (end - start >= self._min_words)] = -1
-        backs, back_bounds = self._firm_ends(start - 1, source_start - 1, pair, most, -1)
-        ons, on_bounds = self._firm_ends(end, source_end, pair, most, 1)
+        behind = start - self._bounds[pair], source_start - self._source_bounds[pair]
+        ahead = self._bounds[pair + 1] - 1 - end, self._source_bounds[pair + 1] - 1 - source_end
+        spare = self._edits_per_word * (end - start + source_end - source_start + 2 * np.minimum(*ahead)) - spent
+        most_behind = self._affordable(spare + self._edits_per_word * 2 * np.minimum(*behind), most)
+        backs, back_bounds = self._firm_ends(start - 1, source_start - 1, behind, most_behind, -1)
+        gained = self._edits_per_word * (backs[:, 0] + backs[:, 1]) - backs[:, 2]
+        most_ahead = self._affordable(spare + np.maximum.reduceat(gained, back_bounds[:-1]), most)
+        ons, on_bounds = self._firm_ends(end, source_end, ahead, most_ahead, 1)
         back, on = np.maximum.reduceat(backs[:, 0], back_bounds[:-1]), np.maximum.reduceat(ons[:, 0], on_bounds[:-1])
         for n in np.flatnonzero(end - start + back + on >= self._min_words).tolist():
             ends = backs[back_bounds[n] : back_bounds[n + 1]], ons[on_bounds[n] : on_bounds[n + 1]]
             yield Match(*cores[n].tolist()), *ends
 
+    def _affordable(self, spare: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """How many edits, up to ``most``, can be paid from so many to ``spare``. Each may add a word."""
+        return np.minimum(most, np.floor(spare / (1 - self._edits_per_word) + ROUNDING).astype(int))
+
     def _stretched(self, core: Match, backs: np.ndarray, ons: np.ndarray) -> Span:
         """The longest passage between two of these ends of a match. It is empty if none has ``min_words``."""
         start, end, source_start, source_end, spent = core
@@ -112,32 +138,30 @@ class ExcerptPairs:
         return max(spans, key=lambda span: span[1] - span[0], default=(0, 0))
 
     def _firm_ends(
-        self, here: np.ndarray, there: np.ndarray, pair: np.ndarray, most_edits: np.ndarray, step: int
+        self, here: np.ndarray, there: np.ndarray, rooms: Rooms, most_edits: np.ndarray, step: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """How a passage may go on from each place, and from which row on each place has its ends.
 
         An end is a row of words, words of the source and edits, and the first is empty. The furthest word of each
         diagonal is kept for 0, 1, 2 ... edits, after Ukkonen (1985).
         """
-        fences = (bounds[pair + (step > 0)] - 1 for bounds in (self._bounds, self._source_bounds))
-        room, source_room = ((fence - start) * step for fence, start in zip(fences, (here, there), strict=True))
         # A firm end has hardly more edits than agreeing words.
-        most_edits = np.minimum(most_edits, np.minimum(room, source_room) + LOOSE_END_EDITS)
-        walks = np.array([np.arange(len(here)), here, there, room, source_room, most_edits], np.int32)
-        reach = np.zeros((1, len(here)), np.int32)
+        most_edits = np.minimum(most_edits, np.minimum(*rooms) + LOOSE_END_EDITS)
+        walks = np.array([np.arange(len(here)), here, there, *rooms, most_edits], np.int32)
+        reach, onward = np.zeros((1, len(here)), np.int32), np.add if step > 0 else np.subtract
         found = [np.column_stack([walks[0], *reach, *reach, *reach])]
         for edits in range(most_edits.max() + 1):
-            going = walks[-1] >= edits
-            walks, reach = walks.compress(going, axis=1), reach.compress(going, axis=1)
+            if not (going := walks[-1] >= edits).all():
+                walks, reach = walks.compress(going, axis=1), reach.compress(going, axis=1)
             place, first, source_first, room, source_room, _ = walks
             source_reach = reach + np.arange(-edits, edits + 1, dtype=np.int32)[:, None]
-            ours, theirs = first + step * reach, source_first + step * source_reach
-            cells = np.nonzero(self._same(ours, theirs))
-            agreeing = self._agreeing(ours[cells], theirs[cells], step)
-            reach[cells] += agreeing
-            source_reach[cells] += agreeing
-            spent = np.full(len(agreeing), edits)
-            found.append(np.column_stack([place[cells[1]], reach[cells], source_reach[cells], spent]))
+            ours, theirs = onward(first, reach).ravel(), onward(source_first, source_reach).ravel()
+            cells = np.flatnonzero(self._same(ours, theirs))
+            agreeing = 1 + self._agreeing(ours[cells] + step, theirs[cells] + step, step)
+            words, source_words = reach.take(cells) + agreeing, source_reach.take(cells) + agreeing
+            reach.put(cells, words)
+            source_reach.put(cells, source_words)
+            found.append(np.column_stack([place[cells % len(place)], words, source_words, np.full(len(cells), edits)]))
             reach = _after_an_edit(reach, reach < room, source_reach < source_room)
 
         ends = np.concatenate(found)
@@ -188,8 +212,3 @@ def _fenced(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, fence: int)
     words = codes.take(np.arange(len(pair)) + (starts - bounds[:-1])[pair], mode="clip") + (pair << 32)
     words[bounds - 1] = fence
     return words, pair, bounds
-
-
-def _first_places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Where each value stands first ``among`` the others, or -1."""
-    return pc.index_in(pa.array(values), value_set=pa.array(among)).fill_null(-1).to_numpy().astype(np.int64)

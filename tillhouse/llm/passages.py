@@ -12,6 +12,7 @@ from tillhouse.llm.excerpts import ExcerptPairs
 from tillhouse.llm.memory import releasing
 from tillhouse.llm.words import (
     BETWEEN_SPACES,
+    PORTION_BYTES,
     SPANS,
     Words,
     cut_at,
@@ -62,40 +63,53 @@ class PassageRule:
 
     def aligned(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From pairs of excerpts to the ``spans`` of passages, and of the ``exact`` ones."""
-        for batch in (whole[portion] for whole in releasing(batches) for portion in portions(whole["source_excerpt"])):
+        # A passage's source is as alike to the text, and has at least the words in which the two agree.
+        source_words = max(int(self.min_identity * self.min_words), 1)
+        for batch in releasing(_gathered(self._alike(batches))):
             codes, bounds = codes_and_bounds(batch["excerpt"])
             source_codes, source_bounds = codes_and_bounds(batch["source_excerpt"])
-            rows, starts, ends = self._alike_spans(codes, bounds, source_codes, source_bounds)
+            rows, _, _ = self._alike_spans(source_codes, source_bounds, codes, bounds, source_words)
             if len(rows):
+                offsets, starts, ends = (batch[name].to_numpy()[rows] for name in ("offset", "start", "end"))
+                ours = codes, bounds[rows] + starts, bounds[rows] + ends
                 theirs = source_codes, source_bounds[rows], source_bounds[rows + 1]
-                pairs = ExcerptPairs((codes, starts, ends), theirs, self.min_words, self.min_identity, self.seed_words)
-                spans, exact = pairs.passages(batch["offset"].to_numpy()[rows] + starts - bounds[rows])
+                pairs = ExcerptPairs(ours, theirs, self.min_words, self.min_identity, self.seed_words)
+                spans, exact = pairs.passages(offsets + starts)
                 results = [*batch.select(["number", "source"]).take(rows), spans, exact]
                 found = pc.greater(pc.list_value_length(spans), 0)
                 yield pa.record_batch(results, ["number", "source", "spans", "exact"]).filter(found)
 
+    def _alike(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pairs that can hold a passage, between the words ``start`` and ``end`` of their excerpt."""
+        for batch in (whole[portion] for whole in batches for portion in portions(whole["source_excerpt"])):
+            (codes, bounds), theirs = codes_and_bounds(batch["excerpt"]), codes_and_bounds(batch["source_excerpt"])
+            rows, starts, ends = self._alike_spans(codes, bounds, *theirs, self.min_words)
+            if len(rows):
+                alike = batch.take(rows).append_column("start", pa.array(starts - bounds[rows]))
+                yield alike.append_column("end", pa.array(ends - bounds[rows]))
+
     def _alike_spans(
-        self, codes: np.ndarray, bounds: np.ndarray, source_codes: np.ndarray, source_bounds: np.ndarray
+        self, codes: np.ndarray, bounds: np.ndarray, other_codes: np.ndarray, other_bounds: np.ndarray, min_words: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The excerpts that can hold a passage, and between which of the ``codes``.
+        """The excerpts that can hold a passage of ``min_words``, and between which of the ``codes``.
 
-        A passage has ``min_identity`` of its words somewhere in the source. That is counted for all excerpts at
+        A passage has ``min_identity`` of its words somewhere in the other excerpt. That is counted for all of them at
         once, with a sieve whose collisions only let more pass.
         """
 
         def slots(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-            edges = source_bounds * SIEVE_SLOTS_PER_WORD
+            edges = other_bounds * SIEVE_SLOTS_PER_WORD
             return np.repeat(edges[:-1], counts) + (words * np.repeat(np.diff(edges), counts) >> 32)
 
-        sieve = np.zeros(len(source_codes) * SIEVE_SLOTS_PER_WORD, bool)
-        sieve[slots(source_codes, np.diff(source_bounds))] = True
+        sieve = np.zeros(len(other_codes) * SIEVE_SLOTS_PER_WORD, bool)
+        sieve[slots(other_codes, np.diff(other_bounds))] = True
         # Whole numbers keep the sums exact, and the drop between excerpts keeps a span from crossing into the next.
         scale, row = 1000, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         gain = sieve[slots(codes, np.diff(bounds))] * scale - int(self.min_identity * scale + ROUNDING)
         after = np.cumsum(gain) - row * (scale * (len(codes) + 1))
-        before, after = (after - gain)[: max(len(codes) - self.min_words + 1, 0)], after[self.min_words - 1 :]
+        before, after = (after - gain)[: max(len(codes) - min_words + 1, 0)], after[min_words - 1 :]
         starts = np.flatnonzero(np.maximum.accumulate(after[::-1])[::-1] >= before)
-        ends = np.flatnonzero(after >= np.minimum.accumulate(before)) + self.min_words
+        ends = np.flatnonzero(after >= np.minimum.accumulate(before)) + min_words
         rows, firsts = np.unique(row[starts], return_index=True)
         return rows, starts[firsts], ends[np.searchsorted(ends, bounds[rows + 1], "right") - 1]
 
@@ -107,18 +121,35 @@ class PassageRule:
         for whole in releasing(batches):
             for batch in (whole[portion] for portion in portions(whole["codes"])):
                 codes, bounds = codes_and_bounds(batch["codes"])
-                is_open = np.zeros(len(codes), bool)
-                doubts = zip(span_lists(batch["doubtful"]), span_lists(batch["exact"]), strict=True)
-                for text, (doubtful, exact) in enumerate(doubts):
-                    own = is_open[bounds[text] : bounds[text + 1]]
-                    for spans, value in ((doubtful, True), (exact, False)):
-                        for start, end in spans:
-                            own[max(start, 0) : max(min(end, len(own)) - self.min_words + 1, 0)] = value
+                is_open = self._starts_run(batch["doubtful"], bounds) & ~self._starts_run(batch["exact"], bounds)
                 starts = np.flatnonzero(is_open)
                 text = np.searchsorted(bounds, starts, "right") - 1
-                hashes = gram_hashes(mixed(codes.astype(np.uint64)), self.min_words)[starts]
+                in_doubt = np.repeat(np.bincount(text, minlength=len(batch)) > 0, np.diff(bounds))
+                grams = gram_hashes(mixed(codes[in_doubt].astype(np.uint64)), self.min_words)
+                hashes = grams[np.flatnonzero(is_open[in_doubt])]
                 yield _occurrences(batch["number"], text, hashes, starts - bounds[text])
 
+    def _starts_run(self, spans: pa.Array, bounds: np.ndarray) -> np.ndarray:
+        """Whether ``min_words`` from each word on lie within one of its text's ``spans``."""
+        text = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).fill_null(0).to_numpy())
+        start, end = (bounds[text] + edge.to_numpy() for edge in pc.list_flatten(spans).flatten())
+        start, end = np.maximum(start, bounds[text]), np.minimum(end, bounds[text + 1]) - self.min_words + 1
+        opened, closed = (np.bincount(edge[start < end], minlength=bounds[-1] + 1) for edge in (start, end))
+        return np.cumsum(opened - closed)[:-1] > 0
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches joined until they fill a portion, since a step over a few rows costs as much as over many."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= PORTION_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
 
 def _occurrences(numbers: pa.Array, texts: np.ndarray, hashes: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
     """One row for each text and hash, with its ascending ``positions``."""

@@ -1,7 +1,8 @@
 """What the tasks of substring deduplication do to find where each seed of a corpus occurs first.
 
 There are about as many seeds as words, so they travel as arrays: one row for each chunk of texts and bucket of
-hashes. A chunk sends each of its hashes once, so that no seed crowds a bucket however common it is.
+hashes. A chunk sends each of its hashes once, so that no seed crowds a bucket however common it is. The arrays
+are packed into binaries, which Spark copies whole; a list it would convert and encode value by value.
 
 A word's place is a number that ascends through the corpus. Texts and chunks are numbered by their first place.
 """
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 
 from tillhouse.llm.memory import releasing
 from tillhouse.llm.passages import WORD_CODE, PassageRule, codes_and_bounds, word_codes
-from tillhouse.llm.words import GOLDEN, gram_hashes, mixed, offsets_of, portions
+from tillhouse.llm.words import GOLDEN, cut_at, first_of, gram_hashes, laid_end_to_end, mixed, offsets_of, portions
 
 Combinations = tuple[np.ndarray, np.ndarray, np.ndarray]
 """Hashes of several seeds together, with the start and end of the words that they span."""
@@ -33,6 +34,8 @@ ORIGIN_WORDS = 32
 SEED_TOLERANCE = 1e-3
 """The part of a seed by which a count may fall short through rounding."""
 
+PACKED_TYPES = {"hash": "<i8", "offset": "<i4", "position": "<i4", "source": "<i8", "source_position": "<i4"}
+
 
 def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``key`` and ``text``, sorted, to a row per ``chunk`` with its texts' ``key``, ``number`` and ``codes``."""
@@ -51,11 +54,11 @@ def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def earlier_occurrences(bucket: pa.Table) -> pa.Table:
     """For each ``chunk``, the ``offset`` of the seeds that an earlier one holds, and where they occur first."""
     bucket = bucket.sort_by("chunk")
-    chunk = np.repeat(bucket["chunk"].to_numpy(), pc.list_value_length(bucket["hash"]).to_numpy())
-    hashes, offset, position = (_flat(bucket[name]) for name in ("hash", "offset", "position"))
-    firsts, kind = _distinct(hashes)
-    later = np.flatnonzero(firsts[kind] < np.arange(len(hashes)))
-    first = firsts[kind[later]]
+    hashes, offset, position = _unpacked(bucket, "hash", "offset", "position")
+    chunk = np.repeat(bucket["chunk"].to_numpy(), pc.binary_length(bucket["hash"]).to_numpy() // hashes.itemsize)
+    first = first_of(hashes)
+    later = np.flatnonzero(first < np.arange(len(hashes)))
+    first = first[later]
     source = chunk[first] + offset[first] - position[first]
     return pa.table(_rows("chunk", chunk[later], offset=offset[later], source=source, source_position=position[first]))
 
@@ -72,11 +75,11 @@ class Seeding:
 
         A seed has a ``hash``, an ``offset`` in its chunk and a ``position`` in its text.
         """
-        for chunk, texts in (row for batch in releasing(batches) for row in zip(batch["chunk"], batch["codes"])):
+        for chunk, texts in (row for batch in batches for row in zip(batch["chunk"], batch["codes"])):
             hashes, offset, position = self._seeds(*codes_and_bounds(texts.values))
             bucket = (hashes & 0x7FFFFFFF) * self.buckets >> 31
             sent = np.flatnonzero((bucket >= share.start) & (bucket < share.stop))
-            sent = sent[_distinct(hashes[sent])[0]]
+            sent = sent[first_of(hashes[sent]) == np.arange(len(sent))]
             sent = sent[pc.sort_indices(pa.array(bucket[sent])).to_numpy()]
             rows = _rows("bucket", bucket[sent], hash=hashes[sent], offset=offset[sent], position=position[sent])
             yield pa.record_batch({"chunk": pa.repeat(chunk, len(rows["bucket"])), **rows})
@@ -89,18 +92,17 @@ class Seeding:
         """
         numbers, (codes, bounds) = _flat(chunk["number"]), codes_and_bounds(chunk["codes"][0].values)
         hashes, offset, position = self._seeds(codes, bounds)
-        text, (firsts, kind) = np.repeat(np.arange(len(numbers)), np.diff(bounds))[offset], _distinct(hashes)
-        source, there = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int32)
-        source[offset], there[offset] = numbers[text], position
-        known = _flat(earlier["offset"])
-        source[known], there[known] = _flat(earlier["source"]), _flat(earlier["source_position"])
-        first = offset[firsts[kind]]
-        source, there = source[first], there[first]
+        text, first = np.repeat(np.arange(len(numbers)), np.diff(bounds))[offset], first_of(hashes)
+        source, there = np.repeat(numbers, np.diff(bounds)), np.zeros(len(codes), np.int32)
+        there[offset] = position
+        known, *origin = _unpacked(earlier, "offset", "source", "source_position")
+        source[known], there[known] = origin
+        source, there = source[offset[first]], there[offset[first]]
 
         borrowed = source < numbers[text]
         repeated = borrowed | (there < position)
         doubtful = repeated.copy()
-        doubtful[firsts[kind[repeated & ~borrowed]]] = True
+        doubtful[first[repeated & ~borrowed]] = True
         anchors = text, position, source, there
         openings = self._openings(bounds, offset[repeated])
         columns = {
@@ -265,22 +267,26 @@ def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed(mixed(first.astype(np.uint64) + GOLDEN) + second.astype(np.uint64))
 
 
-def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct hash stands first, and for every hash which of these it is."""
-    kind = pa.array(hashes).dictionary_encode().indices.to_numpy()
-    return np.flatnonzero(_changes(np.maximum.accumulate(kind))), kind
-
-
 def _changes(*columns: np.ndarray) -> np.ndarray:
     """Whether each row is the first or differs from the one before it."""
     return np.logical_or.reduce([np.diff(values, prepend=values[:1] - 1) != 0 for values in columns])
 
 
 def _rows(name: str, groups: np.ndarray, **columns: np.ndarray) -> dict:
-    """A row for each run of equal ``groups``, with a list of its values in each column."""
+    """A row for each run of equal ``groups``, with its values in each column packed into a binary."""
     firsts = np.flatnonzero(_changes(groups))
-    offsets = np.append(firsts, len(groups))
-    return {name: groups[firsts]} | {key: pa.ListArray.from_arrays(offsets, values) for key, values in columns.items()}
+    offsets, rows = np.append(firsts, len(groups)), {name: groups[firsts]}
+    for key, values in columns.items():
+        packed = np.ascontiguousarray(values, PACKED_TYPES[key])
+        rows[key] = cut_at(packed, offsets * packed.itemsize).cast(pa.binary())
+    return rows
+
+
+def _unpacked(rows: pa.Table, *columns: str) -> Iterator[np.ndarray]:
+    """The values that all these ``_rows`` hold in each column."""
+    for key in columns:
+        parts = (laid_end_to_end(part)[0] for part in rows[key].chunks if len(part))
+        yield np.frombuffer(b"".join(parts), PACKED_TYPES[key])
 
 
 def _per_text(texts: int, text: np.ndarray, **fields: np.ndarray) -> pa.Array:

@@ -20,13 +20,14 @@ from tillhouse.llm.passages import CUT, WORD_CODE, PassageRule, cut_spans
 from tillhouse.llm.seeds import Seeding, chunked, earlier_occurrences
 from tillhouse.llm.workspace import Store, keep, workspace
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, shuffled_lookup
+from tillhouse.operators.sizing import looks_small
 
 MATCHES_TYPE = "array<struct<source: bigint, start: int, end: int, source_start: int, source_end: int>>"
 
 CHUNK_COLUMNS = f"chunk bigint, key array<{KEY_TYPE}>, number array<bigint>, codes array<binary>"
-SEED_COLUMNS = "chunk bigint, bucket bigint, hash array<bigint>, offset array<int>, position array<int>"
-EARLIER_COLUMNS = "chunk bigint, offset array<int>, source array<bigint>, source_position array<int>"
+SEED_COLUMNS = "chunk bigint, bucket bigint, hash binary, offset binary, position binary"
+EARLIER_COLUMNS = "chunk bigint, offset binary, source binary, source_position binary"
 TEXT_COLUMNS = f"key {KEY_TYPE}, number bigint, codes binary"
 TRACED_COLUMNS = f"{TEXT_COLUMNS}, clusters {MATCHES_TYPE}, pieces {MATCHES_TYPE}, doubtful {SPANS_TYPE}"
 COMBINED_COLUMNS = "number bigint, hash bigint, start int, end int, is_open boolean"
@@ -38,6 +39,9 @@ MIN_CHUNKS_PER_PASS = 100
 MAX_PASSES = 4
 """Seeds and excerpts outweigh the texts. They are shuffled a share at a time, so that only one share is on disk."""
 
+EXCERPTS_PER_CHUNK = 1000
+"""So many weigh about as much as a chunk's codes. Every pass reads all texts, so fewer are not shared out."""
+
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut each passage out of every document but the first that holds it, by ``doc_id``.
@@ -53,12 +57,12 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     rows = wrapped(docs)
     limit_batches(docs.sparkSession)
     with workspace(docs.sparkSession) as store:
-        traced, passes = _traced(rows.drop("row"), rule, store)
+        traced, n_chunks = _traced(rows.drop("row"), rule, store)
         texts, keys = (traced.select("number", name) for name in ("codes", "key"))
-        aligned = _aligned(traced, texts, rule, passes, store)
+        aligned = _aligned(traced, texts, rule, n_chunks, store)
         pieced = traced.where("size(pieces) > 1")
         further = _clusters_by_several_seeds(pieced, aligned, Seeding(rule), store)
-        aligned = aligned.unionByName(_aligned(further, pieced.select("number", "codes"), rule, passes, store))
+        aligned = aligned.unionByName(_aligned(further, pieced.select("number", "codes"), rule, n_chunks, store))
 
         doubts = traced.where("size(doubtful) > 0").select("number", "doubtful", "codes")
         found = store(aligned.drop("exact").unionByName(_exact_repeats(doubts, aligned, rule, store)))
@@ -80,23 +84,28 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 
 def _traced(texts: DataFrame, rule: PassageRule, store: Store) -> tuple[DataFrame, int]:
-    """What ``Seeding.traced`` makes of the distinct texts, and in how many passes so much text is shuffled."""
+    """What ``Seeding.traced`` makes of the distinct texts, and how many chunks they fill."""
     in_order = texts.repartitionByRange("key").dropDuplicates(["key"]).orderBy("key")
     with workspace(texts.sparkSession) as briefly:
         chunks = briefly(in_order.mapInArrow(chunked, CHUNK_COLUMNS))
         n_chunks = chunks.count()
-        passes = min(n_chunks // MIN_CHUNKS_PER_PASS + 1, MAX_PASSES)
+        passes = _passes(n_chunks)
         per_pass = n_chunks // (CHUNKS_PER_BUCKET * passes) + 1
         seeding, earlier, traced = Seeding(rule, passes * per_pass), [], []
         for first in range(0, seeding.buckets, per_pass):
             deal = partial(seeding.dealt, range(first, first + per_pass))
             seeds = chunks.select("chunk", "codes").mapInArrow(deal, SEED_COLUMNS)
             earlier.append(briefly(seeds.groupBy("bucket").applyInArrow(earlier_occurrences, EARLIER_COLUMNS)))
-        for in_share in _shares("chunk", passes):
+        # Codes and earlier occurrences mostly weigh less than half as much as the seeds.
+        for in_share in _shares("chunk", (passes + 1) // 2):
             due, theirs = (rows.where(in_share).groupBy("chunk") for rows in (chunks, union_all(earlier)))
             share = due.cogroup(theirs).applyInArrow(lambda chunk, known: seeding.traced(chunk, known), TRACED_COLUMNS)
             traced.append(store(share))
-        return union_all(traced), passes
+        return union_all(traced), n_chunks
+
+
+def _passes(n_chunks: int) -> int:
+    return min(n_chunks // MIN_CHUNKS_PER_PASS + 1, MAX_PASSES)
 
 
 def _shares(column: str, passes: int) -> list[Column]:
@@ -123,7 +132,7 @@ def _clusters_by_several_seeds(traced: DataFrame, aligned: DataFrame, seeding: S
         return store(per_text.join(traced.select("number", "codes"), "number"))
 
 
-def _aligned(texts: DataFrame, sources: DataFrame, rule: PassageRule, passes: int, store: Store) -> DataFrame:
+def _aligned(texts: DataFrame, sources: DataFrame, rule: PassageRule, n_chunks: int, store: Store) -> DataFrame:
     """The passages around the texts' ``clusters``. A source gets the wider margin, as a text may have dropped words."""
 
     def excerpt(start: str, end: str, margin: int) -> tuple[Column, Column]:
@@ -134,10 +143,14 @@ def _aligned(texts: DataFrame, sources: DataFrame, rule: PassageRule, passes: in
     _, theirs = excerpt("source_start", "source_end", round(rule.min_words * (2 - rule.min_identity)))
     clusters = texts.select("number", "codes", F.inline("clusters"))
     sources, results = sources.withColumnRenamed("number", "source"), []
+    if (passes := _passes(n_chunks)) > 1:
+        n_excerpts = texts.select(F.explode("clusters.start")).count()
+        passes = min(passes, n_excerpts // (EXCERPTS_PER_CHUNK * n_chunks) + 1)
+    join = lookup if looks_small(sources) else shuffled_lookup
     for in_share in _shares("source", passes):
         due = clusters.where(in_share)
         cut = due.withColumns({"offset": offset, "excerpt": ours}).drop("codes")
-        pairs = lookup(cut, sources.where(in_share), "source", "inner", keys_like=due)
+        pairs = join(cut, sources.where(in_share), ["source"], "inner", keys_like=due)
         pairs = pairs.select("number", "source", "offset", "excerpt", theirs.alias("source_excerpt"))
         results.append(store(pairs.mapInArrow(rule.aligned, ALIGNED_COLUMNS)))
     return union_all(results)

@@ -84,6 +84,22 @@ def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mixed(grams).view(np.int64)
 
 
+def first_of(hashes: np.ndarray) -> np.ndarray:
+    """For each of these 64-bit numbers, where it stands first.
+
+    With its place in its lowest bits, a plain sort brings equal ones together in their order. That is several
+    times faster than a hash table, which is needed only if two different ones agree in all the other bits.
+    """
+    first, place_bits = np.arange(len(hashes)), (1 << len(hashes).bit_length()) - 1
+    marked = np.sort((hashes.view(np.uint64) * GOLDEN).view(np.int64) & ~place_bits | first)
+    repeats = np.flatnonzero((marked[1:] ^ marked[:-1]) & ~place_bits == 0) + 1
+    leaders = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats - 1, 0))
+    first[marked[repeats] & place_bits] = marked[leaders] & place_bits
+    if np.array_equal(hashes[first], hashes):
+        return first
+    return pc.index_in(pa.array(hashes), value_set=pa.array(hashes)).to_numpy().astype(np.int64)
+
+
 def merged(spans: Iterable[Span]) -> list[Span]:
     """The same positions as sorted spans that neither overlap nor touch."""
     result: list[Span] = []
